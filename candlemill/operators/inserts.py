@@ -1,0 +1,50 @@
+"""Completing new rows for a table: default values and generated ids."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from candlemill.functions.dates import time_literal
+from candlemill.operators.skew import number_rows
+from candlemill.tables import Table
+
+STAMP_COLUMNS = ("created_at", "updated_at", "check_timestamp")
+
+
+def with_defaults(rows: DataFrame, table: Table, run_time: datetime) -> DataFrame:
+    """Return exactly the table's columns, filling those that ``rows`` lacks.
+
+    They take the table's default, the run time if they are stamps, and otherwise null. A null in
+    a column that ``rows`` has stays null.
+    """
+    present = set(rows.columns)
+
+    def value(name: str) -> Column:
+        if name in present:
+            return F.col(name)
+        return time_literal(run_time) if name in STAMP_COLUMNS else F.lit(table.defaults.get(name))
+
+    return rows.select([value(name).cast(kind).alias(name) for name, kind in table.columns.items()])
+
+
+def next_id(existing: DataFrame, column: str) -> int:
+    """Return the first positive id above all that are in use."""
+    return max(existing.agg(F.max(column)).first()[0] or 0, 0) + 1
+
+
+def assign_keys(
+    rows: DataFrame, existing: DataFrame, column: str, order: Sequence[str] | None = None
+) -> DataFrame:
+    """Give each row an id above all of ``existing``.
+
+    With ``order`` the ids are consecutive and rise in that order, at the cost of a sort. Without,
+    they have gaps and are fixed only once the rows are written.
+    """
+    first = next_id(existing, column)
+    if order is None:
+        return rows.withColumn(column, F.monotonically_increasing_id() + first)
+    return number_rows(rows, column, order).withColumn(column, F.col(column) + (first - 1))
