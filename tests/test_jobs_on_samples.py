@@ -1,0 +1,10 @@
+"""Every job against its SQL statement, on the sample tables."""
+
+import pytest
+
+from tests.agreement import STATED_JOBS, assert_job_agrees
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_agrees_with_its_statement(spark, sample, name):
+    assert assert_job_agrees(spark, sample, name) > 0
