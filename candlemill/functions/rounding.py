@@ -4,6 +4,8 @@ Indicators and returns are doubles whose ties go up. Reports compute on decimals
 ties away from zero.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,15 @@ def round_ties_up(value: Column, places: int = 4) -> Column:
     return F.when(F.abs(shifted) < _WHOLE_FROM, F.floor(shifted)).otherwise(shifted) / scale
 
 
+def to_decimal(value: Column, decimal_type: str) -> Column:
+    """Convert a double that is already rounded to four decimals; null if it is too wide.
+
+    Counting ten-thousandths is several times faster than a cast, which goes through text.
+    """
+    units = F.rint(value * 10000).try_cast("bigint")
+    return (units * Decimal("0.0001")).try_cast(decimal_type)
+
+
 def rounded_ratio(total: Column, count: Column, places: int) -> Column:
     """Divide an exact total by a count and round once; null where the count is 0.
 

@@ -5,8 +5,6 @@ from itertools import product
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FOUR_DECIMALS = "decimal(30,4)"
-
 
 def matches(text: Column, pattern: str) -> Column:
     """Match the whole text. Unlike ``$``, this does not forgive a final line break."""
@@ -15,19 +13,18 @@ def matches(text: Column, pattern: str) -> Column:
 
 def fixed_decimals(number: Column, places: int) -> Column:
     """Show a four-decimal number with exactly ``places`` decimals, ties away from zero."""
-    return F.round(number.cast(_FOUR_DECIMALS), places).cast("string")
+    return F.round(number.cast("decimal(30,4)"), places).cast("string")
 
 
 def point_number(number: Column) -> Column:
     """Show up to four decimals after a point that whole numbers lack: 10, 0.5, 10.25."""
-    padded = number.cast(_FOUR_DECIMALS).cast("string")
-    return F.rtrim(F.rtrim(padded, F.lit("0")), F.lit("."))
+    return F.call_function("format_number", number, F.lit("0.####"))
 
 
 def comma_number(number: Column) -> Column:
     """Show one to four decimals after a comma: 3,0 and -1,25."""
-    padded = number.cast(_FOUR_DECIMALS).cast("string")
-    return F.replace(F.regexp_replace(padded, r"0{1,3}\z", ""), F.lit("."), F.lit(","))
+    with_point = F.call_function("format_number", number, F.lit("0.0###"))
+    return F.replace(with_point, F.lit("."), F.lit(","))
 
 
 def slashed_time(moment: Column, keep_micros: bool = False) -> Column:

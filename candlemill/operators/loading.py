@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import time_literal
+from candlemill.functions.rounding import to_decimal
 from candlemill.tables import (
     DAILY_PRICES,
     DERIVED_PRICE_FIELDS,
@@ -82,7 +83,7 @@ def price_rows(
     clean: DataFrame, stocks: DataFrame, run_time: datetime
 ) -> tuple[DataFrame, DataFrame]:
     """Return the rows of the price table, and the bars that cannot be stored with their reason."""
-    narrowed = {name: F.col(name).try_cast(DAILY_PRICES.columns[name]) for name in _NARROWED}
+    narrowed = {name: to_decimal(F.col(name), DAILY_PRICES.columns[name]) for name in _NARROWED}
     reason = F.when(~F.col("is_known"), "UNKNOWN_STOCK")
     for name in _NARROWED:
         reason = reason.when(_too_wide(name, DAILY_PRICES.columns[name]), f"TOO_WIDE {name}")
@@ -137,7 +138,7 @@ def indicator_rows(
     stored = judged.where(F.col("reason").isNull()).withColumns(
         {
             "indicator_id": F.monotonically_increasing_id() + 1,
-            "indicator_value": value.try_cast(PRICE),
+            "indicator_value": to_decimal(value, PRICE),
         }
     )
     rejected = judged.where(F.col("reason").isNotNull())
@@ -148,7 +149,6 @@ def indicator_rows(
 
 
 def _too_wide(column: str, decimal_type: str) -> Column:
-    """Tell whether a double overflows a decimal type, trying the costly cast only near its edge."""
+    """Tell whether a four-decimal double has more whole digits than a decimal type allows."""
     precision, scale = map(int, decimal_type.removeprefix("decimal(").rstrip(")").split(","))
-    value = F.col(column)
-    return (F.abs(value) > 10.0 ** (precision - scale) - 1) & value.try_cast(decimal_type).isNull()
+    return F.abs(column) >= 10.0 ** (precision - scale)

@@ -162,21 +162,19 @@ def return_volatility(
 
 def ytd_performance(stocks: DataFrame, prices: DataFrame, as_of: date) -> DataFrame:
     """Compare each stock's newest close with its first close of the year, best first."""
-    bar = F.struct(*CLOSES.order(prices), "close_price")
-    ends = (
+    opening, current = F.min_by("close_price", "place"), F.max_by("close_price", "place")
+    figures = (
         prices.where(F.col("price_date") >= F.lit(date(as_of.year, 1, 1)))
+        .withColumn("place", CLOSES.sort_key(prices))
         .groupBy("stock_id")
-        .agg(F.min(bar).alias("first"), F.max(bar).alias("last"))
-        .where(F.year("first.price_date") == as_of.year)
-    )
-    opening, current = F.col("first.close_price"), F.col("last.close_price")
-    figures = ends.select(
-        "stock_id",
-        opening.alias("ytd_open"),
-        current.alias("current_price"),
-        exact_return_pct(current, opening).alias("ytd_return_pct"),
-        F.col("first.price_date").alias("ytd_start_date"),
-        F.col("last.price_date").alias("last_date"),
+        .agg(
+            opening.alias("ytd_open"),
+            current.alias("current_price"),
+            exact_return_pct(current, opening).alias("ytd_return_pct"),
+            F.min("price_date").alias("ytd_start_date"),
+            F.max("price_date").alias("last_date"),
+        )
+        .where(F.year("ytd_start_date") == as_of.year)
     )
     return _named(figures, stocks).orderBy(F.desc_nulls_first("ytd_return_pct"), "symbol")
 

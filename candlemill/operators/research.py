@@ -114,13 +114,13 @@ def rsi_episodes(prices: DataFrame) -> DataFrame:
 
 def monthly_bars(prices: DataFrame) -> DataFrame:
     """Roll daily bars up to one per stock and month, with the return since the month before."""
-    day = F.col("price_date")
-    months = prices.groupBy("stock_id", F.trunc(day, "month").alias("month_start")).agg(
+    bars = prices.withColumn("place", CLOSES.sort_key(prices))
+    months = bars.groupBy("stock_id", F.trunc("price_date", "month").alias("month_start")).agg(
         F.count("*").alias("trading_days"),
-        F.min_by("open_price", day).alias("open_price"),
+        F.min_by("open_price", "place").alias("open_price"),
         F.max("high_price").alias("high_price"),
         F.min("low_price").alias("low_price"),
-        F.max_by("close_price", day).alias("close_price"),
+        F.max_by("close_price", "place").alias("close_price"),
         wide_sum("volume").alias("volume"),
     )
     previous = F.lag("close_price").over(Window.partitionBy("stock_id").orderBy("month_start"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -43,6 +44,13 @@ class Series:
         """Return the columns that put one series in order."""
         return [self.date, self.tie_break] if self.tie_break in rows.columns else [self.date]
 
+    def sort_key(self, rows: DataFrame) -> Column:
+        """Return that order as one number, which ``min_by`` can aggregate without a sort."""
+        day = F.unix_date(self.date)
+        if self.tie_break not in rows.columns:
+            return day
+        return day * Decimal(2**64) + F.col(self.tie_break)
+
     def history(self, rows: DataFrame) -> WindowSpec:
         """Return the window over each series, oldest row first."""
         return Window.partitionBy(self.key).orderBy(*self.order(rows))

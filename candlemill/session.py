@@ -21,6 +21,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression dominates the planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keep generated classes and Python workers across the stages of a job and across stream starts.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -55,6 +55,10 @@ class Format:
     swap: tuple[str, str] | None = None
     show: Callable[[Column], Column] = _plain
 
+    def field(self, value: Column) -> Column:
+        """Return the text that stands for a value."""
+        return self.show(value)
+
     def parse(self, field: Column) -> Column:
         """Return the value of a field that is known to be well formed."""
         return self._swapped(self._ungrouped(field)).cast(self.sql_type)
@@ -128,7 +132,17 @@ def write_delimited(rows: DataFrame, path: str, layout: Layout, encoding: str =
 
     ``encoding`` may also be ``windows-1252``, where signs that it lacks become question marks.
     """
-    fields = rows.select([kind.show(F.col(name)).alias(name) for name, kind in layout.items()])
+    # Columns of one format share one expression. Spelled out for each column of a wide layout,
+    # they would make a generated method too long for the JVM to compile.
+    kinds = list(dict.fromkeys(layout.values()))
+    names = {kind: [name for name in layout if layout[name] == kind] for kind in kinds}
+    texts = F.array([F.transform(F.array(names[kind]), kind.field) for kind in kinds])
+    fields = rows.select(texts.alias("texts")).selectExpr(
+        [
+            f"texts[{kinds.index(kind)}][{names[kind].index(name)}] AS {name}"
+            for name, kind in layout.items()
+        ]
+    )
     if _is_windows(encoding):
         encoding = "iso-8859-1"
         fields = _translate_texts(fields, layout, _WINDOWS_SIGNS, _LATIN_SIGNS)

@@ -3,11 +3,14 @@
 Everything happens within a reply's own row, so there is no shuffle for a busy stock to skew.
 """
 
+from __future__ import annotations
+
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.text import matches
-from candlemill.tables import RAW_PRICES, to_ddl
+from candlemill.tables import RAW_PRICES
 
 # The service's names for the series and for the members of each of its days.
 SERIES_MEMBER = "Time Series (Daily)"
@@ -19,48 +22,53 @@ DAY_MEMBERS = {
     "volume": "5. volume",
 }
 
-_NUMBER = r"\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]{1,3})?\s*"
+_DAY_TYPE = "struct<" + ", ".join(f"`{member}`: string" for member in DAY_MEMBERS.values()) + ">"
+_SERIES_TYPE = f"map<string, {_DAY_TYPE}>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def classify_replies(replies: DataFrame) -> DataFrame:
-    """Add the ``reason`` why a reply is unusable, or else its ``series`` as JSON text by day.
+    """Add each reply's ``series``, a map from day to members, and the ``reason`` if it has none.
 
     The reason is the first of ``BAD_STATUS``, ``NOT_JSON``, ``NO_SERIES`` and ``EMPTY_SERIES``
     that applies. Bad dates or numbers do not fail a reply; cleaning deals with those.
     """
-    body, parsed = F.col("json_response"), F.col("_parsed")
+    body = F.col("json_response")
     answered = F.col("http_status_code").eqNullSafe(200)
-    series = F.get(parsed["values"], 0)[SERIES_MEMBER]
-    # Text fits any JSON value, so this second look, taken only without a series, tells a member
-    # of the wrong type from a broken body.
-    is_object = _is_one_object(_parse_enclosed(body, "string"))
+
+    def day_by_day(series: Column) -> Column:
+        return F.transform_values(series, lambda _, day: F.from_json(day, _DAY_TYPE, _STRICT_JSON))
+
+    # Text fits any JSON value. So the looser schemas, tried only where the full one does not fit,
+    # tell a day that is no object, and then a series that is none, from a broken body.
+    content = F.coalesce(
+        _parse_object(body, _SERIES_TYPE, lambda series: series),
+        _parse_object(body, "map<string, string>", day_by_day),
+        _parse_object(body, "string", lambda _: F.lit(None).cast(_SERIES_TYPE)),
+    )
+    series = F.col("_content.series")
     reason = (
         F.when(~answered, "BAD_STATUS")
-        .when(
-            _is_one_object(parsed) & series.isNotNull(),
-            F.when(F.size(series) == 0, "EMPTY_SERIES"),
-        )
-        .when(is_object, "NO_SERIES")
-        .otherwise("NOT_JSON")
+        .when(F.col("_content").isNull(), "NOT_JSON")
+        .when(series.isNull(), "NO_SERIES")
+        .when(F.size(series) == 0, "EMPTY_SERIES")
     )
     # Behind a generator a body is parsed once, however many filters follow.
-    once = F.explode(F.array(F.when(answered, _parse_enclosed(body, "map<string,string>"))))
-    return (
-        replies.withColumn("_parsed", once)
-        .withColumn("reason", reason)
-        .withColumn("series", F.when(F.col("reason").isNull(), series))
-        .drop("_parsed")
-    )
+    parsed = replies.withColumn("_content", F.explode(F.array(F.when(answered, content))))
+    return parsed.withColumns({"series": series, "reason": reason}).drop("_content")
 
 
 def explode_bars(classified: DataFrame) -> DataFrame:
     """Turn each good reply into one row per day; a failed one stays as one row with its body.
 
-    ``price_date`` is the day's key as text. A member that is missing, no number or too wide for
-    its type gives null.
+    ``price_date`` is the day's key as text, and a key given twice takes its last entry. A member
+    that is missing, no number or too wide for its type gives null.
     """
-    days = (
+    numbers = {
+        name: _number(F.col("_day.members")[member], RAW_PRICES.columns[name])
+        for name, member in DAY_MEMBERS.items()
+    }
+    return (
         classified.withColumns(
             {
                 "json_response": F.when(F.col("reason").isNotNull(), F.col("json_response")),
@@ -68,38 +76,30 @@ def explode_bars(classified: DataFrame) -> DataFrame:
             }
         )
         .select("*", F.explode_outer(_last_of_each_day(F.col("_days"))).alias("_day"))
-        .drop("series", "_days")
-    )
-    members = to_ddl(dict.fromkeys(DAY_MEMBERS.values(), "string"))
-    values = {}
-    for name, member in DAY_MEMBERS.items():
-        text = F.col("_members")[member]
-        values[name] = F.when(matches(text, _NUMBER), text.try_cast(RAW_PRICES.columns[name]))
-    return (
-        days.withColumn("_members", F.from_json("_day.entry", members, _STRICT_JSON))
-        .withColumns({"price_date": F.col("_day.key"), **values})
-        .drop("_day", "_members")
+        .withColumns({"price_date": F.col("_day.key"), **numbers})
+        .drop("series", "_days", "_day")
     )
 
 
-def _parse_enclosed(body: Column, series_type: str) -> Column:
-    """Parse a body inside an envelope, because ``from_json`` ignores text after a first value."""
+def _parse_object(body: Column, series_type: str, conform: Callable[[Column], Column]) -> Column:
+    """Return a struct of the conformed ``series``; null unless the body is one object that fits.
+
+    The body is parsed inside an envelope, because ``from_json`` ignores text after a first value.
+    """
+    enclosed = F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}'))
     schema = (
         f"values array<struct<`{SERIES_MEMBER}`: {series_type}>>, "
         "closed boolean, _corrupt_record string"
     )
-    enclosed = F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}'))
-    return F.from_json(enclosed, schema, _STRICT_JSON)
 
+    def unwrap(envelope: Column) -> Column:
+        value = F.get(envelope["values"], 0)
+        is_whole = envelope["closed"] & envelope["_corrupt_record"].isNull()
+        is_one_object = (F.size(envelope["values"]) == 1) & value.isNotNull()
+        series = conform(value[SERIES_MEMBER])
+        return F.when(is_whole & is_one_object, F.struct(series.alias("series")))
 
-def _is_one_object(envelope: Column) -> Column:
-    return F.exists(
-        F.array(envelope),
-        lambda parsed: parsed["closed"]
-        & parsed["_corrupt_record"].isNull()
-        & (F.size(parsed["values"]) == 1)
-        & F.get(parsed["values"], 0).isNotNull(),
-    )
+    return F.get(F.transform(F.array(F.from_json(enclosed, schema, _STRICT_JSON)), unwrap), 0)
 
 
 def _sorted_days(series: Column) -> Column:
@@ -108,7 +108,7 @@ def _sorted_days(series: Column) -> Column:
         F.transform(
             F.map_entries(series),
             lambda day, place: F.struct(
-                day["key"].alias("key"), place.alias("place"), day["value"].alias("entry")
+                day["key"].alias("key"), place.alias("place"), day["value"].alias("members")
             ),
         )
     )
@@ -116,3 +116,9 @@ def _sorted_days(series: Column) -> Column:
 
 def _last_of_each_day(days: Column) -> Column:
     return F.filter(days, lambda day, place: ~F.get(days, place + 1)["key"].eqNullSafe(day["key"]))
+
+
+def _number(text: Column, sql_type: str) -> Column:
+    # Rounding a number with a vast negative exponent would keep a task busy for minutes.
+    is_absurd = text.contains("-") & text.rlike("[eE]-[0-9]{4}")
+    return F.when(~is_absurd, text.try_cast(sql_type))

@@ -13,11 +13,11 @@ go. A location takes one writing job at a time.
 
 from __future__ import annotations
 
+import dataclasses
 import json
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -121,7 +121,7 @@ class Warehouse:
         return self.spark.read.schema(to_ddl(columns)).parquet(*map(self.root.path, entries))
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Written:
     """The rows that one call of a ``Release`` wrote."""
 
@@ -169,7 +169,7 @@ class Release:
         move to another year. Undeclared columns of ``rows`` can be read from the result.
         """
         held = self._entries(table)
-        widened = Table(table.name, {**dict(rows.dtypes), **table.columns}, table.dated_by)
+        widened = dataclasses.replace(table, columns={**dict(rows.dtypes), **table.columns})
         written = self._write(widened, rows)
         touched = _touching(held, {_year_of(entry) for entry in written.entries})
         kept = [entry for entry in held if entry not in touched]
@@ -234,11 +234,10 @@ class Release:
         self, table: Table, rows: DataFrame, levels: list[str], *metrics: Column
     ) -> tuple[str, dict[str, int]]:
         if table.dated_by:
-            # Sorted files let Parquet statistics skip what a filter on stock or date rules out.
             levels = [*levels, "year"]
-            order = [name for name in ("stock_id", table.dated_by) if name in table.columns]
             rows = rows.withColumn("year", F.year(table.dated_by))
-            rows = rows.sortWithinPartitions(*levels, *order)
+        if table.sorted_by:
+            rows = rows.sortWithinPartitions(*levels, *table.sorted_by)
         folder, counts = _new_folder(table.name), Observation()
         counted = rows.observe(counts, F.count(F.lit(1)).alias("rows"), *metrics)
         counted.write.partitionBy(levels).parquet(self.warehouse.root.path(folder))

@@ -29,6 +29,7 @@ class Table:
     Attributes:
         columns: SQL type by column name, in order.
         dated_by: The date column of a table that is stored in yearly folders.
+        sorted_by: The order of the rows within each file, if it is promised.
         defaults: The values of columns that a new row leaves out, where they are not null.
         export_types: Columns whose type is narrower in a plain Parquet export of the table.
     """
@@ -36,6 +37,7 @@ class Table:
     name: str
     columns: Mapping[str, str]
     dated_by: str | None = None
+    sorted_by: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
     export_types: Mapping[str, str] = field(default_factory=dict)
 
@@ -260,7 +262,9 @@ VALID_BARS = Table(
     "valid_bars", {**RAW_PRICES.columns, "price_date": "date"}, dated_by="price_date"
 )
 
-PRICE_ARCHIVE = Table("price_archive", DAILY_PRICES.columns, dated_by="price_date")
+PRICE_ARCHIVE = Table(
+    "price_archive", DAILY_PRICES.columns, dated_by="price_date", sorted_by=BAR_KEY
+)
 
 LATEST_SNAPSHOT = Table(
     "latest_snapshot",
