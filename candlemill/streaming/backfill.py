@@ -68,7 +68,7 @@ def _cut_into_periods(
     if not root.exists(waiting):
         day = F.unix_date(F.col(column).cast("date"))
         shares = [number / batches for number in range(1, batches)]
-        last_days = rows.select(day.alias("day")).approxQuantile("day", shares, 0.01)
+        last_days = shares and rows.select(day.alias("day")).approxQuantile("day", shares, 0.01)
         period = sum((F.when(day <= last, 0).otherwise(1) for last in last_days), F.lit(0))
         draft = f"{waiting}-{uuid.uuid4().hex}"
         numbered = rows.withColumn("period", F.format_string("%05d", period))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.operators import cleaning
 from candlemill.operators.monitoring import daily_job_counts
-from candlemill.operators.series import active, of_stocks, with_stock
+from candlemill.operators.series import active, of_stocks
 from candlemill.operators.stored_indicators import of_type
 from candlemill.plans import stages
 from candlemill.session import concurrently
@@ -22,6 +22,7 @@ from candlemill.streaming.runner import publish_batches
 from candlemill.tables import (
     BAR_INDICATORS,
     BAR_KEY,
+    HIDDEN_FROM_SNAPSHOT,
     LATE_BARS,
     LATEST_SNAPSHOT,
     REJECTED_BARS,
@@ -68,15 +69,16 @@ def start_latest_snapshot(
     )
 
     def apply(release: Release, batch: DataFrame) -> None:
-        traded = batch.where(F.col("bar").isNotNull())
-        snapshot = with_stock(traded, active(stocks), "symbol").select(
+        # An inner join to an empty list would skip the batch, and with it the saving of its state.
+        rows = batch.join(active(stocks), "stock_id", "left").select(
             "stock_id",
             "symbol",
             "bar.*",
             F.col("strength.indicator_date").alias("rsi_date"),
             F.col("strength.indicator_value").alias("rsi"),
         )
-        release.replace(LATEST_SNAPSHOT, snapshot)
+        is_hidden = F.col("symbol").isNull() | F.col("price_date").isNull()
+        release.split(rows, is_hidden, LATEST_SNAPSHOT, HIDDEN_FROM_SNAPSHOT)
 
     return publish_batches(newest, target, "latest_snapshot", apply, "complete", every)
 

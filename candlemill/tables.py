@@ -323,4 +323,6 @@ REFUSED_CORRECTIONS = Table(
     "refused_corrections", {**PRICE_CORRECTIONS.columns, "reason": "string"}
 )
 
+HIDDEN_FROM_SNAPSHOT = Table("hidden_from_snapshot", LATEST_SNAPSHOT.columns)
+
 LATE_BARS = Table("late_bars", {"stock_id": "bigint", "price_date": "date", "close_price": PRICE})

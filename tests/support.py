@@ -2,6 +2,7 @@
 
 import math
 import os
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -42,6 +43,19 @@ def start_session(folder):
     return session
 
 
+@contextmanager
+def configured(spark, settings):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def sample_folder(scale):
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
