@@ -17,7 +17,7 @@ from candlemill.functions.dates import time_literal
 from candlemill.functions.returns import as_double
 from candlemill.functions.rounding import rounded_ratio
 from candlemill.operators.series import CLOSES
-from candlemill.operators.skew import first_per_key
+from candlemill.operators.skew import first_per_key, salted_join
 from candlemill.tables import PRICE
 
 DAYS_IN_52_WEEKS = 364
@@ -25,6 +25,7 @@ OVERVIEW_FIGURES = ("week_52_high", "week_52_low", "moving_avg_50", "moving_avg_
 
 # The order of a timeline's rows within one day.
 _BEFORE_BARS, _BAR, _AFTER_BARS = range(3)
+_ALL_BARS = 2**31 - 1
 
 
 def moving_average_asof(prices: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -33,7 +34,10 @@ def moving_average_asof(prices: DataFrame, lookups: DataFrame) -> DataFrame:
     Adds ``bars_used`` and ``moving_average``. A null or too long period takes all bars, and one
     below 1 none. Any period costs the same, being the difference of two running totals.
     """
-    days = lookups.select("stock_id", F.col("end_date").alias("price_date")).dropna().distinct()
+    arguments = ["stock_id", "end_date", "period"]
+    asked = lookups.withColumn("period", F.coalesce("time_period", F.lit(_ALL_BARS)))
+    questions = asked.select(*arguments).where(F.col("period") > 0).dropna().distinct()
+    days = questions.select("stock_id", F.col("end_date").alias("price_date")).distinct()
     timeline = _with_running_totals(_timeline(CLOSES.only(prices), days, _AFTER_BARS))
     at_end = timeline.where(F.col("kind") == _AFTER_BARS).selectExpr(
         "stock_id", "price_date AS end_date", "bars_so_far", "total"
@@ -42,18 +46,18 @@ def moving_average_asof(prices: DataFrame, lookups: DataFrame) -> DataFrame:
         "stock_id", "bars_so_far AS bars_skipped", "total AS total_skipped"
     )
 
-    available = F.coalesce("bars_so_far", F.lit(0))
-    used = F.greatest(F.least(available, F.col("time_period")), F.lit(0))
+    used = F.least("bars_so_far", "period")
     total = F.col("total") - F.coalesce("total_skipped", F.lit(0))
-    return (
-        lookups.join(at_end, ["stock_id", "end_date"], "left")
-        .withColumns({"bars_used": used, "bars_skipped": available - used})
+    answers = (
+        questions.join(at_end, ["stock_id", "end_date"])
+        .withColumns({"bars_used": used, "bars_skipped": F.col("bars_so_far") - used})
         .join(at_start, ["stock_id", "bars_skipped"], "left")
-        .select(
-            *lookups.columns,
-            "bars_used",
-            F.try_divide(total.cast("double"), "bars_used").alias("moving_average"),
-        )
+        .select(*arguments, "bars_used", total.cast("double").alias("total"))
+    )
+    return salted_join(asked, answers, arguments, "left", row_id="lookup_id").select(
+        *lookups.columns,
+        F.coalesce("bars_used", F.lit(0)).alias("bars_used"),
+        F.try_divide("total", "bars_used").alias("moving_average"),
     )
 
 
@@ -134,11 +138,9 @@ def refresh_overview(overview: DataFrame, prices: DataFrame, run_time: datetime)
             F.max("mean_200").cast(PRICE).alias("moving_avg_200"),
         )
     )
-    return (
-        overview.drop(*OVERVIEW_FIGURES)
-        .join(figures, ["stock_id", "overview_date"], "left")
-        .withColumn("updated_at", time_literal(run_time))
-    )
+    kept = overview.drop(*OVERVIEW_FIGURES)
+    filled = salted_join(kept, figures, ["stock_id", "overview_date"], "left", row_id="overview_id")
+    return filled.withColumn("updated_at", time_literal(run_time))
 
 
 def _marker(day: Column, kind: int) -> Column:

@@ -92,7 +92,7 @@ def check_keys(
         F.when(holds, F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("violation")))
         for name, kind, holds in findings
     ]
-    return salted_join(rows, clashes, unique, row_id).select(
+    return salted_join(rows, clashes, unique, "left", row_id).select(
         row_id, F.inline(F.array_compact(F.array(*found)))
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.dates import time_literal
 from candlemill.operators.constraints import check_keys
 from candlemill.operators.inserts import assign_keys, with_defaults
-from candlemill.operators.skew import first_per_key
+from candlemill.operators.skew import first_per_key, salted_join
 from candlemill.tables import STOCK_CHANGES, STOCK_DETAILS, STOCKS
 
 # The most code points that each text of the master list may have.
@@ -108,11 +108,6 @@ def stocks_to_delete(stocks: DataFrame, changes: DataFrame) -> DataFrame:
     return stocks.join(symbols, "symbol", "left_semi").select("stock_id")
 
 
-def without_stocks(rows: DataFrame, stock_ids: DataFrame) -> DataFrame:
-    """Drop the rows of the given stocks."""
-    return rows.join(stock_ids, "stock_id", "left_anti").select(*rows.columns)
-
-
 def _requests(changes: DataFrame, change_type: str) -> DataFrame:
     return changes.where(F.col("change_type") == change_type)
 
@@ -144,8 +139,6 @@ def _overlong_detail() -> Column:
 
 
 def _with_is_stored(requests: DataFrame, stocks: DataFrame) -> DataFrame:
-    """Flag requests for a stored symbol; they stay single even if the list has the symbol twice."""
-    symbols = stocks.select("symbol")
-    known = requests.join(symbols, "symbol", "left_semi").withColumn("is_stored", F.lit(True))
-    unknown = requests.join(symbols, "symbol", "left_anti").withColumn("is_stored", F.lit(False))
-    return known.unionByName(unknown)
+    symbols = stocks.select("symbol", F.lit(True).alias("is_stored")).distinct()
+    flagged = salted_join(requests, symbols, ["symbol"], "left", row_id="change_id")
+    return flagged.withColumn("is_stored", F.col("is_stored").isNotNull())

@@ -143,7 +143,7 @@ def forecast_volatility(stocks: DataFrame, prices: DataFrame) -> DataFrame:
 
     volatility = F.col("recent_volatility")
     forecast = F.exp(F.col("intercept") + F.col("slope") * F.ln(volatility))
-    return salted_join(per_stock, _pooled_lines(per_stock), ["peers"], "stock_id").select(
+    return salted_join(per_stock, _pooled_lines(per_stock), ["peers"], row_id="stock_id").select(
         "symbol",
         "sector",
         "training_rows",

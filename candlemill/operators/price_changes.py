@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.dates import time_literal
 from candlemill.operators.cleaning import dedupe_bars
 from candlemill.operators.constraints import any_breach, price_breaches
-from candlemill.operators.inserts import next_id
-from candlemill.operators.series import of_stocks
+from candlemill.operators.series import with_stock
 from candlemill.session import materialize
 from candlemill.tables import BAR_KEY, DAILY_PRICES, DERIVED_PRICE_FIELDS, OHLCV, PRICE_CORRECTIONS
 
@@ -26,17 +25,17 @@ _REQUEST_ORDER = ("corrected_at", "correction_id")
 
 
 def upserted_bars(
-    prices: DataFrame, stocks: DataFrame, valid: DataFrame, run_time: datetime
+    prices: DataFrame, stocks: DataFrame, valid: DataFrame, first_id: int, run_time: datetime
 ) -> DataFrame:
     """Return the rows that the latest extraction of each day adds to ``prices`` or changes in it.
 
-    Their ``outcome`` is ``INSERTED`` or ``UPDATED``. New ids are fixed once the rows are written.
-    Bars of stocks that the master list lacks are left out.
+    Their ``outcome`` is ``INSERTED`` or ``UPDATED``. New ids start at ``first_id``, have gaps, and
+    are fixed once the rows are written. Bars of stocks that the master list lacks are left out.
     """
-    latest = of_stocks(dedupe_bars(valid, latest_wins=True), stocks)
+    latest = with_stock(dedupe_bars(valid, latest_wins=True), stocks)
     incoming = latest.select(*BAR_KEY, F.struct(*OHLCV).alias("new"))
     is_new, now = F.col("price_id").isNull(), time_literal(run_time)
-    new_id = F.monotonically_increasing_id() + next_id(prices, "price_id")
+    new_id = F.monotonically_increasing_id() + first_id
     return (
         incoming.join(prices, list(BAR_KEY), "left")
         .where(is_new | ~F.col("new").eqNullSafe(F.struct(*OHLCV)))

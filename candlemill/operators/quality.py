@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.dates import time_literal
 from candlemill.functions.rounding import rounded_mean, rounded_ratio
 from candlemill.operators.constraints import any_breach, price_breaches
-from candlemill.operators.series import with_stock
+from candlemill.operators.series import with_symbol
 from candlemill.tables import BAR_KEY, OHLC, OHLCV
 
 ESSENTIAL_COLUMNS = ("open_price", "close_price", "volume")
@@ -74,7 +74,7 @@ def nonpositive_prices(stocks: DataFrame, bars: DataFrame) -> DataFrame:
     """List the bars of known stocks that have a price of 0 or less, under the master symbol."""
     # Spelled out per column, so that Parquet statistics can skip sound row groups.
     suspect = bars.where(" OR ".join(f"{name} <= 0" for name in OHLC))
-    return with_stock(suspect.drop("symbol"), stocks, "symbol")
+    return with_symbol(suspect, stocks)
 
 
 def ohlc_violations(stocks: DataFrame, bars: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def ohlc_violations(stocks: DataFrame, bars: DataFrame) -> DataFrame:
     suspect = bars.where(
         rules["chk_high_low"] | rules["chk_high_is_highest"] | rules["chk_low_is_lowest"]
     )
-    return with_stock(suspect.drop("symbol"), stocks, "symbol")
+    return with_symbol(suspect, stocks)
 
 
 def quality_log(

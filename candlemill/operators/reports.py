@@ -27,7 +27,7 @@ from candlemill.operators.series import (
     with_previous_close,
     with_stock,
 )
-from candlemill.operators.skew import top_rows
+from candlemill.operators.skew import salted_join, top_rows
 
 
 def list_stocks(stocks: DataFrame) -> DataFrame:
@@ -64,7 +64,8 @@ def latest_price_lookup(stocks: DataFrame, prices: DataFrame, lookups: DataFrame
     """Answer each lookup whose symbol has a price; the others give no row."""
     answers = latest_price_by_symbol(stocks, prices)
     requests = lookups.select("lookup_id", "symbol")
-    return requests.join(answers, "symbol").select("lookup_id", *answers.columns)
+    answered = salted_join(requests, answers, ["symbol"], row_id="lookup_id")
+    return answered.select("lookup_id", *answers.columns)
 
 
 def recent_prices(

@@ -47,7 +47,7 @@ def signal_screener(stocks: DataFrame, prices: DataFrame) -> DataFrame:
     better_first = Window.partitionBy("standing.sector").orderBy(F.desc("standing.score"))
     rank = F.sum("count").over(better_first) - F.col("count") + 1
     ranks = scored.groupBy("standing").count().select("standing", rank.cast("int").alias("sector_rank"))
-    return salted_join(scored, ranks, ["standing"], "symbol").drop("standing")
+    return salted_join(scored, ranks, ["standing"], row_id="symbol").drop("standing")
 
 
 def sector_breadth(stocks: DataFrame, prices: DataFrame, period: int = 50) -> DataFrame:

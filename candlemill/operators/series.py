@@ -24,7 +24,7 @@ from candlemill.functions.returns import (
     percent_return,
 )
 from candlemill.functions.rounding import round_ties_up
-from candlemill.operators.skew import first_per_key
+from candlemill.operators.skew import first_per_key, salted_join
 
 
 @dataclass(frozen=True)
@@ -74,17 +74,28 @@ def chosen(stocks: DataFrame, symbols: Collection[str] | None) -> DataFrame:
 
 
 def with_stock(facts: DataFrame, stocks: DataFrame, *columns: str) -> DataFrame:
-    """Add columns of the master list, dropping rows whose stock it lacks.
+    """Add columns of the master list to at most a row per stock and day, dropping unknown stocks.
 
-    The list grows with the data, so there is no broadcast hint: Spark broadcasts it while it
-    measures small, and otherwise shuffles and splits hot stocks.
+    The list grows with the data, so there is no broadcast hint: Spark broadcasts it only while it
+    measures small.
     """
     return facts.join(stocks.select("stock_id", *columns), "stock_id")
 
 
-def of_stocks(facts: DataFrame, stocks: DataFrame) -> DataFrame:
-    """Keep the rows whose ``stock_id`` is among ``stocks``."""
-    return facts.join(stocks.select("stock_id"), "stock_id", "left_semi")
+def with_symbol(rows: DataFrame, stocks: DataFrame, row_id: str | None = None) -> DataFrame:
+    """Give rows the master list's symbol, dropping unknown stocks. A stock may have any number."""
+    symbols = stocks.select("stock_id", "symbol")
+    return salted_join(rows.drop("symbol"), symbols, ["stock_id"], "inner", row_id)
+
+
+def of_stocks(rows: DataFrame, stocks: DataFrame, row_id: str | None = None) -> DataFrame:
+    """Keep the rows of the given stocks. A stock may have any number."""
+    return salted_join(rows, stocks.select("stock_id"), ["stock_id"], "left_semi", row_id)
+
+
+def without_stocks(rows: DataFrame, stocks: DataFrame, row_id: str | None = None) -> DataFrame:
+    """Drop the rows of the given stocks. A stock may have any number."""
+    return salted_join(rows, stocks.select("stock_id"), ["stock_id"], "left_anti", row_id)
 
 
 def lookback(rows: DataFrame, date_column: str, as_of: date, days: int) -> DataFrame:

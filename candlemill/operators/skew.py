@@ -7,9 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.session import materialize
+from candlemill.session import is_broadcastable, materialize
 
-SALTS = 1024
+# A key outside the most frequent 10,000 holds less than 0.01% of the rows.
+HOT_KEYS = 10_000
+ROWS_PER_SALT = 1000
+# Salts land on tasks by hash, so a handful of them would often land on the same one.
+FEWEST_SALTS, MOST_SALTS = 128, 10_000
 
 
 def first_per_key(
@@ -25,21 +29,42 @@ def first_per_key(
 
 
 def salted_join(
-    rows: DataFrame, per_key: DataFrame, on: Sequence[str], spread_by: str, how: str = "left"
+    rows: DataFrame,
+    per_key: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    row_id: str | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a table with one row per key, spreading each key over many tasks.
+    """Join ``rows``, in which any key may be hot, to a table that has a row or so per key.
 
-    Adaptive execution splits a hot key only where both sides come straight from a shuffle, which
-    an aggregate by the join key does not. Here a row of ``per_key`` is copied just for the salts
-    that occur, so rare keys are not multiplied.
+    While either side is within the session's broadcast limit, this is a plain join. Beyond it, the
+    keys are counted first. Each frequent one, null included, is then spread over salts in
+    proportion to its rows, and only its partners are copied. Adaptive execution does the like, but
+    only where both sides come straight from a shuffle, and not in every micro-batch.
 
     Args:
-        spread_by: A column that differs among the rows of a key, such as their id.
-        how: ``left`` or ``inner``.
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        row_id: A column that differs among a key's rows. Without it they spread by input
+            partition, which also works for exact copies.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    copies = salted.select(*on, "_salt").distinct().join(per_key, list(on))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    if is_broadcastable(per_key) or is_broadcastable(rows):
+        return rows.join(per_key, list(on), how)
+
+    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on)).alias("_key")
+    wanted = F.ceil(F.col("count") / ROWS_PER_SALT)
+    salts = F.least(F.greatest(wanted, F.lit(FEWEST_SALTS)), F.lit(MOST_SALTS))
+    frequent = rows.groupBy(key).count().where(wanted > 1).orderBy(F.desc("count"), "_key")
+    hot = F.broadcast(frequent.limit(HOT_KEYS).select("_key", salts.alias("_salts")))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        sized = side.select("*", key).join(hot, "_key", "left").fillna({"_salts": 1})
+        return sized.select(*side.columns, salt.alias("_salt"))
+
+    # Unlike a random number, this gives a row the same salt when its task is run again.
+    spread = F.xxhash64(F.spark_partition_id(), *([row_id] if row_id else []))
+    left = salted(rows, F.pmod(spread, "_salts"))
+    right = salted(per_key, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 
 def number_rows(

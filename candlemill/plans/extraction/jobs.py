@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from candlemill.operators import reports
 from candlemill.operators.inserts import assign_keys
-from candlemill.operators.series import active, of_stocks
 from candlemill.operators.skew import salted_join
 from candlemill.plans import stages
 from candlemill.plans.context import DEFAULT_RUN_TIME, open_target
@@ -97,7 +96,7 @@ def extract_daily_bars(spark: SparkSession, source: str, target: str | None = No
     stocks, replies = read_tables(spark, source, STOCKS, API_RESPONSES)
     warehouse = open_target(spark, target)
     with warehouse.release() as release:
-        stages.extract(release, of_stocks(use_all_cores(replies), active(stocks)))
+        stages.extract(release, replies, stocks)
         bars = release.read(EXTRACTED_BARS)
         stages.stage_files(release, stages.RAW_FILES, bars, delimited.RAW_LAYOUT)
     return bars
@@ -115,7 +114,7 @@ def failed_replies(spark: SparkSession, source: str, target: str | None = None)
         good, failed = release.split(judged, has_failed, GOOD_REPLIES, FAILED_REPLIES)
 
     served = good.read().select("stock_id", F.lit(True).alias("is_served")).distinct()
-    return salted_join(failed.read(), served, ["stock_id"], "response_id").select(
+    return salted_join(failed.read(), served, ["stock_id"], "left", "response_id").select(
         "response_id",
         "stock_id",
         "symbol",

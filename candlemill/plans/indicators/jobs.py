@@ -99,7 +99,7 @@ def repair_indicators(spark: SparkSession, source: str, target: str | None = Non
     repaired = incremental.indicators_after_corrections(prices, corrected)
     with open_target(spark, target).release() as release:
         merged = release.merge(BAR_INDICATORS, repaired, BAR_KEY)
-    return merged.read().select(*BAR_KEY, "first_changed_date", *HEADLINE_COLUMNS)
+    return merged.changed.read().select(*BAR_KEY, "first_changed_date", *HEADLINE_COLUMNS)
 
 
 def _closes(spark: SparkSession, source: str) -> DataFrame:

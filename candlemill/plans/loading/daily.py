@@ -7,10 +7,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.operators.series import active, of_stocks
 from candlemill.plans import stages
 from candlemill.plans.loading.audit import AuditedRun, Outcome
-from candlemill.session import concurrently, use_all_cores
+from candlemill.session import concurrently
 from candlemill.sources.delimited import CLEAN_LAYOUT, RAW_LAYOUT, WIDE_LAYOUT, Layout
 from candlemill.sources.warehouse import Release, Warehouse, read_tables
 from candlemill.tables import (
@@ -67,8 +66,8 @@ def run_market_load(
     def extract(release: Release) -> Outcome:
         reply_count, counts = concurrently(
             spark,
-            of_stocks(replies, active(stocks)).count,
-            lambda: stages.extract(release, of_stocks(use_all_cores(replies), active(stocks))),
+            stages.replies_to_extract(replies, stocks).count,
+            lambda: stages.extract(release, replies, stocks),
         )
         export(release, stages.RAW_FILES, EXTRACTED_BARS, RAW_LAYOUT)
         if counts.rejected and not allow_failed_replies:

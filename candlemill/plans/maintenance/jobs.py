@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.operators import asof, cleaning, master_list, price_changes, reports, series
+from candlemill.operators.inserts import next_id
 from candlemill.plans.context import DEFAULT_RUN_TIME, continue_from, open_target
 from candlemill.session import concurrently, materialize
-from candlemill.sources.warehouse import read_table
+from candlemill.sources.warehouse import Merged, read_table
 from candlemill.tables import (
     BAR_KEY,
     DAILY_PRICES,
@@ -86,7 +87,10 @@ def delete_stocks_cascade(spark: SparkSession, source: str, target: str | None =
     warehouse = continue_from(spark, source, target, *tables)
     before = {table: warehouse.read(table) for table in tables}
     doomed = materialize(master_list.stocks_to_delete(before[STOCKS], changes), "deleted-stocks")
-    remaining = {table: master_list.without_stocks(rows, doomed) for table, rows in before.items()}
+    remaining = {
+        table: series.without_stocks(rows, doomed, row_id=rows.columns[0])
+        for table, rows in before.items()
+    }
     with warehouse.release() as release:
         concurrently(spark, *(partial(release.replace, *content) for content in remaining.items()))
 
@@ -123,7 +127,7 @@ def apply_price_corrections(
             lambda: release.merge(DAILY_PRICES, corrected.drop("stored_close"), ["price_id"]),
             lambda: release.append(REFUSED_CORRECTIONS, refused),
         )
-    table = _annotated(warehouse.read(DAILY_PRICES), merged.read(), "corrections_applied", 0)
+    table = _annotated(merged, "corrections_applied", 0)
     return table.select("price_id", *BAR_KEY, *OHLCV, "corrections_applied", "updated_at")
 
 
@@ -141,8 +145,10 @@ def upsert_daily_prices(
     raw = read_table(spark, source, RAW_PRICES)
     warehouse = continue_from(spark, source, target, STOCKS, DAILY_PRICES)
     stocks, valid = warehouse.read(STOCKS), cleaning.valid_bars(raw)
-    changed = price_changes.upserted_bars(warehouse.read(DAILY_PRICES), stocks, valid, run_time)
-    strangers = master_list.without_stocks(valid, stocks.select("stock_id")).withColumns(
+    first_id = next_id(warehouse.read(DAILY_PRICES), "price_id")
+    stored = warehouse.read_years_of(DAILY_PRICES, valid)
+    changed = price_changes.upserted_bars(stored, stocks, valid, first_id, run_time)
+    strangers = series.without_stocks(valid, stocks).withColumns(
         {
             "price_date": F.col("price_date").cast("string"),
             "validation_message": F.lit("Unknown stock; "),
@@ -155,7 +161,7 @@ def upsert_daily_prices(
             lambda: release.merge(DAILY_PRICES, changed, ["price_id"]),
             lambda: release.append(REJECTED_BARS, rejected),
         )
-    table = _annotated(warehouse.read(DAILY_PRICES), merged.read(), "outcome", "UNCHANGED")
+    table = _annotated(merged, "outcome", "UNCHANGED")
     return table.drop(*DERIVED_PRICE_FIELDS)
 
 
@@ -197,7 +203,7 @@ def archive_sorted_prices(spark: SparkSession, source: str, target: str | None =
     return totals.select("price_year", "bar_count", "stock_count", *totals.columns[2:-1])
 
 
-def _annotated(prices: DataFrame, changed: DataFrame, column: str, otherwise: object) -> DataFrame:
-    """Add a column of the changed rows to the whole table."""
-    joined = prices.join(changed.select("price_id", column), "price_id", "left")
-    return joined.withColumn(column, F.coalesce(column, F.lit(otherwise)))
+def _annotated(merged: Merged, column: str, otherwise: object) -> DataFrame:
+    """Return the whole table with a column that only its changed rows have."""
+    others = merged.unchanged.read().withColumn(column, F.lit(otherwise))
+    return others.unionByName(merged.changed.read())

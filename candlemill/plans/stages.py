@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from candlemill.operators import cleaning, loading
 from candlemill.operators.indicators import indicator_table
-from candlemill.session import concurrently
+from candlemill.operators.series import active, of_stocks
+from candlemill.session import concurrently, use_all_cores
 from candlemill.sources.delimited import Layout, write_delimited
 from candlemill.sources.replies import classify_replies, explode_bars
 from candlemill.sources.warehouse import Release
@@ -41,10 +42,17 @@ class Counts(NamedTuple):
     rejected: int = 0
 
 
-def extract(release: Release, replies: DataFrame, append: bool = False) -> Counts:
+def replies_to_extract(replies: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Keep the replies of the active stocks."""
+    return of_stocks(replies, active(stocks), row_id="response_id")
+
+
+def extract(
+    release: Release, replies: DataFrame, stocks: DataFrame, append: bool = False
+) -> Counts:
     """Stage the bars of the good replies and quarantine the failed ones, parsing each just once."""
     bars, failed = release.split(
-        explode_bars(classify_replies(replies)),
+        explode_bars(classify_replies(replies_to_extract(use_all_cores(replies), stocks))),
         set_aside=F.col("reason").isNotNull(),
         table=EXTRACTED_BARS,
         quarantine=FAILED_REPLIES,

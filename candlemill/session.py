@@ -71,10 +71,16 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(location)
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that is too small to occupy every core; a larger one is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+def is_broadcastable(frame: DataFrame) -> bool:
+    """Tell whether the optimizer's size estimate of ``frame`` is within the broadcast limit."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
+def use_all_cores(frame: DataFrame) -> DataFrame:
+    """Spread a small input before costly work on each row; a large one is left unshuffled."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if is_broadcastable(frame) else frame
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

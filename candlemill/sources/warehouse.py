@@ -18,7 +18,7 @@ import json
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -65,10 +65,16 @@ class Warehouse:
             raise FileNotFoundError(f"There is no table {table.name} in {self.root.location}.")
         return self.read_or_empty(table)
 
-    def read_or_empty(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
-        """Scan a table if there is one; with ``years``, only the folders that may hold them."""
+    def read_or_empty(self, table: Table) -> DataFrame:
+        """Scan a table, taking one that does not exist as empty."""
+        return self._scan(table, self._entries(table.name))
+
+    def read_years_of(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Scan only those folders of a dated table that may hold the days of ``rows``."""
         entries = self._entries(table.name)
-        return self._scan(table, entries if years is None else _touching(entries, years))
+        if len(set(map(_year_of, entries))) > 1:
+            entries = _touching(entries, rows.agg(F.collect_set(F.year(table.dated_by))).first()[0])
+        return self._scan(table, entries)
 
     def mark(self, name: str) -> Any:
         """Return the progress note that was last published under ``name``, or None."""
@@ -122,19 +128,32 @@ class Warehouse:
 
 
 @dataclasses.dataclass(frozen=True)
-class Written:
-    """The rows that one call of a ``Release`` wrote."""
+class Part:
+    """Some folders of a table."""
 
     warehouse: Warehouse
     table: Table
     entries: list[str]
-    row_count: int
 
     def read(self) -> DataFrame:
         """Scan just these rows, which works before they are published too."""
         return self.warehouse._scan(self.table, self.entries)
 
 
+@dataclasses.dataclass(frozen=True)
+class Written(Part):
+    """The rows that one call of a ``Release`` wrote."""
+
+    row_count: int
+
+
+class Merged(NamedTuple):
+    """A table after a merge: the merged rows with any extra columns they had, and all others."""
+
+    changed: Written
+    unchanged: Part
+
+
 class Release:
     """Changes to a warehouse that are written at once but not yet visible.
 
@@ -162,11 +181,11 @@ class Release:
         self.tables[table.name] = self._entries(table) + written.entries
         return written
 
-    def merge(self, table: Table, rows: DataFrame, key: Sequence[str]) -> Written:
+    def merge(self, table: Table, rows: DataFrame, key: Sequence[str]) -> Merged:
         """Put ``rows`` in the place of the table's rows with the same key, and add the others.
 
         Of a dated table only the years that ``rows`` fall in are rewritten, so a key must never
-        move to another year. Undeclared columns of ``rows`` can be read from the result.
+        move to another year.
         """
         held = self._entries(table)
         widened = dataclasses.replace(table, columns={**dict(rows.dtypes), **table.columns})
@@ -178,7 +197,7 @@ class Release:
             survivors = stored.join(written.read().select(*key), list(key), "left_anti")
             kept += self._write(table, survivors).entries
         self.tables[table.name] = kept + written.entries
-        return written
+        return Merged(written, Part(self.warehouse, table, kept))
 
     def split(
         self,

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candlemill.operators import cleaning
 from candlemill.operators.monitoring import daily_job_counts
-from candlemill.operators.series import active, of_stocks
+from candlemill.operators.series import active
 from candlemill.operators.stored_indicators import of_type
 from candlemill.plans import stages
 from candlemill.session import concurrently
@@ -92,8 +92,7 @@ def start_clean_bars(raw: DataFrame, target: str, every: str | None = None) -> S
 
     def merge(release: Release, batch: DataFrame) -> None:
         valid = cleaning.valid_bars(batch)
-        years = valid.agg(F.collect_set(F.year("price_date"))).first()[0]
-        held = release.warehouse.read_or_empty(VALID_BARS, years)
+        held = release.warehouse.read_years_of(VALID_BARS, valid)
         release.merge(VALID_BARS, cleaning.improvements(valid, held), BAR_KEY)
 
     def apply(release: Release, batch: DataFrame) -> None:
@@ -112,7 +111,7 @@ def start_reply_ingest(
     """Append the bars of the active stocks' replies to the raw table, and quarantine failed ones."""
 
     def apply(release: Release, batch: DataFrame) -> None:
-        stages.extract(release, of_stocks(batch, active(stocks)), append=True)
+        stages.extract(release, batch, stocks, append=True)
 
     return publish_batches(replies, target, "reply_ingest", apply, every=every)
 
