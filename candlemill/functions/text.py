@@ -17,14 +17,13 @@ def fixed_decimals(number: Column, places: int) -> Column:
 
 
 def point_number(number: Column) -> Column:
-    """Show up to four decimals after a point that whole numbers lack: 10, 0.5, 10.25."""
-    return F.call_function("format_number", number, F.lit("0.####"))
+    """Show a four-decimal double with a point that whole numbers lack: 10, 0.5, 10.25."""
+    return F.rtrim(F.rtrim(_without_exponent(number), F.lit("0")), F.lit("."))
 
 
 def comma_number(number: Column) -> Column:
-    """Show one to four decimals after a comma: 3,0 and -1,25."""
-    with_point = F.call_function("format_number", number, F.lit("0.0###"))
-    return F.replace(with_point, F.lit("."), F.lit(","))
+    """Show a four-decimal double with a comma and at least one decimal: 3,0 and -1,25."""
+    return F.replace(_without_exponent(number), F.lit("."), F.lit(","))
 
 
 def slashed_time(moment: Column, keep_micros: bool = False) -> Column:
@@ -46,3 +45,13 @@ def is_label(text: Column, label: str) -> Column:
     """Match a short label in any case. Unlike ``lower``, a list of spellings reaches the scan."""
     cases = zip(label.lower(), label.upper())
     return text.isin(["".join(spelling) for spelling in product(*cases)])
+
+
+def _without_exponent(number: Column) -> Column:
+    # The cast is much faster than a mask, but writes an exponent outside this range.
+    size = F.abs(number)
+    return (
+        F.when((size >= 1e-3) & (size < 1e7), number.cast("string"))
+        .when(size == 0, "0.0")
+        .otherwise(F.call_function("format_number", number, F.lit("0.0###")))
+    )

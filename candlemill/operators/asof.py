@@ -101,7 +101,9 @@ def refresh_overview(overview: DataFrame, prices: DataFrame, run_time: datetime)
         _marker(F.col("overview_date"), _AFTER_BARS),
     )
     markers = overview.select("stock_id", "overview_date").distinct().select("*", F.inline(ends))
-    bars = prices.select("stock_id", *CLOSES.order(prices), "high_price", "low_price", "close_price")
+    bars = prices.select(
+        "stock_id", *CLOSES.order(prices), "high_price", "low_price", "close_price"
+    )
     timeline = _with_running_totals(_timeline(bars, markers)).withColumn(
         "block", F.floor(F.unix_date("price_date") / DAYS_IN_52_WEEKS)
     )
@@ -116,8 +118,8 @@ def refresh_overview(overview: DataFrame, prices: DataFrame, run_time: datetime)
 
     def mean_of_last(count: int) -> Column:
         by_position = Window.partitionBy("stock_id").orderBy("bars_so_far")
-        older = F.sum("close_price").over(by_position.rangeBetween(Window.unboundedPreceding, -count))
-        total = F.col("total") - F.coalesce(older, F.lit(0))
+        older = by_position.rangeBetween(Window.unboundedPreceding, -count)
+        total = F.col("total") - F.coalesce(F.sum("close_price").over(older), F.lit(0))
         return F.when(is_end, rounded_ratio(total, F.least("bars_so_far", F.lit(count)), 4))
 
     figures = (

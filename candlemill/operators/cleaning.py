@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import ISO_DATE_PATTERN, strict_date
 from candlemill.functions.text import matches
-from candlemill.operators.series import derive_price_fields
+from candlemill.operators.series import derive_price_fields, flag_known
 from candlemill.operators.skew import first_per_key
 from candlemill.tables import BAR_KEY, CLEAN_BARS, OHLC, RAW_PRICES
 
@@ -25,6 +25,7 @@ REJECTION_TEXTS = {
     "is_valid_volume": "Invalid volume",
     "is_valid_date_range": "Date out of range",
     "is_valid_date": "Invalid date",
+    "is_known": "Unknown stock",
 }
 
 Years = tuple[int, int] | None
@@ -62,9 +63,14 @@ def valid_bars(raw: DataFrame, years: Years = None) -> DataFrame:
     return passing.withColumn("price_date", F.col("price_date").try_cast("date"))
 
 
-def invalid_bars(raw: DataFrame, years: Years = None) -> DataFrame:
-    """Keep the other bars unchanged, with a ``validation_message`` naming each broken rule."""
+def invalid_bars(raw: DataFrame, years: Years = None, stocks: DataFrame | None = None) -> DataFrame:
+    """Keep the other bars unchanged, with a ``validation_message`` naming each broken rule.
+
+    With ``stocks``, it is also a rule that the master list has the bar's stock.
+    """
     rules = bar_rules(years)
+    if stocks is not None:
+        raw, rules["is_known"] = flag_known(raw, stocks), F.col("is_known")
     texts = [
         F.when(~rules[name], f"{text}; ") for name, text in REJECTION_TEXTS.items() if name in rules
     ]

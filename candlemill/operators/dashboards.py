@@ -48,7 +48,7 @@ EXPORT_LABELS = {
 
 
 def comparison_table(stocks: DataFrame, prices: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Put active stocks side by side: newest bar, its change and return, and the last loaded RSI."""
+    """Compare active stocks: newest bar, its change and return, and the last loaded RSI."""
     rsi = last_loaded_rsi(indicators).selectExpr("stock_id", "indicator_value AS rsi_value")
     return (
         with_stock(newest_with_return(prices), active(stocks), "symbol", "company_name")
@@ -108,7 +108,8 @@ def search_comparison(
         *(shown.alias(field) for field, shown in fields.items()), F.col(sort_by).alias("sort_value")
     ).where(reduce(or_, (F.col(field).rlike(pattern) for field in fields)))
     by_value = F.desc_nulls_first("sort_value") if descending else F.asc_nulls_last("sort_value")
-    return number_rows(found, "sort_position", [by_value, "symbol"]).select("sort_position", *fields)
+    numbered = number_rows(found, "sort_position", [by_value, "symbol"])
+    return numbered.select("sort_position", *fields)
 
 
 def rsi_dashboard(stocks: DataFrame, indicators: DataFrame) -> DataFrame:
@@ -123,12 +124,17 @@ def rsi_dashboard(stocks: DataFrame, indicators: DataFrame) -> DataFrame:
     )
 
 
+def chart_days(period: str) -> int:
+    """Return the length of a chart period; an unknown period means two weeks."""
+    return CHART_PERIODS.get(period, CHART_PERIODS[DEFAULT_CHART_PERIOD])
+
+
 def price_history_chart(
     stocks: DataFrame, prices: DataFrame, as_of: date, period: str = DEFAULT_CHART_PERIOD
 ) -> DataFrame:
-    """Return one point per active stock and day of a period; an unknown period means two weeks."""
-    days = CHART_PERIODS.get(period, CHART_PERIODS[DEFAULT_CHART_PERIOD])
-    return with_stock(lookback(prices, "price_date", as_of, days), active(stocks), "symbol").select(
+    """Return one point per active stock and day of a period."""
+    recent = lookback(prices, "price_date", as_of, chart_days(period))
+    return with_stock(recent, active(stocks), "symbol").select(
         F.col("symbol").alias("series_name"),
         "price_date",
         epoch_millis(F.col("price_date")).alias("epoch_ms"),

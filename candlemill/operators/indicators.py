@@ -119,7 +119,7 @@ def publish(
     series: Series = CLOSES,
     deviations: float = BAND_DEVIATIONS,
 ) -> DataFrame:
-    """Turn the columns ``periods.outputs`` into rounded indicators and the signals read off them."""
+    """Turn the columns ``periods.outputs`` into rounded indicators and their signals."""
     averages = [name for name in periods.outputs if name.startswith(("sma_", "ema_"))]
     values = {name: round_ties_up(F.col(name)) for name in averages}
     readings: dict[str, Column] = {}

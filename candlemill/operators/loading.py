@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import time_literal
 from candlemill.functions.rounding import to_decimal
+from candlemill.operators.series import flag_known
 from candlemill.tables import (
     DAILY_PRICES,
     DERIVED_PRICE_FIELDS,
@@ -72,13 +73,6 @@ LEGACY_LABELS = (
 _NARROWED = (*OHLC, *DERIVED_PRICE_FIELDS)
 
 
-def flag_known(rows: DataFrame, stocks: DataFrame) -> DataFrame:
-    """Add ``is_known``: whether the master list has the row's stock, active or not."""
-    known = stocks.select("stock_id", F.lit(True).alias("is_known"))
-    flagged = rows.join(known, "stock_id", "left")
-    return flagged.withColumn("is_known", F.col("is_known").isNotNull())
-
-
 def price_rows(
     clean: DataFrame, stocks: DataFrame, run_time: datetime
 ) -> tuple[DataFrame, DataFrame]:

@@ -98,7 +98,7 @@ def update_stocks(
     )
 
     reason = F.when(~F.col("is_stored"), "UNKNOWN symbol").otherwise(_overlong_detail())
-    judged = _with_is_stored(requests, stocks).select(*STOCK_CHANGES.columns, reason.alias("reason"))
+    judged = _with_is_stored(requests, stocks).withColumn("reason", reason).drop("is_stored")
     return updated, judged.where(F.col("reason").isNotNull())
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +52,9 @@ def cluster_risk_profiles(prices: DataFrame, clusters: int = 4) -> DataFrame:
         F.struct(F.avg(name), F.when(F.max(name) > F.min(name), F.stddev_pop(name)))
         for name in RISK_FEATURES
     ]
-    distinct_points, *scales = profiles.agg(F.count_distinct(*RISK_FEATURES), *spreads).first()
+    stock_count, distinct_points, *scales = profiles.agg(
+        F.count("*"), F.count_distinct(*RISK_FEATURES), *spreads
+    ).first()
     if distinct_points < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
 
@@ -61,12 +63,8 @@ def cluster_risk_profiles(prices: DataFrame, clusters: int = 4) -> DataFrame:
         for name, (mean, deviation) in zip(RISK_FEATURES, scales)
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
-    # Another start is tried only in the rare case that a cluster ends up empty.
-    for seed in _KMEANS_SEEDS:
-        estimator = KMeans(k=clusters, seed=seed, maxIter=300, tol=1e-4, predictionCol="cluster_id")
-        model = estimator.fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) >= min(clusters, distinct_points):
-            break
+    total_cost = stock_count * sum(1 for _, deviation in scales if deviation)
+    model = _fit_clusters(points, min(clusters, distinct_points), total_cost)
     return model.transform(points).drop("features")
 
 
@@ -154,6 +152,19 @@ def forecast_volatility(stocks: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def _fit_clusters(points: DataFrame, clusters: int, total_cost: float) -> KMeansModel:
+    """Run k-means, from further starts only if a cluster stays empty or little is explained."""
+    fits = []
+    for seed in _KMEANS_SEEDS:
+        model = KMeans(k=clusters, seed=seed, maxIter=300, predictionCol="cluster_id").fit(points)
+        unused = clusters - sum(size > 0 for size in model.summary.clusterSizes)
+        cost = model.summary.trainingCost
+        fits.append((unused, cost, seed, model))
+        if not unused and cost <= total_cost * 2 / 3:
+            break
+    return min(fits)[-1]
+
+
 def _pooled_lines(per_stock: DataFrame) -> DataFrame:
     """Fit one line per group of peers from the moments of its stocks."""
 

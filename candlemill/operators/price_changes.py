@@ -62,10 +62,10 @@ def corrected_bars(
         and the refused or unmatched corrections with their ``reason``.
     """
     chunks = _judged_chunks(prices, corrections.distinct(), chunk_size)
-    matched = F.col("price_id").isNotNull()
+    matched, patch = F.col("price_id").isNotNull(), F.col("patch")
 
     last_set = {
-        name: F.max_by(F.col("patch")[name], F.when(F.col("patch")[name].isNotNull(), F.col("chunk")))
+        name: F.max_by(patch[name], F.when(patch[name].isNotNull(), F.col("chunk")))
         for name in OHLCV
     }
     patches = (
@@ -79,7 +79,7 @@ def corrected_bars(
     )
     changed = patches.withColumns(
         {
-            **{name: F.coalesce(F.col("patch")[name], name) for name in OHLCV},
+            **{name: F.coalesce(patch[name], name) for name in OHLCV},
             "stored_close": F.col("close_price"),
             "updated_at": time_literal(run_time),
         }
@@ -153,9 +153,9 @@ def _replay(chunks: DataFrame) -> DataFrame:
         patch = {name: F.coalesce(request[name], state["patch"][name]) for name in OHLCV}
         bar = {name: F.coalesce(patch[name], F.col("inherited")[name], name) for name in OHLCV}
         refused = F.array_append(state["refused"], request["correction_id"])
-        return F.when(
-            any_breach(price_breaches(bar)), _as_struct({"patch": state["patch"], "refused": refused})
-        ).otherwise(_as_struct({"patch": _as_struct(patch), "refused": state["refused"]}))
+        if_refused = _as_struct({"patch": state["patch"], "refused": refused})
+        if_accepted = _as_struct({"patch": _as_struct(patch), "refused": state["refused"]})
+        return F.when(any_breach(price_breaches(bar)), if_refused).otherwise(if_accepted)
 
     start = _as_struct({"patch": _empty_patch(), "refused": F.array().cast("array<bigint>")})
     outcome = F.inline(F.array(F.aggregate("requests", start, apply)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.returns import exact_return_pct, open_to_close_pct
@@ -125,7 +125,7 @@ def date_coverage(stocks: DataFrame, prices: DataFrame) -> DataFrame:
 def top_by_volume(
     stocks: DataFrame, prices: DataFrame, as_of: date, days: int = 30, count: int = 10
 ) -> DataFrame:
-    """Rank the most traded stocks by rounded mean volume. Unknown volumes come first, to be seen."""
+    """Rank the most traded stocks by rounded mean volume. Unknown volumes come first."""
     mean_volume = rounded_ratio(wide_sum("volume"), F.count("volume"), 0)
     figures = (
         lookback(prices, "price_date", as_of, days)
@@ -258,6 +258,7 @@ def _rounded_deviation(value: Column) -> Column:
     square = F.try_multiply(units, units)
     count, total = F.count(value), F.sum(units)
     spread = F.try_subtract(F.try_multiply(F.try_sum(square), count), F.try_multiply(total, total))
-    exact = F.when(F.count(square) == count, F.try_divide(spread.cast("double"), count * (count - 1)))
+    variance = F.try_divide(spread.cast("double"), count * (count - 1))
+    exact = F.when(F.count(square) == count, variance)
     deviation = F.sqrt(F.coalesce(exact, F.var_samp(value * 10000)))
     return deviation.cast("decimal(24,0)") / 10000

@@ -33,7 +33,8 @@ def signal_screener(stocks: DataFrame, prices: DataFrame) -> DataFrame:
     ever sorted in one task.
     """
     followed = active(stocks)
-    newest = with_indicators(_with_position(with_stock(CLOSES.only(prices), followed))).where("is_last")
+    closes = with_stock(CLOSES.only(prices), followed)
+    newest = with_indicators(_with_position(closes)).where("is_last")
     scored = with_stock(newest, followed, "symbol", "sector").select(
         "symbol",
         "sector",
@@ -45,8 +46,8 @@ def signal_screener(stocks: DataFrame, prices: DataFrame) -> DataFrame:
     scored = materialize(scored, "scores").withColumn("standing", F.struct("sector", "score"))
 
     better_first = Window.partitionBy("standing.sector").orderBy(F.desc("standing.score"))
-    rank = F.sum("count").over(better_first) - F.col("count") + 1
-    ranks = scored.groupBy("standing").count().select("standing", rank.cast("int").alias("sector_rank"))
+    rank = (F.sum("count").over(better_first) - F.col("count") + 1).cast("int")
+    ranks = scored.groupBy("standing").count().select("standing", rank.alias("sector_rank"))
     return salted_join(scored, ranks, ["standing"], row_id="symbol").drop("standing")
 
 

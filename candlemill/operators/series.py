@@ -25,6 +25,7 @@ from candlemill.functions.returns import (
 )
 from candlemill.functions.rounding import round_ties_up
 from candlemill.operators.skew import first_per_key, salted_join
+from candlemill.session import is_broadcastable, materialize
 
 
 @dataclass(frozen=True)
@@ -98,6 +99,17 @@ def without_stocks(rows: DataFrame, stocks: DataFrame, row_id: str | None = None
     return salted_join(rows, stocks.select("stock_id"), ["stock_id"], "left_anti", row_id)
 
 
+def flag_known(rows: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Add ``is_known``: whether the master list has the row's stock, active or not."""
+    listed, lists_known = stocks.select("stock_id"), True
+    if not is_broadcastable(listed):
+        # Unknown stocks are rare, so a list of those can usually be broadcast instead.
+        unknown = rows.select("stock_id").distinct().join(listed, "stock_id", "left_anti")
+        listed, lists_known = materialize(unknown, "unknown-stocks"), False
+    joined = salted_join(rows, listed.withColumn("is_known", F.lit(True)), ["stock_id"], "left")
+    return joined.withColumn("is_known", F.col("is_known").isNotNull() == lists_known)
+
+
 def lookback(rows: DataFrame, date_column: str, as_of: date, days: int) -> DataFrame:
     """Keep the rows dated ``days`` before ``as_of`` or later; there is no upper bound."""
     return rows.where(F.col(date_column) >= days_before(as_of, days))

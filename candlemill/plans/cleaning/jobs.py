@@ -13,7 +13,7 @@ from candlemill.sources.warehouse import read_table
 from candlemill.tables import BAR_KEY, CLEAN_BARS, DAILY_PRICES, OHLCV, RAW_PRICES, REJECTED_BARS
 
 
-def clean_bars_of(spark: SparkSession, source: str) -> DataFrame:
+def preview_clean_bars(spark: SparkSession, source: str) -> DataFrame:
     """Show the clean bars that a source's raw bars give, without writing anything."""
     return cleaning.clean_bars(cleaning.valid_bars(read_table(spark, source, RAW_PRICES)))
 
@@ -55,7 +55,7 @@ def export_clean_price_files(
     layout = delimited.CLEAN_LAYOUT
     warehouse = open_target(spark, target)
     with warehouse.release() as release:
-        bars = clean_bars_of(spark, source)
+        bars = preview_clean_bars(spark, source)
         stages.stage_files(release, stages.CLEAN_FILES, bars, layout, encoding)
 
     lines = delimited.read_lines(spark, warehouse.folders(stages.CLEAN_FILES), encoding)

@@ -21,8 +21,10 @@ def open_target(spark: SparkSession, target: str | None) -> Warehouse:
     return Warehouse(spark, target or scratch_location(spark, "target"))
 
 
-def continue_from(spark: SparkSession, source: str, target: str | None, *tables: Table) -> Warehouse:
-    """Open a target whose ``tables`` start as those of ``source``, unless it has its own already."""
+def continue_from(
+    spark: SparkSession, source: str, target: str | None, *tables: Table
+) -> Warehouse:
+    """Open a target whose ``tables`` start as those of ``source``, unless it has its own."""
     warehouse, origin = open_target(spark, target), Warehouse(spark, source)
     missing = [table for table in tables if not warehouse.holds(table) and origin.holds(table)]
     if missing:

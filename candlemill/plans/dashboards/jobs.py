@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,5 +62,6 @@ def price_history_chart(
     period: str = dashboards.DEFAULT_CHART_PERIOD,
 ) -> DataFrame:
     """Give one chart point per active stock and day of the period."""
-    stocks, prices = read_tables(spark, source, STOCKS, DAILY_PRICES)
+    since = as_of - timedelta(dashboards.chart_days(period))
+    stocks, prices = read_tables(spark, source, STOCKS, DAILY_PRICES, since=since)
     return dashboards.price_history_chart(stocks, prices, as_of, period)

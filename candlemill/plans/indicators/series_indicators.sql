@@ -31,7 +31,8 @@ smoothed AS (
         END AS slow,
         (s.gain * if(n.t > 15, 13, 1) + greatest(move, 0)) / if(n.t >= 15, 14, 1),
         (s.loss * if(n.t > 15, 13, 1) + greatest(-move, 0)) / if(n.t >= 15, 14, 1),
-        floor((floor(fast * 1e4 + 0.5) / 1e4 - floor(slow * 1e4 + 0.5) / 1e4) * 1e4 + 0.5) / 1e4 AS m,
+        floor((floor(fast * 1e4 + 0.5) / 1e4 - floor(slow * 1e4 + 0.5) / 1e4) * 1e4 + 0.5) / 1e4
+            AS m,
         CASE
             WHEN n.t < 26 THEN 0e0
             WHEN n.t < 34 THEN s.signal + m

@@ -71,7 +71,7 @@ def run_market_load(
         )
         export(release, stages.RAW_FILES, EXTRACTED_BARS, RAW_LAYOUT)
         if counts.rejected and not allow_failed_replies:
-            message = f"{counts.rejected} of {reply_count} replies failed; see {FAILED_REPLIES.name}."
+            message = f"{counts.rejected} replies failed; see {FAILED_REPLIES.name}."
             return Outcome(reply_count, *counts, refusal=FailedRepliesError(message))
         return Outcome(reply_count, *counts)
 

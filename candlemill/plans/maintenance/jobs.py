@@ -95,12 +95,13 @@ def delete_stocks_cascade(spark: SparkSession, source: str, target: str | None =
         concurrently(spark, *(partial(release.replace, *content) for content in remaining.items()))
 
     tagged = [
-        rows.select(F.lit(table.name).alias("table_name"), "stock_id", F.lit(is_old).alias("is_old"))
+        rows.select(F.lit(table.name), "stock_id", F.lit(is_old))
         for table in tables
         for rows, is_old in ((before[table], True), (warehouse.read(table), False))
     ]
     return (
-        reduce(DataFrame.unionByName, tagged)
+        reduce(DataFrame.union, tagged)
+        .toDF("table_name", "stock_id", "is_old")
         .groupBy("table_name", "stock_id")
         .agg(
             F.count_if("is_old").alias("rows_before"),
@@ -148,13 +149,7 @@ def upsert_daily_prices(
     first_id = next_id(warehouse.read(DAILY_PRICES), "price_id")
     stored = warehouse.read_years_of(DAILY_PRICES, valid)
     changed = price_changes.upserted_bars(stored, stocks, valid, first_id, run_time)
-    strangers = series.without_stocks(valid, stocks).withColumns(
-        {
-            "price_date": F.col("price_date").cast("string"),
-            "validation_message": F.lit("Unknown stock; "),
-        }
-    )
-    rejected = cleaning.invalid_bars(raw).unionByName(strangers)
+    rejected = cleaning.invalid_bars(raw, stocks=stocks)
     with warehouse.release() as release:
         merged, _ = concurrently(
             spark,
@@ -192,7 +187,7 @@ def refresh_market_overview(
 
 
 def archive_sorted_prices(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Rewrite the stored prices as yearly folders sorted by stock and date, and sum up each year."""
+    """Rewrite the prices as yearly folders sorted by stock and date, and sum up each year."""
     year = F.year("price_date")
     # Ranges give files of even size that cover few stocks each, however large a year is.
     ranged = read_table(spark, source, DAILY_PRICES).repartitionByRange(year, *BAR_KEY)

@@ -9,7 +9,8 @@ WITH known AS (
         price_date > overview_date - 364 AS in_year,
         row_number() OVER (PARTITION BY overview_id ORDER BY price_date DESC, price_id DESC) AS age
     FROM market_overview AS snapshot
-    LEFT JOIN daily_prices AS bar ON bar.stock_id = snapshot.stock_id AND price_date <= overview_date
+    LEFT JOIN daily_prices AS bar
+        ON bar.stock_id = snapshot.stock_id AND price_date <= overview_date
 ),
 totals AS (
     SELECT

@@ -10,7 +10,8 @@ WITH days AS (
     GROUP BY stock_id, indicator_date
 ),
 steps AS (
-    SELECT *, side - lag(side) OVER (PARTITION BY stock_id ORDER BY indicator_date) AS step FROM days
+    SELECT *, side - lag(side) OVER (PARTITION BY stock_id ORDER BY indicator_date) AS step
+    FROM days
 )
 SELECT
     symbol,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,7 +42,8 @@ def top_by_volume(
     count: int = 10,
 ) -> DataFrame:
     """Find the most traded stocks of the last days by mean daily volume."""
-    return reports.top_by_volume(*_prices(spark, source), as_of, days, count)
+    stocks, prices = _prices(spark, source, since=as_of - timedelta(days))
+    return reports.top_by_volume(stocks, prices, as_of, days, count)
 
 
 def return_volatility(
@@ -54,7 +55,8 @@ def return_volatility(
 
 def ytd_performance(spark: SparkSession, source: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Compute each stock's return from its first close of the year to its newest."""
-    return reports.ytd_performance(*_prices(spark, source), as_of)
+    stocks, prices = _prices(spark, source, since=date(as_of.year, 1, 1))
+    return reports.ytd_performance(stocks, prices, as_of)
 
 
 def recent_returns(
@@ -66,7 +68,8 @@ def recent_returns(
     symbols: list[str] | None = None,
 ) -> DataFrame:
     """Show day-to-day returns within the last few calendar days."""
-    return reports.recent_returns(*_prices(spark, source), as_of, days, symbols)
+    stocks, prices = _prices(spark, source, since=as_of - timedelta(days))
+    return reports.recent_returns(stocks, prices, as_of, days, symbols)
 
 
 def moving_average_trend(
@@ -128,7 +131,8 @@ def indicator_history(
     symbols: list[str] | None = None,
 ) -> DataFrame:
     """List each stock's recently stored indicator values, newest first."""
-    return stored_indicators.indicator_history(*_indicators(spark, source), as_of, days, symbols)
+    stocks, indicators = _indicators(spark, source, since=as_of - timedelta(days))
+    return stored_indicators.indicator_history(stocks, indicators, as_of, days, symbols)
 
 
 def sma_pivot(
@@ -140,7 +144,8 @@ def sma_pivot(
     symbols: list[str] | None = None,
 ) -> DataFrame:
     """Lay the stored 10, 20, 50 and 200-bar averages side by side for recent days."""
-    return stored_indicators.sma_pivot(*_indicators(spark, source), as_of, days, symbols)
+    stocks, indicators = _indicators(spark, source, since=as_of - timedelta(days))
+    return stored_indicators.sma_pivot(stocks, indicators, as_of, days, symbols)
 
 
 def crossover_events(
@@ -150,9 +155,9 @@ def crossover_events(
     return stored_indicators.crossover_events(*_indicators(spark, source), as_of, days)
 
 
-def _prices(spark: SparkSession, source: str) -> list[DataFrame]:
-    return read_tables(spark, source, STOCKS, DAILY_PRICES)
+def _prices(spark: SparkSession, source: str, since: date | None = None) -> list[DataFrame]:
+    return read_tables(spark, source, STOCKS, DAILY_PRICES, since=since)
 
 
-def _indicators(spark: SparkSession, source: str) -> list[DataFrame]:
-    return read_tables(spark, source, STOCKS, TECHNICAL_INDICATORS)
+def _indicators(spark: SparkSession, source: str, since: date | None = None) -> list[DataFrame]:
+    return read_tables(spark, source, STOCKS, TECHNICAL_INDICATORS, since=since)

@@ -1,7 +1,8 @@
 WITH marked AS (
     SELECT
         *,
-        rsi_signal IS DISTINCT FROM lag(rsi_signal) OVER (PARTITION BY stock_id ORDER BY t) AS starts,
+        rsi_signal IS DISTINCT FROM lag(rsi_signal) OVER (PARTITION BY stock_id ORDER BY t)
+            AS starts,
         t = max(t) OVER (PARTITION BY stock_id) AS is_last
     FROM ${stored_bar_indicators}
 )

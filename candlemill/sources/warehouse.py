@@ -8,16 +8,18 @@
 
 A job that fails before the switch leaves every table as it was, and a job may read the table that
 it replaces. Nothing is deleted here; ``Warehouse.unused_folders`` tells a retention job what can
-go. A location takes one writing job at a time.
+go. A location takes one writing process at a time.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import json
+import threading
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -27,6 +29,9 @@ from candlemill.functions.dates import utc_now
 from candlemill.sources.folders import Folder
 from candlemill.tables import Table, to_ddl
 
+# Streams of one process may feed different tables of the same location.
+_PUBLISHING = threading.Lock()
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed a table after this one had read it."""
@@ -37,10 +42,12 @@ def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
     return Warehouse(spark, location).read(table)
 
 
-def read_tables(spark: SparkSession, location: str, *tables: Table) -> list[DataFrame]:
-    """Scan several tables as they were at one moment."""
+def read_tables(
+    spark: SparkSession, location: str, *tables: Table, since: date | None = None
+) -> list[DataFrame]:
+    """Scan several tables as they were at one moment; ``since`` is as for ``Warehouse.read``."""
     warehouse = Warehouse(spark, location)
-    return [warehouse.read(table) for table in tables]
+    return [warehouse.read(table, since) for table in tables]
 
 
 class Warehouse:
@@ -59,11 +66,18 @@ class Warehouse:
         """Return the paths that make up a table or a set of text files."""
         return [self.root.path(entry) for entry in self._entries(name)]
 
-    def read(self, table: Table) -> DataFrame:
-        """Scan a table that must exist. Declared columns that its files lack are null."""
-        if not self.holds(table):
+    def read(self, table: Table, since: date | None = None) -> DataFrame:
+        """Scan a table that must exist. Declared columns that its files lack are null.
+
+        Args:
+            since: The first day that the caller needs. Folders of earlier years are not opened.
+        """
+        entries = self._entries(table.name)
+        if not entries and not self.holds(table):
             raise FileNotFoundError(f"There is no table {table.name} in {self.root.location}.")
-        return self.read_or_empty(table)
+        if since:
+            entries = _touching(entries, range(since.year, date.max.year + 1))
+        return self._scan(table, entries)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Scan a table, taking one that does not exist as empty."""
@@ -94,6 +108,10 @@ class Warehouse:
         """Gather changes, and make all of them visible at once if the block ends without error."""
         release = Release(self)
         yield release
+        with _PUBLISHING:
+            self._publish(release)
+
+    def _publish(self, release: Release) -> None:
         latest = self._latest_state()
         for name in release.tables:
             if latest["tables"].get(name) != self._state["tables"].get(name):
@@ -274,4 +292,5 @@ def _year_of(entry: str) -> int | None:
 
 def _touching(entries: Sequence[str], years: Collection[int | None]) -> list[str]:
     """Keep the folders of these years, and those without a year, which may hold any."""
-    return [entry for entry in entries if years and _year_of(entry) in {None, *years}]
+    wanted = {None, *years} if years else set()
+    return [entry for entry in entries if _year_of(entry) in wanted]

@@ -51,7 +51,9 @@ def backfill(
         for table, column in arrival.items()
     ]
     waiting = concurrently(spark, *cuts)
-    streams = [read_landing(spark, landing_folder(spark, target, table), table) for table in arrival]
+    streams = [
+        read_landing(spark, landing_folder(spark, target, table), table) for table in arrival
+    ]
 
     for period in list(zip_longest(*waiting)) or [()]:
         for name in filter(None, period):

@@ -108,7 +108,7 @@ def start_clean_bars(raw: DataFrame, target: str, every: str | None = None) -> S
 def start_reply_ingest(
     replies: DataFrame, stocks: DataFrame, target: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append the bars of the active stocks' replies to the raw table, and quarantine failed ones."""
+    """Append the bars of active stocks' replies to the raw table, and quarantine failed ones."""
 
     def apply(release: Release, batch: DataFrame) -> None:
         stages.extract(release, batch, stocks, append=True)
@@ -117,7 +117,7 @@ def start_reply_ingest(
 
 
 def start_run_monitor(runs: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
-    """Keep a table of runs, failures and records per job and day, merging in the days that moved."""
+    """Keep counts of runs, failures and records per job and day, merging in those that moved."""
 
     def apply(release: Release, batch: DataFrame) -> None:
         release.merge(RUN_MONITOR, batch, ["job_name", "run_date"])

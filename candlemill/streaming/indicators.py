@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -17,8 +18,17 @@ from candlemill.operators.running import Periods, RunningState
 from candlemill.operators.series import CLOSES
 from candlemill.tables import PRICE, to_ddl
 
-_STATE = "newest_day int, seen bigint, tail array<double>, levels map<string,double>"
-_BAR = {"stock_id": "bigint", "price_date": "int", "close_price": "double", "is_late": "boolean"}
+# Handing a group to pandas costs milliseconds, and a day brings a stock just one bar. So stocks
+# with neighbouring ids share a group. A checkpoint is tied to this number.
+STOCKS_PER_GROUP = 32
+
+_STATE = """
+    stocks array<struct<
+        stock_id: bigint, newest_day: int,
+        seen: bigint, tail: array<double>, levels: map<string, double>
+    >>
+"""
+_BAR = {"stock_id": "bigint", "price_date": "int", "close_price": "double"}
 
 
 def running_indicators(
@@ -27,21 +37,25 @@ def running_indicators(
     """Emit each bar once, with the indicators that the batch operator would give it.
 
     A bar ``is_late`` if one of a later day came before it. It gets no indicators and leaves the
-    state alone, since taking it in would change rows that are already out. The state never
-    expires, because that would silently restart a stock's averages; it holds at most 200 closes.
+    state alone, since taking it in would change rows that are already out. A stock's state holds
+    at most 200 closes. It never expires, because that would silently restart the averages.
 
     Args:
         arrival: A time column that orders a micro-batch's bars, null last. Without it they count
             as arriving by date, so that only a bar of a later batch can be late.
     """
-    order = [*([arrival] if arrival else []), *CLOSES.order(bars)]
+    order = ["stock_id", *([arrival] if arrival else []), *CLOSES.order(bars)]
     # Day numbers and doubles reach pandas as arrays, where dates and decimals would be objects.
-    plain = bars.select("stock_id", *order, as_double("close_price")).withColumn(
-        "price_date", F.unix_date("price_date")
+    plain = bars.select(*order, as_double("close_price")).withColumns(
+        {
+            "price_date": F.unix_date("price_date"),
+            "neighbours": F.expr(f"stock_id div {STOCKS_PER_GROUP}"),
+        }
     )
-    unrounded = plain.groupBy("stock_id").applyInPandasWithState(
-        partial(_advance_stock, order=order, periods=periods),
-        outputStructType=to_ddl({**_BAR, **dict.fromkeys(periods.outputs, "double")}),
+    outputs = {**_BAR, "is_late": "boolean", **dict.fromkeys(periods.outputs, "double")}
+    unrounded = plain.groupBy("neighbours").applyInPandasWithState(
+        partial(_advance_group, order=order, periods=periods),
+        outputStructType=to_ddl(outputs),
         stateStructType=_STATE,
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
@@ -54,7 +68,7 @@ def running_indicators(
     )
 
 
-def _advance_stock(
+def _advance_group(
     key: tuple[int],
     pieces: Iterable[pd.DataFrame],
     saved: GroupState,
@@ -62,20 +76,26 @@ def _advance_stock(
     order: list[str],
     periods: Periods,
 ) -> Iterator[pd.DataFrame]:
-    """Take in one stock's bars of one micro-batch, of which there is at most one a day."""
-    pieces = list(pieces)
-    bars = pieces[0] if len(pieces) == 1 else pd.concat(pieces)
+    """Take in a few stocks' bars of one micro-batch, of which each has at most one a day."""
+    bars = pd.concat(pieces)
     arrived = np.lexsort([bars[name].to_numpy() for name in reversed(order)])
-    days, closes = (bars[name].to_numpy()[arrived] for name in ("price_date", "close_price"))
+    columns = {name: bars[name].to_numpy()[arrived] for name in _BAR}
+    stocks, days, closes = columns.values()
+    is_late = np.ones(len(bars), bool)
+    values = {name: np.full(len(bars), np.nan) for name in periods.outputs}
+    memory = {entry[0]: tuple(entry) for entry in saved.get[0]} if saved.exists else {}
+
+    for start, stop in pairwise([0, *(np.flatnonzero(np.diff(stocks)) + 1), len(bars)]):
+        stock_id = int(stocks[start])
+        _, newest_day, *remembered = memory.get(stock_id, (stock_id, days[start]))
+        newest_so_far = np.maximum(np.maximum.accumulate(days[start:stop]), newest_day)
+        on_time = start + np.flatnonzero(days[start:stop] == newest_so_far)
 
-    newest_day, *remembered = saved.get if saved.exists else (days[0],)
-    state = RunningState(*remembered)
-    newest_so_far = np.maximum(np.maximum.accumulate(days), newest_day)
-    on_time = days == newest_so_far
+        state = RunningState(*remembered)
+        for name, computed in state.advance(closes[on_time], periods).items():
+            values[name][on_time] = computed
+        is_late[on_time] = False
+        memory[stock_id] = (stock_id, int(newest_so_far[-1]), state.seen, state.tail, state.levels)
 
-    columns = {"stock_id": key[0], "price_date": days, "close_price": closes, "is_late": ~on_time}
-    for name, values in state.advance(closes[on_time], periods).items():
-        columns[name] = np.full(len(days), np.nan)
-        columns[name][on_time] = values
-    saved.update((int(newest_so_far[-1]), state.seen, state.tail, state.levels))
-    yield pd.DataFrame(columns)
+    saved.update((list(memory.values()),))
+    yield pd.DataFrame({**columns, "is_late": is_late, **values})

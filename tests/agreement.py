@@ -22,7 +22,7 @@ WITHOUT_STATEMENT = {
 STATED_JOBS = [name for name in JOBS if name not in WITHOUT_STATEMENT]
 
 STATEMENT_NAMES = {
-    "clean_bars_of": "clean_daily_bars",
+    "preview_clean_bars": "clean_daily_bars",
     "cluster_risk_profiles": "risk_profile_features",
     "daily_market_load_of_good_replies": "daily_market_load",
     "latest_price_lookup_in_sql": "latest_price_lookup",

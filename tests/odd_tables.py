@@ -21,8 +21,12 @@ INPUT_TABLES = (
     tables.PRICE_LOOKUPS,
 )
 
-SYMBOLS = ["A", "UP", "BRK.B", "c d", "É~*", "FLAT", "THIN", "WILD", "OLD", "NONE", "ONE", "\U0001d400"]
-NAMES = [None, "", " padded ", 'Say "hi", Ltd', "two\nlines", "cr\r\nlf", "lone\rcr", "商事 Group", "a\\"]
+SYMBOLS = [
+    "A", "UP", "BRK.B", "c d", "É~*", "FLAT", "THIN", "WILD", "OLD", "NONE", "ONE", "\U0001d400"
+]
+NAMES = [
+    None, "", " padded ", 'Say "hi", Ltd', "two\nlines", "cr\r\nlf", "lone\rcr", "商事 Group", "a\\"
+]
 SECTORS = [None, "Energy", "energy", "Energy "]
 STOCK_IDS = [*range(1, len(SYMBOLS) + 1), 2**40]
 
@@ -139,7 +143,9 @@ def _overview(chance):
         {
             "overview_id": number,
             "stock_id": chance.choice([1, 2, 8, 9, 10, 2**40]),
-            "overview_date": TODAY + timedelta(days=chance.choice([-900, -50, -37, -36, 0, 40, 363, 364])),
+            "overview_date": TODAY + timedelta(
+                days=chance.choice([-900, -50, -37, -36, 0, 40, 363, 364])
+            ),
             "eps": chance.choice([None, 0, -1, 2.5]),
             "dividend_per_share": chance.choice([None, 0, 0.37]),
             "shares_outstanding": chance.choice([None, 1000, 2**62]),
@@ -274,7 +280,9 @@ def _lookups(chance):
             "lookup_id": number,
             "symbol": chance.choice([*SYMBOLS, None, "a", "A "]),
             "stock_id": _sometimes(chance, chance.choice([*STOCK_IDS, 99])),
-            "end_date": _sometimes(chance, TODAY - timedelta(days=chance.choice([-9, 0, 5, 40, 999]))),
+            "end_date": _sometimes(
+                chance, TODAY - timedelta(days=chance.choice([-9, 0, 5, 40, 999]))
+            ),
             "time_period": chance.choice([None, 0, -5, 1, 3, 20, 2**31 - 1, -(2**31)]),
         }
         for number in range(200)

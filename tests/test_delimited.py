@@ -60,7 +60,9 @@ def test_unreadable_lines_are_quarantined_with_their_text(spark, source, target)
     bad_fields = {
         "close_price": ["n/a", " 10", "1e3", "+1", ".", ",", "100000000000"],
         "volume": ["1,5", "-", str(2**63)],
-        "extraction_timestamp": ["2025-07-01 12:00:00.000", "2025/02/30 12:00:00.000", "2025/07/01"],
+        "extraction_timestamp": [
+            "2025-07-01 12:00:00.000", "2025/02/30 12:00:00.000", "2025/07/01"
+        ],
     }
     expected = dict.fromkeys([line() + ";", "1;ABC", line(symbol='"open')], "WRONG_FIELD_COUNT")
     for name, fields in bad_fields.items():
@@ -91,7 +93,7 @@ def test_clean_files_are_replaced_and_read_back_the_same(spark, small_sample, ta
         assert content.startswith(header + b"\r\n")
         assert content.count(b"\n") == content.count(b"\r\n")
     read_back = delimited.read_delimited(spark, folder, delimited.CLEAN_LAYOUT, "windows-1252")
-    assert_same_rows(read_back, cleaning_jobs.clean_bars_of(spark, small_sample))
+    assert_same_rows(read_back, cleaning_jobs.preview_clean_bars(spark, small_sample))
 
 
 def test_files_of_another_layout_are_not_misread(spark, source):
@@ -101,7 +103,9 @@ def test_files_of_another_layout_are_not_misread(spark, source):
 
 
 def test_awkward_text_survives_the_spreadsheet_export(spark, source):
-    texts = ["1,234", '"', ' a "b" ', "a\nb", "a\r\nb", "a\rb", "end\r", "\\", '\\"', "#", "N/A", "商"]
+    texts = [
+        "1,234", '"', ' a "b" ', "a\nb", "a\r\nb", "a\rb", "end\r", "\\", '\\"', "#", "N/A", "商"
+    ]
     rows = spark.createDataFrame([(text, text) for text in texts], "first string, last string")
     labels = {"first": "Change %", "last": "Daily Return"}
     write_labelled_csv(rows, source, labels)

@@ -37,7 +37,8 @@ def groups(folder, keys, value, relation):
 def assert_quantiles(row, ordered, quantiles, tolerance):
     for name, share in quantiles.items():
         places = [place for place, value in enumerate(ordered, start=1) if value == row[name]]
-        assert min(abs(place - share * len(ordered)) for place in places) <= tolerance * len(ordered) + 1
+        distance = min(abs(place - share * len(ordered)) for place in places)
+        assert distance <= tolerance * len(ordered) + 1
 
 
 def test_return_quantiles_are_close_in_rank(spark, folder):
@@ -51,7 +52,9 @@ def test_return_quantiles_are_close_in_rank(spark, folder):
 
 
 def test_duration_quantiles_are_close_in_rank(spark, folder):
-    expected = groups(folder, "job_name, transformation_name", "duration_seconds", "etl_execution_log")
+    expected = groups(
+        folder, "job_name, transformation_name", "duration_seconds", "etl_execution_log"
+    )
     for row in records(approx_run_durations(spark, folder)):
         ordered = expected.pop((row["job_name"], row["transformation_name"]))
         assert (row["run_count"], row["max_seconds"]) == (len(ordered), ordered[-1])

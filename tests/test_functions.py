@@ -45,7 +45,9 @@ def test_a_mean_is_rounded_only_once(spark):
 
 
 def test_only_real_dates_in_one_spelling_parse(check):
-    bad = ["2025-02-29", "2025-1-02", " 2025-01-02", "2025-01-02\n", "0000-01-01", "２025-01-02", None]
+    bad = [
+        "2025-02-29", "2025-1-02", " 2025-01-02", "2025-01-02\n", "0000-01-01", "２025-01-02", None
+    ]
     good = {"2024-02-29": date(2024, 2, 29), "0001-01-01": date.min, "9999-12-31": date.max}
     check(dates.strict_date, "string", good | dict.fromkeys(bad))
 
@@ -61,7 +63,9 @@ def test_times_ignore_the_session_zone(spark, check):
 
 def test_numbers_in_staging_files(check):
     check(text.point_number, "double", {10.0: "10", 0.5: "0.5", 0.0001: "0.0001", 2e7: "20000000"})
-    check(text.comma_number, "double", {0.0: "0,0", -1.25: "-1,25", 1e17: f"{10**17},0", None: None})
+    check(
+        text.comma_number, "double", {0.0: "0,0", -1.25: "-1,25", 1e17: f"{10**17},0", None: None}
+    )
 
 
 def test_numbers_on_dashboards(check):
@@ -74,7 +78,9 @@ def test_the_thresholds_are_extreme_in_tables_but_neutral_on_dashboards(check):
     check(signals.rsi_zone, "double", {30.0: "Neutral", 70.0: "Neutral", 70.01: "Overbought"})
 
 
-@pytest.mark.parametrize("other", [[1.0, 2.0], [1.0, 1.0, 2.0], [1.0, 2.0, None], [1, 2, 2 + 1e-15]])
+@pytest.mark.parametrize(
+    "other", [[1.0, 2.0], [1.0, 1.0, 2.0], [1.0, 2.0, None], [1, 2, 2 + 1e-15]]
+)
 def test_the_comparison_of_results_notices_small_differences(other):
     with pytest.raises(AssertionError):
         assert_same_rows(pa.table({"x": [1.0, 2.0, 2.0]}), pa.table({"x": other}))

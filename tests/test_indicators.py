@@ -29,7 +29,9 @@ def shapes(spark):
     rows = []
     for number, shape in enumerate(SHAPES.values()):
         rows += history(number, [shape(t) for t in range(1, 251)])
-    found = records(indicators.with_indicators(frame(spark, DAILY_PRICES, rows)).orderBy("price_id"))
+    found = records(
+        indicators.with_indicators(frame(spark, DAILY_PRICES, rows)).orderBy("price_id")
+    )
     return {
         name: dict(enumerate(found[250 * number : 250 * (number + 1)], start=1))
         for number, name in enumerate(SHAPES)
@@ -73,7 +75,9 @@ def test_a_falling_series(shapes):
 
 
 def test_a_flat_series(shapes):
-    found = pick(shapes["flat"][250], "trend_signal", "cross_signal", "rsi", "bb_width", "bb_position")
+    found = pick(
+        shapes["flat"][250], "trend_signal", "cross_signal", "rsi", "bb_width", "bb_position"
+    )
     assert found == ("NEUTRAL", None, 100, 0, "ABOVE_UPPER")
 
 
@@ -86,7 +90,9 @@ def test_an_alternating_series(shapes):
 
 def test_single_operators_agree_with_the_combined_pass_bit_for_bit(walks):
     chained = walks
-    for add in (indicators.sma, indicators.bollinger, indicators.ema, indicators.macd, indicators.rsi):
+    for add in (
+        indicators.sma, indicators.bollinger, indicators.ema, indicators.macd, indicators.rsi
+    ):
         chained = chained.transform(add)
     assert_same_rows(chained, indicators.with_indicators(walks))
 
@@ -110,7 +116,9 @@ def test_any_keyed_series_and_any_periods_will_do(spark):
     series = Series(key="site", date="hour", value="level")
     smoothed = indicators.ema(readings, [3], series).transform(indicators.sma, [2], series)
     banded = indicators.bollinger(smoothed, 2, 3.0, series).where("hour = 5")
-    assert values(banded, "site", "ema_3", "sma_2", "bb_upper") == [("north", 8, 9, 12), (None, 8, 9, 12)]
+    assert values(banded, "site", "ema_3", "sma_2", "bb_upper") == [
+        ("north", 8, 9, 12), (None, 8, 9, 12)
+    ]
 
 
 def test_a_period_below_one_is_refused(walks):
@@ -138,7 +146,9 @@ def last_values_by_definition(closes):
         return np.floor(number * 10000 + 0.5) / 10000
 
     def ema(numbers, n):
-        return smoothed_by_definition(numbers, n, lambda old, new: (new - old) * (2 / (n + 1)) + old)
+        return smoothed_by_definition(
+            numbers, n, lambda old, new: (new - old) * (2 / (n + 1)) + old
+        )
 
     def wilder(numbers):
         return smoothed_by_definition(numbers, 3, lambda old, new: (old * 2 + new) / 3)
@@ -159,7 +169,9 @@ def last_values_by_definition(closes):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(1, 10**9).map(lambda units: units / 1e4), max_size=9), max_size=6))
+@given(
+    st.lists(st.lists(st.integers(1, 10**9).map(lambda units: units / 1e4), max_size=9), max_size=6)
+)
 def test_running_state_matches_the_definitions_however_the_series_is_cut(pieces):
     periods = Periods(sma=(4,), ema=(2,), macd=(2, 5, 3), rsi=3, bands=4)
     state, seen = RunningState(), []

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from candlemill import tables
 from candlemill.plans.context import DEFAULT_RUN_TIME, continue_from
@@ -39,7 +40,9 @@ def test_each_stage_logs_what_it_read_kept_and_rejected(unbroken, small_sample):
         return sum(unbroken.read(table).count() for table in some_tables)
 
     per_stock = run_sql(small_sample, statement("stream_reply_ingest")).to_pydict()
-    good, failed, bars = (sum(per_stock[n]) for n in ("good_replies", "failed_replies", "bar_count"))
+    good, failed, bars = (
+        sum(per_stock[n]) for n in ("good_replies", "failed_replies", "bar_count")
+    )
     clean, loaded = rows(tables.CLEAN_BARS), rows(DAILY_PRICES, TECHNICAL_INDICATORS)
     counters = ("transformation_name", "records_read", "records_inserted", "records_rejected")
     assert values(stage_attempts(unbroken), *counters) == [
@@ -84,7 +87,9 @@ def test_failed_replies_stop_the_job_unless_allowed(spark, small_sample, target)
     warehouse = Warehouse(spark, target)
     assert not warehouse.holds(DAILY_PRICES)
     assert warehouse.read(tables.FAILED_REPLIES).count() > 0
-    assert values(stage_attempts(warehouse), "transformation_name", "status") == [("extract", "FAILED")]
+    assert values(stage_attempts(warehouse), "transformation_name", "status") == [
+        ("extract", "FAILED")
+    ]
 
 
 def test_a_second_run_leaves_the_same_tables(spark, small_sample, target):
@@ -100,13 +105,17 @@ def test_a_price_load_sets_aside_what_the_table_cannot_hold(spark, source, targe
 
     export(source, STOCKS, [stock(1, "A", is_active=False)])
     export(source, DAILY_PRICES, history(1, [77]))
-    export(source, tables.RAW_PRICES, [flat(1, 1), flat(2, 101), flat(3, 202), flat(1, 5, stock_id=2)])
+    export(
+        source, tables.RAW_PRICES, [flat(1, 1), flat(2, 101), flat(3, 202), flat(1, 5, stock_id=2)]
+    )
     loaded = jobs.load_daily_prices(spark, source, target)
 
     assert values(loaded, "close_price", "daily_return") == [(1, 0), (202, 100)]
     assert len(set(values(loaded, "price_id"))) == 2
     rejects = read_table(spark, target, tables.REJECTED_PRICES)
-    assert values(rejects, "close_price", "reason") == [(5, "UNKNOWN_STOCK"), (101, "TOO_WIDE daily_return")]
+    assert values(rejects, "close_price", "reason") == [
+        (5, "UNKNOWN_STOCK"), (101, "TOO_WIDE daily_return")
+    ]
 
 
 def test_sql_users_get_the_same_answers_as_the_jobs(spark, source, target):
@@ -135,3 +144,17 @@ def test_a_database_reload_keeps_the_definition_and_doubles_nothing(spark, small
 
     assert_same_rows(jobs.load_prices_to_database(spark, small_sample, database=database), first)
     assert set(values(database.read(spark, "daily_prices"), "note")) == {7}
+
+
+def test_a_database_load_that_a_retried_task_doubled_is_repeated(spark, source, monkeypatch):
+    insert = DataFrameWriter.jdbc
+
+    def insert_twice(writer, url, table, mode, properties):
+        monkeypatch.undo()
+        for each_mode in (mode, "append"):
+            insert(writer, url, table, each_mode, properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", insert_twice)
+    database = Database.in_process(spark, label=source)
+    database.reload("numbers", spark.range(3))
+    assert values(database.read(spark, "numbers", split_on="id"), "id") == [0, 1, 2]

@@ -68,7 +68,9 @@ def test_inserts_take_defaults_and_ids_in_request_order(spark, source, target):
     export(source, tables.STOCK_CHANGES, requests)
     listed = jobs.insert_stocks(spark, source, target).select("symbol", "stock_id", "currency")
 
-    assert list(map(tuple, listed.collect())) == [("A", 41, "USD"), ("B", 42, None), ("OLD", 40, None)]
+    assert list(map(tuple, listed.collect())) == [
+        ("A", 41, "USD"), ("B", 42, None), ("OLD", 40, None)
+    ]
     assert refusals(spark, target) == [
         (3, "TOO_LONG currency"),
         (4, "REPEATED symbol"),
@@ -90,7 +92,8 @@ def test_updates_set_only_what_they_name_and_may_work_in_place(spark, source):
     export(source, tables.STOCK_CHANGES, requests)
     jobs.update_stocks(spark, source, source)
 
-    assert values(read_table(spark, source, STOCKS), "symbol", "sector", "currency", "updated_at") == [
+    updated = read_table(spark, source, STOCKS)
+    assert values(updated, "symbol", "sector", "currency", "updated_at") == [
         ("A", None, "EUR", DEFAULT_RUN_TIME),
         ("B", "Old", None, DEFAULT_RUN_TIME),
         ("C", "Old", None, None),
@@ -110,7 +113,9 @@ def test_partial_rows_get_defaults_but_keep_their_nulls(spark):
 def test_a_repeated_delete_changes_nothing(spark, sample, target):
     first = jobs.delete_stocks_cascade(spark, sample, target)
     assert not first.where("rows_after = 0").isEmpty()
-    assert_same_rows(jobs.delete_stocks_cascade(spark, sample, target), first.where("rows_after > 0"))
+    assert_same_rows(
+        jobs.delete_stocks_cascade(spark, sample, target), first.where("rows_after > 0")
+    )
 
 
 def test_an_upsert_keeps_ids_and_is_idempotent(spark, small_sample, target):
@@ -152,7 +157,9 @@ def test_corrections_equal_a_replay_one_by_one_however_they_are_chunked(spark, c
             number,
             stock_id=chance.choice([1] * 6 + [2, 3]),
             hour=chance.randrange(20),
-            **{name: chance.randrange(-1, 10) for name in chance.sample(OHLCV, chance.randrange(4))},
+            **{
+                name: chance.randrange(-1, 10) for name in chance.sample(OHLCV, chance.randrange(4))
+            },
         )
         for number in range(400)
     ]
@@ -191,7 +198,9 @@ def test_the_archive_has_one_sorted_folder_per_year(spark, small_sample, target)
         content = pq.ParquetFile(path).read().to_pydict()
         keys = list(zip(content["stock_id"], content["price_date"]))
         assert keys == sorted(keys)
-    assert_same_rows(warehouse.read(tables.PRICE_ARCHIVE), read_table(spark, small_sample, DAILY_PRICES))
+    assert_same_rows(
+        warehouse.read(tables.PRICE_ARCHIVE), read_table(spark, small_sample, DAILY_PRICES)
+    )
 
 
 CLOSES = [round(30 + (number * 37 % 11) / 7, 2) for number in range(70)]
@@ -207,7 +216,9 @@ def test_new_days_may_be_appended_in_several_runs(spark, source, target):
     export(source, DAILY_PRICES, bars[:50])
     appended = []
     for known in (60, 70, 70):
-        incoming = [raw_bar(**bar | {"price_date": str(bar["price_date"])}) for bar in bars[40:known]]
+        incoming = [
+            raw_bar(**bar | {"price_date": str(bar["price_date"])}) for bar in bars[40:known]
+        ]
         export(source, tables.RAW_PRICES, incoming)
         appended.append(indicator_jobs.append_new_indicators(spark, source, target).count())
 

@@ -22,7 +22,9 @@ KEY = "not-a-real-key"
 def requests(spark, source):
     stocks = [stock(1, "A"), stock(2, "B"), stock(3, "é &*"), stock(4, "D", is_active=None)]
     export(source, STOCKS, stocks)
-    return jobs.build_quote_requests(spark, source, base_url="https://q.example/", output_size="full")
+    return jobs.build_quote_requests(
+        spark, source, base_url="https://q.example/", output_size="full"
+    )
 
 
 def test_symbols_are_form_encoded(requests):
@@ -66,7 +68,9 @@ def test_a_busy_service_is_asked_again_but_a_refusal_is_final(requests, target):
 
     limits = CallLimits(attempts=3, retry_seconds=0)
     saved = jobs.archive_replies(requests, connection, target, limits=limits)
-    assert values(saved, "http_status_code", "json_response") == [(200, "0"), (404, "1"), (500, "6")]
+    assert values(saved, "http_status_code", "json_response") == [
+        (200, "0"), (404, "1"), (500, "6")
+    ]
 
 
 def test_calls_keep_to_the_allowance(requests, target):

@@ -41,7 +41,9 @@ def test_each_kind_of_body_gets_its_reason(spark):
 def test_a_bad_status_fails_even_a_good_body(spark):
     for status in (None, 201, 500):
         failed = explode_bars(replies(spark, [GOOD], status))
-        assert values(failed, "reason", "json_response", "price_date") == [("BAD_STATUS", GOOD, None)]
+        assert values(failed, "reason", "json_response", "price_date") == [
+            ("BAD_STATUS", GOOD, None)
+        ]
 
 
 def test_a_day_given_twice_takes_its_last_entry(spark):
@@ -64,7 +66,9 @@ def test_members_that_are_no_fitting_number_give_null(spark):
         "42": (42, 42),
         '"100000000000"': (None, 10**11),
         f'"{2**63}"': (None, None),
-        **dict.fromkeys(['"1e-99999999"', '"NaN"', '""', '"1,5"', "null", "true", "[1]"], (None, None)),
+        **dict.fromkeys(
+            ['"1e-99999999"', '"NaN"', '""', '"1,5"', "null", "true", "[1]"], (None, None)
+        ),
     }
     bodies = [series(f'{{"d": {{"4. close": {text}, "5. volume": {text}}}}}') for text in expected]
     parsed = values(explode_bars(replies(spark, bodies)), "response_id", "close_price", "volume")

@@ -27,7 +27,15 @@ def in_order(result, column="symbol"):
 
 @pytest.mark.parametrize(
     ("text", "found"),
-    [("", "CAB"), ("éMILE", "A"), ("0% (p", "A"), ("e.c", "B"), ("e_c", ""), ("n/a", "CAB"), ("AÉ", "")],
+    [
+        ("", "CAB"),
+        ("éMILE", "A"),
+        ("0% (p", "A"),
+        ("e.c", "B"),
+        ("e_c", ""),
+        ("n/a", "CAB"),
+        ("AÉ", ""),
+    ],
 )
 def test_a_search_is_literal_and_sorts_numbers_as_numbers(spark, market, text, found):
     result = dashboards.search_comparison(
@@ -41,7 +49,9 @@ def test_an_unknown_sort_column_is_refused(spark, market):
         dashboards.search_comparison(spark, market, sort_by="luck")
 
 
-@pytest.mark.parametrize(("period", "days"), [("1day", 2), ("1month", 31), ("1year", 40), ("?", 15)])
+@pytest.mark.parametrize(
+    ("period", "days"), [("1day", 2), ("1month", 31), ("1year", 40), ("?", 15)]
+)
 def test_a_chart_period_includes_its_first_day(spark, market, period, days):
     chart = dashboards.price_history_chart(spark, market, as_of=day(39), period=period)
     assert chart.count() == 3 * days
@@ -70,7 +80,8 @@ def test_only_a_negative_duration_breaks_the_run_log(spark, source):
 def test_stored_bars_are_checked_for_repeats_and_overflowing_returns(spark, source):
     repeated = history(1, [5])[0] | {"price_id": 7}
     export(source, tables.DAILY_PRICES, [*history(0, [1, 101, 102]), *history(1, [5]), repeated])
-    assert values(quality.check_price_keys(spark, source), "price_id", "column_name", "violation") == [
+    findings = quality.check_price_keys(spark, source)
+    assert values(findings, "price_id", "column_name", "violation") == [
         (1, "daily_return", "TOO_WIDE"),
         (7, "stock_id,price_date", "REPEATED"),
         (100_000, "stock_id,price_date", "REPEATED"),

@@ -15,7 +15,17 @@ from candlemill.sources.warehouse import Warehouse, read_table
 from candlemill.streaming import feeds, jobs
 from candlemill.streaming.runner import read_landing
 from candlemill.tables import BAR_INDICATORS, DAILY_PRICES, TECHNICAL_INDICATORS
-from tests.support import FETCHED, assert_same_rows, day, export, frame, history, raw_bar, stock, values
+from tests.support import (
+    FETCHED,
+    assert_same_rows,
+    day,
+    export,
+    frame,
+    history,
+    raw_bar,
+    stock,
+    values,
+)
 
 
 class Landing:
@@ -89,7 +99,8 @@ def test_the_snapshot_keeps_an_early_rsi_and_ignores_older_rows(spark, landing,
     for new_bars, new_strengths, expected in steps:
         prices.drop(new_bars)
         strengths.drop(new_strengths)
-        feeds.start_latest_snapshot(prices.stream, strengths.stream, stocks, target).awaitTermination()
+        query = feeds.start_latest_snapshot(prices.stream, strengths.stream, stocks, target)
+        query.awaitTermination()
         snapshot = read_table(spark, target, tables.LATEST_SNAPSHOT)
         assert values(snapshot, "close_price", "rsi") == expected
 
@@ -99,11 +110,12 @@ def test_the_snapshot_remembers_bars_from_before_a_stock_was_listed(spark, landi
     for stock_id, listed in ((1, []), (2, [stock(1, "A")])):
         prices.drop(history(stock_id, [7]))
         stocks = frame(spark, tables.STOCKS, listed)
-        feeds.start_latest_snapshot(prices.stream, strengths.stream, stocks, target).awaitTermination()
+        query = feeds.start_latest_snapshot(prices.stream, strengths.stream, stocks, target)
+        query.awaitTermination()
     assert values(read_table(spark, target, tables.LATEST_SNAPSHOT), "symbol") == ["A"]
 
 
-def test_an_earlier_extraction_replaces_the_held_bar_and_a_later_writes_nothing(spark, landing, target):
+def test_only_an_earlier_extraction_rewrites_the_held_bar(spark, landing, target):
     raw = landing(tables.RAW_PRICES)
     folders = []
     for close, days in ((10, 0), (11, 1), (9, -1)):
@@ -119,7 +131,9 @@ def test_an_earlier_extraction_replaces_the_held_bar_and_a_later_writes_nothing(
 
 def test_a_job_can_keep_running_at_an_interval(spark, landing, target):
     runs = landing(tables.RUN_LOG)
-    runs.drop([{"job_name": "load", "start_time": FETCHED, "status": "FAILED", "records_rejected": 2}])
+    runs.drop(
+        [{"job_name": "load", "start_time": FETCHED, "status": "FAILED", "records_rejected": 2}]
+    )
     query = feeds.start_run_monitor(runs.stream, target, every="200 milliseconds")
     try:
         query.processAllAvailable()

@@ -60,6 +60,7 @@ def test_a_merge_rewrites_only_the_years_it_touches(spark, target):
     assert values(warehouse.read(DAILY_PRICES), "close_price") == [1, 20, 30]
     one_year = warehouse.read_years_of(DAILY_PRICES, bars(spark, {2025: 0}))
     assert values(one_year, "close_price") == [30]
+    assert values(warehouse.read(DAILY_PRICES, since=date(2024, 9, 1)), "close_price") == [20, 30]
     assert untouched in warehouse.folders("daily_prices")
     assert superseded in warehouse.unused_folders()
     assert not set(warehouse.unused_folders()) & set(warehouse.folders("daily_prices"))
