@@ -77,7 +77,6 @@ def predict_next_direction(prices: DataFrame, split_date: date) -> DataFrame:
     history = CLOSES.history(prices)
     bars = with_return(CLOSES.only(prices)).withColumns(
         {
-            "earlier_return_pct": F.lag("return_pct").over(history),
             "position": F.row_number().over(history),
             "next_date": F.lead("price_date").over(history),
             "went_up": F.lead("close_price").over(history) > F.col("close_price"),
@@ -194,7 +193,6 @@ def _direction_inputs() -> list[Column]:
         "last_return": _clamp(F.col("return_pct"), 5.0),
         "last_direction": F.signum("return_pct"),
         "stood_still": (F.col("return_pct") == 0).cast("double"),
-        "earlier_direction": F.signum("earlier_return_pct"),
         "strength": F.col("rsi") / 50 - 1,
         "momentum": _clamp(share_of_close(F.col("macd_histogram")), 3.0),
         "above_sma_10": _clamp(share_of_close(close - F.col("sma_10")), 10.0),

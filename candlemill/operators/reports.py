@@ -108,7 +108,7 @@ def stock_performance(stocks: DataFrame, prices: DataFrame) -> DataFrame:
             F.avg("daily_return").alias("avg_daily_return"),
         )
     )
-    return _for_every_stock(active(stocks).select("stock_id", "symbol", "company_name"), figures)
+    return for_every_stock(active(stocks).select("stock_id", "symbol", "company_name"), figures)
 
 
 def date_coverage(stocks: DataFrame, prices: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def date_coverage(stocks: DataFrame, prices: DataFrame) -> DataFrame:
         F.count_distinct("price_date").alias("trading_days"),
         F.datediff(F.max("price_date"), F.min("price_date")).alias("date_range_days"),
     )
-    return _for_every_stock(stocks.select("stock_id", "symbol"), figures)
+    return for_every_stock(stocks.select("stock_id", "symbol"), figures)
 
 
 def top_by_volume(
@@ -236,6 +236,12 @@ def price_totals(prices: DataFrame, by: Column, *extra: Column) -> DataFrame:
     )
 
 
+def for_every_stock(stocks: DataFrame, figures: DataFrame) -> DataFrame:
+    """Give each stock its figures, keeping those without bars at 0 ``trading_days``."""
+    joined = stocks.join(figures, "stock_id", "left").drop("stock_id")
+    return joined.withColumn("trading_days", F.coalesce("trading_days", F.lit(0)))
+
+
 def _named(figures: DataFrame, stocks: DataFrame) -> DataFrame:
     """Put symbol and company name in the place of ``stock_id``."""
     rest = [name for name in figures.columns if name != "stock_id"]
@@ -243,11 +249,6 @@ def _named(figures: DataFrame, stocks: DataFrame) -> DataFrame:
     return named.select("symbol", "company_name", *rest)
 
 
-def _for_every_stock(stocks: DataFrame, figures: DataFrame) -> DataFrame:
-    joined = stocks.join(figures, "stock_id", "left").drop("stock_id")
-    return joined.withColumn("trading_days", F.coalesce("trading_days", F.lit(0)))
-
-
 def _rounded_deviation(value: Column) -> Column:
     """Aggregate four-decimal doubles to their sample deviation at four decimals.
 
