@@ -20,6 +20,8 @@ from candlemill.tables import TIME
 
 API_FUNCTION = "TIME_SERIES_DAILY"
 OUTPUT_SIZES = ("compact", "full")
+# The service also refuses a call with status 200 and these words in the body.
+BUSY_NOTICE = "Too many calls"
 
 Answer = tuple[int | None, str | None]
 # Given the full URL and the request's row, returns status and body, or raises if the line broke.
@@ -95,6 +97,10 @@ class CallLimits:
     retry_seconds: float = 2.0
 
 
+def _is_worth_retrying(status: int | None, body: str | None) -> bool:
+    return status is None or status == 429 or status >= 500 or BUSY_NOTICE in (body or "")
+
+
 @dataclass
 class _Caller:
     """One task's line to the service, which keeps to that task's share of the allowance."""
@@ -120,8 +126,7 @@ class _Caller:
     def _ask(self, request: Mapping[str, Any]) -> tuple[int | None, str | None, int]:
         reply = self._call(request)
         for retry in range(self.limits.attempts - 1):
-            status = reply[0]
-            if status is not None and status != 429 and status < 500:
+            if not _is_worth_retrying(*reply[:2]):
                 break
             time.sleep(self.limits.retry_seconds * 2**retry)
             reply = self._call(request)

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import utc_now
+from candlemill.session import is_broadcastable
 from candlemill.sources.folders import Folder
 from candlemill.tables import Table, to_ddl
 
@@ -74,6 +75,8 @@ class Warehouse:
         """
         entries = self._entries(table.name)
         if not entries and not self.holds(table):
+            if table.stand_in and self.holds(table.stand_in):
+                return self.read(table.stand_in, since).select(*table.columns)
             raise FileNotFoundError(f"There is no table {table.name} in {self.root.location}.")
         if since:
             entries = _touching(entries, range(since.year, date.max.year + 1))
@@ -87,7 +90,7 @@ class Warehouse:
         """Scan only those folders of a dated table that may hold the days of ``rows``."""
         entries = self._entries(table.name)
         if len(set(map(_year_of, entries))) > 1:
-            entries = _touching(entries, rows.agg(F.collect_set(F.year(table.dated_by))).first()[0])
+            entries = _touching(entries, _years_in(rows, table))
         return self._scan(table, entries)
 
     def mark(self, name: str) -> Any:
@@ -202,17 +205,21 @@ class Release:
     def merge(self, table: Table, rows: DataFrame, key: Sequence[str]) -> Merged:
         """Put ``rows`` in the place of the table's rows with the same key, and add the others.
 
-        Of a dated table only the years that ``rows`` fall in are rewritten, so a key must never
-        move to another year.
+        Of a dated table at most the years that ``rows`` fall in are rewritten, so a key must never
+        move to another year. Large years that only gain rows are not rewritten at all.
         """
         held = self._entries(table)
         widened = dataclasses.replace(table, columns={**dict(rows.dtypes), **table.columns})
         written = self._write(widened, rows)
         touched = _touching(held, {_year_of(entry) for entry in written.entries})
+        keys, stored = written.read().select(*key), self.warehouse._scan(table, touched)
+        if any(map(_year_of, touched)) and not is_broadcastable(stored):
+            replaced = stored.join(keys, list(key), "left_semi")
+            touched = _touching(touched, _years_in(replaced, table))
+
         kept = [entry for entry in held if entry not in touched]
         if touched:
-            stored = self.warehouse._scan(table, touched)
-            survivors = stored.join(written.read().select(*key), list(key), "left_anti")
+            survivors = self.warehouse._scan(table, touched).join(keys, list(key), "left_anti")
             kept += self._write(table, survivors).entries
         self.tables[table.name] = kept + written.entries
         return Merged(written, Part(self.warehouse, table, kept))
@@ -290,6 +297,10 @@ def _year_of(entry: str) -> int | None:
     return int(value) if level == "year" and value.isdigit() else None
 
 
+def _years_in(rows: DataFrame, table: Table) -> list[int]:
+    return rows.agg(F.collect_set(F.year(table.dated_by))).first()[0]
+
+
 def _touching(entries: Sequence[str], years: Collection[int | None]) -> list[str]:
     """Keep the folders of these years, and those without a year, which may hold any."""
     wanted = {None, *years} if years else set()

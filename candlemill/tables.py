@@ -32,6 +32,7 @@ class Table:
         sorted_by: The order of the rows within each file, if it is promised.
         defaults: The values of columns that a new row leaves out, where they are not null.
         export_types: Columns whose type is narrower in a plain Parquet export of the table.
+        stand_in: A table with the same columns or more, which is read where this one is missing.
     """
 
     name: str
@@ -40,6 +41,7 @@ class Table:
     sorted_by: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
     export_types: Mapping[str, str] = field(default_factory=dict)
+    stand_in: Table | None = None
 
     @property
     def ddl(self) -> str:
@@ -188,16 +190,17 @@ API_RESPONSES = Table(
     },
 )
 
-RAW_PRICES = Table(
-    "raw_prices",
-    {
-        "stock_id": "bigint",
-        "symbol": "string",
-        "price_date": "string",
-        **_BAR_VALUES,
-        "extraction_timestamp": TIME,
-    },
-)
+_RAW_BAR = {
+    "stock_id": "bigint",
+    "symbol": "string",
+    "price_date": "string",
+    **_BAR_VALUES,
+    "extraction_timestamp": TIME,
+}
+
+EXTRACTED_BARS = Table("extracted_bars", {"response_id": "bigint", **_RAW_BAR})
+
+RAW_PRICES = Table("raw_prices", _RAW_BAR, stand_in=EXTRACTED_BARS)
 
 STOCK_CHANGES = Table(
     "stock_changes",
@@ -235,8 +238,6 @@ PRICE_LOOKUPS = Table(
 
 # Output of the stages and of the incremental jobs.
 
-EXTRACTED_BARS = Table("extracted_bars", {"response_id": "bigint", **RAW_PRICES.columns})
-
 CLEAN_BARS = Table(
     "clean_bars",
     {

@@ -36,6 +36,10 @@ def start_session(folder):
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.driver.memory": "6g",
+        # The jobs here are too short for the JVM's optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("candlemill-tests", "local[*]", settings)

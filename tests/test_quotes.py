@@ -73,6 +73,19 @@ def test_a_busy_service_is_asked_again_but_a_refusal_is_final(requests, target):
     ]
 
 
+def test_a_busy_notice_with_a_good_status_is_asked_again_too(requests, target):
+    asked = set()
+
+    def connection(url, request):
+        is_repeat = url in asked
+        asked.add(url)
+        return 200, "{}" if is_repeat else '{"notice": "Too many calls this minute."}'
+
+    limits = CallLimits(attempts=2, retry_seconds=0)
+    saved = jobs.archive_replies(requests, connection, target, limits=limits)
+    assert values(saved, "json_response") == ["{}"] * 3
+
+
 def test_calls_keep_to_the_allowance(requests, target):
     def connection(url, request):
         return 200, repr(time.monotonic())

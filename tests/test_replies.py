@@ -6,7 +6,7 @@ from candlemill.plans.extraction import jobs
 from candlemill.sources.delimited import RAW_LAYOUT, read_delimited
 from candlemill.sources.replies import classify_replies, explode_bars
 from candlemill.sources.warehouse import Warehouse
-from candlemill.tables import API_RESPONSES, FAILED_REPLIES
+from candlemill.tables import API_RESPONSES, FAILED_REPLIES, RAW_PRICES
 from tests.support import FETCHED, assert_same_rows, frame, values
 
 GOOD = '{"Time Series (Daily)": {"2025-01-02": {"4. close": "1.5"}}}'
@@ -82,6 +82,7 @@ def test_extraction_stages_files_and_quarantines_bodies(spark, small_sample, tar
     warehouse = Warehouse(spark, target)
     files = read_delimited(spark, warehouse.folders("raw_price_files"), RAW_LAYOUT)
     assert_same_rows(files, bars.drop("response_id").replace("", None))
+    assert_same_rows(warehouse.read(RAW_PRICES), bars.drop("response_id"))
     failed = warehouse.read(FAILED_REPLIES).drop("reason")
     assert failed.count() > 0
     assert failed.exceptAll(Warehouse(spark, small_sample).read(API_RESPONSES)).isEmpty()

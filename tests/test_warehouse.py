@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candlemill.session import materialize, shared_folder
 from candlemill.sources.warehouse import ConcurrentWriteError, Warehouse, read_table
 from candlemill.tables import BAR_KEY, DAILY_PRICES, RUN_LOG, STOCKS
-from tests.support import export, frame, history, stock, values
+from tests.support import configured, export, frame, history, stock, values
 
 
 def bars(spark, closes_by_year):
@@ -67,6 +67,22 @@ def test_a_merge_rewrites_only_the_years_it_touches(spark, target):
     assert Path(superseded.removeprefix("file:")).exists()
 
 
+def test_a_large_year_that_only_gains_rows_is_not_rewritten(spark, target):
+    warehouse = Warehouse(spark, target)
+    with warehouse.release() as release:
+        release.replace(DAILY_PRICES, bars(spark, {2023: 1, 2024: 2}))
+    gaining, losing = warehouse.folders("daily_prices")
+    changes = bars(spark, {2023: 10}).withColumn("stock_id", F.lit(2)).union(
+        bars(spark, {2024: 20})
+    )
+    nothing_is_small = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with configured(spark, nothing_is_small), warehouse.release() as release:
+        release.merge(DAILY_PRICES, changes, BAR_KEY)
+
+    assert values(warehouse.read(DAILY_PRICES), "close_price") == [1, 10, 20]
+    assert {gaining, losing} & set(warehouse.folders("daily_prices")) == {gaining}
+
+
 def test_a_lost_update_is_refused_but_other_tables_may_change(spark, target):
     first, second, third = (Warehouse(spark, target) for _ in range(3))
     with first.release() as release:
