@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.functions.dates import time_literal
 from candlemill.plans import stages
 from candlemill.plans.loading.audit import AuditedRun, Outcome
 from candlemill.session import concurrently
@@ -36,6 +37,7 @@ def run_market_load(
     target: str,
     run_time: datetime,
     *,
+    replies_since: datetime | None = None,
     allow_failed_replies: bool = False,
     staging_files: bool = False,
     approve: Callable[[Release], None] | None = None,
@@ -43,9 +45,11 @@ def run_market_load(
     """Run the stages extract, clean, indicators and load, and return the target.
 
     The job stops at the first stage that fails, and both tables then stay as they were. Called
-    again with the same source and run time, it skips the stages that had finished.
+    again with the same input and run time, it skips the stages that had finished.
 
     Args:
+        replies_since: Ignore the replies that were fetched before this time. In an archive of many
+            days, an old failure would otherwise stop every later run.
         allow_failed_replies: Reload even though some replies failed. They are quarantined either
             way.
         staging_files: Also write the output of the first three stages as semicolon files.
@@ -56,8 +60,12 @@ def run_market_load(
         FailedRepliesError: A reply failed, and that was not allowed.
     """
     stocks, replies = read_tables(spark, source, STOCKS, API_RESPONSES)
+    run_id = f"{run_time.isoformat()} {source}"
+    if replies_since:
+        replies = replies.where(replies["extraction_timestamp"] >= time_literal(replies_since))
+        run_id += f" since {replies_since.isoformat()}"
     warehouse = Warehouse(spark, target)
-    run = AuditedRun(warehouse, JOB_NAME, f"{run_time.isoformat()} {source}", last_stage="load")
+    run = AuditedRun(warehouse, JOB_NAME, run_id, last_stage="load")
 
     def export(release: Release, name: str, table: Table, layout: Layout) -> None:
         if staging_files:

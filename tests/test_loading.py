@@ -1,6 +1,7 @@
 """The daily job, its restarts, the single loads, and the warehouse's SQL objects."""
 
-from datetime import date
+import json
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -92,6 +93,21 @@ def test_failed_replies_stop_the_job_unless_allowed(spark, small_sample, target)
     ]
 
 
+def test_failures_of_earlier_days_can_be_left_behind(spark, source, target):
+    # A made-up reply with one day.
+    members = {"1. open": "2", "2. high": "3", "3. low": "1", "4. close": "2.5"}
+    body = json.dumps({"Time Series (Daily)": {"2025-07-14": members}})
+    today = {"stock_id": 1, "symbol": "A", "extraction_timestamp": DEFAULT_RUN_TIME}
+    replies = [
+        today | {"response_id": 1, "extraction_timestamp": DEFAULT_RUN_TIME - timedelta(days=1)},
+        today | {"response_id": 2, "http_status_code": 200, "json_response": body},
+    ]
+    export(source, STOCKS, [stock(1, "A")])
+    export(source, tables.API_RESPONSES, replies)
+    loaded = jobs.daily_market_load(spark, source, target, replies_since=DEFAULT_RUN_TIME)
+    assert values(loaded, "close_price", "indicator_rows") == [(2.5, 0)]
+
+
 def test_a_second_run_leaves_the_same_tables(spark, small_sample, target):
     first = jobs.daily_market_load_of_good_replies(spark, small_sample, target)
     assert_same_rows(jobs.daily_market_load_of_good_replies(spark, small_sample, target), first)
