@@ -1,9 +1,8 @@
 """What was known about a stock on a given day.
 
 Spark has no as-of join, and a range join would pair each question with its stock's whole history.
-Instead the days asked about are sorted in between the bars, and running aggregates carry the
-answer to them. Only distinct days enter that timeline, so the calendar bounds a stock's share of
-it however often the stock is asked for.
+Instead the questions are sorted in between the bars, and running aggregates carry the answers to
+them. That takes one shuffle, however long the periods are.
 """
 
 from __future__ import annotations
@@ -17,15 +16,17 @@ from candlemill.functions.dates import time_literal
 from candlemill.functions.returns import as_double
 from candlemill.functions.rounding import rounded_ratio
 from candlemill.operators.series import CLOSES
-from candlemill.operators.skew import first_per_key, salted_join
+from candlemill.operators.skew import first_per_key, salt_hot_keys, salted_join
 from candlemill.tables import PRICE
 
+# A stock that is asked for more often has its history copied to several tasks.
+LOOKUPS_PER_COPY = 5000
+
 DAYS_IN_52_WEEKS = 364
 OVERVIEW_FIGURES = ("week_52_high", "week_52_low", "moving_avg_50", "moving_avg_200")
 
 # The order of a timeline's rows within one day.
 _BEFORE_BARS, _BAR, _AFTER_BARS = range(3)
-_ALL_BARS = 2**31 - 1
 
 
 def moving_average_asof(prices: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -34,30 +35,25 @@ def moving_average_asof(prices: DataFrame, lookups: DataFrame) -> DataFrame:
     Adds ``bars_used`` and ``moving_average``. A null or too long period takes all bars, and one
     below 1 none. Any period costs the same, being the difference of two running totals.
     """
-    arguments = ["stock_id", "end_date", "period"]
-    asked = lookups.withColumn("period", F.coalesce("time_period", F.lit(_ALL_BARS)))
-    questions = asked.select(*arguments).where(F.col("period") > 0).dropna().distinct()
-    days = questions.select("stock_id", F.col("end_date").alias("price_date")).distinct()
-    timeline = _with_running_totals(_timeline(CLOSES.only(prices), days, _AFTER_BARS))
-    at_end = timeline.where(F.col("kind") == _AFTER_BARS).selectExpr(
-        "stock_id", "price_date AS end_date", "bars_so_far", "total"
-    )
-    at_start = timeline.where(F.col("kind") == _BAR).selectExpr(
-        "stock_id", "bars_so_far AS bars_skipped", "total AS total_skipped"
+    asked, bars = salt_hot_keys(
+        lookups, CLOSES.only(prices), ["stock_id"], "lookup_id", LOOKUPS_PER_COPY
     )
+    timeline = _timeline(bars, asked.withColumn("price_date", F.col("end_date")), _AFTER_BARS)
+    is_lookup = F.col("kind") == _AFTER_BARS
+    used = F.when(is_lookup, F.greatest(F.least("bars_so_far", "time_period"), F.lit(0)))
 
-    used = F.least("bars_so_far", "period")
-    total = F.col("total") - F.coalesce("total_skipped", F.lit(0))
-    answers = (
-        questions.join(at_end, ["stock_id", "end_date"])
-        .withColumns({"bars_used": used, "bars_skipped": F.col("bars_so_far") - used})
-        .join(at_start, ["stock_id", "bars_skipped"], "left")
-        .select(*arguments, "bars_used", total.cast("double").alias("total"))
+    # A second sort moves each lookup back to just before the first bar that it uses.
+    moved_back = Window.partitionBy("stock_id", "_salt").orderBy(
+        F.col("bars_so_far") - F.col("bars_used"), "kind"
     )
-    return salted_join(asked, answers, arguments, "left", row_id="lookup_id").select(
-        *lookups.columns,
-        F.coalesce("bars_used", F.lit(0)).alias("bars_used"),
-        F.try_divide("total", "bars_used").alias("moving_average"),
+    skipped = F.sum("close_price").over(moved_back.rowsBetween(Window.unboundedPreceding, 0))
+    total = (F.col("total") - F.coalesce(skipped, F.lit(0))).cast("double")
+    return (
+        _with_running_totals(timeline, "_salt")
+        .withColumn("bars_used", used.otherwise(0))
+        .withColumn("moving_average", F.try_divide(total, "bars_used"))
+        .where(is_lookup)
+        .select(*lookups.columns, "bars_used", "moving_average")
     )
 
 
@@ -156,14 +152,14 @@ def _timeline(bars: DataFrame, markers: DataFrame, kind: int | None = None) -> D
     return bars.withColumn("kind", F.lit(_BAR)).unionByName(markers, allowMissingColumns=True)
 
 
-def _so_far(timeline: DataFrame) -> WindowSpec:
+def _so_far(timeline: DataFrame, *also_by: str) -> WindowSpec:
     day, *tie_break = CLOSES.order(timeline)
-    in_order = Window.partitionBy("stock_id").orderBy(day, "kind", *tie_break)
+    in_order = Window.partitionBy("stock_id", *also_by).orderBy(day, "kind", *tie_break)
     return in_order.rowsBetween(Window.unboundedPreceding, 0)
 
 
-def _with_running_totals(timeline: DataFrame) -> DataFrame:
-    so_far = _so_far(timeline)
+def _with_running_totals(timeline: DataFrame, *also_by: str) -> DataFrame:
+    so_far = _so_far(timeline, *also_by)
     return timeline.withColumns(
         {
             "bars_so_far": F.count("close_price").over(so_far),

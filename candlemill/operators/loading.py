@@ -81,9 +81,9 @@ def price_rows(
     reason = F.when(~F.col("is_known"), "UNKNOWN_STOCK")
     for name in _NARROWED:
         reason = reason.when(_too_wide(name, DAILY_PRICES.columns[name]), f"TOO_WIDE {name}")
-    judged = flag_known(clean, stocks).withColumn("reason", reason)
+    checked = flag_known(clean, stocks).withColumn("reason", reason)
 
-    stored = judged.where(F.col("reason").isNull()).withColumns(
+    stored = checked.where(F.col("reason").isNull()).withColumns(
         {
             **narrowed,
             "price_id": F.monotonically_increasing_id() + 1,
@@ -92,7 +92,7 @@ def price_rows(
             "updated_at": time_literal(run_time),
         }
     )
-    rejected = judged.where(F.col("reason").isNotNull())
+    rejected = checked.where(F.col("reason").isNotNull())
     return stored.select(*DAILY_PRICES.columns), rejected.select(*REJECTED_PRICES.columns)
 
 
@@ -127,15 +127,15 @@ def indicator_rows(
         .when(_too_wide("indicator_value", PRICE), "TOO_WIDE")
     )
     # The master list is joined before the rows multiply.
-    judged = unpivot_indicators(flag_known(wide, stocks), labels).withColumn("reason", reason)
+    checked = unpivot_indicators(flag_known(wide, stocks), labels).withColumn("reason", reason)
 
-    stored = judged.where(F.col("reason").isNull()).withColumns(
+    stored = checked.where(F.col("reason").isNull()).withColumns(
         {
             "indicator_id": F.monotonically_increasing_id() + 1,
             "indicator_value": to_decimal(value, PRICE),
         }
     )
-    rejected = judged.where(F.col("reason").isNotNull())
+    rejected = checked.where(F.col("reason").isNotNull())
     return (
         stored.select(*TECHNICAL_INDICATORS.columns),
         rejected.select(*REJECTED_INDICATORS.columns),

@@ -98,8 +98,8 @@ def update_stocks(
     )
 
     reason = F.when(~F.col("is_stored"), "UNKNOWN symbol").otherwise(_overlong_detail())
-    judged = _with_is_stored(requests, stocks).withColumn("reason", reason).drop("is_stored")
-    return updated, judged.where(F.col("reason").isNotNull())
+    checked = _with_is_stored(requests, stocks).withColumn("reason", reason).drop("is_stored")
+    return updated, checked.where(F.col("reason").isNotNull())
 
 
 def stocks_to_delete(stocks: DataFrame, changes: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def corrected_bars(
         The bars that accepted a correction, with ``corrections_applied`` and ``stored_close``;
         and the refused or unmatched corrections with their ``reason``.
     """
-    chunks = _judged_chunks(prices, corrections.distinct(), chunk_size)
+    chunks = _replayed_chunks(prices, corrections.distinct(), chunk_size)
     matched, patch = F.col("price_id").isNotNull(), F.col("patch")
 
     last_set = {
@@ -100,7 +100,7 @@ def with_stored_price_fields(derived: DataFrame) -> DataFrame:
     )
 
 
-def _judged_chunks(prices: DataFrame, requests: DataFrame, chunk_size: int) -> DataFrame:
+def _replayed_chunks(prices: DataFrame, requests: DataFrame, chunk_size: int) -> DataFrame:
     """Return each bar's corrections in bounded chunks, with what each chunk sets and refuses.
 
     A bar nearly always has a single chunk. Where one has more, all its chunks are replayed side by

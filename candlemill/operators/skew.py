@@ -28,31 +28,26 @@ def first_per_key(
     return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 
-def salted_join(
+def salt_hot_keys(
     rows: DataFrame,
-    per_key: DataFrame,
+    partners: DataFrame,
     on: Sequence[str],
-    how: str = "inner",
-    row_id: str | None = None,
-) -> DataFrame:
-    """Join ``rows``, in which any key may be hot, to a table that has a row or so per key.
+    row_id: str | None,
+    rows_per_salt: int,
+    fewest_salts: int = 2,
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``_salt`` to two tables, so that they can meet on key and salt in tasks of even size.
 
-    While either side is within the session's broadcast limit, this is a plain join. Beyond it, the
-    keys are counted first. Each frequent one, null included, is then spread over salts in
-    proportion to its rows, and only its partners are copied. Adaptive execution does the like, but
-    only where both sides come straight from a shuffle, and not in every micro-batch.
+    The keys of ``rows`` are counted first. Each frequent one, null included, is spread over salts
+    in proportion to its rows, and only its ``partners`` are copied, once per salt.
 
     Args:
-        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         row_id: A column that differs among a key's rows. Without it they spread by input
             partition, which also works for exact copies.
     """
-    if is_broadcastable(per_key) or is_broadcastable(rows):
-        return rows.join(per_key, list(on), how)
-
     key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on)).alias("_key")
-    wanted = F.ceil(F.col("count") / ROWS_PER_SALT)
-    salts = F.least(F.greatest(wanted, F.lit(FEWEST_SALTS)), F.lit(MOST_SALTS))
+    wanted = F.ceil(F.col("count") / rows_per_salt)
+    salts = F.least(F.greatest(wanted, F.lit(fewest_salts)), F.lit(MOST_SALTS))
     frequent = rows.groupBy(key).count().where(wanted > 1).orderBy(F.desc("count"), "_key")
     hot = F.broadcast(frequent.limit(HOT_KEYS).select("_key", salts.alias("_salts")))
 
@@ -62,8 +57,30 @@ def salted_join(
 
     # Unlike a random number, this gives a row the same salt when its task is run again.
     spread = F.xxhash64(F.spark_partition_id(), *([row_id] if row_id else []))
-    left = salted(rows, F.pmod(spread, "_salts"))
-    right = salted(per_key, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    return salted(rows, F.pmod(spread, "_salts")), salted(partners, every_salt)
+
+
+def salted_join(
+    rows: DataFrame,
+    per_key: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    row_id: str | None = None,
+) -> DataFrame:
+    """Join ``rows``, in which any key may be hot, to a table that has a row or so per key.
+
+    While either side is within the session's broadcast limit, this is a plain join. Beyond it, hot
+    keys are salted. Adaptive execution does the like, but only where both sides come straight from
+    a shuffle, and not in every micro-batch.
+
+    Args:
+        how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        row_id: As for ``salt_hot_keys``.
+    """
+    if is_broadcastable(per_key) or is_broadcastable(rows):
+        return rows.join(per_key, list(on), how)
+    left, right = salt_hot_keys(rows, per_key, on, row_id, ROWS_PER_SALT, FEWEST_SALTS)
     return left.join(right, [*on, "_salt"], how).drop("_salt")
 
 

@@ -13,4 +13,4 @@ SELECT
     is_valid_ohlc_relationship,
     is_valid_volume,
     is_valid AND is_valid_date_range AS is_valid_row
-FROM ${judged_bars}
+FROM ${checked_bars}

@@ -8,5 +8,5 @@ SELECT
         || if(is_valid_ohlc_relationship, '', 'Invalid OHLC relationship; ')
         || if(is_valid_volume, '', 'Invalid volume; ')
         || if(is_valid_date, '', 'Invalid date; ') AS validation_message
-FROM ${judged_bars}
+FROM ${checked_bars}
 WHERE NOT is_valid

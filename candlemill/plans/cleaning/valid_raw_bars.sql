@@ -8,5 +8,5 @@ SELECT
     close_price,
     volume,
     extraction_timestamp
-FROM ${judged_bars}
+FROM ${checked_bars}
 WHERE is_valid

@@ -109,9 +109,9 @@ def failed_replies(spark: SparkSession, source: str, target: str | None = None)
     """
     replies = classify_replies(use_all_cores(read_table(spark, source, API_RESPONSES)))
     has_failed = F.col("reason").isNotNull()
-    judged = replies.withColumn("json_response", F.when(has_failed, F.col("json_response")))
+    checked = replies.withColumn("json_response", F.when(has_failed, F.col("json_response")))
     with open_target(spark, target).release() as release:
-        good, failed = release.split(judged, has_failed, GOOD_REPLIES, FAILED_REPLIES)
+        good, failed = release.split(checked, has_failed, GOOD_REPLIES, FAILED_REPLIES)
 
     served = good.read().select("stock_id", F.lit(True).alias("is_served")).distinct()
     return salted_join(failed.read(), served, ["stock_id"], "left", "response_id").select(
