@@ -1,4 +1,4 @@
-"""Completing new rows for a table: default values and generated ids."""
+"""What a database does when rows are edited: default values, generated ids and update stamps."""
 
 from __future__ import annotations
 
@@ -48,3 +48,34 @@ def assign_keys(
     if order is None:
         return rows.withColumn(column, F.monotonically_increasing_id() + first)
     return number_rows(rows, column, order).withColumn(column, F.col(column) + (first - 1))
+
+
+def apply_updates(
+    rows: DataFrame,
+    changes: DataFrame,
+    key: Sequence[str],
+    columns: Sequence[str],
+    order: Sequence[str],
+    run_time: datetime,
+) -> DataFrame:
+    """Return ``rows`` with each of ``columns`` at the last value that a change set, even null.
+
+    A change sets the columns in its ``given_fields``, or all of them if there is no such list.
+    Every row that a change addresses is stamped with ``run_time``, even if no value differs.
+    """
+
+    def last_set(name: str) -> Column:
+        setting = F.struct(*order, F.col(name).alias("value"))
+        if "given_fields" in changes.columns:
+            setting = F.when(F.array_contains("given_fields", name), setting)
+        return F.max(setting).alias(name)
+
+    patches = changes.groupBy(*key).agg(F.struct(*map(last_set, columns)).alias("_patch"))
+    patch = F.col("_patch")
+    new_values = {
+        name: F.when(patch[name].isNotNull(), patch[name]["value"]).otherwise(F.col(name))
+        for name in columns
+    }
+    stamp = F.when(patch.isNotNull(), time_literal(run_time)).otherwise(F.col("updated_at"))
+    patched = rows.join(patches, list(key), "left").withColumns({**new_values, "updated_at": stamp})
+    return patched.select(*rows.columns)

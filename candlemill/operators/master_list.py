@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.dates import time_literal
 from candlemill.operators.constraints import check_keys
-from candlemill.operators.inserts import assign_keys, with_defaults
+from candlemill.operators.edits import apply_updates, assign_keys, with_defaults
 from candlemill.operators.skew import first_per_key, salted_join
 from candlemill.tables import STOCK_CHANGES, STOCK_DETAILS, STOCKS
 
@@ -33,7 +33,7 @@ _REQUEST_ORDER = ("changed_at", "change_id")
 def check_new_stocks(stocks: DataFrame, changes: DataFrame) -> DataFrame:
     """List every rule of the master list that an insert request breaks."""
     return check_keys(
-        _proposed_stocks(changes),
+        _requests(changes, "INSERT").withColumns(_proposed()),
         row_id="change_id",
         unique=["symbol"],
         required=["symbol"],
@@ -76,26 +76,8 @@ def update_stocks(
     ``run_time`` even if nothing changed.
     """
     requests = _requests(changes, "UPDATE")
-    last_set = {
-        name: F.max(F.when(_is_given(name), F.struct(*_REQUEST_ORDER, F.col(name).alias("value"))))
-        for name in STOCK_DETAILS
-    }
-    patches = (
-        requests.where(_overlong_detail().isNull())
-        .groupBy("symbol")
-        .agg(F.struct(*(last.alias(name) for name, last in last_set.items())).alias("patch"))
-    )
-    patch = F.col("patch")
-    new_values = {
-        name: F.when(patch[name].isNotNull(), patch[name]["value"]).otherwise(F.col(name))
-        for name in STOCK_DETAILS
-    }
-    stamp = F.when(patch.isNotNull(), time_literal(run_time)).otherwise(F.col("updated_at"))
-    updated = (
-        stocks.join(patches, "symbol", "left")
-        .withColumns({**new_values, "updated_at": stamp})
-        .select(*stocks.columns)
-    )
+    sound = requests.where(_overlong_detail().isNull())
+    updated = apply_updates(stocks, sound, ["symbol"], [*STOCK_DETAILS], _REQUEST_ORDER, run_time)
 
     reason = F.when(~F.col("is_stored"), "UNKNOWN symbol").otherwise(_overlong_detail())
     checked = _with_is_stored(requests, stocks).withColumn("reason", reason).drop("is_stored")
@@ -124,10 +106,6 @@ def _proposed() -> dict[str, Column]:
     }
 
 
-def _proposed_stocks(changes: DataFrame) -> DataFrame:
-    return _requests(changes, "INSERT").withColumns(_proposed())
-
-
 def _overlong_detail() -> Column:
     return F.coalesce(
         *(

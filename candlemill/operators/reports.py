@@ -60,9 +60,8 @@ def latest_price_by_symbol(stocks: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def latest_price_lookup(stocks: DataFrame, prices: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Answer each lookup whose symbol has a price; the others give no row."""
-    answers = latest_price_by_symbol(stocks, prices)
+def answer_lookups(lookups: DataFrame, answers: DataFrame) -> DataFrame:
+    """Give each lookup the answer for its symbol; one without an answer gives no row."""
     requests = lookups.select("lookup_id", "symbol")
     answered = salted_join(requests, answers, ["symbol"], row_id="lookup_id")
     return answered.select("lookup_id", *answers.columns)
@@ -113,11 +112,18 @@ def stock_performance(stocks: DataFrame, prices: DataFrame) -> DataFrame:
 
 def date_coverage(stocks: DataFrame, prices: DataFrame) -> DataFrame:
     """Show how much history each stock has: first and last day, days stored and calendar span."""
-    figures = prices.groupBy("stock_id").agg(
-        F.min("price_date").alias("first_date"),
-        F.max("price_date").alias("last_date"),
-        F.count_distinct("price_date").alias("trading_days"),
-        F.datediff(F.max("price_date"), F.min("price_date")).alias("date_range_days"),
+    # Days travel as bits of a mask, 64 to a row, where a distinct count would shuffle every bar.
+    bit = F.expr("shiftleft(1L, pmod(unix_date(price_date), 64))")
+    stretches = prices.groupBy("stock_id", F.floor(F.unix_date("price_date") / 64)).agg(
+        F.min("price_date").alias("first"),
+        F.max("price_date").alias("last"),
+        F.bit_or(bit).alias("days"),
+    )
+    figures = stretches.groupBy("stock_id").agg(
+        F.min("first").alias("first_date"),
+        F.max("last").alias("last_date"),
+        F.sum(F.bit_count("days")).alias("trading_days"),
+        F.datediff(F.max("last"), F.min("first")).alias("date_range_days"),
     )
     return for_every_stock(stocks.select("stock_id", "symbol"), figures)
 

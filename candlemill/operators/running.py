@@ -141,8 +141,10 @@ def _windows(known: np.ndarray, period: int, count: int) -> np.ndarray:
 
 
 def _means(windows: np.ndarray) -> np.ndarray:
-    """Average each row. ``cumsum`` adds strictly from the left, which ``sum`` does not."""
-    return np.cumsum(windows, axis=1)[:, -1] / windows.shape[1]
+    """Average each row, adding strictly from the left, which ``np.sum`` does not do."""
+    is_tall = len(windows) > 256
+    totals = reduce(add, windows.T) if is_tall else np.cumsum(windows, axis=1)[:, -1]
+    return totals / windows.shape[1]
 
 
 def _four_places(values: np.ndarray) -> np.ndarray:

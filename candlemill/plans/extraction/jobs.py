@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.operators import reports
-from candlemill.operators.inserts import assign_keys
+from candlemill.operators.edits import assign_keys
 from candlemill.operators.skew import salted_join
 from candlemill.plans import stages
 from candlemill.plans.context import DEFAULT_RUN_TIME, open_target

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import time_literal, utc_now
-from candlemill.operators.inserts import next_id, with_defaults
+from candlemill.operators.edits import next_id, with_defaults
 from candlemill.sources.warehouse import Release, Warehouse
 from candlemill.tables import RUN_LOG
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.operators import asof, cleaning, master_list, price_changes, reports, series
-from candlemill.operators.inserts import next_id
+from candlemill.operators.edits import next_id
 from candlemill.plans.context import DEFAULT_RUN_TIME, continue_from, open_target
 from candlemill.session import concurrently, materialize
 from candlemill.sources.warehouse import Merged, read_table
@@ -88,7 +88,7 @@ def delete_stocks_cascade(spark: SparkSession, source: str, target: str | None =
     before = {table: warehouse.read(table) for table in tables}
     doomed = materialize(master_list.stocks_to_delete(before[STOCKS], changes), "deleted-stocks")
     remaining = {
-        table: series.without_stocks(rows, doomed, row_id=rows.columns[0])
+        table: series.without_stocks(rows, doomed, row_id=table.id_column)
         for table, rows in before.items()
     }
     with warehouse.release() as release:

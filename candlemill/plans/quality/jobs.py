@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators import cleaning, constraints, master_list, quality, series
-from candlemill.operators.inserts import next_id
+from candlemill.operators.edits import next_id
 from candlemill.plans.context import DEFAULT_RUN_TIME, open_target
 from candlemill.sources.warehouse import Warehouse, read_table, read_tables
 from candlemill.tables import (

@@ -100,20 +100,19 @@ def recent_prices_first_page(
 
 def latest_price_lookup(spark: SparkSession, source: str) -> DataFrame:
     """Answer every lookup for the newest price of a symbol."""
-    return reports.latest_price_lookup(
-        *read_tables(spark, source, STOCKS, DAILY_PRICES, PRICE_LOOKUPS)
-    )
+    stocks, prices, lookups = read_tables(spark, source, STOCKS, DAILY_PRICES, PRICE_LOOKUPS)
+    return reports.answer_lookups(lookups, reports.latest_price_by_symbol(stocks, prices))
 
 
 def latest_price_lookup_in_sql(spark: SparkSession, source: str) -> DataFrame:
     """Answer the same lookups as a SQL user would, through ``get_latest_price(symbol)``."""
     stocks, prices, lookups = read_tables(spark, source, STOCKS, DAILY_PRICES, PRICE_LOOKUPS)
     sql_objects.register_latest_price(stocks, prices)
-    return spark.sql(
-        "SELECT lookup.lookup_id, answer.* "
-        "FROM {lookups} AS lookup JOIN LATERAL get_latest_price(lookup.symbol) AS answer",
-        lookups=lookups,
+    answers = spark.sql(
+        "SELECT answer.* FROM {asked} asked JOIN LATERAL get_latest_price(asked.symbol) answer",
+        asked=lookups.select("symbol").distinct(),
     )
+    return reports.answer_lookups(lookups, answers)
 
 
 def moving_average_asof(spark: SparkSession, source: str) -> DataFrame:

@@ -51,6 +51,12 @@ def read_tables(
     return [warehouse.read(table, since) for table in tables]
 
 
+def empty_table(spark: SparkSession, table: Table) -> DataFrame:
+    """Return a table's declared columns without rows."""
+    nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items()]
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
 class Warehouse:
     """The tables of a location, as they were when it was opened or last changed through here."""
 
@@ -141,8 +147,7 @@ class Warehouse:
 
     def _scan(self, table: Table, entries: Sequence[str]) -> DataFrame:
         if not entries:
-            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items()]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            return empty_table(self.spark, table)
         is_export = all(entry.endswith(".parquet") for entry in entries)
         columns = {**table.columns, **table.export_types} if is_export else table.columns
         return self.spark.read.schema(to_ddl(columns)).parquet(*map(self.root.path, entries))

@@ -43,6 +43,11 @@ class Table:
     export_types: Mapping[str, str] = field(default_factory=dict)
     stand_in: Table | None = None
 
+    @property
+    def id_column(self) -> str:
+        """The first column, which in the warehouse's tables is the generated id."""
+        return next(iter(self.columns))
+
     @property
     def ddl(self) -> str:
         """The schema as a string for Spark's readers."""

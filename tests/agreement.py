@@ -14,6 +14,7 @@ WITHOUT_STATEMENT = {
     "check_price_keys",
     "check_run_constraints",
     "clipped_volatility",
+    "create_warehouse_from_database",
     "daily_market_load",
     "fetch_live_quotes",
     "import_raw_price_files",

@@ -151,6 +151,17 @@ def test_sql_users_get_the_same_answers_as_the_jobs(spark, source, target):
     assert_same_rows(by_sql, by_job)
 
 
+def test_a_warehouse_can_be_installed_from_a_database(spark, small_sample, target):
+    database = Database.in_process(spark, label=target)
+    exported = {table: read_table(spark, small_sample, table) for table in tables.WAREHOUSE_TABLES}
+    for table, rows in exported.items():
+        database.reload(table.name, rows.drop("run_id", "daily_return"))
+
+    assert jobs.create_warehouse_from_database(spark, database, target).count() == 9
+    for table, rows in exported.items():
+        assert_same_rows(read_table(spark, target, table), rows)
+
+
 def test_a_database_reload_keeps_the_definition_and_doubles_nothing(spark, small_sample, source):
     database = Database.in_process(spark, label=source)
     connection = spark._jvm.java.sql.DriverManager.getConnection(database.url)

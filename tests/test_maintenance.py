@@ -9,7 +9,7 @@ import pytest
 
 from candlemill import tables
 from candlemill.operators import indicators
-from candlemill.operators.inserts import assign_keys, with_defaults
+from candlemill.operators.edits import apply_updates, assign_keys, with_defaults
 from candlemill.operators.price_changes import corrected_bars
 from candlemill.plans.context import DEFAULT_RUN_TIME
 from candlemill.plans.indicators import jobs as indicator_jobs
@@ -110,6 +110,19 @@ def test_partial_rows_get_defaults_but_keep_their_nulls(spark):
     assert wanted.items() <= row.items()
 
 
+def test_any_table_can_be_updated_by_key(spark):
+    overview = frame(
+        spark, tables.MARKET_OVERVIEW, [{"overview_id": n, "market_cap": 5} for n in (1, 2, 3)]
+    )
+    changes = spark.createDataFrame(
+        [(1, 2, None), (1, 1, 9), (2, 1, 5)], "overview_id bigint, turn int, market_cap bigint"
+    )
+    updated = apply_updates(overview, changes, ["overview_id"], ["market_cap"], ["turn"], FETCHED)
+    assert values(updated, "overview_id", "market_cap", "updated_at") == [
+        (1, None, FETCHED), (2, 5, FETCHED), (3, 5, None)
+    ]
+
+
 def test_a_repeated_delete_changes_nothing(spark, sample, target):
     first = jobs.delete_stocks_cascade(spark, sample, target)
     assert not first.where("rows_after = 0").isEmpty()
