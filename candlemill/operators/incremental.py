@@ -1,37 +1,58 @@
 """Indicators for only the bars that are new or that a correction affects.
 
-Both run the ordinary pass over the closes of just the stocks concerned, so their values equal
-those of a full recomputation.
+Both use the ordinary indicator pass, so their values equal those of a full recomputation.
 """
 
-from pyspark.sql import DataFrame, Window
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.operators.indicators import with_indicators
-from candlemill.operators.series import CLOSES
+from candlemill.operators.series import CLOSES, of_stocks, without_stocks
+from candlemill.session import materialize
+from candlemill.tables import BAR_INDICATORS, INDICATOR_STATES
 
 
-def indicators_for_new_bars(prices: DataFrame, incoming: DataFrame) -> DataFrame:
+def indicators_for_new_bars(
+    prices: DataFrame, incoming: DataFrame, states: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Carry indicators on over the ``incoming`` bars that follow their stock's last stored day.
 
-    ``incoming`` has one bar per stock and day. Those that fill a gap or restate a stored day are
-    ignored, since they would change rows that are already published.
+    Args:
+        incoming: One bar per stock and day. Those that fill a gap or restate a stored day are
+            ignored, since they would change rows that are already published.
+        states: Where earlier calls left off. A stock whose stored closes are exactly those that
+            its state has seen goes on from there; the history of any other is run through again.
+
+    Returns:
+        The new bars with their indicators, and the states that moved.
     """
-    stock = Window.partitionBy("stock_id")
-    is_incoming = F.col("is_incoming")
-    last_stored = F.max(F.when(~is_incoming, F.col("price_date"))).over(stock)
+    is_incoming, day = F.col("is_incoming"), F.col("price_date")
+    earlier = _what_came_before(prices, states).withColumn("is_incoming", F.lit(False))
+    later = CLOSES.only(incoming).withColumns({"is_incoming": F.lit(True), "checksum": _checksum()})
+    rows = earlier.unionByName(later, allowMissingColumns=True)
+    history = CLOSES.history(rows)
+    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     closes = (
-        CLOSES.only(prices)
-        .withColumn("is_incoming", F.lit(False))
-        .unionByName(
-            CLOSES.only(incoming).withColumn("is_incoming", F.lit(True)), allowMissingColumns=True
+        rows.withColumn("last_stored", F.max(F.when(~is_incoming, day)).over(whole))
+        .where(~is_incoming | F.coalesce(day > F.col("last_stored"), F.lit(True)))
+        .withColumns(
+            {
+                "state": F.lag("state").over(history),
+                "is_last": F.lead(day).over(history).isNull(),
+                "checksum": F.bit_xor("checksum").over(whole),
+            }
         )
-        .withColumns({"last_stored": last_stored, "last_day": F.max("price_date").over(stock)})
-        .where(~F.col("last_day").eqNullSafe(F.col("last_stored")))
-        .where(~is_incoming | F.coalesce(F.col("price_date") > F.col("last_stored"), F.lit(True)))
-        .drop("last_stored", "last_day")
+        .where(F.col("close_price").isNotNull())
+        .drop("last_stored")
+    )
+    computed = with_indicators(closes, resumable=True).where(is_incoming | F.col("is_last"))
+    computed = materialize(computed, "new-indicators")
+    return (
+        computed.where(is_incoming).select(*BAR_INDICATORS.columns),
+        computed.where("is_last").select(*INDICATOR_STATES.columns),
     )
-    return with_indicators(closes).where(is_incoming).drop("is_incoming", "price_id")
 
 
 def indicators_after_corrections(prices: DataFrame, corrected: DataFrame) -> DataFrame:
@@ -51,3 +72,26 @@ def indicators_after_corrections(prices: DataFrame, corrected: DataFrame) -> Dat
     )
     recomputed = with_indicators(closes).drop("price_id")
     return recomputed.where(F.col("price_date") >= F.col("first_changed_date"))
+
+
+def _checksum() -> Column:
+    return F.xxhash64("price_date", "close_price")
+
+
+def _what_came_before(prices: DataFrame, states: DataFrame | None) -> DataFrame:
+    """Return for each stock either its stored closes, or one row of state that stands for them."""
+    closes = CLOSES.only(prices).withColumns(
+        {"checksum": _checksum(), "state": F.lit(None).cast("string")}
+    )
+    if states is None:
+        return closes
+    stored = closes.groupBy("stock_id").agg(
+        F.array(F.count("*"), F.bit_xor("checksum")).alias("stored")
+    )
+    count = F.get_json_object("state", "$.seen").cast("bigint")
+    seen = states.select("stock_id", F.array(count, "checksum").alias("seen"))
+    differing = stored.join(seen, "stock_id", "full").where("stored IS DISTINCT FROM seen")
+    stale = materialize(differing.select("stock_id"), "stale-stocks")
+    return of_stocks(closes, stale).unionByName(
+        without_stocks(states, stale), allowMissingColumns=True
+    )

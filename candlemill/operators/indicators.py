@@ -8,6 +8,7 @@ that you need first, because all of them make that trip.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
@@ -93,9 +94,18 @@ def rsi(bars: DataFrame, period: int = STANDARD_PERIODS.rsi, series: Series = CL
 
 
 def with_indicators(
-    bars: DataFrame, periods: Periods = STANDARD_PERIODS, series: Series = CLOSES
+    bars: DataFrame,
+    periods: Periods = STANDARD_PERIODS,
+    series: Series = CLOSES,
+    resumable: bool = False,
 ) -> DataFrame:
-    """Add several indicators and their signals in one pass; by default all nineteen columns."""
+    """Add several indicators and their signals in one pass; by default all nineteen columns.
+
+    Args:
+        resumable: ``bars`` has the columns ``state`` (JSON) and ``is_last``. A series then starts
+            from the state on its first row, if any, and leaves its final state on its last row.
+    """
+    run = partial(_run_sorted, key=series.key, periods=periods, resumable=resumable)
     schema = StructType(
         [*bars.schema.fields, *(StructField(name, DoubleType()) for name in periods.outputs)]
     )
@@ -103,7 +113,7 @@ def with_indicators(
         bars.repartition(series.key)
         .sortWithinPartitions(series.key, *series.order(bars))
         .withColumn("_value", as_double(series.value))
-        .mapInArrow(partial(_run_sorted, key=series.key, periods=periods), schema)
+        .mapInArrow(run, schema)
     )
     return publish(unrounded, periods, series)
 
@@ -153,7 +163,7 @@ def publish(
 
 
 def _run_sorted(
-    batches: Iterator[pa.RecordBatch], key: str, periods: Periods
+    batches: Iterator[pa.RecordBatch], key: str, periods: Periods, resumable: bool
 ) -> Iterator[pa.RecordBatch]:
     """Run through batches sorted by series and date, carrying the open series across them."""
     open_key, state = None, None
@@ -161,14 +171,19 @@ def _run_sorted(
         keys = batch[key]
         codes = keys.dictionary_encode(null_encoding="encode").indices.to_numpy()
         closes = batch["_value"].to_numpy(zero_copy_only=False)
-        pieces = []
+        pieces, final_states = [], [None] * len(batch)
         for start, stop in pairwise([0, *(np.flatnonzero(np.diff(codes)) + 1), len(batch)]):
             if state is None or keys[start] != open_key:
-                open_key, state = keys[start], RunningState()
+                saved = batch["state"][start].as_py() if resumable else None
+                open_key, state = keys[start], RunningState(**json.loads(saved or "{}"))
             pieces.append(state.advance(closes[start:stop], periods))
+            if resumable and batch["is_last"][stop - 1].as_py():
+                final_states[stop - 1] = json.dumps(vars(state))
 
-        result = batch.drop_columns("_value")
+        columns = {name: batch[name] for name in batch.schema.names if name != "_value"}
+        if resumable:
+            columns["state"] = pa.array(final_states, batch["state"].type)
         for name in periods.outputs:
             values = np.concatenate([piece[name] for piece in pieces])
-            result = result.append_column(name, pa.array(values, mask=np.isnan(values)))
-        yield result
+            columns[name] = pa.array(values, mask=np.isnan(values))
+        yield pa.record_batch(columns)

@@ -11,7 +11,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.functions.dates import time_literal
 from candlemill.operators.constraints import check_keys
 from candlemill.operators.edits import apply_updates, assign_keys, with_defaults
 from candlemill.operators.skew import first_per_key, salted_join

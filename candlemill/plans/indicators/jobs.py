@@ -8,6 +8,7 @@ from candlemill.operators import cleaning, incremental, indicators, price_change
 from candlemill.operators.series import CLOSES
 from candlemill.plans import stages
 from candlemill.plans.context import DEFAULT_RUN_TIME, open_target
+from candlemill.session import concurrently
 from candlemill.sources.delimited import WIDE_LAYOUT, read_delimited
 from candlemill.sources.warehouse import read_table, read_tables
 from candlemill.tables import (
@@ -15,6 +16,7 @@ from candlemill.tables import (
     BAR_KEY,
     CLEAN_BARS,
     DAILY_PRICES,
+    INDICATOR_STATES,
     PRICE_CORRECTIONS,
     RAW_PRICES,
 )
@@ -77,15 +79,23 @@ def compute_indicator_table(
 def append_new_indicators(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Extend the indicator table over the raw bars that follow each stock's stored history.
 
-    Returns the rows that this run appended, so a repeated run returns none.
+    The target remembers each stock's running state, so that later runs need not go through the
+    history again. Returns the rows that this run appended, so a repeated run returns none.
     """
     prices, raw = read_tables(spark, source, DAILY_PRICES, RAW_PRICES)
     incoming = cleaning.dedupe_bars(cleaning.valid_bars(raw))
     warehouse = open_target(spark, target)
-    present = warehouse.read_or_empty(BAR_INDICATORS).select(*BAR_KEY)
-    extended = incremental.indicators_for_new_bars(prices, incoming)
+    states = warehouse.read(INDICATOR_STATES) if warehouse.holds(INDICATOR_STATES) else None
+    extended, new_states = incremental.indicators_for_new_bars(prices, incoming, states)
+
+    present = warehouse.read_years_of(BAR_INDICATORS, extended).select(*BAR_KEY)
+    missing = extended.join(present, list(BAR_KEY), "left_anti")
     with warehouse.release() as release:
-        added = release.append(BAR_INDICATORS, extended.join(present, list(BAR_KEY), "left_anti"))
+        added, _ = concurrently(
+            spark,
+            lambda: release.append(BAR_INDICATORS, missing),
+            lambda: release.merge(INDICATOR_STATES, new_states, ["stock_id"]),
+        )
     return added.read().select(*BAR_KEY, *HEADLINE_COLUMNS)
 
 

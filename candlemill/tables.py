@@ -264,6 +264,11 @@ BAR_INDICATORS = Table(
     dated_by="price_date",
 )
 
+INDICATOR_STATES = Table(
+    "indicator_states",
+    {"stock_id": "bigint", "price_date": "date", "checksum": "bigint", "state": "string"},
+)
+
 VALID_BARS = Table(
     "valid_bars", {**RAW_PRICES.columns, "price_date": "date"}, dated_by="price_date"
 )

@@ -6,10 +6,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from candlemill import tables
 from candlemill.operators import indicators
 from candlemill.operators.edits import apply_updates, assign_keys, with_defaults
+from candlemill.operators.incremental import indicators_for_new_bars
 from candlemill.operators.price_changes import corrected_bars
 from candlemill.plans.context import DEFAULT_RUN_TIME
 from candlemill.plans.indicators import jobs as indicator_jobs
@@ -229,10 +231,7 @@ def test_new_days_may_be_appended_in_several_runs(spark, source, target):
     export(source, DAILY_PRICES, bars[:50])
     appended = []
     for known in (60, 70, 70):
-        incoming = [
-            raw_bar(**bar | {"price_date": str(bar["price_date"])}) for bar in bars[40:known]
-        ]
-        export(source, tables.RAW_PRICES, incoming)
+        export(source, tables.RAW_PRICES, as_raw(bars[40:known]))
         appended.append(indicator_jobs.append_new_indicators(spark, source, target).count())
 
     assert appended == [10, 10, 0]
@@ -240,6 +239,34 @@ def test_new_days_may_be_appended_in_several_runs(spark, source, target):
     assert_same_rows(read_table(spark, target, BAR_INDICATORS), expected)
 
 
+def as_raw(bars):
+    return [raw_bar(**bar | {"price_date": str(bar["price_date"])}) for bar in bars]
+
+
+def test_a_saved_state_is_used_only_while_the_stored_history_matches_it(spark, source, target):
+    kept, restated, young = history(1, CLOSES), history(2, CLOSES), history(3, CLOSES[:40])
+    export(source, DAILY_PRICES, kept[:50] + restated[:50])
+    export(source, tables.RAW_PRICES, as_raw(kept[:60] + restated[:60] + young[:5]))
+    indicator_jobs.append_new_indicators(spark, source, target)
+
+    restated[55]["close_price"] = 99
+    export(source, DAILY_PRICES, kept[:60] + restated[:60] + young[:5])
+    new_bars = kept[60:] + restated[60:] + young[5:]
+    export(source, tables.RAW_PRICES, as_raw(kept[:60] + new_bars))
+    states = read_table(spark, target, tables.INDICATOR_STATES)
+    added = indicator_jobs.append_new_indicators(spark, source, target)
+
+    incoming = frame(spark, DAILY_PRICES, new_bars).drop("price_id")
+    everything = full_recomputation(spark, kept + restated + young)
+    expected = everything.join(incoming, list(tables.BAR_KEY), "left_semi")
+    assert_same_rows(added, expected.select(added.columns))
+
+    # Spoiling the states shows which of them are used.
+    spoilt = states.withColumn("state", F.regexp_replace("state", r"\[.*\]", "[1.0]"))
+    rows, _ = indicators_for_new_bars(read_table(spark, source, DAILY_PRICES), incoming, spoilt)
+    assert set(values(rows.exceptAll(expected), "stock_id")) == {1, 3}
+
+
 def test_a_repair_leaves_the_table_as_a_full_recomputation_would(spark, source, target):
     bars = history(1, CLOSES) + history(2, CLOSES)
     with Warehouse(spark, target).release() as release:
