@@ -53,11 +53,20 @@ def latest_prices(stocks: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def latest_price_by_symbol(stocks: DataFrame, prices: DataFrame) -> DataFrame:
-    """Show the newest close and return of each stock that has a bar, active or not."""
-    return with_stock(newest_with_return(prices), stocks, "symbol").select(
-        "symbol", "price_date", "close_price", "daily_return"
-    )
+def latest_price_by_symbol(
+    stocks: DataFrame, prices: DataFrame, for_few: bool = False
+) -> DataFrame:
+    """Show the newest close and return of each stock that has a bar, active or not.
+
+    Args:
+        for_few: Join before ranking, so that a later filter on the symbol drops the bars of all
+            other stocks unsorted.
+    """
+    if for_few:
+        newest = newest_with_return(with_stock(prices, stocks, "symbol"), 1, ["stock_id", "symbol"])
+    else:
+        newest = with_stock(newest_with_return(prices), stocks, "symbol")
+    return newest.select("symbol", "price_date", "close_price", "daily_return")
 
 
 def answer_lookups(lookups: DataFrame, answers: DataFrame) -> DataFrame:
@@ -78,8 +87,10 @@ def recent_prices(
 
     With ``limit``, list instead that many bars in all, by symbol and newest first.
     """
+    if symbols is not None:
+        prices = with_stock(prices, chosen(stocks, symbols))
     newest = newest_with_return(prices, per_stock if limit is None else limit)
-    listed = with_stock(newest, chosen(stocks, symbols), "symbol", "company_name").select(
+    listed = with_stock(newest, stocks, "symbol", "company_name").select(
         "symbol",
         "company_name",
         "price_date",

@@ -7,7 +7,7 @@ reduced to one per day before they come here.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
@@ -115,9 +115,9 @@ def lookback(rows: DataFrame, date_column: str, as_of: date, days: int) -> DataF
     return rows.where(F.col(date_column) >= days_before(as_of, days))
 
 
-def newest_bars(bars: DataFrame, count: int) -> DataFrame:
+def newest_bars(bars: DataFrame, count: int, key: Sequence[str] = ("stock_id",)) -> DataFrame:
     """Keep each stock's ``count`` newest bars."""
-    return first_per_key(bars, ["stock_id"], [F.desc(name) for name in CLOSES.order(bars)], count)
+    return first_per_key(bars, key, [F.desc(name) for name in CLOSES.order(bars)], count)
 
 
 def lookback_with_lead_in(bars: DataFrame, as_of: date, days: int, lead_in: int) -> DataFrame:
@@ -148,12 +148,14 @@ def with_return(bars: DataFrame) -> DataFrame:
     )
 
 
-def newest_with_return(bars: DataFrame, count: int = 1) -> DataFrame:
+def newest_with_return(
+    bars: DataFrame, count: int = 1, key: Sequence[str] = ("stock_id",)
+) -> DataFrame:
     """Keep each stock's ``count`` newest bars, with the daily return that needs one more."""
     newest_first = [F.desc(name) for name in CLOSES.order(bars)]
-    backwards = Window.partitionBy("stock_id").orderBy(*newest_first)
+    backwards = Window.partitionBy(*key).orderBy(*newest_first)
     return (
-        newest_bars(bars, count + 1)
+        newest_bars(bars, count + 1, key)
         .withColumns(
             {
                 "_age": F.row_number().over(backwards),

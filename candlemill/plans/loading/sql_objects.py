@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from candlemill.operators import monitoring, reports
-from candlemill.operators.series import CLOSES
 from candlemill.sources.warehouse import Warehouse
 from candlemill.tables import DAILY_PRICES, RUN_LOG, STOCKS, WAREHOUSE_TABLES
 
@@ -18,26 +16,37 @@ RETURNS TABLE (symbol STRING, price_date DATE, close_price DECIMAL(15,4), daily_
 RETURN SELECT * FROM latest_price_by_symbol WHERE symbol = wanted_symbol
 """
 
+_MEAN_OF_NEWEST_FUNCTION = """
+CREATE OR REPLACE TEMPORARY FUNCTION mean_of_newest(
+    bars ARRAY<STRUCT<price_date: DATE, price_id: BIGINT, close_price: DECIMAL(15,4)>>,
+    end_date DATE,
+    period INT
+)
+RETURNS DOUBLE
+RETURN aggregate(
+    slice(
+        filter(bars, bar -> bar.price_date <= end_date),
+        1,
+        greatest(least(period, size(bars)), 0)
+    ),
+    named_struct('total', CAST(0 AS DECIMAL(38,4)), 'used', 0),
+    (so_far, bar) -> named_struct('total', so_far.total + bar.close_price, 'used', so_far.used + 1),
+    taken -> try_divide(CAST(taken.total AS DOUBLE), taken.used)
+)
+"""
+
+# The subquery depends on the stock alone, which makes it an equi-join. With the date or the period
+# inside it, Spark would pair every distinct value of those with the bars of all stocks.
 _MOVING_AVERAGE_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION calculate_moving_average(
     wanted_stock BIGINT, end_date DATE, period INT
 )
 RETURNS DOUBLE
-RETURN
-    SELECT max(try_divide(
-        CAST(newest.total - coalesce(skipped.total, 0) AS DOUBLE),
-        newest.position - coalesce(skipped.position, 0)
-    ))
-    FROM (
-        SELECT stock_id, position, total, position - CAST(period AS BIGINT) AS last_skipped
-        FROM running_close_totals
-        WHERE stock_id = wanted_stock
-          AND price_date <= end_date
-          AND coalesce(next_date > end_date, true)
-          AND coalesce(period > 0, true)
-    ) AS newest
-    LEFT JOIN running_close_totals AS skipped
-      ON skipped.stock_id = newest.stock_id AND skipped.position = newest.last_skipped
+RETURN mean_of_newest(
+    (SELECT sort_array(collect_list(bar), false) FROM dated_closes WHERE stock_id = wanted_stock),
+    end_date,
+    period
+)
 """
 
 
@@ -61,22 +70,18 @@ def register_sql_objects(warehouse: Warehouse) -> None:
 
 def register_latest_price(stocks: DataFrame, prices: DataFrame) -> None:
     """Define the table function ``get_latest_price(symbol)``."""
-    reports.latest_price_by_symbol(stocks, prices).createOrReplaceTempView("latest_price_by_symbol")
+    answers = reports.latest_price_by_symbol(stocks, prices, for_few=True)
+    answers.createOrReplaceTempView("latest_price_by_symbol")
     prices.sparkSession.sql(_LATEST_PRICE_FUNCTION)
 
 
 def register_moving_average(prices: DataFrame) -> None:
     """Define ``calculate_moving_average(stock_id, end_date, period)``.
 
-    Each distinct call looks through its stock's history. For a large table of questions,
+    Each call looks through its stock's history. For a large table of questions,
     ``operators.asof.moving_average_asof`` gives the same answers in one pass.
     """
-    history = CLOSES.history(prices)
-    prices.select(
-        "stock_id",
-        "price_date",
-        F.lead("price_date").over(history).alias("next_date"),
-        F.row_number().over(history).alias("position"),
-        F.sum("close_price").over(history.rowsBetween(Window.unboundedPreceding, 0)).alias("total"),
-    ).createOrReplaceTempView("running_close_totals")
+    closes = prices.selectExpr("stock_id", "struct(price_date, price_id, close_price) AS bar")
+    closes.createOrReplaceTempView("dated_closes")
+    prices.sparkSession.sql(_MEAN_OF_NEWEST_FUNCTION)
     prices.sparkSession.sql(_MOVING_AVERAGE_FUNCTION)
