@@ -21,14 +21,9 @@ def with_defaults(rows: DataFrame, table: Table, run_time: datetime) -> DataFram
     They take the table's default, the run time if they are stamps, and otherwise null. A null in
     a column that ``rows`` has stays null.
     """
-    present = set(rows.columns)
-
-    def value(name: str) -> Column:
-        if name in present:
-            return F.col(name)
-        return time_literal(run_time) if name in STAMP_COLUMNS else F.lit(table.defaults.get(name))
-
-    return rows.select([value(name).cast(kind).alias(name) for name, kind in table.columns.items()])
+    filling = {**table.defaults, **dict.fromkeys(STAMP_COLUMNS, time_literal(run_time))}
+    absent = {name: F.lit(filling.get(name)) for name in table.columns if name not in rows.columns}
+    return rows.withColumns(absent).selectExpr(*table.casts)
 
 
 def next_id(existing: DataFrame, column: str) -> int:

@@ -12,7 +12,7 @@ from candlemill.plans import stages
 from candlemill.plans.loading.audit import AuditedRun, Outcome
 from candlemill.session import concurrently
 from candlemill.sources.delimited import CLEAN_LAYOUT, RAW_LAYOUT, WIDE_LAYOUT, Layout
-from candlemill.sources.warehouse import Release, Warehouse, read_tables
+from candlemill.sources.warehouse import Part, Release, Warehouse, read_tables
 from candlemill.tables import (
     API_RESPONSES,
     CLEAN_BARS,
@@ -71,27 +71,32 @@ def run_market_load(
         if staging_files:
             stages.stage_files(release, name, release.read(table), layout)
 
+    def count(*parts: Part) -> list[int]:
+        # What was written is counted from Parquet footers, so task retries cannot distort it.
+        return concurrently(spark, *(part.read().count for part in parts))
+
     def extract(release: Release) -> Outcome:
-        reply_count, counts = concurrently(
+        reply_count, output = concurrently(
             spark,
             stages.replies_to_extract(replies, stocks).count,
             lambda: stages.extract(release, replies, stocks),
         )
         export(release, stages.RAW_FILES, EXTRACTED_BARS, RAW_LAYOUT)
-        if counts.rejected and not allow_failed_replies:
-            message = f"{counts.rejected} replies failed; see {FAILED_REPLIES.name}."
-            return Outcome(reply_count, *counts, refusal=FailedRepliesError(message))
-        return Outcome(reply_count, *counts)
+        bars, failed = count(*output)
+        if failed and not allow_failed_replies:
+            refusal = FailedRepliesError(f"{failed} replies failed; see {FAILED_REPLIES.name}.")
+            return Outcome(reply_count, bars, failed, refusal)
+        return Outcome(reply_count, bars, failed)
 
     def clean(release: Release) -> Outcome:
-        counts = stages.clean(release, warehouse.read(EXTRACTED_BARS))
+        output = stages.clean(release, warehouse.read(EXTRACTED_BARS))
         export(release, stages.CLEAN_FILES, CLEAN_BARS, CLEAN_LAYOUT)
-        return Outcome(extracted_count, *counts)
+        return Outcome(extracted_count, *count(*output))
 
     def add_indicators(release: Release) -> Outcome:
-        counts = stages.add_indicators(release, warehouse.read(CLEAN_BARS))
+        wide = stages.add_indicators(release, warehouse.read(CLEAN_BARS))
         export(release, stages.WIDE_FILES, WIDE_INDICATORS, WIDE_LAYOUT)
-        return Outcome(clean_count, *counts)
+        return Outcome(clean_count, *count(wide))
 
     def load(release: Release) -> Outcome:
         wide = warehouse.read(WIDE_INDICATORS)
@@ -102,9 +107,8 @@ def run_market_load(
         )
         if approve:
             approve(release)
-        return Outcome(
-            clean_count, prices.inserted + values.inserted, prices.rejected + values.rejected
-        )
+        bars, rejected_bars, indicators, rejected_indicators = count(*prices, *values)
+        return Outcome(clean_count, bars + indicators, rejected_bars + rejected_indicators)
 
     extracted_count = run.stage("extract", extract)
     clean_count = run.stage("clean", clean)

@@ -1,4 +1,4 @@
-"""The four stages of the market load. Each writes into a release and reports its row counts."""
+"""The four stages of the market load. Each writes into a release and returns what it wrote."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from candlemill.operators.series import active, of_stocks
 from candlemill.session import concurrently, use_all_cores
 from candlemill.sources.delimited import Layout, write_delimited
 from candlemill.sources.replies import classify_replies, explode_bars
-from candlemill.sources.warehouse import Release
+from candlemill.sources.warehouse import Part, Release
 from candlemill.tables import (
     CLEAN_BARS,
     DAILY_PRICES,
@@ -35,11 +35,11 @@ CLEAN_FILES = "clean_price_files"
 WIDE_FILES = "indicator_files"
 
 
-class Counts(NamedTuple):
-    """How many rows a stage passed on, and how many it set aside."""
+class Output(NamedTuple):
+    """What a stage passed on, and what it set aside."""
 
-    inserted: int
-    rejected: int = 0
+    kept: Part
+    rejected: Part
 
 
 def replies_to_extract(replies: DataFrame, stocks: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def replies_to_extract(replies: DataFrame, stocks: DataFrame) -> DataFrame:
 
 def extract(
     release: Release, replies: DataFrame, stocks: DataFrame, append: bool = False
-) -> Counts:
+) -> Output:
     """Stage the bars of the good replies and quarantine the failed ones, parsing each just once."""
     bars, failed = release.split(
         explode_bars(classify_replies(replies_to_extract(use_all_cores(replies), stocks))),
@@ -58,27 +58,27 @@ def extract(
         quarantine=FAILED_REPLIES,
         append_to=(EXTRACTED_BARS, FAILED_REPLIES) if append else (),
     )
-    return Counts(bars.row_count, failed.row_count)
+    return Output(bars, failed)
 
 
-def clean(release: Release, raw: DataFrame, years: cleaning.Years = None) -> Counts:
+def clean(release: Release, raw: DataFrame, years: cleaning.Years = None) -> Output:
     """Replace the staged clean bars, and append the invalid bars to the reject log."""
     kept, rejected = concurrently(
         raw.sparkSession,
         lambda: release.replace(CLEAN_BARS, cleaning.clean_bars(cleaning.valid_bars(raw, years))),
         lambda: release.append(REJECTED_BARS, cleaning.invalid_bars(raw, years)),
     )
-    return Counts(kept.row_count, rejected.row_count)
+    return Output(kept, rejected)
 
 
-def add_indicators(release: Release, clean_bars: DataFrame) -> Counts:
+def add_indicators(release: Release, clean_bars: DataFrame) -> Part:
     """Replace the staged wide table."""
-    return Counts(release.replace(WIDE_INDICATORS, indicator_table(clean_bars)).row_count)
+    return release.replace(WIDE_INDICATORS, indicator_table(clean_bars))
 
 
 def load_prices(
     release: Release, clean_bars: DataFrame, stocks: DataFrame, run_time: datetime
-) -> Counts:
+) -> Output:
     """Replace the price table and its rejects."""
     rows, rejects = loading.price_rows(clean_bars, stocks, run_time)
     return _reload(release, DAILY_PRICES, rows, REJECTED_PRICES, rejects)
@@ -89,7 +89,7 @@ def load_indicators(
     wide: DataFrame,
     stocks: DataFrame,
     labels: Sequence[loading.Label] = loading.LABELS,
-) -> Counts:
+) -> Output:
     """Replace the indicator table and its rejects."""
     rows, rejects = loading.indicator_rows(wide, stocks, labels)
     return _reload(release, TECHNICAL_INDICATORS, rows, REJECTED_INDICATORS, rejects)
@@ -104,10 +104,10 @@ def stage_files(
 
 def _reload(
     release: Release, table: Table, rows: DataFrame, quarantine: Table, rejects: DataFrame
-) -> Counts:
+) -> Output:
     loaded, rejected = concurrently(
         rows.sparkSession,
         lambda: release.replace(table, rows),
         lambda: release.replace(quarantine, rejects),
     )
-    return Counts(loaded.row_count, rejected.row_count)
+    return Output(loaded, rejected)

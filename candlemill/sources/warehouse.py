@@ -22,7 +22,7 @@ from contextlib import contextmanager
 from datetime import date
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import utc_now
@@ -166,17 +166,10 @@ class Part:
         return self.warehouse._scan(self.table, self.entries)
 
 
-@dataclasses.dataclass(frozen=True)
-class Written(Part):
-    """The rows that one call of a ``Release`` wrote."""
-
-    row_count: int
-
-
 class Merged(NamedTuple):
     """A table after a merge: the merged rows with any extra columns they had, and all others."""
 
-    changed: Written
+    changed: Part
     unchanged: Part
 
 
@@ -195,13 +188,13 @@ class Release:
         """Scan a table as it will be once this release is published."""
         return self.warehouse._scan(table, self._entries(table))
 
-    def replace(self, table: Table, rows: DataFrame) -> Written:
+    def replace(self, table: Table, rows: DataFrame) -> Part:
         """Make ``rows`` the whole table."""
         written = self._write(table, rows)
         self.tables[table.name] = written.entries
         return written
 
-    def append(self, table: Table, rows: DataFrame) -> Written:
+    def append(self, table: Table, rows: DataFrame) -> Part:
         """Add ``rows`` to the table, leaving its files alone."""
         written = self._write(table, rows)
         self.tables[table.name] = self._entries(table) + written.entries
@@ -236,26 +229,27 @@ class Release:
         table: Table,
         quarantine: Table,
         append_to: Collection[Table] = (),
-    ) -> tuple[Written, Written]:
+    ) -> tuple[Part, Part]:
         """Send each row to ``table`` or ``quarantine`` in one pass over a costly input.
 
         Both are replaced unless ``append_to`` names them.
         """
         routed = rows.select(*{**table.columns, **quarantine.columns}, set_aside.alias("aside"))
-        folder, counts = self._save(table, routed, ["aside"], F.count_if("aside").alias("aside"))
-        root = self.warehouse.root
+        folder = self._save(table, routed, ["aside"])
         years = "/year=*" if table.dated_by else ""
 
-        def claim(target: Table, side: str, row_count: int) -> Written:
-            entries = root.matching(f"{folder}/aside={side}{years}")
+        def claim(target: Table, side: str) -> Part:
+            entries = self.warehouse.root.matching(f"{folder}/aside={side}{years}")
             held = self._entries(target) if target in append_to else []
             self.tables[target.name] = held + entries
-            return Written(self.warehouse, target, entries, row_count)
+            return Part(self.warehouse, target, entries)
+
+        return claim(table, "false"), claim(quarantine, "true")
 
-        return (
-            claim(table, "false", counts["rows"] - counts["aside"]),
-            claim(quarantine, "true", counts["aside"]),
-        )
+    def compact(self, table: Table) -> Part:
+        """Rewrite a table that many small appends have scattered, as files of even size."""
+        by_day = [table.dated_by] if table.dated_by else []
+        return self.replace(table, self.read(table).hint("rebalance", *by_day))
 
     def link(self, table: Table, origin: Warehouse) -> None:
         """Start the table from the files that another location holds, without copying them."""
@@ -272,25 +266,20 @@ class Release:
             return self.tables[table.name]
         return self.warehouse._entries(table.name)
 
-    def _write(self, table: Table, rows: DataFrame) -> Written:
-        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
-        folder, counts = self._save(table, rows.selectExpr(*typed), [])
-        pattern = f"{folder}/year=*" if table.dated_by else folder
-        entries = self.warehouse.root.matching(pattern) if counts["rows"] else []
-        return Written(self.warehouse, table, entries, counts["rows"])
+    def _write(self, table: Table, rows: DataFrame) -> Part:
+        folder = self._save(table, rows.selectExpr(*table.casts), [])
+        entries = self.warehouse.root.matching(f"{folder}/year=*") if table.dated_by else [folder]
+        return Part(self.warehouse, table, entries)
 
-    def _save(
-        self, table: Table, rows: DataFrame, levels: list[str], *metrics: Column
-    ) -> tuple[str, dict[str, int]]:
+    def _save(self, table: Table, rows: DataFrame, levels: list[str]) -> str:
         if table.dated_by:
             levels = [*levels, "year"]
             rows = rows.withColumn("year", F.year(table.dated_by))
         if table.sorted_by:
             rows = rows.sortWithinPartitions(*levels, *table.sorted_by)
-        folder, counts = _new_folder(table.name), Observation()
-        counted = rows.observe(counts, F.count(F.lit(1)).alias("rows"), *metrics)
-        counted.write.partitionBy(levels).parquet(self.warehouse.root.path(folder))
-        return folder, counts.get
+        folder = _new_folder(table.name)
+        rows.write.partitionBy(levels).parquet(self.warehouse.root.path(folder))
+        return folder
 
 
 def _new_folder(name: str) -> str:

@@ -53,6 +53,11 @@ class Table:
         """The schema as a string for Spark's readers."""
         return to_ddl(self.columns)
 
+    @property
+    def casts(self) -> list[str]:
+        """SQL expressions that select exactly the declared columns in their declared types."""
+        return [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in self.columns.items()]
+
 
 def _typed(sql_type: str, *names: str) -> dict[str, str]:
     return dict.fromkeys(names, sql_type)

@@ -83,6 +83,16 @@ def test_a_large_year_that_only_gains_rows_is_not_rewritten(spark, target):
     assert {gaining, losing} & set(warehouse.folders("daily_prices")) == {gaining}
 
 
+def test_compacting_gathers_appended_folders(spark, target):
+    warehouse = Warehouse(spark, target)
+    with warehouse.release() as release:
+        for close in (1, 2, 3):
+            release.append(DAILY_PRICES, bars(spark, {2024: close}))
+        release.compact(DAILY_PRICES)
+    assert len(warehouse.read(DAILY_PRICES).inputFiles()) == 1
+    assert values(warehouse.read(DAILY_PRICES), "close_price") == [1, 2, 3]
+
+
 def test_a_lost_update_is_refused_but_other_tables_may_change(spark, target):
     first, second, third = (Warehouse(spark, target) for _ in range(3))
     with first.release() as release:
