@@ -12,7 +12,7 @@ from candlemill.operators.edits import assign_keys
 from candlemill.operators.skew import salted_join
 from candlemill.plans import stages
 from candlemill.plans.context import DEFAULT_RUN_TIME, open_target
-from candlemill.session import use_all_cores
+from candlemill.session import spread_if_small
 from candlemill.sources import delimited, quotes
 from candlemill.sources.replies import classify_replies
 from candlemill.sources.warehouse import read_table, read_tables
@@ -107,7 +107,7 @@ def failed_replies(spark: SparkSession, source: str, target: str | None = None)
 
     A reload would leave the stocks that have none without bars.
     """
-    replies = classify_replies(use_all_cores(read_table(spark, source, API_RESPONSES)))
+    replies = classify_replies(spread_if_small(read_table(spark, source, API_RESPONSES)))
     has_failed = F.col("reason").isNotNull()
     checked = replies.withColumn("json_response", F.when(has_failed, F.col("json_response")))
     with open_target(spark, target).release() as release:

@@ -102,7 +102,8 @@ def append_new_indicators(spark: SparkSession, source: str, target: str | None =
 def repair_indicators(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Recompute the indicators that the pending corrections change, and merge them into the table.
 
-    Returns the merged rows: each affected stock's bars from its first changed close on.
+    Run this before ``apply_price_corrections`` changes the source, since it compares corrected with
+    stored closes. Returns each affected stock's rows from its first changed close on.
     """
     prices, corrections = read_tables(spark, source, DAILY_PRICES, PRICE_CORRECTIONS)
     corrected, _ = price_changes.corrected_bars(prices, corrections, DEFAULT_RUN_TIME)

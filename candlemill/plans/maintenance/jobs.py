@@ -195,7 +195,15 @@ def archive_sorted_prices(spark: SparkSession, source: str, target: str | None =
         archive = release.replace(PRICE_ARCHIVE, ranged).read()
     stock_count = F.count_distinct("stock_id").alias("stock_count")
     totals = reports.price_totals(archive, year.alias("price_year"), stock_count)
-    return totals.select("price_year", "bar_count", "stock_count", *totals.columns[2:-1])
+    return totals.select(
+        "price_year",
+        "bar_count",
+        "stock_count",
+        "first_date",
+        "last_date",
+        "close_total",
+        "volume_total",
+    )
 
 
 def _annotated(merged: Merged, column: str, otherwise: object) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from candlemill.operators import cleaning, loading
 from candlemill.operators.indicators import indicator_table
 from candlemill.operators.series import active, of_stocks
-from candlemill.session import concurrently, use_all_cores
+from candlemill.session import concurrently, spread_if_small
 from candlemill.sources.delimited import Layout, write_delimited
 from candlemill.sources.replies import classify_replies, explode_bars
 from candlemill.sources.warehouse import Part, Release
@@ -52,7 +52,7 @@ def extract(
 ) -> Output:
     """Stage the bars of the good replies and quarantine the failed ones, parsing each just once."""
     bars, failed = release.split(
-        explode_bars(classify_replies(replies_to_extract(use_all_cores(replies), stocks))),
+        explode_bars(classify_replies(replies_to_extract(spread_if_small(replies), stocks))),
         set_aside=F.col("reason").isNotNull(),
         table=EXTRACTED_BARS,
         quarantine=FAILED_REPLIES,

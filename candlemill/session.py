@@ -71,16 +71,25 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(location)
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Return the optimizer's estimate of a frame's size, which runs no job."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_broadcastable(frame: DataFrame) -> bool:
-    """Tell whether the optimizer's size estimate of ``frame`` is within the broadcast limit."""
+    """Tell whether ``frame`` is within the session's broadcast limit."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(frame) <= limit
 
 
-def use_all_cores(frame: DataFrame) -> DataFrame:
-    """Spread a small input before costly work on each row; a large one is left unshuffled."""
+def spread_if_small(frame: DataFrame, bytes_per_task: int = 64 << 10) -> DataFrame:
+    """Spread a small input over idle cores before costly work on each row.
+
+    A large input has enough partitions already, and is left unshuffled.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if is_broadcastable(frame) else frame
+    tasks = min(cores, estimated_bytes(frame) // bytes_per_task)
+    return frame.repartition(tasks) if tasks > 1 and is_broadcastable(frame) else frame
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

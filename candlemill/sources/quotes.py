@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import time
 import urllib.error
 import urllib.request
@@ -85,7 +86,7 @@ class CallLimits:
     """What the service puts up with.
 
     Attributes:
-        connections: Tasks that call at the same time; by default one per core of the cluster.
+        connections: The most tasks that call at the same time; by default one per core.
         calls_per_minute: The allowance of the whole job, retries included; None for no limit.
         attempts: Calls per request while the line breaks, or the service is busy or down.
         retry_seconds: The wait before the second call, doubled for each further one.
@@ -162,7 +163,8 @@ def fetch_replies(
     """
     tasks = limits.connections or requests.sparkSession.sparkContext.defaultParallelism
     if limits.calls_per_minute:
-        tasks = max(1, min(tasks, int(limits.calls_per_minute)))
+        # A task manages about a call a second; more tasks than that would only wait.
+        tasks = min(tasks, math.ceil(limits.calls_per_minute / 60))
     pause = 60 * tasks / limits.calls_per_minute if limits.calls_per_minute else 0.0
     caller = _Caller(connection, limits, pause, access_key)
     return requests.repartition(tasks, "stock_id").mapInArrow(caller.fetch, _REPLY_SCHEMA)
