@@ -18,7 +18,10 @@ def read_landing(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that appear anywhere under ``folder``, by the table's schema."""
-    reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
+    # By default Spark ignores a file that was written a week before the newest one it has seen.
+    reader = spark.readStream.schema(table.ddl).options(
+        recursiveFileLookup=True, maxFileAge="36500d"
+    )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

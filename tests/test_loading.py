@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, timedelta
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -162,6 +163,12 @@ def test_a_warehouse_can_be_installed_from_a_database(spark, small_sample, targe
         assert_same_rows(read_table(spark, target, table), rows)
 
 
+def test_a_cluster_must_give_a_database_address():
+    on_cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"))
+    with pytest.raises(ValueError, match="give an address"):
+        Database.in_process(on_cluster, label="anything")
+
+
 def test_a_database_reload_keeps_the_definition_and_doubles_nothing(spark, small_sample, source):
     database = Database.in_process(spark, label=source)
     connection = spark._jvm.java.sql.DriverManager.getConnection(database.url)

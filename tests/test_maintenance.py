@@ -133,6 +133,18 @@ def test_a_repeated_delete_changes_nothing(spark, sample, target):
     )
 
 
+def test_a_delete_that_fails_on_one_table_deletes_from_none(spark, source):
+    export(source, STOCKS, [stock(1, "A")])
+    export(source, DAILY_PRICES, history(1, [5]))
+    export(source, tables.TECHNICAL_INDICATORS, [])
+    export(source, tables.STOCK_CHANGES, [change(1, "DELETE", "A")])
+    # This file is corrupted on purpose.
+    Path(source, "market_overview.parquet").write_text("no Parquet at all")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        jobs.delete_stocks_cascade(spark, source, source)
+    assert [read_table(spark, source, table).count() for table in (STOCKS, DAILY_PRICES)] == [1, 1]
+
+
 def test_an_upsert_keeps_ids_and_is_idempotent(spark, small_sample, target):
     first = jobs.upsert_daily_prices(spark, small_sample, target)
     key = ("price_id", *tables.BAR_KEY)

@@ -1,5 +1,6 @@
 """Streaming jobs across batch cuts, late rows, restarts and crashes."""
 
+import os
 from datetime import timedelta
 from functools import partial
 from itertools import count, pairwise
@@ -37,7 +38,9 @@ class Landing:
         self.stream = read_landing(spark, self.folder, table)
 
     def drop(self, rows):
-        export(self.folder, self.table, rows, name=f"drop-{next(self.numbers)}")
+        name = f"drop-{next(self.numbers)}"
+        export(self.folder, self.table, rows, name)
+        return f"{self.folder}/{name}.parquet"
 
 
 @pytest.fixture
@@ -144,6 +147,25 @@ def test_a_job_can_keep_running_at_an_interval(spark, landing, target):
     assert values(monitor, "total_runs", "failed_runs", "records_rejected") == [(1, 1, 2)]
 
 
+def test_a_file_that_was_written_long_ago_still_counts_when_it_lands(spark, landing, target):
+    runs = landing(tables.RUN_LOG)
+    run = {"job_name": "load", "start_time": FETCHED, "status": "SUCCESS"}
+    runs.drop([run])
+    feeds.start_run_monitor(runs.stream, target).awaitTermination()
+    os.utime(runs.drop([run]), (1e9, 1e9))
+    feeds.start_run_monitor(runs.stream, target).awaitTermination()
+    assert values(read_table(spark, target, tables.RUN_MONITOR), "total_runs") == [2]
+
+
+def test_a_checkpoint_that_is_behind_its_tables_stops_the_job(spark, landing, target):
+    with Warehouse(spark, target).release() as release:
+        release.marks["clean_bars"] = 5
+    raw = landing(tables.RAW_PRICES)
+    raw.drop([raw_bar()])
+    with pytest.raises(StreamingQueryException, match="behind the tables"):
+        feeds.start_clean_bars(raw.stream, target).awaitTermination()
+
+
 def test_a_repeated_backfill_lands_nothing_twice(spark, small_sample, target):
     first = jobs.stream_reply_ingest(spark, small_sample, target, batches=2)
     assert_same_rows(jobs.stream_reply_ingest(spark, small_sample, target, batches=2), first)
