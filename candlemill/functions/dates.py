@@ -37,3 +37,9 @@ def strict_date(text: Column) -> Column:
 def epoch_millis(day: Column) -> Column:
     """Return midnight UTC of a date in milliseconds since 1970."""
     return F.unix_date(day).cast("bigint") * _MILLIS_PER_DAY
+
+
+def epoch_micros(moment: Column) -> Column:
+    """Return a zone-less time, read as UTC, in microseconds since 1970."""
+    elapsed = moment.cast("timestamp_ntz") - time_literal(datetime(1970, 1, 1))
+    return (elapsed.cast("decimal(20,6)") * 1_000_000).cast("bigint")

@@ -199,7 +199,8 @@ def data_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add the layout's typed columns to each data line, and a ``reason`` where it is unreadable."""
     schema = to_ddl(dict.fromkeys([*layout, "_corrupt_record"], "string"))
-    split = F.from_csv("line_text", F.lit(schema), {**_DIALECT, "mode": "PERMISSIVE"})
+    options = {**_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+    split = F.from_csv("line_text", F.lit(schema), options)
     # Behind a generator a line is split once; a later filter would repeat that for every field.
     with_fields = data_lines(lines, layout).select("*", F.explode(F.array(split)).alias("fields"))
 

@@ -24,7 +24,11 @@ DAY_MEMBERS = {
 
 _DAY_TYPE = "struct<" + ", ".join(f"`{member}`: string" for member in DAY_MEMBERS.values()) + ">"
 _SERIES_TYPE = f"map<string, {_DAY_TYPE}>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+}
 
 
 def classify_replies(replies: DataFrame) -> DataFrame:

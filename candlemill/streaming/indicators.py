@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from candlemill.functions.dates import epoch_micros
 from candlemill.functions.returns import as_double
 from candlemill.operators.indicators import STANDARD_PERIODS, publish
 from candlemill.operators.running import Periods, RunningState
@@ -45,13 +46,14 @@ def running_indicators(
             as arriving by date, so that only a bar of a later batch can be late.
     """
     order = ["stock_id", *([arrival] if arrival else []), *CLOSES.order(bars)]
-    # Day numbers and doubles reach pandas as arrays, where dates and decimals would be objects.
-    plain = bars.select(*order, as_double("close_price")).withColumns(
-        {
-            "price_date": F.unix_date("price_date"),
-            "neighbours": F.expr(f"stock_id div {STOCKS_PER_GROUP}"),
-        }
-    )
+    # Plain numbers reach pandas as arrays, where dates and decimals would be objects.
+    numbers = {
+        "price_date": F.unix_date("price_date"),
+        "neighbours": F.expr(f"stock_id div {STOCKS_PER_GROUP}"),
+    }
+    if arrival:
+        numbers[arrival] = F.coalesce(epoch_micros(F.col(arrival)), F.lit(2**63 - 1))
+    plain = bars.select(*order, as_double("close_price")).withColumns(numbers)
     outputs = {**_BAR, "is_late": "boolean", **dict.fromkeys(periods.outputs, "double")}
     unrounded = plain.groupBy("neighbours").applyInPandasWithState(
         partial(_advance_group, order=order, periods=periods),

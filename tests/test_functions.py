@@ -59,6 +59,7 @@ def test_times_ignore_the_session_zone(spark, check):
     assert tuple(literals.first()) == (skipped, datetime(2025, 7, 1))
     check(text.slashed_time, "timestamp_ntz", {skipped: "2025/03/09 02:30:00.120"})
     check(dates.epoch_millis, "date", {date(1970, 1, 2): 86_400_000})
+    check(dates.epoch_micros, "timestamp_ntz", {skipped: 1_741_487_400_120_999})
 
 
 def test_numbers_in_staging_files(check):

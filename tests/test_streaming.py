@@ -1,7 +1,7 @@
 """Streaming jobs across batch cuts, late rows, restarts and crashes."""
 
 import os
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 from itertools import count, pairwise
 from pathlib import Path
@@ -77,6 +77,7 @@ def test_indicators_survive_a_crash_between_publishing_and_checkpointing(
 def test_late_bars_are_kept_aside_and_leave_the_averages_alone(spark, landing, target):
     prices = landing(DAILY_PRICES)
     bars = [bar | {"created_at": FETCHED} for bar in history(1, range(1, 21))]
+    bars[-1]["created_at"] = datetime.max
     for batch in (bars[:3] + bars[4:12], [bars[3]], [bars[12] | {"created_at": None}, *bars[13:]]):
         prices.drop(batch)
         feeds.start_indicators(prices.stream, target, arrival="created_at").awaitTermination()
