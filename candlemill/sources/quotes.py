@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import math
+import re
 import time
 import urllib.error
 import urllib.request
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import time_literal
+from candlemill.sources.replies import SERIES_MEMBER
 from candlemill.tables import TIME
 
 API_FUNCTION = "TIME_SERIES_DAILY"
@@ -36,6 +39,10 @@ _REPLY_SCHEMA = (
 # Bodies are large, so a task hands them on a few at a time.
 _REPLIES_PER_BATCH = 64
 
+_KEY_PLACEHOLDER = "<access key>"
+_SERIES_START = re.compile(rf'"{re.escape(SERIES_MEMBER)}"\s*:\s*(?=\{{)')
+_JSON_SCALAR = re.compile(r'"(?:[^"\\]|\\.)*"|[\w.+-]+')
+
 
 def build_requests(
     universe: DataFrame, base_url: str, run_time: datetime, output_size: str = "compact"
@@ -102,6 +109,30 @@ def _is_worth_retrying(status: int | None, body: str | None) -> bool:
     return status is None or status == 429 or status >= 500 or BUSY_NOTICE in (body or "")
 
 
+def _without_key(body: str, key: str) -> str:
+    """Blank out the key where a reply echoes it. A series is data, and stays exactly as it is."""
+
+    def blanked(text: str) -> str:
+        return re.sub(f"{re.escape(key)}|{re.escape(quote_plus(key))}", _KEY_PLACEHOLDER, text)
+
+    def blanked_scalar(found: re.Match) -> str:
+        if found[0].startswith('"'):
+            return blanked(found[0])
+        return f'"{_KEY_PLACEHOLDER}"' if found[0] == key else found[0]
+
+    plainly, series = blanked(body), _SERIES_START.search(body)
+    if plainly == body or not series:
+        return plainly
+    try:
+        json.loads(body)
+        _, end = json.JSONDecoder().raw_decode(body, series.end())
+    except (ValueError, RecursionError):
+        return plainly
+    around = body[: series.start()], body[end:]
+    before, after = (_JSON_SCALAR.sub(blanked_scalar, text) for text in around)
+    return before + body[series.start() : end] + after
+
+
 @dataclass
 class _Caller:
     """One task's line to the service, which keeps to that task's share of the allowance."""
@@ -146,7 +177,7 @@ class _Caller:
             # One request must not stop the others, and the error's text may quote the key.
             status, body = None, None
         if body and self.access_key:
-            body = body.replace(self.access_key, "<access key>")
+            body = _without_key(body, self.access_key)
         return status, body, round((time.monotonic() - started) * 1000)
 
 

@@ -29,6 +29,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_corrupt_record",
 }
+_WITH_NEGATIVE_EXPONENT = r"(?U)\A[\x00- ]*[+-]?(?:\d++\.?\d*+|\.\d++)[eE]-(\d++)[\x00- ]*\z"
 
 
 def classify_replies(replies: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def classify_replies(replies: DataFrame) -> DataFrame:
     The reason is the first of ``BAD_STATUS``, ``NOT_JSON``, ``NO_SERIES`` and ``EMPTY_SERIES``
     that applies. Bad dates or numbers do not fail a reply; cleaning deals with those.
     """
-    body = F.col("json_response")
+    body, seal = F.col("json_response"), F.col("_seal")
     answered = F.col("http_status_code").eqNullSafe(200)
 
     def day_by_day(series: Column) -> Column:
@@ -46,9 +47,9 @@ def classify_replies(replies: DataFrame) -> DataFrame:
     # Text fits any JSON value. So the looser schemas, tried only where the full one does not fit,
     # tell a day that is no object, and then a series that is none, from a broken body.
     content = F.coalesce(
-        _parse_object(body, _SERIES_TYPE, lambda series: series),
-        _parse_object(body, "map<string, string>", day_by_day),
-        _parse_object(body, "string", lambda _: F.lit(None).cast(_SERIES_TYPE)),
+        _parse_object(body, seal, _SERIES_TYPE, lambda series: series),
+        _parse_object(body, seal, "map<string, string>", day_by_day),
+        _parse_object(body, seal, "string", lambda _: F.lit(None).cast(_SERIES_TYPE)),
     )
     series = F.col("_content.series")
     reason = (
@@ -58,8 +59,9 @@ def classify_replies(replies: DataFrame) -> DataFrame:
         .when(F.size(series) == 0, "EMPTY_SERIES")
     )
     # Behind a generator a body is parsed once, however many filters follow.
-    parsed = replies.withColumn("_content", F.explode(F.array(F.when(answered, content))))
-    return parsed.withColumns({"series": series, "reason": reason}).drop("_content")
+    once = F.explode(F.array(F.when(answered, content)))
+    parsed = replies.withColumn("_seal", F.sha2(body, 256)).withColumn("_content", once)
+    return parsed.withColumns({"series": series, "reason": reason}).drop("_content", "_seal")
 
 
 def explode_bars(classified: DataFrame) -> DataFrame:
@@ -85,21 +87,30 @@ def explode_bars(classified: DataFrame) -> DataFrame:
     )
 
 
-def _parse_object(body: Column, series_type: str, conform: Callable[[Column], Column]) -> Column:
+def _parse_object(
+    body: Column, seal: Column, series_type: str, conform: Callable[[Column], Column]
+) -> Column:
     """Return a struct of the conformed ``series``; null unless the body is one object that fits.
 
-    The body is parsed inside an envelope, because ``from_json`` ignores text after a first value.
+    ``from_json`` ignores text after a first value, so the body is parsed as the middle element of
+    an array. The outer two hold ``seal``, the body's own digest, which it cannot contain; so it can
+    neither close that array nor open another that would pass for it.
     """
-    enclosed = F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}'))
+    enclosed = F.concat(
+        F.lit('{"values":[{"_seal":"'), seal, F.lit('"},'),
+        body,
+        F.lit(',{"_seal":"'), seal, F.lit('"}]}'),
+    )
     schema = (
-        f"values array<struct<`{SERIES_MEMBER}`: {series_type}>>, "
-        "closed boolean, _corrupt_record string"
+        f"values array<struct<`{SERIES_MEMBER}`: {series_type}, _seal: string>>, "
+        "_corrupt_record string"
     )
 
     def unwrap(envelope: Column) -> Column:
-        value = F.get(envelope["values"], 0)
-        is_whole = envelope["closed"] & envelope["_corrupt_record"].isNull()
-        is_one_object = (F.size(envelope["values"]) == 1) & value.isNotNull()
+        opening, value, closing = (F.get(envelope["values"], place) for place in range(3))
+        is_sealed = (opening["_seal"] == seal) & (closing["_seal"] == seal)
+        is_whole = is_sealed & envelope["_corrupt_record"].isNull()
+        is_one_object = (F.size(envelope["values"]) == 3) & value.isNotNull()
         series = conform(value[SERIES_MEMBER])
         return F.when(is_whole & is_one_object, F.struct(series.alias("series")))
 
@@ -123,6 +134,10 @@ def _last_of_each_day(days: Column) -> Column:
 
 
 def _number(text: Column, sql_type: str) -> Column:
-    # Rounding a number with a vast negative exponent would keep a task busy for minutes.
-    is_absurd = text.contains("-") & text.rlike("[eE]-[0-9]{4}")
-    return F.when(~is_absurd, text.try_cast(sql_type))
+    if not sql_type.startswith("decimal"):
+        return text.try_cast(sql_type)
+    # Rounding a number with a vast negative exponent would keep a task busy for minutes. Where the
+    # exponent outweighs all the digits that the text can hold, the result is plainly zero.
+    exponent = F.regexp_extract(text, _WITH_NEGATIVE_EXPONENT, 1).try_cast("double")
+    vanishes = text.contains("-") & (exponent > F.length(text) + 5)
+    return F.when(vanishes, F.lit(0).cast(sql_type)).otherwise(text.try_cast(sql_type))

@@ -50,6 +50,16 @@ def test_a_failure_stops_nothing_and_the_key_is_sent_but_never_kept(requests, ta
     assert min(values(saved, "response_time_ms")) >= 0
 
 
+def test_a_short_key_is_blanked_around_the_series_but_never_in_it(requests, target):
+    # A made-up reply to a made-up key, which also happens to be part of its numbers.
+    series = '"Time Series (Daily)" : {"d": {"4. close": "12345", "5. volume": 912345}}'
+    body = f'{{"asked": "key=12345", "took": 912345, {series}, "key": 12345}}'
+    saved = jobs.archive_replies(requests, lambda *_: (200, body), target, access_key="12345")
+    assert set(values(saved, "json_response")) == {
+        f'{{"asked": "key=<access key>", "took": 912345, {series}, "key": "<access key>"}}'
+    }
+
+
 def test_replies_are_fetched_once_and_archived_under_new_ids(spark, requests, target):
     def connection(url, request):
         return 200, str(time.time_ns())
