@@ -14,9 +14,16 @@ from candlemill.functions.dates import epoch_millis
 from candlemill.functions.returns import as_double, open_to_close_pct
 from candlemill.functions.signals import rsi_zone
 from candlemill.functions.text import fixed_decimals
-from candlemill.operators.series import active, lookback, newest_with_return, with_stock
+from candlemill.operators.series import (
+    active,
+    lookback,
+    newest_with_return,
+    recent_enough,
+    with_stock,
+)
 from candlemill.operators.skew import number_rows
 from candlemill.operators.stored_indicators import last_loaded_rsi, newest_rsi
+from candlemill.session import concurrently
 from candlemill.tables import OHLCV
 
 # The chart's periods in days.
@@ -49,10 +56,15 @@ EXPORT_LABELS = {
 
 def comparison_table(stocks: DataFrame, prices: DataFrame, indicators: DataFrame) -> DataFrame:
     """Compare active stocks: newest bar, its change and return, and the last loaded RSI."""
-    rsi = last_loaded_rsi(indicators).selectExpr("stock_id", "indicator_value AS rsi_value")
+    followed = active(stocks)
+    bars, rsi = concurrently(
+        stocks.sparkSession,
+        lambda: newest_with_return(recent_enough(prices, followed, 2)),
+        lambda: last_loaded_rsi(indicators, followed),
+    )
     return (
-        with_stock(newest_with_return(prices), active(stocks), "symbol", "company_name")
-        .join(rsi, "stock_id", "left")
+        with_stock(bars, followed, "symbol", "company_name")
+        .join(rsi.selectExpr("stock_id", "indicator_value AS rsi_value"), "stock_id", "left")
         .select(
             "symbol",
             "company_name",
@@ -115,7 +127,7 @@ def search_comparison(
 def rsi_dashboard(stocks: DataFrame, indicators: DataFrame) -> DataFrame:
     """Show each active stock's newest stored RSI and its zone."""
     rsi = F.col("indicator_value")
-    return with_stock(newest_rsi(indicators), active(stocks), "symbol").select(
+    return with_stock(newest_rsi(indicators, active(stocks)), active(stocks), "symbol").select(
         "symbol",
         "indicator_date",
         rsi.alias("rsi"),

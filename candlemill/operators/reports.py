@@ -22,6 +22,7 @@ from candlemill.operators.series import (
     lookback,
     lookback_with_lead_in,
     newest_with_return,
+    recent_enough,
     trailing_total,
     with_daily_return,
     with_previous_close,
@@ -43,7 +44,8 @@ def active_universe(stocks: DataFrame) -> DataFrame:
 def latest_prices(stocks: DataFrame, prices: DataFrame) -> DataFrame:
     """Show the newest close, volume, return and change of each active stock that has a bar."""
     details = ("symbol", "company_name", "sector")
-    return with_stock(newest_with_return(prices), active(stocks), *details).select(
+    newest = newest_with_return(recent_enough(prices, active(stocks), 2))
+    return with_stock(newest, active(stocks), *details).select(
         *details,
         "price_date",
         "close_price",
@@ -62,6 +64,7 @@ def latest_price_by_symbol(
         for_few: Join before ranking, so that a later filter on the symbol drops the bars of all
             other stocks unsorted.
     """
+    prices = recent_enough(prices, stocks, 2)
     if for_few:
         newest = newest_with_return(with_stock(prices, stocks, "symbol"), 1, ["stock_id", "symbol"])
     else:
@@ -87,9 +90,11 @@ def recent_prices(
 
     With ``limit``, list instead that many bars in all, by symbol and newest first.
     """
+    count = per_stock if limit is None else limit
+    prices = recent_enough(prices, chosen(stocks, symbols), count + 1)
     if symbols is not None:
         prices = with_stock(prices, chosen(stocks, symbols))
-    newest = newest_with_return(prices, per_stock if limit is None else limit)
+    newest = newest_with_return(prices, count)
     listed = with_stock(newest, stocks, "symbol", "company_name").select(
         "symbol",
         "company_name",
@@ -161,7 +166,7 @@ def return_volatility(
     stocks: DataFrame, prices: DataFrame, as_of: date, days: int = 90
 ) -> DataFrame:
     """Measure each stock's mean, spread and extremes of daily returns, most volatile first."""
-    returns = with_daily_return(lookback_with_lead_in(prices, as_of, days, 1))
+    returns = with_daily_return(lookback_with_lead_in(prices, stocks, as_of, days, 1))
     exact = "decimal(24,4)"
     figures = (
         lookback(returns, "price_date", as_of, days)
@@ -219,7 +224,8 @@ def moving_average_trend(
     stocks: DataFrame, prices: DataFrame, as_of: date, days: int = 30
 ) -> DataFrame:
     """Compare active stocks' exact 10 and 50-bar means, over the bars there are if fewer."""
-    bars = with_stock(lookback_with_lead_in(prices, as_of, days, 49), active(stocks), "symbol")
+    followed = active(stocks)
+    bars = with_stock(lookback_with_lead_in(prices, followed, as_of, days, 49), followed, "symbol")
     history = CLOSES.history(bars)
     summed = bars.withColumns(
         {

@@ -11,6 +11,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ from candlemill.functions.rounding import round_ties_up
 from candlemill.operators.skew import first_per_key, salted_join
 from candlemill.session import is_broadcastable, materialize
 
+# So many stocks at most are named in a scan's filter.
+MOST_NAMED_STOCKS = 10_000
+
 
 @dataclass(frozen=True)
 class Series:
@@ -107,7 +111,8 @@ def flag_known(rows: DataFrame, stocks: DataFrame) -> DataFrame:
         unknown = rows.select("stock_id").distinct().join(listed, "stock_id", "left_anti")
         listed, lists_known = materialize(unknown, "unknown-stocks"), False
     joined = salted_join(rows, listed.withColumn("is_known", F.lit(True)), ["stock_id"], "left")
-    return joined.withColumn("is_known", F.col("is_known").isNotNull() == lists_known)
+    is_known = (F.col("is_known").isNotNull() == lists_known) & F.col("stock_id").isNotNull()
+    return joined.withColumn("is_known", is_known)
 
 
 def lookback(rows: DataFrame, date_column: str, as_of: date, days: int) -> DataFrame:
@@ -120,13 +125,58 @@ def newest_bars(bars: DataFrame, count: int, key: Sequence[str] = ("stock_id",))
     return first_per_key(bars, key, [F.desc(name) for name in CLOSES.order(bars)], count)
 
 
-def lookback_with_lead_in(bars: DataFrame, as_of: date, days: int, lead_in: int) -> DataFrame:
-    """Keep a look-back period and each stock's ``lead_in`` bars before it.
+def recent_enough(
+    rows: DataFrame,
+    stocks: DataFrame,
+    count: int,
+    dated_by: str = "price_date",
+    before: Column | None = None,
+) -> DataFrame:
+    """Leave old history in the scan, keeping at least the ``count`` newest rows of each stock.
+
+    Rows arrive a day at a time, so a task seldom sees enough of one stock to drop any by itself.
+    Two small jobs therefore run first: one finds the days in which most stocks have enough rows,
+    and one the stocks that have not. Only those keep their older rows, however old they are.
 
-    That is all a window of that reach needs, and the older history is dropped before any shuffle.
+    Args:
+        stocks: The stocks that matter. Others keep just their recent rows.
+        dated_by: A date or time column. Rows where it is null count as newest.
+        before: Count only the rows before this day, and keep all from it on.
     """
-    older = bars.where(F.col("price_date") < days_before(as_of, days))
-    return lookback(bars, "price_date", as_of, days).unionByName(newest_bars(older, lead_in))
+    moment = F.col(dated_by)
+    counted = rows if before is None else rows.where(moment < before)
+    per_day = counted.groupBy(F.unix_date(moment.cast("date")).alias("day")).count().dropna()
+    days = per_day.orderBy(F.desc("day")).limit(3 * count + 30).collect()
+    sizes = [size for _, size in days]
+    plenty = (1.2 * count + 2) * max(sizes, default=0)
+    first = next((row.day for row, total in zip(days, accumulate(sizes)) if total >= plenty), None)
+    if first is None:
+        return rows
+
+    start = F.date_from_unix_date(F.lit(first)).cast(rows.schema[dated_by].dataType)
+    is_recent = moment.isNull() | (moment >= start)
+    wanted = stocks.select("stock_id", F.lit(0).alias("held"))
+    lacking = (
+        wanted.union(counted.where(is_recent).select("stock_id", F.lit(1)))
+        .groupBy("stock_id")
+        .agg(((F.min("held") == 0) & (F.sum("held") < count)).alias("lacks"))
+        .where("lacks")
+        .select("stock_id")
+    )
+    named = lacking.orderBy("stock_id").limit(MOST_NAMED_STOCKS + 1).collect()
+    if len(named) > MOST_NAMED_STOCKS:
+        older = of_stocks(rows.where(moment < start), materialize(lacking, "lacking-stocks"))
+        return rows.where(is_recent).unionByName(older)
+    if named:
+        is_recent |= F.expr(f"stock_id IN ({', '.join(f'{row.stock_id}L' for row in named)})")
+    return rows.where(is_recent)
+
+
+def lookback_with_lead_in(
+    bars: DataFrame, stocks: DataFrame, as_of: date, days: int, lead_in: int
+) -> DataFrame:
+    """Keep a look-back period and at least ``lead_in`` bars of each of ``stocks`` before it."""
+    return recent_enough(bars, stocks, lead_in, before=days_before(as_of, days))
 
 
 def with_previous_close(bars: DataFrame) -> DataFrame:
