@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.operators import asof, models, research
+from candlemill.operators import asof, backtest, comovement, models, research
 from candlemill.plans.context import DEFAULT_AS_OF
 from candlemill.sources.warehouse import read_table, read_tables
 from candlemill.tables import DAILY_PRICES, MARKET_OVERVIEW, STOCKS
@@ -52,6 +52,24 @@ def clipped_volatility(spark: SparkSession, source: str) -> DataFrame:
     return research.clipped_volatility(read_table(spark, source, DAILY_PRICES))
 
 
+def backtest_signals(spark: SparkSession, source: str) -> DataFrame:
+    """Trade each of the five signals over every stock's history, against buying and holding."""
+    return backtest.backtest_signals(read_table(spark, source, DAILY_PRICES))
+
+
+def correlated_peers(
+    spark: SparkSession, source: str, *, as_of: date = DEFAULT_AS_OF, days: int = 90, count: int = 5
+) -> DataFrame:
+    """Find each active stock's peers in its industry whose recent returns moved most alike."""
+    stocks, prices = read_tables(spark, source, STOCKS, DAILY_PRICES)
+    return comovement.correlated_peers(stocks, prices, as_of, days, count)
+
+
+def market_beta(spark: SparkSession, source: str) -> DataFrame:
+    """Measure how strongly each stock follows the market: beta, alpha and correlation."""
+    return comovement.market_beta(*read_tables(spark, source, STOCKS, DAILY_PRICES))
+
+
 def cluster_risk_profiles(spark: SparkSession, source: str, *, clusters: int = 4) -> DataFrame:
     """Group stocks into risk profiles by mean return, volatility and trading volume."""
     return models.cluster_risk_profiles(read_table(spark, source, DAILY_PRICES), clusters)
