@@ -54,21 +54,27 @@ def check_keys(
     max_lengths: Mapping[str, int] | None = None,
     types: Mapping[str, str] | None = None,
     stored: DataFrame | None = None,
+    nulls_collide: bool = False,
 ) -> DataFrame:
     """List what keeps ``rows`` out of a table, as ``row_id``, ``column_name`` and ``violation``.
 
     Args:
-        unique: A key. All rows that share one are ``REPEATED``; keys with a null never collide.
+        unique: A key. All rows that share one are ``REPEATED``.
         required: Columns that are ``NOT_NULL``.
         max_lengths: The code points beyond which a text is ``TOO_LONG``.
         types: SQL types for which a number may be ``TOO_WIDE``.
         stored: The table's present rows, whose keys are ``ALREADY_STORED``.
+        nulls_collide: Whether null is a value like any other in a key. If not, a key that holds
+            one equals no other.
     """
+    # Inside a struct a null equals itself.
+    key = F.struct(*unique).alias("_unique")
     keys = rows.select(*unique, F.lit(False).alias("is_stored"))
     if stored is not None:
         keys = keys.unionByName(stored.select(*unique, F.lit(True).alias("is_stored")))
     clashes = (
-        keys.groupBy(*unique)
+        (keys if nulls_collide else keys.dropna())
+        .groupBy(key)
         .agg(
             F.bool_or("is_stored").alias("_is_stored"),
             F.count_if(~F.col("is_stored")).alias("_offered"),
@@ -92,11 +98,28 @@ def check_keys(
         F.when(holds, F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("violation")))
         for name, kind, holds in findings
     ]
-    return salted_join(rows, clashes, unique, "left", row_id).select(
+    return salted_join(rows.select("*", key), clashes, ["_unique"], "left", row_id).select(
         row_id, F.inline(F.array_compact(F.array(*found)))
     )
 
 
+def daily_key_report(rows: DataFrame, dated_by: str) -> DataFrame:
+    """Tell for every stock how far a table keeps to one row per stock and day."""
+    is_repeated = F.col("count") > 1
+    return (
+        rows.groupBy("stock_id", dated_by)
+        .count()
+        .groupBy("stock_id")
+        .agg(
+            F.sum("count").alias("records_checked"),
+            F.count("*").alias("key_count"),
+            F.count_if(is_repeated).alias("repeated_keys"),
+            F.sum(F.when(is_repeated, F.col("count")).otherwise(0)).alias("records_failed"),
+            F.min(F.when(is_repeated, F.col(dated_by))).alias("first_repeated_date"),
+        )
+    )
+
+
 class ForeignKey(NamedTuple):
     """A column of several child tables, by name, whose values must exist in ``parent``."""
 

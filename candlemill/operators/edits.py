@@ -32,14 +32,14 @@ def next_id(existing: DataFrame, column: str) -> int:
 
 
 def assign_keys(
-    rows: DataFrame, existing: DataFrame, column: str, order: Sequence[str] | None = None
+    rows: DataFrame, existing: DataFrame | int, column: str, order: Sequence[str] | None = None
 ) -> DataFrame:
-    """Give each row an id above all of ``existing``.
+    """Give each row an id above all of ``existing``, which is a table or its highest id.
 
     With ``order`` the ids are consecutive and rise in that order, at the cost of a sort. Without,
     they have gaps and are fixed only once the rows are written.
     """
-    first = next_id(existing, column)
+    first = existing + 1 if isinstance(existing, int) else next_id(existing, column)
     if order is None:
         return rows.withColumn(column, F.monotonically_increasing_id() + first)
     return number_rows(rows, column, order).withColumn(column, F.col(column) + (first - 1))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from candlemill.operators.indicators import with_indicators
 from candlemill.operators.series import CLOSES, of_stocks, without_stocks
+from candlemill.operators.skew import first_per_key
 from candlemill.session import materialize
-from candlemill.tables import BAR_INDICATORS, INDICATOR_STATES
+from candlemill.tables import BAR_INDICATORS, BAR_KEY, INDICATOR_STATES
 
 
 def indicators_for_new_bars(
@@ -55,23 +56,47 @@ def indicators_for_new_bars(
     )
 
 
-def indicators_after_corrections(prices: DataFrame, corrected: DataFrame) -> DataFrame:
-    """Recompute indicators from ``first_changed_date`` on, for each stock with a changed close.
+def after_stored_days(bars: DataFrame, prices: DataFrame) -> DataFrame:
+    """Keep the bars that follow their stock's last stored day, and all of a stock without one."""
+    last_days = prices.groupBy("stock_id").agg(F.max("price_date").alias("last_stored"))
+    is_later = F.coalesce(F.col("price_date") > F.col("last_stored"), F.lit(True))
+    return bars.join(last_days, "stock_id", "left").where(is_later).drop("last_stored")
+
+
+def first_changed_days(corrected: DataFrame) -> DataFrame:
+    """Return each stock's ``first_changed_date``: that of its earliest close that differs now.
 
     Args:
         corrected: The changed bars, as ``corrected_bars`` returns them.
     """
     moved = corrected.where(F.col("close_price") != F.col("stored_close"))
-    affected = moved.groupBy("stock_id").agg(F.min("price_date").alias("first_changed_date"))
-    closes = (
+    return moved.groupBy("stock_id").agg(F.min("price_date").alias("first_changed_date"))
+
+
+def repaired_indicators(
+    prices: DataFrame, corrected: DataFrame, unstored: DataFrame, noted: DataFrame
+) -> DataFrame:
+    """Recompute the indicators of each affected stock, from its ``first_changed_date`` on.
+
+    Args:
+        corrected: Changes that ``prices`` does not have yet, as ``corrected_bars`` returns them.
+        unstored: Further bars, which count on the days for which ``prices`` has none.
+        noted: Further stocks to repair, each with one or more ``first_changed_date``.
+    """
+    affected = first_changed_days(corrected).unionByName(noted).groupBy("stock_id")
+    affected = affected.agg(F.min("first_changed_date").alias("first_changed_date"))
+    affected = materialize(affected, "affected-stocks")
+    stored = (
         CLOSES.only(prices)
         .join(affected, "stock_id")
-        .join(moved.selectExpr("price_id", "close_price AS new_close"), "price_id", "left")
+        .join(corrected.selectExpr("price_id", "close_price AS new_close"), "price_id", "left")
         .withColumn("close_price", F.coalesce("new_close", "close_price"))
         .drop("new_close")
     )
-    recomputed = with_indicators(closes).drop("price_id")
-    return recomputed.where(F.col("price_date") >= F.col("first_changed_date"))
+    further = CLOSES.only(unstored).join(affected, "stock_id")
+    further = first_per_key(further.join(stored, list(BAR_KEY), "anti"), BAR_KEY, ["close_price"])
+    recomputed = with_indicators(stored.unionByName(further, allowMissingColumns=True))
+    return recomputed.drop("price_id").where(F.col("price_date") >= F.col("first_changed_date"))
 
 
 def _checksum() -> Column:

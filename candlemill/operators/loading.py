@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.dates import time_literal
 from candlemill.functions.rounding import to_decimal
 from candlemill.operators.series import flag_known
+from candlemill.sources.warehouse import by_folder
 from candlemill.tables import (
     DAILY_PRICES,
     DERIVED_PRICE_FIELDS,
@@ -23,7 +24,7 @@ from candlemill.tables import (
     PRICE,
     REJECTED_INDICATORS,
     REJECTED_PRICES,
-    TECHNICAL_INDICATORS,
+    month_of,
 )
 
 
@@ -73,27 +74,25 @@ LEGACY_LABELS = (
 _NARROWED = (*OHLC, *DERIVED_PRICE_FIELDS)
 
 
-def price_rows(
-    clean: DataFrame, stocks: DataFrame, run_time: datetime
-) -> tuple[DataFrame, DataFrame]:
-    """Return the rows of the price table, and the bars that cannot be stored with their reason."""
-    narrowed = {name: to_decimal(F.col(name), DAILY_PRICES.columns[name]) for name in _NARROWED}
-    reason = F.when(~F.col("is_known"), "UNKNOWN_STOCK")
-    for name in _NARROWED:
-        reason = reason.when(_too_wide(name, DAILY_PRICES.columns[name]), f"TOO_WIDE {name}")
-    checked = flag_known(clean, stocks).withColumn("reason", reason)
-
-    stored = checked.where(F.col("reason").isNull()).withColumns(
+def price_rows(clean: DataFrame, stocks: DataFrame, run_time: datetime) -> DataFrame:
+    """Shape bars for the price table. Those that cannot be stored have a ``reason`` and no id."""
+    types = {name: DAILY_PRICES.columns[name] for name in _NARROWED}
+    wide = {name: _too_wide(name, kind) for name, kind in types.items()}
+    reason = F.coalesce(
+        F.when(~F.col("is_known"), "UNKNOWN_STOCK"),
+        *(F.when(wide[name], f"TOO_WIDE {name}") for name in types),
+    )
+    rows = by_folder(flag_known(clean, stocks), month_of("price_date")).withColumns(
         {
-            **narrowed,
-            "price_id": F.monotonically_increasing_id() + 1,
+            **{name: to_decimal(F.col(name), kind) for name, kind in types.items()},
             "adjusted_close": F.lit(None).cast(PRICE),
             "created_at": time_literal(run_time),
             "updated_at": time_literal(run_time),
+            "rejected_value": F.coalesce(*(F.when(wide[name], F.col(name)) for name in types)),
+            "reason": reason,
         }
     )
-    rejected = checked.where(F.col("reason").isNotNull())
-    return stored.select(*DAILY_PRICES.columns), rejected.select(*REJECTED_PRICES.columns)
+    return rows.withColumn("price_id", _new_id(1)).select(*REJECTED_PRICES.columns)
 
 
 def unpivot_indicators(wide: DataFrame, labels: Sequence[Label] = LABELS) -> DataFrame:
@@ -114,9 +113,9 @@ def unpivot_indicators(wide: DataFrame, labels: Sequence[Label] = LABELS) -> Dat
 
 
 def indicator_rows(
-    wide: DataFrame, stocks: DataFrame, labels: Sequence[Label] = LABELS
-) -> tuple[DataFrame, DataFrame]:
-    """Return the rows of the indicator table, and the values that cannot be stored.
+    wide: DataFrame, stocks: DataFrame, labels: Sequence[Label] = LABELS, first_id: int = 1
+) -> DataFrame:
+    """Shape values for the indicator table. Those that cannot be stored have a ``reason``.
 
     Most of the latter are the nulls of each indicator's warm-up.
     """
@@ -126,20 +125,20 @@ def indicator_rows(
         .when(~F.col("is_known"), "UNKNOWN_STOCK")
         .when(_too_wide("indicator_value", PRICE), "TOO_WIDE")
     )
-    # The master list is joined before the rows multiply.
-    checked = unpivot_indicators(flag_known(wide, stocks), labels).withColumn("reason", reason)
-
-    stored = checked.where(F.col("reason").isNull()).withColumns(
+    # Rows meet the master list, and are gathered by month, before they multiply.
+    gathered = by_folder(flag_known(wide, stocks), month_of("price_date"))
+    checked = unpivot_indicators(gathered, labels).withColumn("reason", reason)
+    return checked.withColumns(
         {
-            "indicator_id": F.monotonically_increasing_id() + 1,
+            "indicator_id": _new_id(first_id),
             "indicator_value": to_decimal(value, PRICE),
+            "rejected_value": F.when(F.col("reason").isNotNull(), value),
         }
-    )
-    rejected = checked.where(F.col("reason").isNotNull())
-    return (
-        stored.select(*TECHNICAL_INDICATORS.columns),
-        rejected.select(*REJECTED_INDICATORS.columns),
-    )
+    ).select(*REJECTED_INDICATORS.columns)
+
+
+def _new_id(first: int) -> Column:
+    return F.when(F.col("reason").isNull(), F.monotonically_increasing_id() + first)
 
 
 def _too_wide(column: str, decimal_type: str) -> Column:

@@ -7,13 +7,15 @@ aggregates, so a symbol with very many requests is never replayed in one task.
 from __future__ import annotations
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators.constraints import check_keys
 from candlemill.operators.edits import apply_updates, assign_keys, with_defaults
-from candlemill.operators.skew import first_per_key, salted_join
+from candlemill.operators.skew import first_per_key, salted_join, with_last_before
+from candlemill.session import materialize
 from candlemill.tables import STOCK_CHANGES, STOCK_DETAILS, STOCKS
 
 # The most code points that each text of the master list may have.
@@ -27,6 +29,7 @@ MAX_LENGTHS = {
 }
 
 _REQUEST_ORDER = ("changed_at", "change_id")
+_TAKEN = "ALREADY_STORED symbol"
 
 
 def check_new_stocks(stocks: DataFrame, changes: DataFrame) -> DataFrame:
@@ -42,23 +45,17 @@ def check_new_stocks(stocks: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def insert_stocks(
-    stocks: DataFrame, changes: DataFrame, run_time: datetime
+    stocks: DataFrame, changes: DataFrame, highest_id: int, run_time: datetime
 ) -> tuple[DataFrame, DataFrame]:
     """Return the new rows of the master list, and the refused requests with their reason.
 
-    The first sound request for a free symbol wins. New ids follow the stored ones in request order.
+    The first sound request for a free symbol wins. New ids follow ``highest_id`` in request order.
     """
     requests = _with_is_stored(_requests(changes, "INSERT"), stocks).withColumn(
-        "reason",
-        F.coalesce(
-            F.when(F.col("symbol").isNull(), "NOT_NULL symbol"),
-            F.when(F.length("symbol") > MAX_LENGTHS["symbol"], "TOO_LONG symbol"),
-            _overlong_detail(),
-            F.when(F.col("is_stored"), "ALREADY_STORED symbol"),
-        ),
+        "reason", F.coalesce(_unfit_insert(), F.when(F.col("is_stored"), _TAKEN))
     )
     firsts = first_per_key(requests.where(F.col("reason").isNull()), ["symbol"], _REQUEST_ORDER)
-    accepted = assign_keys(firsts.withColumns(_proposed()), stocks, "stock_id", _REQUEST_ORDER)
+    accepted = assign_keys(firsts.withColumns(_proposed()), highest_id, "stock_id", _REQUEST_ORDER)
 
     refused = requests.join(accepted.select("change_id"), "change_id", "left_anti").select(
         *STOCK_CHANGES.columns, F.coalesce("reason", F.lit("REPEATED symbol")).alias("reason")
@@ -89,6 +86,53 @@ def stocks_to_delete(stocks: DataFrame, changes: DataFrame) -> DataFrame:
     return stocks.join(symbols, "symbol", "left_semi").select("stock_id")
 
 
+class Replay(NamedTuple):
+    """The master list after a feed, the ``stock_id`` of its former stocks, and refused requests."""
+
+    stocks: DataFrame
+    deleted: DataFrame
+    refused: DataFrame
+
+
+def replay_changes(
+    stocks: DataFrame, changes: DataFrame, highest_id: int, run_time: datetime
+) -> Replay:
+    """Apply inserts, updates and deletes as if one after another, each to the list as it stands.
+
+    A symbol is listed after any sound insert, accepted or not, and unlisted after any delete. So
+    the last such request before another tells that one's fate, and only what follows a symbol's
+    last delete shapes the result. A symbol that is inserted again is a new stock with a new id.
+    """
+    kind, was_listed = F.col("change_type"), F.coalesce("was_listed", "is_stored")
+    leaves_listed = F.when(kind == "DELETE", False).when(
+        (kind == "INSERT") & _unfit_insert().isNull(), True
+    )
+    reason = (
+        F.when(~kind.isin("INSERT", "UPDATE", "DELETE"), "UNKNOWN change_type")
+        .when(kind == "INSERT", F.coalesce(_unfit_insert(), F.when(was_listed, _TAKEN)))
+        .when(~was_listed, "UNKNOWN symbol")
+        .when(kind == "UPDATE", _overlong_detail())
+    )
+    requests = _with_is_stored(changes, stocks)
+    judged = with_last_before(requests, "was_listed", leaves_listed, _REQUEST_ORDER, ["symbol"])
+    judged = materialize(judged.withColumn("reason", reason), "judged-requests")
+
+    place, accepted = F.struct(*_REQUEST_ORDER), judged.where(F.col("reason").isNull())
+    deletions = _requests(accepted, "DELETE").groupBy("symbol").agg(F.max(place).alias("deleted"))
+    lasting = salted_join(accepted, deletions, ["symbol"], "left", "change_id")
+    lasting = lasting.where(F.col("deleted").isNull() | (place > F.col("deleted")))
+    inserts = _requests(lasting, "INSERT").withColumns(_proposed())
+    added = assign_keys(inserts, highest_id, "stock_id", _REQUEST_ORDER)
+    listed = stocks.join(deletions, "symbol", "left_anti").select(*stocks.columns)
+    listed = listed.unionByName(with_defaults(added, STOCKS, run_time))
+    updates = _requests(lasting, "UPDATE")
+    return Replay(
+        apply_updates(listed, updates, ["symbol"], [*STOCK_DETAILS], _REQUEST_ORDER, run_time),
+        stocks.join(deletions, "symbol", "left_semi").select("stock_id"),
+        judged.where(F.col("reason").isNotNull()),
+    )
+
+
 def _requests(changes: DataFrame, change_type: str) -> DataFrame:
     return changes.where(F.col("change_type") == change_type)
 
@@ -105,6 +149,14 @@ def _proposed() -> dict[str, Column]:
     }
 
 
+def _unfit_insert() -> Column:
+    return F.coalesce(
+        F.when(F.col("symbol").isNull(), "NOT_NULL symbol"),
+        F.when(F.length("symbol") > MAX_LENGTHS["symbol"], "TOO_LONG symbol"),
+        _overlong_detail(),
+    )
+
+
 def _overlong_detail() -> Column:
     return F.coalesce(
         *(

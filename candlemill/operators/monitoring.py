@@ -78,19 +78,19 @@ def daily_job_counts(runs: DataFrame) -> DataFrame:
     )
 
 
-def latest_runs(runs: DataFrame, count: int = 20) -> DataFrame:
-    """List the newest executions with their times, status and counters."""
-    return _newest(
-        runs,
-        count,
-        "end_time",
-        "duration_seconds",
-        "status",
-        "records_processed",
-        "records_inserted",
-        "records_updated",
-        "records_rejected",
-    )
+def latest_runs(runs: DataFrame, count: int = 20, wide_counters: bool = False) -> DataFrame:
+    """List the newest executions with their times, status and counters.
+
+    The counters are 32-bit, and one beyond that is an error, unless ``wide_counters`` is set.
+    """
+    counters = ("records_processed", "records_inserted", "records_updated", "records_rejected")
+    listed = _newest(runs, count, "end_time", "duration_seconds", "status", *counters)
+
+    def narrowed(name: str) -> Column:
+        too_wide = F.raise_error(f"{name} exceeds 32 bits; ask for wide_counters.")
+        return F.when(F.col(name).isNotNull(), F.coalesce(F.col(name).try_cast("int"), too_wide))
+
+    return listed if wide_counters else listed.withColumns({n: narrowed(n) for n in counters})
 
 
 def failed_runs(runs: DataFrame, count: int = 10) -> DataFrame:

@@ -1,6 +1,6 @@
 """Working out which stored bars change: corrections by request, and upserts from new extractions.
 
-Both return only the changed rows, so that only the years they fall in need rewriting.
+Both return only the changed rows, so that only the months they fall in need rewriting.
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import time_literal
+from candlemill.functions.rounding import to_decimal
 from candlemill.operators.cleaning import dedupe_bars
 from candlemill.operators.constraints import any_breach, price_breaches
-from candlemill.operators.series import with_stock
+from candlemill.operators.series import derive_price_fields, with_stock
 from candlemill.session import materialize
+from candlemill.sources.warehouse import by_folder
 from candlemill.tables import BAR_KEY, DAILY_PRICES, DERIVED_PRICE_FIELDS, OHLCV, PRICE_CORRECTIONS
 
 # The most corrections that are ever gathered in one row.
@@ -39,6 +41,7 @@ def upserted_bars(
     return (
         incoming.join(prices, list(BAR_KEY), "left")
         .where(is_new | ~F.col("new").eqNullSafe(F.struct(*OHLCV)))
+        .transform(by_folder, DAILY_PRICES.filed_by)
         .withColumns(
             {
                 **{name: F.col("new")[name] for name in OHLCV},
@@ -93,10 +96,25 @@ def corrected_bars(
     return changed, refused.select(*PRICE_CORRECTIONS.columns, "reason")
 
 
-def with_stored_price_fields(derived: DataFrame) -> DataFrame:
-    """Narrow derived returns and changes to their stored types; what is too wide becomes null."""
-    return derived.withColumns(
-        {name: F.col(name).try_cast(DAILY_PRICES.columns[name]) for name in DERIVED_PRICE_FIELDS}
+def with_stored_price_fields(prices: DataFrame) -> DataFrame:
+    """Recompute returns and changes in their stored types, and say where that ``is_different``.
+
+    A value too wide for its type cannot be stored. The bar stays, and ``too_wide`` lists each such
+    value in full, with the reason, for a quarantine.
+    """
+    narrowed = {n: to_decimal(F.col(n), DAILY_PRICES.columns[n]) for n in DERIVED_PRICE_FIELDS}
+    losses = [
+        F.when(
+            F.col(name).isNotNull() & value.isNull(),
+            _as_struct({"rejected_value": F.col(name), "reason": F.lit(f"TOO_WIDE {name}")}),
+        )
+        for name, value in narrowed.items()
+    ]
+    return (
+        derive_price_fields(prices.withColumn("stored", F.struct(*DERIVED_PRICE_FIELDS)))
+        .withColumns({**narrowed, "too_wide": F.array_compact(F.array(*losses))})
+        .withColumn("is_different", F.col("stored") != F.struct(*DERIVED_PRICE_FIELDS))
+        .select(*prices.columns, "too_wide", "is_different")
     )
 
 

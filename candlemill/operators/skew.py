@@ -115,6 +115,37 @@ def number_rows(
     )
 
 
+def with_last_before(
+    rows: DataFrame, name: str, value: Column, order: Sequence[str], within: Sequence[str]
+) -> DataFrame:
+    """Add the last non-null ``value`` of the earlier rows of each group, however large a group is.
+
+    As in ``number_rows``, sorted ranges are handled on their own, and a group that spans several
+    inherits from the earlier ones. The columns of ``within`` must not be null.
+    """
+    cut = rows.withColumn("_value", value).repartitionByRange(*within, *order)
+    cut = materialize(cut.withColumn("_range", F.spark_partition_id()), "ranges")
+
+    def last_before(key: Sequence[str], ordered_by: Sequence[str]) -> Column:
+        window = Window.partitionBy(*key).orderBy(*ordered_by)
+        return F.last("_value", True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    place = F.when(F.col("_value").isNotNull(), F.struct(*order))
+    inherited = (
+        cut.groupBy(*within, "_range")
+        .agg(F.max_by("_value", place).alias("_value"))
+        .select(*within, "_range", last_before(within, ["_range"]).alias("_inherited"))
+        .where(F.col("_inherited").isNotNull())
+    )
+    return (
+        cut.withColumn(name, last_before([*within, "_range"], order))
+        # Only the first group of a range can have begun earlier: at most one row per range.
+        .join(F.broadcast(inherited), [*within, "_range"], "left")
+        .withColumn(name, F.coalesce(name, "_inherited"))
+        .select(*rows.columns, name)
+    )
+
+
 def top_rows(rows: DataFrame, name: str, order: Sequence[Column | str], count: int) -> DataFrame:
     """Keep the first ``count`` rows overall, numbered from 1 in a leading column ``name``.
 

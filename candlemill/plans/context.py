@@ -24,11 +24,19 @@ def open_target(spark: SparkSession, target: str | None) -> Warehouse:
 def continue_from(
     spark: SparkSession, source: str, target: str | None, *tables: Table
 ) -> Warehouse:
-    """Open a target whose ``tables`` start as those of ``source``, unless it has its own."""
+    """Open a target whose ``tables`` start as those of ``source``, unless it has its own.
+
+    Plain exports, and all tables in a trial run, are read where they lie. Other tables are copied,
+    because the source's retention job knows nothing of the target.
+    """
     warehouse, origin = open_target(spark, target), Warehouse(spark, source)
     missing = [table for table in tables if not warehouse.holds(table) and origin.holds(table)]
     if missing:
         with warehouse.release() as release:
             for table in missing:
-                release.link(table, origin)
+                is_export = all(path.endswith(".parquet") for path in origin.folders(table.name))
+                if is_export or not target:
+                    release.link(table, origin)
+                else:
+                    release.replace(table, origin.read(table))
     return warehouse

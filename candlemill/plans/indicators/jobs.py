@@ -8,15 +8,18 @@ from candlemill.operators import cleaning, incremental, indicators, price_change
 from candlemill.operators.series import CLOSES
 from candlemill.plans import stages
 from candlemill.plans.context import DEFAULT_RUN_TIME, open_target
-from candlemill.session import concurrently
+from candlemill.session import concurrently, materialize
 from candlemill.sources.delimited import WIDE_LAYOUT, read_delimited
-from candlemill.sources.warehouse import read_table, read_tables
+from candlemill.sources.warehouse import Warehouse, read_table, read_tables
 from candlemill.tables import (
     BAR_INDICATORS,
     BAR_KEY,
     CLEAN_BARS,
     DAILY_PRICES,
+    HANDLED_CORRECTIONS,
     INDICATOR_STATES,
+    LATE_BARS,
+    PENDING_REPAIRS,
     PRICE_CORRECTIONS,
     RAW_PRICES,
 )
@@ -79,37 +82,57 @@ def compute_indicator_table(
 def append_new_indicators(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Extend the indicator table over the raw bars that follow each stock's stored history.
 
-    The target remembers each stock's running state, so that later runs need not go through the
-    history again. Returns the rows that this run appended, so a repeated run returns none.
+    A stock's series is its stored closes, those that earlier runs appended after them, and the new
+    ones; so days may come in any number of deliveries. The target remembers each stock's running
+    state, and later runs go on from that. A day that arrives after a later one was appended goes to
+    ``late_bars`` for ``repair_indicators``. Returns the rows that this run appended.
     """
     prices, raw = read_tables(spark, source, DAILY_PRICES, RAW_PRICES)
     incoming = cleaning.dedupe_bars(cleaning.valid_bars(raw))
     warehouse = open_target(spark, target)
-    states = warehouse.read(INDICATOR_STATES) if warehouse.holds(INDICATOR_STATES) else None
-    extended, new_states = incremental.indicators_for_new_bars(prices, incoming, states)
+    history, states = CLOSES.only(prices), None
+    if warehouse.holds(INDICATOR_STATES):
+        states = warehouse.read(INDICATOR_STATES)
+    if has_appended := warehouse.holds(BAR_INDICATORS):
+        appended = incremental.after_stored_days(warehouse.read(BAR_INDICATORS), prices)
+        appended = materialize(CLOSES.only(appended), "appended-closes")
+        history = history.unionByName(appended, allowMissingColumns=True)
+    extended, new_states = incremental.indicators_for_new_bars(history, incoming, states)
 
-    present = warehouse.read_years_of(BAR_INDICATORS, extended).select(*BAR_KEY)
-    missing = extended.join(present, list(BAR_KEY), "left_anti")
     with warehouse.release() as release:
         added, _ = concurrently(
             spark,
-            lambda: release.append(BAR_INDICATORS, missing),
+            lambda: release.append(BAR_INDICATORS, extended),
             lambda: release.merge(INDICATOR_STATES, new_states, ["stock_id"]),
         )
+        if has_appended:
+            placed = appended.union(CLOSES.only(extended)).union(release.read(LATE_BARS))
+            fresh = incremental.after_stored_days(incoming, prices)
+            release.append(LATE_BARS, fresh.join(placed, list(BAR_KEY), "left_anti"))
     return added.read().select(*BAR_KEY, *HEADLINE_COLUMNS)
 
 
 def repair_indicators(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Recompute the indicators that the pending corrections change, and merge them into the table.
+    """Recompute the indicators that corrections or late bars change, and merge them into the table.
 
-    Run this before ``apply_price_corrections`` changes the source, since it compares corrected with
-    stored closes. Returns each affected stock's rows from its first changed close on.
+    It works before and after ``apply_price_corrections``: requests not yet dealt with are tried on
+    the prices here, and those already applied have left a note. Prices are the target's if it has
+    any. Returns each affected stock's rows from its first changed day on.
     """
-    prices, corrections = read_tables(spark, source, DAILY_PRICES, PRICE_CORRECTIONS)
-    corrected, _ = price_changes.corrected_bars(prices, corrections, DEFAULT_RUN_TIME)
-    repaired = incremental.indicators_after_corrections(prices, corrected)
-    with open_target(spark, target).release() as release:
+    warehouse = open_target(spark, target)
+    market = warehouse if warehouse.holds(DAILY_PRICES) else Warehouse(spark, source)
+    prices, handled = market.read(DAILY_PRICES), market.read_or_empty(HANDLED_CORRECTIONS)
+    pending = read_table(spark, source, PRICE_CORRECTIONS).join(handled, "correction_id", "anti")
+    corrected, _ = price_changes.corrected_bars(prices, pending, DEFAULT_RUN_TIME)
+
+    late = warehouse.read_or_empty(LATE_BARS)
+    unstored = CLOSES.only(warehouse.read_or_empty(BAR_INDICATORS)).union(late)
+    noted = market.read_or_empty(PENDING_REPAIRS).union(late.select(*BAR_KEY))
+    repaired = incremental.repaired_indicators(prices, corrected, unstored, noted)
+    with warehouse.release() as release:
         merged = release.merge(BAR_INDICATORS, repaired, BAR_KEY)
+        if warehouse.holds(PENDING_REPAIRS):
+            release.replace(PENDING_REPAIRS, noted.limit(0))
     return merged.changed.read().select(*BAR_KEY, "first_changed_date", *HEADLINE_COLUMNS)
 
 

@@ -1,21 +1,25 @@
-"""Running a job's stages one by one, with a row in the run log for every attempt at each."""
+"""Running a job's stages one by one, and keeping the run log current while they work."""
 
 from __future__ import annotations
 
 import socket
 import time
 import traceback
-from collections.abc import Callable
-from datetime import datetime
-from typing import NamedTuple
+from collections.abc import Callable, Mapping
+from datetime import datetime, timedelta
+from itertools import pairwise
+from typing import Any, NamedTuple
 
-from pyspark.sql import functions as F
+import pyarrow as pa
 
-from candlemill.functions.dates import time_literal, utc_now
-from candlemill.operators.edits import next_id, with_defaults
-from candlemill.sources.warehouse import Release, Warehouse
+from candlemill.functions.dates import utc_now
+from candlemill.operators.edits import next_id
+from candlemill.sources.warehouse import Part, Release, Warehouse
 from candlemill.tables import RUN_LOG
 
+# An attempt's rows of the run log, by stage; the job's own is under None.
+Rows = dict[str | None, dict[str, Any]]
+
 
 class Outcome(NamedTuple):
     """What a stage did.
@@ -33,49 +37,92 @@ class Outcome(NamedTuple):
 class AuditedRun:
     """One attempt at a run. It carries on where an unfinished attempt at the same run stopped.
 
-    A stage's output, its log row and the note that it finished are published together, so a crash
-    at any moment neither loses a finished stage nor repeats what it appended.
+    The job and each stage are logged as RUNNING before they work, and the same rows are completed
+    afterwards; so a killed attempt leaves its RUNNING rows. A stage's output, its completed row and
+    the note that it finished are published together, so a crash at any moment neither loses a
+    finished stage nor repeats what it appended.
+
+    Attributes:
+        finished: What each finished stage did, in this attempt or an earlier one.
     """
 
-    def __init__(self, warehouse: Warehouse, job_name: str, run_id: str, last_stage: str):
+    def __init__(self, warehouse: Warehouse, job_name: str, run_id: str):
         self.warehouse, self.job_name, self.run_id = warehouse, job_name, run_id
-        earlier = warehouse.mark(job_name)
-        resumes = earlier and earlier["run_id"] == run_id and last_stage not in earlier["finished"]
-        self.attempt: int = earlier["attempt"] + 1 if resumes else 1
-        self._finished: dict[str, int] = dict(earlier["finished"]) if resumes else {}
-        self._next_id = next_id(warehouse.read_or_empty(RUN_LOG), "execution_id")
-
-    def stage(self, name: str, work: Callable[[Release], Outcome]) -> int:
-        """Do ``work`` unless an earlier attempt did, and return the number of rows it passed on."""
-        if name in self._finished:
-            return self._finished[name]
-        started = utc_now(), time.monotonic()
-        try:
-            with self.warehouse.release() as release:
-                outcome = work(release)
-                finished = self._record(release, name, started, outcome)
-        except Exception as error:
-            with self.warehouse.release() as release:
-                self._record(release, name, started, Outcome(refusal=error))
-            raise
-        if outcome.refusal:
-            raise outcome.refusal
-        self._finished = finished
-        return outcome.inserted
-
-    def _record(
-        self, release: Release, stage: str, started: tuple[datetime, float], outcome: Outcome
-    ) -> dict[str, int]:
-        """Add the log row and the run's progress to ``release``; return the finished stages."""
-        error, now = outcome.refusal, utc_now()
-        values = {
-            "execution_id": self._next_id,
+        earlier = warehouse.mark(job_name) or {}
+        if earlier.get("run_id") != run_id or earlier.get("is_complete", True):
+            earlier = {"attempt": 0, "finished": {}}
+        self.attempt: int = earlier["attempt"] + 1
+        self.finished = {name: Outcome(*counts) for name, counts in earlier["finished"].items()}
+        self._first_id = next_id(warehouse.read_or_empty(RUN_LOG), "execution_id")
+        self._began = utc_now(), time.monotonic()
+        self._written: Part | None = None
+
+    def run(
+        self,
+        stages: Mapping[str, Callable[[Release], Outcome]],
+        watch: Callable[[str], None] | None = None,
+    ) -> None:
+        """Do the stages that no earlier attempt finished; ``watch`` hears of each as it begins."""
+        pending = [name for name in stages if name not in self.finished]
+        rows = self._started({}, None)
+        with self.warehouse.release() as release:
+            rows = self._moved_on(rows, pending[0] if pending else None, self.finished)
+            self._written = self._save(release, rows, self.finished)
+
+        for name, following in pairwise([*pending, None]):
+            try:
+                if watch:
+                    watch(name)
+                with self.warehouse.release() as release:
+                    outcome = stages[name](release)
+                    after, finished = self._ended(rows, name, outcome), self.finished
+                    if outcome.refusal:
+                        after = self._ended(after, None, outcome)
+                    else:
+                        finished = {**finished, name: outcome}
+                        after = self._moved_on(after, following, finished)
+                    written = self._save(release, after, finished)
+            except Exception as error:
+                failure = Outcome(refusal=error)
+                with self.warehouse.release() as release:
+                    after = self._ended(self._ended(rows, name, failure), None, failure)
+                    self._save(release, after, self.finished)
+                raise
+            if outcome.refusal:
+                raise outcome.refusal
+            rows, self.finished, self._written = after, finished, written
+
+    def _moved_on(self, rows: Rows, following: str | None, finished: Mapping[str, Outcome]) -> Rows:
+        """Start the next stage, or end the job with what it read, loaded and set aside."""
+        if following:
+            return self._started(rows, following)
+        first, *_ = outcomes = list(finished.values())
+        loaded = finished.get("load", outcomes[-1]).inserted
+        rejected = sum(each.rejected for each in outcomes)
+        return self._ended(rows, None, Outcome(first.read, loaded, rejected))
+
+    def _started(self, rows: Rows, stage: str | None) -> Rows:
+        now = self._now()
+        row = {
+            **RUN_LOG.defaults,
+            "execution_id": self._first_id + len(rows),
             "job_name": self.job_name,
             "transformation_name": stage,
-            "execution_type": "TRANSFORMATION",
-            "start_time": time_literal(started[0]),
-            "end_time": time_literal(now),
-            "duration_seconds": round(time.monotonic() - started[1]),
+            "execution_type": "TRANSFORMATION" if stage else "JOB",
+            "start_time": now,
+            "status": "RUNNING",
+            "server_name": socket.gethostname(),
+            "created_at": now,
+            "run_id": self.run_id,
+            "attempt": self.attempt,
+        }
+        return {**rows, stage: row}
+
+    def _ended(self, rows: Rows, stage: str | None, outcome: Outcome) -> Rows:
+        now, error = self._now(), outcome.refusal
+        ending = {
+            "end_time": now,
+            "duration_seconds": round((now - rows[stage]["start_time"]).total_seconds()),
             "status": "FAILED" if error else "SUCCESS",
             "records_read": outcome.read,
             "records_processed": outcome.read,
@@ -83,17 +130,22 @@ class AuditedRun:
             "records_rejected": outcome.rejected,
             "error_message": error and f"{type(error).__name__}: {error}",
             "error_stacktrace": error and "".join(traceback.format_exception(error)),
-            "server_name": socket.gethostname(),
+        }
+        return {**rows, stage: rows[stage] | ending}
+
+    def _save(self, release: Release, rows: Rows, finished: Mapping[str, Outcome]) -> Part:
+        """Put this attempt's rows in the place of their last version, and note the progress."""
+        release.marks[self.job_name] = {
             "run_id": self.run_id,
             "attempt": self.attempt,
+            "first_execution_id": self._first_id,
+            "finished": {name: outcome[:3] for name, outcome in finished.items()},
+            "is_complete": rows[None]["status"] == "SUCCESS",
         }
-        row = self.warehouse.spark.range(1, numPartitions=1).select(
-            [F.lit(value).alias(name) for name, value in values.items()]
-        )
-        release.append(RUN_LOG, with_defaults(row, RUN_LOG, now))
-        self._next_id += 1
-
-        finished = self._finished if error else {**self._finished, stage: outcome.inserted}
-        progress = {"run_id": self.run_id, "attempt": self.attempt, "finished": finished}
-        release.marks[self.job_name] = progress
-        return finished
+        columns = {name: [row.get(name) for row in rows.values()] for name in RUN_LOG.columns}
+        frame = self.warehouse.spark.createDataFrame(pa.table(columns), RUN_LOG.ddl)
+        return release.append(RUN_LOG, frame.coalesce(1), instead_of=self._written)
+
+    def _now(self) -> datetime:
+        """Return the time by a clock that cannot go back."""
+        return self._began[0] + timedelta(seconds=time.monotonic() - self._began[1])

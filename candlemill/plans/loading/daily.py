@@ -11,15 +11,18 @@ from candlemill.functions.dates import time_literal
 from candlemill.plans import stages
 from candlemill.plans.loading.audit import AuditedRun, Outcome
 from candlemill.session import concurrently
+from candlemill.sources.database import Database
 from candlemill.sources.delimited import CLEAN_LAYOUT, RAW_LAYOUT, WIDE_LAYOUT, Layout
 from candlemill.sources.warehouse import Part, Release, Warehouse, read_tables
 from candlemill.tables import (
     API_RESPONSES,
     CLEAN_BARS,
+    DAILY_PRICES,
     EXTRACTED_BARS,
     FAILED_REPLIES,
     RUN_LOG,
     STOCKS,
+    TECHNICAL_INDICATORS,
     WIDE_INDICATORS,
     Table,
 )
@@ -40,7 +43,9 @@ def run_market_load(
     replies_since: datetime | None = None,
     allow_failed_replies: bool = False,
     staging_files: bool = False,
+    database: Database | None = None,
     approve: Callable[[Release], None] | None = None,
+    watch: Callable[[str], None] | None = None,
 ) -> Warehouse:
     """Run the stages extract, clean, indicators and load, and return the target.
 
@@ -53,8 +58,10 @@ def run_market_load(
         allow_failed_replies: Reload even though some replies failed. They are quarantined either
             way.
         staging_files: Also write the output of the first three stages as semicolon files.
+        database: Also reload its price and indicator tables, in a last stage called copy.
         approve: A last check, given the release with both tables written but not yet visible.
             If it raises, the load fails.
+        watch: Is told the name of each stage, once that is logged as RUNNING.
 
     Raises:
         FailedRepliesError: A reply failed, and that was not allowed.
@@ -65,16 +72,12 @@ def run_market_load(
         replies = replies.where(replies["extraction_timestamp"] >= time_literal(replies_since))
         run_id += f" since {replies_since.isoformat()}"
     warehouse = Warehouse(spark, target)
-    run = AuditedRun(warehouse, JOB_NAME, run_id, last_stage="load")
+    run = AuditedRun(warehouse, JOB_NAME, run_id)
 
     def export(release: Release, name: str, table: Table, layout: Layout) -> None:
         if staging_files:
             stages.stage_files(release, name, release.read(table), layout)
 
-    def count(*parts: Part) -> list[int]:
-        # What was written is counted from Parquet footers, so task retries cannot distort it.
-        return concurrently(spark, *(part.read().count for part in parts))
-
     def extract(release: Release) -> Outcome:
         reply_count, output = concurrently(
             spark,
@@ -91,12 +94,12 @@ def run_market_load(
     def clean(release: Release) -> Outcome:
         output = stages.clean(release, warehouse.read(EXTRACTED_BARS))
         export(release, stages.CLEAN_FILES, CLEAN_BARS, CLEAN_LAYOUT)
-        return Outcome(extracted_count, *count(*output))
+        return Outcome(run.finished["extract"].inserted, *count(*output))
 
     def add_indicators(release: Release) -> Outcome:
         wide = stages.add_indicators(release, warehouse.read(CLEAN_BARS))
         export(release, stages.WIDE_FILES, WIDE_INDICATORS, WIDE_LAYOUT)
-        return Outcome(clean_count, *count(wide))
+        return Outcome(run.finished["clean"].inserted, *count(wide))
 
     def load(release: Release) -> Outcome:
         wide = warehouse.read(WIDE_INDICATORS)
@@ -108,18 +111,33 @@ def run_market_load(
         if approve:
             approve(release)
         bars, rejected_bars, indicators, rejected_indicators = count(*prices, *values)
-        return Outcome(clean_count, bars + indicators, rejected_bars + rejected_indicators)
+        rejected = rejected_bars + rejected_indicators
+        return Outcome(run.finished["clean"].inserted, bars + indicators, rejected)
 
-    extracted_count = run.stage("extract", extract)
-    clean_count = run.stage("clean", clean)
-    run.stage("indicators", add_indicators)
-    run.stage("load", load)
+    work = {"extract": extract, "clean": clean, "indicators": add_indicators, "load": load}
+    run.run(work | copy_stage(database), watch)
     return warehouse
 
 
+def count(*parts: Part) -> list[int]:
+    """Count what was written, from Parquet footers, which task retries cannot distort."""
+    return concurrently(parts[0].warehouse.spark, *(part.read().count for part in parts))
+
+
+def copy_stage(database: Database | None) -> dict[str, Callable[[Release], Outcome]]:
+    """Return the stage that reloads a database's two tables with all columns, if there is one."""
+
+    def copy(release: Release) -> Outcome:
+        loaded = (DAILY_PRICES, TECHNICAL_INDICATORS)
+        rows = sum(database.reload(table.name, release.read(table)) for table in loaded)
+        return Outcome(rows, rows)
+
+    return {"copy": copy} if database else {}
+
+
 def stage_attempts(warehouse: Warehouse) -> DataFrame:
     """Show every attempt at a stage of the target's latest market load."""
-    log = warehouse.read(RUN_LOG)
+    log = warehouse.read(RUN_LOG).where("execution_type = 'TRANSFORMATION'")
     run_id = (warehouse.mark(JOB_NAME) or {}).get("run_id")
     return log.where((log["job_name"] == JOB_NAME) & (log["run_id"] == run_id)).select(
         "attempt",
@@ -131,3 +149,21 @@ def stage_attempts(warehouse: Warehouse) -> DataFrame:
         "duration_seconds",
         "error_message",
     )
+
+
+def current_attempt(warehouse: Warehouse) -> DataFrame:
+    """Show how far the latest attempt at the target's market load has come: job and stages."""
+    log, progress = warehouse.read(RUN_LOG), warehouse.mark(JOB_NAME)
+    is_current = log["execution_id"] >= progress["first_execution_id"]
+    return log.where(is_current & (log["job_name"] == JOB_NAME)).select(
+        "execution_id",
+        "execution_type",
+        "transformation_name",
+        "status",
+        "start_time",
+        "end_time",
+        "duration_seconds",
+        "records_read",
+        "records_inserted",
+        "records_rejected",
+    )

@@ -2,70 +2,82 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from candlemill.operators import monitoring, reports
+from candlemill.operators.series import CLOSES
 from candlemill.sources.warehouse import Warehouse
 from candlemill.tables import DAILY_PRICES, RUN_LOG, STOCKS, WAREHOUSE_TABLES
 
 VIEW_NAMES = ("vw_latest_prices", "vw_stock_performance", "vw_etl_execution_summary")
 
+# How many closes a stock has up to one of its bars, and their sum.
+_TOTALS = "STRUCT<bars: BIGINT, total: DECIMAL(25,4), price_date: DATE>"
+
 _LATEST_PRICE_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION get_latest_price(wanted_symbol STRING)
 RETURNS TABLE (symbol STRING, price_date DATE, close_price DECIMAL(15,4), daily_return DOUBLE)
 RETURN SELECT * FROM latest_price_by_symbol WHERE symbol = wanted_symbol
 """
 
-_MEAN_OF_NEWEST_FUNCTION = """
+# Every subquery is a lookup by equality, which Spark turns into an equi-join. With an inequality
+# it would pair every distinct argument with the bars of all stocks.
+_LAST_BAR_COPIES = 16
+_MOVING_AVERAGE_FUNCTIONS = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION totals_if_reached(totals {_TOTALS}, end_date DATE)
+RETURNS {_TOTALS}
+RETURN CASE WHEN totals.price_date <= end_date THEN totals END;
+
+CREATE OR REPLACE TEMPORARY FUNCTION totals_by_day(wanted_stock BIGINT, end_date DATE, pick INT)
+RETURNS {_TOTALS}
+RETURN coalesce(
+    (SELECT max(totals) FROM close_totals_by_day WHERE stock_id = wanted_stock AND day = end_date),
+    totals_if_reached(
+        (SELECT max(totals) FROM last_close_totals WHERE stock_id = wanted_stock AND copy = pick),
+        end_date
+    )
+);
+
 CREATE OR REPLACE TEMPORARY FUNCTION mean_of_newest(
-    bars ARRAY<STRUCT<price_date: DATE, price_id: BIGINT, close_price: DECIMAL(15,4)>>,
-    end_date DATE,
-    period INT
+    wanted_stock BIGINT, reached {_TOTALS}, period INT
 )
 RETURNS DOUBLE
-RETURN aggregate(
-    slice(
-        filter(bars, bar -> bar.price_date <= end_date),
-        1,
-        greatest(least(period, size(bars)), 0)
+RETURN try_divide(
+    CAST(
+        reached.total - coalesce(
+            (
+                SELECT max(totals.total) FROM close_totals
+                WHERE stock_id = wanted_stock AND bars = reached.bars - period
+            ),
+            0
+        ) AS DOUBLE
     ),
-    named_struct('total', CAST(0 AS DECIMAL(38,4)), 'used', 0),
-    (so_far, bar) -> named_struct('total', so_far.total + bar.close_price, 'used', so_far.used + 1),
-    taken -> try_divide(CAST(taken.total AS DOUBLE), taken.used)
-)
-"""
+    greatest(least(reached.bars, period), 0)
+);
 
-# The subquery depends on the stock alone, which makes it an equi-join. With the date or the period
-# inside it, Spark would pair every distinct value of those with the bars of all stocks.
-_MOVING_AVERAGE_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION calculate_moving_average(
     wanted_stock BIGINT, end_date DATE, period INT
 )
 RETURNS DOUBLE
 RETURN mean_of_newest(
-    (SELECT sort_array(collect_list(bar), false) FROM dated_closes WHERE stock_id = wanted_stock),
-    end_date,
+    wanted_stock,
+    totals_by_day(wanted_stock, end_date, pmod(hash(end_date, period), {_LAST_BAR_COPIES})),
     period
 )
 """
 
 
 def register_sql_objects(warehouse: Warehouse) -> None:
-    """Define tables, views and functions in the session, over the warehouse as it is now."""
-    tables = {table: warehouse.read_or_empty(table) for table in WAREHOUSE_TABLES}
-    for table, rows in tables.items():
-        rows.createOrReplaceTempView(table.name)
-
-    stocks, prices = tables[STOCKS], tables[DAILY_PRICES]
-    views = (
-        reports.latest_prices(stocks, prices),
-        reports.stock_performance(stocks, prices),
-        monitoring.run_summary(tables[RUN_LOG]),
-    )
-    for name, view in zip(VIEW_NAMES, views):
-        view.createOrReplaceTempView(name)
-    register_latest_price(stocks, prices)
-    register_moving_average(prices)
+    """Define tables, views and functions in the session, and keep them on the newest load.
+
+    They follow every release that this process publishes to the location, by a batch job or a
+    stream. A session cannot hear of loads by other processes; after those, call this again.
+    """
+    _register(warehouse, [table.name for table in WAREHOUSE_TABLES])
+    warehouse.follow(_register)
 
 
 def register_latest_price(stocks: DataFrame, prices: DataFrame) -> None:
@@ -78,10 +90,44 @@ def register_latest_price(stocks: DataFrame, prices: DataFrame) -> None:
 def register_moving_average(prices: DataFrame) -> None:
     """Define ``calculate_moving_average(stock_id, end_date, period)``.
 
-    Each call looks through its stock's history. For a large table of questions,
-    ``operators.asof.moving_average_asof`` gives the same answers in one pass.
+    A call is the difference of two running totals, so it costs the same for any period and any
+    history. One is found by its day, and one by its position. Calls for a busy stock spread over
+    its days, and those after its last bar over a few copies of that bar.
     """
-    closes = prices.selectExpr("stock_id", "struct(price_date, price_id, close_price) AS bar")
-    closes.createOrReplaceTempView("dated_closes")
-    prices.sparkSession.sql(_MEAN_OF_NEWEST_FUNCTION)
-    prices.sparkSession.sql(_MOVING_AVERAGE_FUNCTION)
+    history = CLOSES.history(prices)
+    so_far = history.rowsBetween(Window.unboundedPreceding, 0)
+    running = prices.select(
+        "stock_id",
+        "price_date",
+        F.row_number().over(history).cast("bigint").alias("bars"),
+        F.sum("close_price").over(so_far).alias("total"),
+        F.lead("price_date").over(history).alias("next_date"),
+    ).withColumn("totals", F.struct("bars", "total", "price_date"))
+    days = F.explode(F.sequence("price_date", F.date_sub("next_date", 1))).alias("day")
+    copies = F.explode(F.sequence(F.lit(0), F.lit(_LAST_BAR_COPIES - 1))).alias("copy")
+    views = {
+        "close_totals": running.select("stock_id", "totals", "bars"),
+        "close_totals_by_day": running.where("next_date > price_date").select("*", days),
+        "last_close_totals": running.where("next_date IS NULL").select("*", copies),
+    }
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+    for definition in _MOVING_AVERAGE_FUNCTIONS.split(";"):
+        prices.sparkSession.sql(definition)
+
+
+def _register(warehouse: Warehouse, changed: Collection[str]) -> None:
+    """Define anew the objects that rest on one of the ``changed`` tables."""
+    read = warehouse.read_or_empty
+    for table in WAREHOUSE_TABLES:
+        if table.name in changed:
+            read(table).createOrReplaceTempView(table.name)
+    latest, performance, executions = VIEW_NAMES
+    if RUN_LOG.name in changed:
+        monitoring.run_summary(read(RUN_LOG)).createOrReplaceTempView(executions)
+    if STOCKS.name in changed or DAILY_PRICES.name in changed:
+        stocks, prices = read(STOCKS), read(DAILY_PRICES)
+        reports.latest_prices(stocks, prices).createOrReplaceTempView(latest)
+        reports.stock_performance(stocks, prices).createOrReplaceTempView(performance)
+        register_latest_price(stocks, prices)
+        register_moving_average(prices)

@@ -8,8 +8,7 @@ WITH accepted AS (
 FROM stocks
 UNION ALL
 SELECT
-    (SELECT greatest(max(stock_id), 0) FROM stocks)
-        + row_number() OVER (ORDER BY changed_at, change_id),
+    ${highest_stock_id} + row_number() OVER (ORDER BY changed_at, change_id),
     symbol,
     if('company_name' IN given_fields, company_name, NULL),
     if('sector' IN given_fields, sector, NULL),

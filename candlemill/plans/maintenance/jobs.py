@@ -12,17 +12,23 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill import tables
 from candlemill.operators import asof, cleaning, master_list, price_changes, reports, series
 from candlemill.operators.edits import next_id
+from candlemill.operators.incremental import first_changed_days
+from candlemill.plans import stages
 from candlemill.plans.context import DEFAULT_RUN_TIME, continue_from, open_target
 from candlemill.session import concurrently, materialize
-from candlemill.sources.warehouse import Merged, read_table
+from candlemill.sources.warehouse import Merged, Release, Warehouse, read_table
 from candlemill.tables import (
     BAR_KEY,
     DAILY_PRICES,
     DERIVED_PRICE_FIELDS,
+    HANDLED_CORRECTIONS,
+    HANDLED_STOCK_CHANGES,
     MARKET_OVERVIEW,
     OHLCV,
+    PENDING_REPAIRS,
     PRICE_ARCHIVE,
     PRICE_CORRECTIONS,
     RAW_PRICES,
@@ -32,8 +38,11 @@ from candlemill.tables import (
     STOCK_CHANGES,
     STOCK_FACTS,
     STOCKS,
+    Table,
 )
 
+HIGHEST_STOCK_ID = "highest_stock_id"
+
 
 def insert_stocks(
     spark: SparkSession,
@@ -48,7 +57,8 @@ def insert_stocks(
     with warehouse.release() as release:
         if not warehouse.holds(STOCKS):
             release.replace(STOCKS, read_table(spark, source, STOCKS))
-        added, refused = master_list.insert_stocks(release.read(STOCKS), changes, run_time)
+        stocks, highest = release.read(STOCKS), _highest_stock_id(release, Warehouse(spark, source))
+        added, refused = master_list.insert_stocks(stocks, changes, highest, run_time)
         concurrently(
             spark,
             lambda: release.append(STOCKS, added),
@@ -82,21 +92,22 @@ def delete_stocks_cascade(spark: SparkSession, source: str, target: str | None =
 
     Returns each table's rows per stock before and after.
     """
-    tables = (STOCKS, *STOCK_FACTS)
+    affected = (STOCKS, *STOCK_FACTS)
     changes = read_table(spark, source, STOCK_CHANGES)
-    warehouse = continue_from(spark, source, target, *tables)
-    before = {table: warehouse.read(table) for table in tables}
+    warehouse = continue_from(spark, source, target, *affected)
+    before = {table: warehouse.read(table) for table in affected}
     doomed = materialize(master_list.stocks_to_delete(before[STOCKS], changes), "deleted-stocks")
     remaining = {
         table: series.without_stocks(rows, doomed, row_id=table.id_column)
         for table, rows in before.items()
     }
     with warehouse.release() as release:
+        release.marks[HIGHEST_STOCK_ID] = _highest_stock_id(release, Warehouse(spark, source))
         concurrently(spark, *(partial(release.replace, *content) for content in remaining.items()))
 
     tagged = [
         rows.select(F.lit(table.name), "stock_id", F.lit(is_old))
-        for table in tables
+        for table in affected
         for rows, is_old in ((before[table], True), (warehouse.read(table), False))
     ]
     return (
@@ -110,6 +121,45 @@ def delete_stocks_cascade(spark: SparkSession, source: str, target: str | None =
     )
 
 
+def replay_stock_changes(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Apply the feed of inserts, updates and cascading deletes in time order, each request once.
+
+    Returns the final list, with whether this run added a stock and its rows in the other tables.
+    """
+    warehouse = continue_from(spark, source, target, STOCKS, *STOCK_FACTS, HANDLED_STOCK_CHANGES)
+    handled = warehouse.read_or_empty(HANDLED_STOCK_CHANGES)
+    changes = read_table(spark, source, STOCK_CHANGES).join(handled, "change_id", "left_anti")
+    with warehouse.release() as release:
+        highest = _highest_stock_id(release, Warehouse(spark, source))
+        release.marks[HIGHEST_STOCK_ID] = highest
+        replay = master_list.replay_changes(warehouse.read(STOCKS), changes, highest, run_time)
+        deleted = materialize(replay.deleted, "deleted-stocks")
+
+        def cascade(table: Table) -> None:
+            rows = warehouse.read(table)
+            release.replace(table, series.without_stocks(rows, deleted, row_id=table.id_column))
+
+        concurrently(
+            spark,
+            lambda: release.replace(STOCKS, replay.stocks),
+            lambda: release.append(REFUSED_STOCK_CHANGES, replay.refused),
+            lambda: release.append(HANDLED_STOCK_CHANGES, changes),
+            *(partial(cascade, table) for table in ([] if deleted.isEmpty() else STOCK_FACTS)),
+        )
+
+    listed = warehouse.read(STOCKS).withColumn("is_new", F.col("stock_id") > highest)
+    for table, name in zip(STOCK_FACTS, ("price_rows", "indicator_rows", "overview_rows")):
+        counts = warehouse.read(table).groupBy("stock_id").agg(F.count("*").alias(name))
+        listed = listed.join(counts, "stock_id", "left").fillna({name: 0})
+    return listed
+
+
 def apply_price_corrections(
     spark: SparkSession,
     source: str,
@@ -117,16 +167,24 @@ def apply_price_corrections(
     *,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Correct stored bars in order of request, and return all bars with their accepted count."""
-    corrections = read_table(spark, source, PRICE_CORRECTIONS)
-    warehouse = continue_from(spark, source, target, DAILY_PRICES)
-    prices = warehouse.read(DAILY_PRICES)
-    corrected, refused = price_changes.corrected_bars(prices, corrections, run_time)
+    """Correct stored bars in order of request, and return all bars with this run's accepted count.
+
+    A request is dealt with once, so a repeated run changes nothing. Stocks with a changed close are
+    noted for ``repair_indicators``.
+    """
+    kept = (DAILY_PRICES, HANDLED_CORRECTIONS, PENDING_REPAIRS)
+    warehouse = continue_from(spark, source, target, *kept)
+    handled = warehouse.read_or_empty(HANDLED_CORRECTIONS)
+    pending = read_table(spark, source, PRICE_CORRECTIONS).join(handled, "correction_id", "anti")
+    prices = warehouse.read_around(DAILY_PRICES, pending)
+    corrected, refused = price_changes.corrected_bars(prices, pending, run_time)
     with warehouse.release() as release:
-        merged, _ = concurrently(
+        merged, *_ = concurrently(
             spark,
             lambda: release.merge(DAILY_PRICES, corrected.drop("stored_close"), ["price_id"]),
             lambda: release.append(REFUSED_CORRECTIONS, refused),
+            lambda: release.append(HANDLED_CORRECTIONS, pending.select("correction_id").distinct()),
+            lambda: release.append(PENDING_REPAIRS, first_changed_days(corrected)),
         )
     table = _annotated(merged, "corrections_applied", 0)
     return table.select("price_id", *BAR_KEY, *OHLCV, "corrections_applied", "updated_at")
@@ -147,7 +205,7 @@ def upsert_daily_prices(
     warehouse = continue_from(spark, source, target, STOCKS, DAILY_PRICES)
     stocks, valid = warehouse.read(STOCKS), cleaning.valid_bars(raw)
     first_id = next_id(warehouse.read(DAILY_PRICES), "price_id")
-    stored = warehouse.read_years_of(DAILY_PRICES, valid)
+    stored = warehouse.read_around(DAILY_PRICES, valid)
     changed = price_changes.upserted_bars(stored, stocks, valid, first_id, run_time)
     rejected = cleaning.invalid_bars(raw, stocks=stocks)
     with warehouse.release() as release:
@@ -161,11 +219,13 @@ def upsert_daily_prices(
 
 
 def refresh_price_fields(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Recompute the stored returns and changes, which corrections and upserts leave stale."""
+    """Recompute the stored returns and changes, which corrections and upserts leave stale.
+
+    A value too wide for its column is null there; ``rejected_price_fields`` has it in full.
+    """
     warehouse = continue_from(spark, source, target, DAILY_PRICES)
-    derived = series.derive_price_fields(warehouse.read(DAILY_PRICES))
     with warehouse.release() as release:
-        release.replace(DAILY_PRICES, price_changes.with_stored_price_fields(derived))
+        stages.refresh_price_fields(release, warehouse.read(DAILY_PRICES))
     return warehouse.read(DAILY_PRICES)
 
 
@@ -206,6 +266,32 @@ def archive_sorted_prices(spark: SparkSession, source: str, target: str | None =
     )
 
 
+def compact_tables(spark: SparkSession, source: str, *, most_folders: int = 8) -> DataFrame:
+    """Gather, in place, the months and small tables that appends have scattered over many folders.
+
+    Returns each table's number of folders before and after.
+    """
+    warehouse = Warehouse(spark, source)
+    held = [each for each in vars(tables).values() if isinstance(each, Table)]
+    before = {table: len(warehouse.folders(table.name)) for table in held if warehouse.holds(table)}
+    with warehouse.release() as release:
+        for table in before:
+            release.compact(table, most_folders)
+    rows = [(t.name, count, len(warehouse.folders(t.name))) for t, count in before.items()]
+    return spark.createDataFrame(rows, "table_name string, folders_before int, folders_after int")
+
+
+def _highest_stock_id(release: Release, origin: Warehouse) -> int:
+    """Return the highest id that a stock ever had, or that any row still names."""
+    places = (release.warehouse, origin)
+    ids = [release.read(STOCKS).select("stock_id")]
+    for table in STOCK_FACTS:
+        holder = release.warehouse if release.warehouse.holds(table) else origin
+        ids.append(holder.read_or_empty(table).select("stock_id"))
+    present = next_id(reduce(DataFrame.union, ids), "stock_id") - 1
+    return max(present, *(place.mark(HIGHEST_STOCK_ID) or 0 for place in places))
+
+
 def _annotated(merged: Merged, column: str, otherwise: object) -> DataFrame:
     """Return the whole table with a column that only its changed rows have."""
     others = merged.unchanged.read().withColumn(column, F.lit(otherwise))

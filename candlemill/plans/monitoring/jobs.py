@@ -29,9 +29,11 @@ def daily_run_stats(
     return monitoring.daily_run_stats(read_table(spark, source, RUN_LOG), as_of, days)
 
 
-def latest_runs(spark: SparkSession, source: str, *, count: int = 20) -> DataFrame:
+def latest_runs(
+    spark: SparkSession, source: str, *, count: int = 20, wide_counters: bool = False
+) -> DataFrame:
     """List the newest executions with their times, status and counters."""
-    return monitoring.latest_runs(read_table(spark, source, RUN_LOG), count)
+    return monitoring.latest_runs(read_table(spark, source, RUN_LOG), count, wide_counters)
 
 
 def failed_runs(spark: SparkSession, source: str, *, count: int = 10) -> DataFrame:

@@ -1,10 +1,9 @@
-SELECT indicator_id, 'series_type' AS column_name, 'NOT_NULL' AS violation
+SELECT
+    indicator_id,
+    'stock_id,indicator_date,indicator_type,time_period,series_type' AS column_name,
+    'REPEATED' AS violation
 FROM technical_indicators
-WHERE series_type IS NULL
-UNION ALL
-SELECT indicator_id, 'stock_id,indicator_date,indicator_type,time_period,series_type', 'REPEATED'
-FROM technical_indicators
-QUALIFY count(series_type) OVER (
+QUALIFY count(*) OVER (
     PARTITION BY stock_id, indicator_date, indicator_type, time_period, series_type
 ) > 1
 UNION ALL

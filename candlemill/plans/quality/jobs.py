@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlemill.operators import cleaning, constraints, master_list, quality, series
 from candlemill.operators.edits import next_id
@@ -14,10 +15,12 @@ from candlemill.tables import (
     BAR_KEY,
     DAILY_PRICES,
     DERIVED_PRICE_FIELDS,
+    MARKET_OVERVIEW,
     OHLC,
     QUALITY_LOG,
     RAW_PRICES,
     RUN_LOG,
+    STAGED_RUNS,
     STOCK_CHANGES,
     STOCK_FACTS,
     STOCKS,
@@ -27,6 +30,15 @@ from candlemill.tables import (
 )
 
 _FINDING_COLUMNS = ("stock_id", "symbol", "price_date", *OHLC, "extraction_timestamp")
+_RUN_COLUMNS = (
+    "execution_id",
+    "job_name",
+    "transformation_name",
+    "start_time",
+    "end_time",
+    "duration_seconds",
+    "status",
+)
 
 
 def table_counts(spark: SparkSession, source: str) -> DataFrame:
@@ -68,10 +80,12 @@ def check_price_constraints(spark: SparkSession, source: str) -> DataFrame:
 
 
 def check_run_constraints(spark: SparkSession, source: str) -> DataFrame:
-    """List the rows of the run log that have a negative duration."""
-    runs = read_table(spark, source, RUN_LOG).select(
-        "execution_id", "job_name", "start_time", "end_time", "duration_seconds"
+    """List the stored and the staged rows of the run log that report a negative duration."""
+    stored, staged = (
+        runs.select(F.lit(name).alias("table_name"), *_RUN_COLUMNS)
+        for name, runs in _by_name(Warehouse(spark, source), RUN_LOG, STAGED_RUNS).items()
     )
+    runs = stored.union(staged)
     return constraints.check_constraints(runs, constraints.run_breaches(runs))
 
 
@@ -94,12 +108,24 @@ def check_price_keys(spark: SparkSession, source: str) -> DataFrame:
 def check_indicator_keys(spark: SparkSession, source: str) -> DataFrame:
     """Find stored indicator values whose labels do not tell them apart, and so need a reload."""
     return constraints.check_keys(
-        read_table(spark, source, TECHNICAL_INDICATORS).fillna({"time_period": 0}),
+        read_table(spark, source, TECHNICAL_INDICATORS),
         row_id="indicator_id",
         unique=("stock_id", "indicator_date", "indicator_type", "time_period", "series_type"),
-        required=("series_type",),
         max_lengths={"indicator_type": 20, "series_type": 20},
+        nulls_collide=True,
+    )
+
+
+def check_stored_keys(spark: SparkSession, source: str) -> DataFrame:
+    """Confirm for every stock that company figures and prices have one row a day."""
+    warehouse = Warehouse(spark, source)
+    overview, prices = (
+        constraints.daily_key_report(warehouse.read(table), dated_by).select(
+            F.lit(table.name).alias("table_name"), "*"
+        )
+        for table, dated_by in ((MARKET_OVERVIEW, "overview_date"), (DAILY_PRICES, "price_date"))
     )
+    return overview.union(prices)
 
 
 def find_orphans(spark: SparkSession, source: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The four stages of the market load. Each writes into a release and returns what it wrote."""
+"""The stages of the market loads. Each writes into a release and returns what it wrote."""
 
 from __future__ import annotations
 
@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.operators import cleaning, loading
+from candlemill.operators import cleaning, loading, price_changes
 from candlemill.operators.indicators import indicator_table
 from candlemill.operators.series import active, of_stocks
-from candlemill.session import concurrently, spread_if_small
+from candlemill.session import concurrently, is_broadcastable, materialize, spread_if_small
 from candlemill.sources.delimited import Layout, write_delimited
 from candlemill.sources.replies import classify_replies, explode_bars
 from candlemill.sources.warehouse import Part, Release
@@ -21,12 +21,13 @@ from candlemill.tables import (
     DAILY_PRICES,
     EXTRACTED_BARS,
     FAILED_REPLIES,
+    RAW_PRICES,
     REJECTED_BARS,
     REJECTED_INDICATORS,
+    REJECTED_PRICE_FIELDS,
     REJECTED_PRICES,
     TECHNICAL_INDICATORS,
     WIDE_INDICATORS,
-    Table,
 )
 
 # The names under which a target keeps each stage's semicolon files.
@@ -50,14 +51,18 @@ def replies_to_extract(replies: DataFrame, stocks: DataFrame) -> DataFrame:
 def extract(
     release: Release, replies: DataFrame, stocks: DataFrame, append: bool = False
 ) -> Output:
-    """Stage the bars of the good replies and quarantine the failed ones, parsing each just once."""
+    """Stage the bars of the good replies and quarantine the failed ones, parsing each just once.
+
+    The staged bars are part of the raw table too. A good body is never shuffled.
+    """
     bars, failed = release.split(
-        explode_bars(classify_replies(replies_to_extract(spread_if_small(replies), stocks))),
+        _parsed_for_active_stocks(replies, active(stocks).select("stock_id")),
         set_aside=F.col("reason").isNotNull(),
         table=EXTRACTED_BARS,
         quarantine=FAILED_REPLIES,
         append_to=(EXTRACTED_BARS, FAILED_REPLIES) if append else (),
     )
+    release.include(RAW_PRICES, EXTRACTED_BARS)
     return Output(bars, failed)
 
 
@@ -80,8 +85,8 @@ def load_prices(
     release: Release, clean_bars: DataFrame, stocks: DataFrame, run_time: datetime
 ) -> Output:
     """Replace the price table and its rejects."""
-    rows, rejects = loading.price_rows(clean_bars, stocks, run_time)
-    return _reload(release, DAILY_PRICES, rows, REJECTED_PRICES, rejects)
+    rows = loading.price_rows(clean_bars, stocks, run_time)
+    return Output(*release.split(rows, rows["reason"].isNotNull(), DAILY_PRICES, REJECTED_PRICES))
 
 
 def load_indicators(
@@ -91,8 +96,27 @@ def load_indicators(
     labels: Sequence[loading.Label] = loading.LABELS,
 ) -> Output:
     """Replace the indicator table and its rejects."""
-    rows, rejects = loading.indicator_rows(wide, stocks, labels)
-    return _reload(release, TECHNICAL_INDICATORS, rows, REJECTED_INDICATORS, rejects)
+    rows = loading.indicator_rows(wide, stocks, labels)
+    is_rejected = rows["reason"].isNotNull()
+    return Output(*release.split(rows, is_rejected, TECHNICAL_INDICATORS, REJECTED_INDICATORS))
+
+
+def refresh_price_fields(release: Release, prices: DataFrame, also: Column | None = None) -> None:
+    """Merge in the bars whose returns and changes are stale, and replace their quarantine.
+
+    Args:
+        prices: All bars, as the table is to hold them.
+        also: Marks the bars that are to be merged in any case.
+    """
+    wanted = F.col("is_different") if also is None else F.col("is_different") | also
+    refreshed = price_changes.with_stored_price_fields(prices)
+    found = materialize(refreshed.where(wanted | (F.size("too_wide") > 0)), "price-fields")
+    stale = found.where(wanted).select(*DAILY_PRICES.columns)
+    concurrently(
+        prices.sparkSession,
+        lambda: release.merge(DAILY_PRICES, stale, ["price_id"]),
+        lambda: release.replace(REJECTED_PRICE_FIELDS, found.select("*", F.inline("too_wide"))),
+    )
 
 
 def stage_files(
@@ -102,12 +126,19 @@ def stage_files(
     write_delimited(rows, release.replace_files(name), layout, encoding)
 
 
-def _reload(
-    release: Release, table: Table, rows: DataFrame, quarantine: Table, rejects: DataFrame
-) -> Output:
-    loaded, rejected = concurrently(
-        rows.sparkSession,
-        lambda: release.replace(table, rows),
-        lambda: release.replace(quarantine, rejects),
-    )
-    return Output(loaded, rejected)
+def _parsed_for_active_stocks(replies: DataFrame, followed: DataFrame) -> DataFrame:
+    """Leave out other stocks' replies by a broadcast before parsing, or else by a join after."""
+
+    def parsed(chosen: DataFrame) -> DataFrame:
+        return explode_bars(classify_replies(chosen))
+
+    spread = spread_if_small(replies)
+    if is_broadcastable(followed):
+        return parsed(spread.join(F.broadcast(followed), "stock_id", "left_semi"))
+    excluded = replies.select("stock_id").distinct().join(followed, "stock_id", "left_anti")
+    excluded = materialize(excluded, "excluded-stocks")
+    if is_broadcastable(excluded):
+        return parsed(spread.join(F.broadcast(excluded), "stock_id", "left_anti"))
+    # Unlike a stock, a reply is never a hot key.
+    wanted = of_stocks(replies.select("response_id", "stock_id"), followed, row_id="response_id")
+    return parsed(spread).join(wanted, ["response_id", "stock_id"], "left_semi")

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Listing some years of monthly folders directly is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the Python call site of every column expression dominates the planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Keep generated classes and Python workers across the stages of a job and across stream starts.
@@ -82,6 +84,11 @@ def is_broadcastable(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= limit
 
 
+def is_deterministic(frame: DataFrame) -> bool:
+    """Tell whether computing ``frame`` again is sure to give the same rows."""
+    return frame._jdf.queryExecution().analyzed().deterministic()
+
+
 def spread_if_small(frame: DataFrame, bytes_per_task: int = 64 << 10) -> DataFrame:
     """Spread a small input over idle cores before costly work on each row.
 

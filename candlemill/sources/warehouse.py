@@ -2,9 +2,9 @@
 
 ::
 
-    <location>/daily_prices/<write>/year=2025/part-*.parquet
-    <location>/_releases/0000000042.json    which folders make up each table now
-    <location>/stocks.parquet               a plain export, read until a release replaces it
+    <location>/daily_prices/<write>/month=202506/part-*.parquet
+    <location>/_releases/0000001/042.json    which folders make up each table since release 1042
+    <location>/stocks.parquet                a plain export, read until a release replaces it
 
 A job that fails before the switch leaves every table as it was, and a job may read the table that
 it replaces. Nothing is deleted here; ``Warehouse.unused_folders`` tells a retention job what can
@@ -17,21 +17,26 @@ import dataclasses
 import json
 import threading
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from pathlib import PurePosixPath
 from typing import Any, NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.dates import utc_now
-from candlemill.session import is_broadcastable
+from candlemill.session import is_broadcastable, is_deterministic
 from candlemill.sources.folders import Folder
-from candlemill.tables import Table, to_ddl
+from candlemill.tables import Table
 
 # Streams of one process may feed different tables of the same location.
 _PUBLISHING = threading.Lock()
+# For each session, the location that it follows and what it does when that changes.
+_FOLLOWERS: WeakKeyDictionary[SparkSession, tuple[str, Callable]] = WeakKeyDictionary()
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -77,40 +82,52 @@ class Warehouse:
         """Scan a table that must exist. Declared columns that its files lack are null.
 
         Args:
-            since: The first day that the caller needs. Folders of earlier years are not opened.
+            since: The first day that the caller needs. Folders of earlier months stay closed.
         """
         entries = self._entries(table.name)
         if not entries and not self.holds(table):
-            if table.stand_in and self.holds(table.stand_in):
-                return self.read(table.stand_in, since).select(*table.columns)
             raise FileNotFoundError(f"There is no table {table.name} in {self.root.location}.")
         if since:
-            entries = _touching(entries, range(since.year, date.max.year + 1))
+            first = since.year * 100 + since.month
+            entries = [each for each in entries if (_label_of(each, "month") or first) >= first]
         return self._scan(table, entries)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Scan a table, taking one that does not exist as empty."""
         return self._scan(table, self._entries(table.name))
 
-    def read_years_of(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Scan only those folders of a dated table that may hold the days of ``rows``."""
+    def read_around(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Scan only those sub-folders of a table that ``rows`` would be filed in."""
         entries = self._entries(table.name)
-        if len(set(map(_year_of, entries))) > 1:
-            entries = _touching(entries, _years_in(rows, table))
+        if len({_filed_under(table, entry) for entry in entries}) > 1:
+            entries = _touching(table, entries, _labels_in(rows, table))
         return self._scan(table, entries)
 
     def mark(self, name: str) -> Any:
         """Return the progress note that was last published under ``name``, or None."""
         return self._state["marks"].get(name)
 
+    def follow(self, react: Callable[[Warehouse, Collection[str]], None] | None) -> None:
+        """Call ``react`` with the names of the changed tables whenever this process publishes here.
+
+        A session follows one location at a time, and none after a call with None.
+        """
+        _FOLLOWERS.pop(self.spark, None)
+        if react:
+            _FOLLOWERS[self.spark] = self.root.location, react
+
     def unused_folders(self) -> list[str]:
         """List what was superseded or never published. Ask while no job is writing."""
         used = {entry for entries in self._state["tables"].values() for entry in entries}
-        partly_used = {entry.rpartition("/")[0] for entry in used}
-        candidates = []
-        for write in self.root.matching("*/write-*"):
-            candidates += self.root.matching(f"{write}/*=*") if write in partly_used else [write]
-        return [self.root.path(name) for name in candidates if name not in used]
+        above_used = {str(parent) for entry in used for parent in PurePosixPath(entry).parents}
+        unused, candidates = [], self.root.matching("*/write-*")
+        while candidates:
+            name = candidates.pop()
+            if name in above_used:
+                candidates += self.root.matching(f"{name}/*=*")
+            elif name not in used:
+                unused.append(self.root.path(name))
+        return sorted(unused)
 
     @contextmanager
     def release(self) -> Iterator[Release]:
@@ -119,6 +136,9 @@ class Warehouse:
         yield release
         with _PUBLISHING:
             self._publish(release)
+        for session, (location, react) in list(_FOLLOWERS.items()):
+            if location == self.root.location:
+                react(Warehouse(session, location), release.tables.keys())
 
     def _publish(self, release: Release) -> None:
         latest = self._latest_state()
@@ -130,14 +150,17 @@ class Warehouse:
             "tables": {**latest["tables"], **release.tables},
             "marks": {**latest["marks"], **release.marks},
         }
-        self.root.write_text(f"_releases/{state['number']:010d}.json", json.dumps(state, indent=1))
+        thousands, rest = divmod(state["number"], 1000)
+        name = f"_releases/{thousands:07d}/{rest:03d}.json"
+        self.root.write_text(name, json.dumps(state, indent=1))
         self._state = state
 
     def _latest_state(self) -> dict[str, Any]:
-        name = self.root.last_matching("_releases/*.json")
-        if name is None:
-            return {"number": 0, "tables": {}, "marks": {}}
-        return json.loads(self.root.read_text(name))
+        """Read the newest release, listing a thousand at most. Early ones lie in no sub-folder."""
+        for folder in self.root.matching("_releases/" + "[0-9]" * 7)[::-1] + ["_releases"]:
+            if name := self.root.last_matching(f"{folder}/*.json"):
+                return json.loads(self.root.read_text(name))
+        return {"number": 0, "tables": {}, "marks": {}}
 
     def _entries(self, name: str) -> list[str]:
         if name in self._state["tables"]:
@@ -148,9 +171,7 @@ class Warehouse:
     def _scan(self, table: Table, entries: Sequence[str]) -> DataFrame:
         if not entries:
             return empty_table(self.spark, table)
-        is_export = all(entry.endswith(".parquet") for entry in entries)
-        columns = {**table.columns, **table.export_types} if is_export else table.columns
-        return self.spark.read.schema(to_ddl(columns)).parquet(*map(self.root.path, entries))
+        return self.spark.read.schema(table.ddl).parquet(*map(self.root.path, entries))
 
 
 @dataclasses.dataclass(frozen=True)
@@ -183,6 +204,7 @@ class Release:
         self.warehouse = warehouse
         self.tables: dict[str, list[str]] = {}
         self.marks: dict[str, Any] = {}
+        self.grown: set[Table] = set()
 
     def read(self, table: Table) -> DataFrame:
         """Scan a table as it will be once this release is published."""
@@ -194,32 +216,46 @@ class Release:
         self.tables[table.name] = written.entries
         return written
 
-    def append(self, table: Table, rows: DataFrame) -> Part:
-        """Add ``rows`` to the table, leaving its files alone."""
+    def append(self, table: Table, rows: DataFrame, instead_of: Part | None = None) -> Part:
+        """Add ``rows`` to the table, or put them in the place of an earlier append."""
         written = self._write(table, rows)
-        self.tables[table.name] = self._entries(table) + written.entries
+        gone = instead_of.entries if instead_of else ()
+        kept = [entry for entry in self._entries(table) if entry not in gone]
+        self.tables[table.name] = kept + written.entries
+        self.grown.add(table)
         return written
 
-    def merge(self, table: Table, rows: DataFrame, key: Sequence[str]) -> Merged:
+    def merge(
+        self, table: Table, rows: DataFrame, key: Sequence[str], removing: DataFrame | None = None
+    ) -> Merged:
         """Put ``rows`` in the place of the table's rows with the same key, and add the others.
 
-        Of a dated table at most the years that ``rows`` fall in are rewritten, so a key must never
-        move to another year. Large years that only gain rows are not rewritten at all.
+        At most the sub-folders that ``rows`` fall in are rewritten, so a key must never move to
+        another. Large ones that only gain rows are not rewritten at all.
+
+        Args:
+            removing: Rows whose keys leave the table.
         """
         held = self._entries(table)
         widened = dataclasses.replace(table, columns={**dict(rows.dtypes), **table.columns})
         written = self._write(widened, rows)
-        touched = _touching(held, {_year_of(entry) for entry in written.entries})
-        keys, stored = written.read().select(*key), self.warehouse._scan(table, touched)
-        if any(map(_year_of, touched)) and not is_broadcastable(stored):
+        labels = {_filed_under(table, entry) for entry in written.entries}
+        keys = written.read().select(*key)
+        if removing is not None:
+            labels.update(_labels_in(removing, table) if table.filed_by else [None])
+            keys = keys.union(removing.select(*key))
+        touched = _touching(table, held, labels)
+        is_filed = any(_filed_under(table, entry) is not None for entry in touched)
+        if is_filed and not is_broadcastable(stored := self.warehouse._scan(table, touched)):
             replaced = stored.join(keys, list(key), "left_semi")
-            touched = _touching(touched, _years_in(replaced, table))
+            touched = _touching(table, touched, _labels_in(replaced, table))
 
         kept = [entry for entry in held if entry not in touched]
         if touched:
             survivors = self.warehouse._scan(table, touched).join(keys, list(key), "left_anti")
             kept += self._write(table, survivors).entries
         self.tables[table.name] = kept + written.entries
+        self.grown.add(table)
         return Merged(written, Part(self.warehouse, table, kept))
 
     def split(
@@ -232,27 +268,47 @@ class Release:
     ) -> tuple[Part, Part]:
         """Send each row to ``table`` or ``quarantine`` in one pass over a costly input.
 
-        Both are replaced unless ``append_to`` names them.
+        Both are replaced unless ``append_to`` names them. The rows are written where they are, so
+        a caller with many tasks and months should have gathered them with ``by_folder``.
         """
         routed = rows.select(*{**table.columns, **quarantine.columns}, set_aside.alias("aside"))
-        folder = self._save(table, routed, ["aside"])
-        years = "/year=*" if table.dated_by else ""
+        folder = self._save(table, routed, ["aside"], filed=~F.col("aside"))
 
         def claim(target: Table, side: str) -> Part:
-            entries = self.warehouse.root.matching(f"{folder}/aside={side}{years}")
+            entries = self._written(table, f"{folder}/aside={side}")
             held = self._entries(target) if target in append_to else []
             self.tables[target.name] = held + entries
             return Part(self.warehouse, target, entries)
 
+        self.grown.update(append_to)
         return claim(table, "false"), claim(quarantine, "true")
 
-    def compact(self, table: Table) -> Part:
-        """Rewrite a table that many small appends have scattered, as files of even size."""
-        by_day = [table.dated_by] if table.dated_by else []
-        return self.replace(table, self.read(table).hint("rebalance", *by_day))
+    def include(self, table: Table, part: Table) -> None:
+        """Have ``table`` hold the present rows of ``part``, and no former ones, without a copy."""
+        own = [entry for entry in self._entries(table) if not entry.startswith(f"{part.name}/")]
+        self.tables[table.name] = own + self._entries(part)
+        self.marks[f"{part.name} is part of"] = table.name
+
+    def compact(self, table: Table, most_folders: int = 1) -> None:
+        """Gather each month, or the whole of a small table, that lies in too many folders."""
+        held = self._entries(table)
+        # What ``include`` brought in is compacted with its own table.
+        parts = [name for name in self._names() if self._whole_of(name) == table.name]
+        own = [entry for entry in held if entry.partition("/")[0] not in parts]
+        counts = Counter(_filed_under(table, entry) for entry in own)
+        scattered = [entry for entry in own if counts[_filed_under(table, entry)] > most_folders]
+        if scattered:
+            rows = self.warehouse._scan(table, scattered)
+            gathered = rows if table.filed_by else rows.hint("rebalance")
+            self.append(table, gathered, instead_of=Part(self.warehouse, table, scattered))
+            if whole := self._whole_of(table.name):
+                self.include(dataclasses.replace(table, name=whole), table)
 
     def link(self, table: Table, origin: Warehouse) -> None:
-        """Start the table from the files that another location holds, without copying them."""
+        """Start the table from the files that another location holds, without copying them.
+
+        That location does not know of it, and may list its superseded folders as unused.
+        """
         self.tables[table.name] = origin.folders(table.name)
 
     def replace_files(self, name: str) -> str:
@@ -261,41 +317,67 @@ class Release:
         self.tables[name] = [folder]
         return self.warehouse.root.path(folder)
 
+    def _names(self) -> set[str]:
+        return {*self.tables, *self.warehouse._state["tables"]}
+
+    def _whole_of(self, name: str) -> str | None:
+        note = f"{name} is part of"
+        return self.marks.get(note) or self.warehouse.mark(note)
+
     def _entries(self, table: Table) -> list[str]:
         if table.name in self.tables:
             return self.tables[table.name]
         return self.warehouse._entries(table.name)
 
     def _write(self, table: Table, rows: DataFrame) -> Part:
-        folder = self._save(table, rows.selectExpr(*table.casts), [])
-        entries = self.warehouse.root.matching(f"{folder}/year=*") if table.dated_by else [folder]
-        return Part(self.warehouse, table, entries)
-
-    def _save(self, table: Table, rows: DataFrame, levels: list[str]) -> str:
-        if table.dated_by:
-            levels = [*levels, "year"]
-            rows = rows.withColumn("year", F.year(table.dated_by))
+        rows = rows.selectExpr(*table.casts)
+        # Generated ids are never shuffled: a task that ran again could hand them out differently.
+        if table.filed_by and not table.sorted_by and is_deterministic(rows):
+            rows = by_folder(rows, table.filed_by)
+        return Part(self.warehouse, table, self._written(table, self._save(table, rows, [])))
+
+    def _save(
+        self, table: Table, rows: DataFrame, levels: list[str], filed: Column | None = None
+    ) -> str:
+        if table.filed_by:
+            level, label = table.filed_by[0], F.expr(table.filed_by[1])
+            levels = [*levels, level]
+            rows = rows.withColumn(level, label if filed is None else F.when(filed, label))
         if table.sorted_by:
             rows = rows.sortWithinPartitions(*levels, *table.sorted_by)
         folder = _new_folder(table.name)
         rows.write.partitionBy(levels).parquet(self.warehouse.root.path(folder))
         return folder
 
+    def _written(self, table: Table, folder: str) -> list[str]:
+        below = f"/{table.filed_by[0]}=*" if table.filed_by else ""
+        return self.warehouse.root.matching(folder + below)
+
+
+def by_folder(rows: DataFrame, filed_by: tuple[str, str]) -> DataFrame:
+    """Gather rows by sub-folder, splitting large ones, so that no task writes to all of them."""
+    labelled = rows.withColumn("_folder", F.expr(filed_by[1]))
+    return labelled.hint("rebalance", "_folder").drop("_folder")
+
 
 def _new_folder(name: str) -> str:
     return f"{name}/write-{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
-def _year_of(entry: str) -> int | None:
-    level, _, value = entry.rpartition("/")[2].partition("=")
-    return int(value) if level == "year" and value.isdigit() else None
+def _label_of(entry: str, level: str) -> int | None:
+    name, _, value = entry.rpartition("/")[2].partition("=")
+    return int(value) if name == level and value.isdigit() else None
+
+
+def _filed_under(table: Table, entry: str) -> int | None:
+    return _label_of(entry, table.filed_by[0]) if table.filed_by else None
 
 
-def _years_in(rows: DataFrame, table: Table) -> list[int]:
-    return rows.agg(F.collect_set(F.year(table.dated_by))).first()[0]
+def _labels_in(rows: DataFrame, table: Table) -> list[int]:
+    return rows.agg(F.collect_set(F.expr(table.filed_by[1]))).first()[0]
 
 
-def _touching(entries: Sequence[str], years: Collection[int | None]) -> list[str]:
-    """Keep the folders of these years, and those without a year, which may hold any."""
-    wanted = {None, *years} if years else set()
-    return [entry for entry in entries if _year_of(entry) in wanted]
+def _touching(table: Table, entries: Sequence[str], labels: Collection[int | None]) -> list[str]:
+    """Keep the sub-folders with these labels, and the folders without any, which may hold all."""
+    wanted = {None, *labels} if labels else set()
+    return [entry for entry in entries if _filed_under(table, entry) in wanted]

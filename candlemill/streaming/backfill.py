@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candlemill.session import concurrently
+from candlemill.session import concurrently, materialize
 from candlemill.sources.folders import Folder
 from candlemill.sources.warehouse import Warehouse
 from candlemill.streaming.runner import read_landing
@@ -37,7 +37,7 @@ def backfill(
     """Land tables in consecutive periods, run the job on each, and return the target.
 
     The job stops and restarts between periods. If the backfill is itself interrupted or repeated,
-    it lands only the periods that are still waiting.
+    it lands only the rows that have not landed yet, among them those that the source has gained.
 
     Args:
         arrival: The tables to stream, each with the date or time column that orders it. Rows
@@ -47,7 +47,7 @@ def backfill(
     """
     origin, root = Warehouse(spark, source), Folder(spark, target)
     cuts = [
-        partial(_cut_into_periods, root, table, origin.read(table), column, batches)
+        partial(_waiting_periods, root, table, origin.read(table), column, batches)
         for table, column in arrival.items()
     ]
     waiting = concurrently(spark, *cuts)
@@ -57,23 +57,29 @@ def backfill(
 
     for period in list(zip_longest(*waiting)) or [()]:
         for name in filter(None, period):
-            root.rename(name, name.replace("_waiting", "landing", 1).replace("=", "-"))
+            _, table_name, cut, part = name.split("/")
+            root.rename(name, f"landing/{table_name}/{cut}-{part.replace('=', '-')}")
         start(*streams).awaitTermination()
     return Warehouse(spark, target)
 
 
-def _cut_into_periods(
+def _waiting_periods(
     root: Folder, table: Table, rows: DataFrame, column: str, batches: int
 ) -> list[str]:
-    """Write a table as one folder per period, and return those that have not landed yet."""
+    """Write the rows that no earlier cut has as a folder per period; return all that wait."""
     waiting = f"_waiting/{table.name}"
-    if not root.exists(waiting):
+    periods = f"{waiting}/cut-*/period=*"
+    earlier = root.matching(periods) + root.matching(f"landing/{table.name}/[!_.]*")
+    if earlier:
+        reader = rows.sparkSession.read.schema(table.ddl).option("recursiveFileLookup", True)
+        rows = materialize(rows.exceptAll(reader.parquet(*map(root.path, earlier))), "unlanded")
+    if not (earlier and rows.isEmpty()):
         day = F.unix_date(F.col(column).cast("date"))
         shares = [number / batches for number in range(1, batches)]
         last_days = shares and rows.select(day.alias("day")).approxQuantile("day", shares, 0.01)
         period = sum((F.when(day <= last, 0).otherwise(1) for last in last_days), F.lit(0))
-        draft = f"{waiting}-{uuid.uuid4().hex}"
+        draft = f"{waiting}/draft-{uuid.uuid4().hex}"
         numbered = rows.withColumn("period", F.format_string("%05d", period))
         numbered.write.partitionBy("period").parquet(root.path(draft))
-        root.rename(draft, waiting)
-    return root.matching(f"{waiting}/period=*")
+        root.rename(draft, f"{waiting}/cut-{len(root.matching(f'{waiting}/cut-*')):05d}")
+    return root.matching(periods)

@@ -15,7 +15,7 @@ from candlemill.operators.monitoring import daily_job_counts
 from candlemill.operators.series import active
 from candlemill.operators.stored_indicators import of_type
 from candlemill.plans import stages
-from candlemill.session import concurrently
+from candlemill.session import concurrently, materialize
 from candlemill.sources.warehouse import Release
 from candlemill.streaming.indicators import running_indicators
 from candlemill.streaming.runner import publish_batches
@@ -54,7 +54,8 @@ def start_latest_snapshot(
     """Keep a table of each active stock's newest bar and newest RSI.
 
     Both streams feed one aggregate, so the order of arrival does not matter, and an RSI that comes
-    before its stock's first bar waits in the state. ``stocks`` is a batch DataFrame.
+    before its stock's first bar waits in the state. ``stocks`` is a batch DataFrame. A batch
+    merges in only the stocks that it moved, and those whose entry in ``stocks`` has changed.
     """
     bars = prices.select(
         "stock_id", F.struct("price_date", "price_id", "close_price", "volume").alias("bar")
@@ -69,30 +70,45 @@ def start_latest_snapshot(
     )
 
     def apply(release: Release, batch: DataFrame) -> None:
-        # An inner join to an empty list would skip the batch, and with it the saving of its state.
-        rows = batch.join(active(stocks), "stock_id", "left").select(
+        moved = batch.select(
             "stock_id",
-            "symbol",
             "bar.*",
             F.col("strength.indicator_date").alias("rsi_date"),
             F.col("strength.indicator_value").alias("rsi"),
         )
+        moved = materialize(moved.drop("price_id"), "moved-stocks")
+        # Hidden rows wait for a first bar, or for their stock to be listed as active.
+        held = release.read(LATEST_SNAPSHOT).unionByName(release.read(HIDDEN_FROM_SNAPSHOT))
+        symbols = active(stocks).select("stock_id", F.col("symbol").alias("listed_as"))
+        relisted = (
+            held.join(symbols, "stock_id", "left")
+            .where(~F.col("symbol").eqNullSafe(F.col("listed_as")))
+            .join(moved, "stock_id", "left_anti")
+            .drop("symbol")
+        )
+        changed = moved.join(symbols, "stock_id", "left").unionByName(relisted)
+        changed = materialize(changed.withColumnRenamed("listed_as", "symbol"), "snapshot-changes")
         is_hidden = F.col("symbol").isNull() | F.col("price_date").isNull()
-        release.split(rows, is_hidden, LATEST_SNAPSHOT, HIDDEN_FROM_SNAPSHOT)
+        shown, hidden = changed.where(~is_hidden), changed.where(is_hidden)
+        concurrently(
+            batch.sparkSession,
+            lambda: release.merge(LATEST_SNAPSHOT, shown, ["stock_id"], removing=hidden),
+            lambda: release.merge(HIDDEN_FROM_SNAPSHOT, hidden, ["stock_id"], removing=shown),
+        )
 
-    return publish_batches(newest, target, "latest_snapshot", apply, "complete", every)
+    return publish_batches(newest, target, "latest_snapshot", apply, "update", every)
 
 
 def start_clean_bars(raw: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Log invalid bars, and merge the valid ones into a table of one bar per stock and day.
 
     The table itself is the state: only bars that are new or beat the held one are written, and
-    only their years are read and rewritten.
+    only their months are read and rewritten.
     """
 
     def merge(release: Release, batch: DataFrame) -> None:
         valid = cleaning.valid_bars(batch)
-        held = release.warehouse.read_years_of(VALID_BARS, valid)
+        held = release.warehouse.read_around(VALID_BARS, valid)
         release.merge(VALID_BARS, cleaning.improvements(valid, held), BAR_KEY)
 
     def apply(release: Release, batch: DataFrame) -> None:

@@ -12,6 +12,8 @@ from candlemill.sources.warehouse import Release, Warehouse
 from candlemill.tables import Table
 
 HOURLY = "1 hour"
+# Every batch adds a folder. A month that has gathered more than this many is compacted.
+MOST_FOLDERS = 100
 
 
 def read_landing(
@@ -50,6 +52,8 @@ def publish_batches(
         if published is None or number > published:
             with warehouse.release() as release:
                 apply(release, batch)
+                for table in list(release.grown):
+                    release.compact(table, MOST_FOLDERS)
                 release.marks[name] = number
         elif number == published:
             # Stateful operators save their state only when the batch is run through.

@@ -28,20 +28,16 @@ class Table:
 
     Attributes:
         columns: SQL type by column name, in order.
-        dated_by: The date column of a table that is stored in yearly folders.
+        filed_by: For a large table, the name and the integer SQL expression of its sub-folders.
         sorted_by: The order of the rows within each file, if it is promised.
         defaults: The values of columns that a new row leaves out, where they are not null.
-        export_types: Columns whose type is narrower in a plain Parquet export of the table.
-        stand_in: A table with the same columns or more, which is read where this one is missing.
     """
 
     name: str
     columns: Mapping[str, str]
-    dated_by: str | None = None
+    filed_by: tuple[str, str] | None = None
     sorted_by: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
-    export_types: Mapping[str, str] = field(default_factory=dict)
-    stand_in: Table | None = None
 
     @property
     def id_column(self) -> str:
@@ -63,6 +59,11 @@ def _typed(sql_type: str, *names: str) -> dict[str, str]:
     return dict.fromkeys(names, sql_type)
 
 
+def month_of(day: str) -> tuple[str, str]:
+    """File a table by the month of a date column, as in ``month=202506``."""
+    return "month", f"year({day}) * 100 + month({day})"
+
+
 _BAR_VALUES = {**_typed(PRICE, *OHLC), "volume": "bigint"}
 _STAMPS = _typed(TIME, "created_at", "updated_at")
 _RUN_COUNTERS = (
@@ -111,7 +112,7 @@ DAILY_PRICES = Table(
         "price_change_pct": "decimal(10,4)",
         **_STAMPS,
     },
-    dated_by="price_date",
+    filed_by=month_of("price_date"),
 )
 
 TECHNICAL_INDICATORS = Table(
@@ -126,7 +127,7 @@ TECHNICAL_INDICATORS = Table(
         "series_type": "string",
         "created_at": TIME,
     },
-    dated_by="indicator_date",
+    filed_by=month_of("indicator_date"),
 )
 
 MARKET_OVERVIEW = Table(
@@ -165,7 +166,6 @@ RUN_LOG = Table(
         "attempt": "int",
     },
     defaults=dict.fromkeys(_RUN_COUNTERS, 0),
-    export_types=_typed("int", *_RUN_COUNTERS),
 )
 
 QUALITY_LOG = Table(
@@ -179,7 +179,6 @@ QUALITY_LOG = Table(
         "error_details": "string",
         "check_timestamp": TIME,
     },
-    export_types=_typed("int", *_CHECK_COUNTERS),
 )
 
 STOCK_FACTS = (DAILY_PRICES, TECHNICAL_INDICATORS, MARKET_OVERVIEW)
@@ -210,7 +209,23 @@ _RAW_BAR = {
 
 EXTRACTED_BARS = Table("extracted_bars", {"response_id": "bigint", **_RAW_BAR})
 
-RAW_PRICES = Table("raw_prices", _RAW_BAR, stand_in=EXTRACTED_BARS)
+# The bars of every route: the extracted ones are part of it, and imported files are appended.
+RAW_PRICES = Table("raw_prices", _RAW_BAR)
+
+STAGING_LINES = Table(
+    "staging_lines", {"file_name": "string", "line_no": "bigint", "line_text": "string"}
+)
+
+STAGED_RUNS = Table(
+    "staged_runs",
+    {
+        "execution_id": "bigint",
+        **_typed("string", "job_name", "transformation_name", "execution_type"),
+        **_typed(TIME, "start_time", "end_time"),
+        "duration_seconds": "int",
+        **_typed("string", "status", "server_name"),
+    },
+)
 
 STOCK_CHANGES = Table(
     "stock_changes",
@@ -266,20 +281,26 @@ WIDE_INDICATORS = Table("wide_indicators", {**CLEAN_BARS.columns, **INDICATOR_CO
 BAR_INDICATORS = Table(
     "bar_indicators",
     {"stock_id": "bigint", "price_date": "date", "close_price": PRICE, **INDICATOR_COLUMNS},
-    dated_by="price_date",
+    filed_by=month_of("price_date"),
 )
 
+IMPORTED_BARS = Table("imported_bars", _RAW_BAR)
+
+CHANGED_BARS = Table("changed_bars", {**DAILY_PRICES.columns, "outcome": "string"})
+
+RECOMPUTED_INDICATORS = Table("recomputed_indicators", BAR_INDICATORS.columns)
+
 INDICATOR_STATES = Table(
     "indicator_states",
     {"stock_id": "bigint", "price_date": "date", "checksum": "bigint", "state": "string"},
 )
 
 VALID_BARS = Table(
-    "valid_bars", {**RAW_PRICES.columns, "price_date": "date"}, dated_by="price_date"
+    "valid_bars", {**RAW_PRICES.columns, "price_date": "date"}, filed_by=month_of("price_date")
 )
 
 PRICE_ARCHIVE = Table(
-    "price_archive", DAILY_PRICES.columns, dated_by="price_date", sorted_by=BAR_KEY
+    "price_archive", DAILY_PRICES.columns, filed_by=("year", "year(price_date)"), sorted_by=BAR_KEY
 )
 
 LATEST_SNAPSHOT = Table(
@@ -293,6 +314,7 @@ LATEST_SNAPSHOT = Table(
         "rsi_date": "date",
         "rsi": PRICE,
     },
+    filed_by=("shard", "pmod(stock_id div 4096, 256)"),
 )
 
 RUN_MONITOR = Table(
@@ -304,9 +326,17 @@ RUN_MONITOR = Table(
         **_typed("bigint", "records_processed", "records_rejected"),
         "max_duration_seconds": "int",
     },
-    dated_by="run_date",
+    filed_by=month_of("run_date"),
 )
 
+# What makes maintenance safe to repeat: the requests dealt with, and the work that they left.
+
+HANDLED_CORRECTIONS = Table("handled_corrections", {"correction_id": "bigint"})
+
+HANDLED_STOCK_CHANGES = Table("handled_stock_changes", {"change_id": "bigint"})
+
+PENDING_REPAIRS = Table("pending_repairs", {"stock_id": "bigint", "first_changed_date": "date"})
+
 # Quarantines: what a job set aside, and why.
 
 FAILED_REPLIES = Table("failed_replies", {**API_RESPONSES.columns, "reason": "string"})
@@ -315,20 +345,16 @@ UNREADABLE_LINES = Table("unreadable_lines", _typed("string", "file_path", "line
 
 REJECTED_BARS = Table("rejected_bars", {**RAW_PRICES.columns, "validation_message": "string"})
 
-REJECTED_PRICES = Table("rejected_prices", {**CLEAN_BARS.columns, "reason": "string"})
+# A number that is too wide for its column is null there, and whole in ``rejected_value``.
+_REJECTION = {"rejected_value": "double", "reason": "string"}
 
-REJECTED_INDICATORS = Table(
-    "rejected_indicators",
-    {
-        "stock_id": "bigint",
-        "indicator_date": "date",
-        "indicator_type": "string",
-        "indicator_value": "double",
-        "time_period": "int",
-        "series_type": "string",
-        "created_at": TIME,
-        "reason": "string",
-    },
+REJECTED_PRICES = Table("rejected_prices", {**DAILY_PRICES.columns, **_REJECTION})
+
+REJECTED_INDICATORS = Table("rejected_indicators", {**TECHNICAL_INDICATORS.columns, **_REJECTION})
+
+REJECTED_PRICE_FIELDS = Table(
+    "rejected_price_fields",
+    {"price_id": "bigint", "stock_id": "bigint", "price_date": "date", **_REJECTION},
 )
 
 REFUSED_STOCK_CHANGES = Table(
@@ -339,6 +365,8 @@ REFUSED_CORRECTIONS = Table(
     "refused_corrections", {**PRICE_CORRECTIONS.columns, "reason": "string"}
 )
 
-HIDDEN_FROM_SNAPSHOT = Table("hidden_from_snapshot", LATEST_SNAPSHOT.columns)
+HIDDEN_FROM_SNAPSHOT = Table(
+    "hidden_from_snapshot", LATEST_SNAPSHOT.columns, filed_by=LATEST_SNAPSHOT.filed_by
+)
 
 LATE_BARS = Table("late_bars", {"stock_id": "bigint", "price_date": "date", "close_price": PRICE})

@@ -1,5 +1,8 @@
 """Which SQL statement each job must agree with, and on what."""
 
+import threading
+from contextlib import nullcontext
+
 from candlemill.cli import all_jobs
 from candlemill.statements import statement
 from tests.support import assert_same_rows, run_sql
@@ -12,15 +15,19 @@ WITHOUT_STATEMENT = {
     "approx_return_quantiles",
     "approx_run_durations",
     "check_price_keys",
-    "check_run_constraints",
     "clipped_volatility",
+    "compact_tables",
     "create_warehouse_from_database",
     "daily_market_load",
     "fetch_live_quotes",
     "import_raw_price_files",
+    "log_job_progress",
     "predict_next_direction",
 }
 STATED_JOBS = [name for name in JOBS if name not in WITHOUT_STATEMENT]
+# These define the same views and functions in the session, so they must take turns.
+SQL_OBJECT_JOBS = {"create_warehouse", "latest_price_lookup_in_sql", "query_live_warehouse"}
+_SQL_OBJECTS = threading.Lock()
 
 STATEMENT_NAMES = {
     "preview_clean_bars": "clean_daily_bars",
@@ -40,9 +47,13 @@ GENERATED_COLUMNS = {
 
 # Unrounded aggregates, whose last digits depend on the order of addition. All else is exact.
 UNROUNDED_COLUMNS = {
+    "backtest_signals": ["final_wealth", "worst_peak_ratio", "hold_wealth"],
     "cluster_risk_profiles": ["avg_return", "volatility", "log_volume"],
+    "correlated_peers": ["correlation"],
     "forecast_volatility": ["intercept", "slope", "recent_volatility", "forecast"],
+    "market_beta": ["beta", "alpha", "correlation"],
     "moving_average_asof": ["moving_average"],
+    "query_live_warehouse": ["moving_average", "avg_price"],
     "run_summary": ["avg_duration_seconds"],
     "sector_breadth": ["avg_return"],
     "stock_performance": ["avg_price", "avg_volume", "avg_daily_return"],
@@ -51,7 +62,8 @@ UNROUNDED_COLUMNS = {
 
 def assert_job_agrees(spark, folder, name):
     """Run a job and its statement over the same tables, and compare their types and rows."""
-    actual = JOBS[name](spark, folder).drop(*GENERATED_COLUMNS.get(name, ())).toArrow()
+    with _SQL_OBJECTS if name in SQL_OBJECT_JOBS else nullcontext():
+        actual = JOBS[name](spark, folder).drop(*GENERATED_COLUMNS.get(name, ())).toArrow()
     expected = run_sql(folder, statement(STATEMENT_NAMES.get(name, name)))
     assert {field.name: field.type for field in actual.schema} == {
         field.name: field.type for field in expected.schema

@@ -19,6 +19,8 @@ INPUT_TABLES = (
     tables.STOCK_CHANGES,
     tables.PRICE_CORRECTIONS,
     tables.PRICE_LOOKUPS,
+    tables.STAGING_LINES,
+    tables.STAGED_RUNS,
 )
 
 SYMBOLS = [
@@ -51,6 +53,8 @@ def write_odd_tables(folder, seed=7):
         tables.PRICE_CORRECTIONS: _corrections(chance, prices),
         tables.PRICE_LOOKUPS: _lookups(chance),
     }
+    content[tables.STAGED_RUNS] = content[tables.RUN_LOG][:30] * 2
+    content[tables.STAGING_LINES] = _staging_lines()
     for table, rows in content.items():
         chance.shuffle(rows)
         export(folder, table, rows)
@@ -78,6 +82,7 @@ def _stocks(chance):
             "symbol": symbol,
             "company_name": NAMES[stock_id % len(NAMES)],
             "sector": SECTORS[stock_id % len(SECTORS)],
+            "industry": {5: None, 11: "Mills "}.get(stock_id, "Mills"),
             "is_active": {9: False, 12: None}.get(stock_id, True),
             "updated_at": _sometimes(chance, _moment(chance)),
         }
@@ -287,3 +292,17 @@ def _lookups(chance):
         }
         for number in range(200)
     ]
+
+
+def _staging_lines():
+    texts = [
+        "1;A;2025-09-01;1;2;1;1.5;1.000;2025/09/02 08:00:00.000",
+        "1;A;2025-09-01;1;2;1;1.25;7;",
+        "1;A;2025-09-02;1;2;1;.5;7;",
+        "11;ONE;2025-09-02;1;2;1;2;;",
+        ";A;2025-09-03;1;2;1;2;7;",
+        "too;few",
+        "",
+        None,
+    ]
+    return [{"file_name": "odd.csv", "line_no": n, "line_text": t} for n, t in enumerate(texts, 1)]

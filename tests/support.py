@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -71,9 +72,12 @@ def day(number):
 def arrow_table(table, rows):
     """Type rows, given as dicts, by a declared table; the columns that they leave out are null."""
     columns = {}
-    for name, kind in {**table.columns, **table.export_types}.items():
+    for name, kind in table.columns.items():
         values = [row.get(name) for row in rows]
-        if kind.startswith("decimal"):
+        if name.startswith("records_"):
+            # Exports hold the logs' counters in 32 bits.
+            columns[name] = pa.array(values, pa.int32())
+        elif kind.startswith("decimal"):
             precision, scale = map(int, kind[8:-1].split(","))
             exact = [None if value is None else Decimal(str(value)) for value in values]
             columns[name] = pa.array(exact, pa.decimal128(precision, scale))
@@ -126,6 +130,21 @@ def history(stock_id, closes, start=0):
     ]
 
 
+def shuffled_rows(spark, action):
+    """Run an action, and return how many rows its stages wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def records(result):
     """Return a DataFrame's rows as dicts."""
     return result.toArrow().to_pylist()

@@ -192,5 +192,6 @@ def test_row_counts_of_eleven_stocks_with_a_hundred_bars(spark, labels, loaded,
     bars = [bar for stock_id in range(11) for bar in history(stock_id, range(1, 101))]
     stocks = frame(spark, STOCKS, [stock(stock_id, "A") for stock_id in range(11)])
     wide = indicators.indicator_table(frame(spark, CLEAN_BARS, bars))
-    rows, rejects = loading.indicator_rows(wide, stocks, labels)
+    shaped = loading.indicator_rows(wide, stocks, labels)
+    rows, rejects = shaped.where("reason IS NULL"), shaped.where("reason IS NOT NULL")
     assert (len(set(values(rows, "indicator_id"))), rejects.count()) == (loaded, rejected)

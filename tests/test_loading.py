@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from candlemill import tables
+from candlemill.plans import stages
 from candlemill.plans.context import DEFAULT_RUN_TIME, continue_from
 from candlemill.plans.loading import jobs
 from candlemill.plans.loading.daily import FailedRepliesError, run_market_load, stage_attempts
+from candlemill.plans.maintenance.jobs import upsert_daily_prices
 from candlemill.plans.monitoring.jobs import failed_runs
 from candlemill.plans.reports import jobs as reports
 from candlemill.sources.database import Database
@@ -76,8 +78,10 @@ def test_a_failed_load_keeps_the_old_tables_and_resumes(spark, small_sample, tar
         (1, "load", "FAILED"),
         (2, "load", "SUCCESS"),
     ]
-    assert values(resumed.read(tables.RUN_LOG), "execution_id") == [1, 2, 3, 4, 5]
-    assert values(failed_runs(spark, target), "error_message") == ["OSError: power cut"]
+    assert values(resumed.read(tables.RUN_LOG), "execution_id") == [1, 2, 3, 4, 5, 6, 7]
+    jobs_logged = resumed.read(tables.RUN_LOG).where("execution_type = 'JOB'")
+    assert values(jobs_logged, "attempt", "status") == [(1, "FAILED"), (2, "SUCCESS")]
+    assert values(failed_runs(spark, target), "error_message") == ["OSError: power cut"] * 2
     for table in (DAILY_PRICES, TECHNICAL_INDICATORS, tables.REJECTED_BARS, tables.FAILED_REPLIES):
         ids = ("price_id", "indicator_id")
         assert_same_rows(resumed.read(table).drop(*ids), unbroken.read(table).drop(*ids))
@@ -112,7 +116,7 @@ def test_failures_of_earlier_days_can_be_left_behind(spark, source, target):
 def test_a_second_run_leaves_the_same_tables(spark, small_sample, target):
     first = jobs.daily_market_load_of_good_replies(spark, small_sample, target)
     assert_same_rows(jobs.daily_market_load_of_good_replies(spark, small_sample, target), first)
-    assert read_table(spark, target, tables.RUN_LOG).count() == 8
+    assert read_table(spark, target, tables.RUN_LOG).count() == 10
 
 
 def test_a_price_load_sets_aside_what_the_table_cannot_hold(spark, source, target):
@@ -133,6 +137,81 @@ def test_a_price_load_sets_aside_what_the_table_cannot_hold(spark, source, targe
     assert values(rejects, "close_price", "reason") == [
         (5, "UNKNOWN_STOCK"), (101, "TOO_WIDE daily_return")
     ]
+    assert values(rejects, "rejected_value") == [10_000, None]
+
+
+def test_the_log_shows_a_running_job_and_then_completes_the_same_rows(spark, small_sample, target):
+    rows = jobs.log_job_progress(spark, small_sample, target).collect()
+    during, after = (
+        {row.transformation_name: row for row in rows if row.moment == moment}
+        for moment in ("DURING", "AFTER")
+    )
+    assert {name: row.status for name, row in during.items()} == {
+        None: "RUNNING", "extract": "SUCCESS", "clean": "SUCCESS", "indicators": "RUNNING"
+    }
+    assert during[None][-5:] == during["indicators"][-5:] == (None, None, 0, 0, 0)
+    assert len(rows) == 9 and {row.status for row in after.values()} == {"SUCCESS"}
+    assert all(row.execution_id == after[name].execution_id for name, row in during.items())
+    job = after.pop(None)
+    rejected = sum(row.records_rejected for row in after.values())
+    assert job[-3:] == (after["extract"].records_read, after["load"].records_inserted, rejected)
+    assert job.start_time <= after["extract"].start_time < after["load"].end_time <= job.end_time
+
+    log, earlier = (read_table(spark, place, tables.RUN_LOG) for place in (target, small_sample))
+    assert_same_rows(log.where(log.execution_id < job.execution_id), earlier)
+    assert log.count() == earlier.count() + 5
+
+
+def test_a_killed_run_leaves_its_running_rows(spark, small_sample, target):
+    def kill(stage):
+        raise SystemExit
+
+    with pytest.raises(SystemExit):
+        load(spark, small_sample, target, watch=kill)
+    log = read_table(spark, target, tables.RUN_LOG)
+    assert values(log, "transformation_name", "status") == [
+        ("extract", "RUNNING"), (None, "RUNNING")
+    ]
+
+
+def test_the_nightly_merge_fails_whole_resumes_and_repeats(
+    spark, small_sample, target, monkeypatch
+):
+    both = (DAILY_PRICES, TECHNICAL_INDICATORS)
+    with monkeypatch.context() as broken, pytest.raises(TypeError):
+        broken.setattr(stages, "refresh_price_fields", None)
+        jobs.incremental_market_load(spark, small_sample, target)
+    for table in both:
+        assert_same_rows(read_table(spark, target, table), read_table(spark, small_sample, table))
+
+    database = Database.in_process(spark, label=target)
+    resumed = jobs.incremental_market_load(spark, small_sample, target, database=database)
+    assert_same_rows(resumed, run_sql(small_sample, statement("incremental_market_load")))
+    first = Warehouse(spark, target)
+    attempt = first.read(tables.RUN_LOG).where("attempt = 2")
+    assert values(attempt, "transformation_name") == ["copy", "load", None]
+
+    again = jobs.incremental_market_load(spark, small_sample, target)
+    assert set(values(again, "outcome")) == {"UNCHANGED"}
+    for table in both:
+        ids = values(first.read(table), table.id_column)
+        assert len(set(ids)) == len(ids)
+        assert_same_rows(read_table(spark, target, table), first.read(table))
+        assert_same_rows(database.read(spark, table.name), first.read(table))
+
+
+def test_views_and_functions_follow_a_load(spark, source, target):
+    export(source, STOCKS, [stock(1, "ABC")])
+    export(source, DAILY_PRICES, history(1, [7.5]))
+    export(source, tables.RAW_PRICES, [raw_bar()])
+    asked = """
+        SELECT close_price, calculate_moving_average(1, DATE '2030-01-01', 5)
+        FROM vw_latest_prices JOIN get_latest_price('ABC') USING (close_price)
+    """
+    jobs.create_warehouse(spark, source, target)
+    assert tuple(spark.sql(asked).first()) == (7.5, 7.5)
+    upsert_daily_prices(spark, source, target)
+    assert tuple(spark.sql(asked).first()) == (10.5, 9)
 
 
 def test_sql_users_get_the_same_answers_as_the_jobs(spark, source, target):

@@ -21,6 +21,7 @@ from candlemill.tables import BAR_INDICATORS, DAILY_PRICES, OHLC, OHLCV, STOCKS
 from tests.support import (
     FETCHED,
     assert_same_rows,
+    configured,
     day,
     export,
     frame,
@@ -103,6 +104,82 @@ def test_updates_set_only_what_they_name_and_may_work_in_place(spark, source):
     assert refusals(spark, source) == [(4, "TOO_LONG currency"), (5, "UNKNOWN symbol")]
 
 
+def test_the_id_of_a_deleted_stock_is_never_given_out_again(spark, source):
+    export(source, STOCKS, [stock(1, "A"), stock(2, "B")])
+    for table in tables.STOCK_FACTS:
+        export(source, table, [])
+    export(source, tables.STOCK_CHANGES, [change(1, "DELETE", "B"), change(2, "INSERT", "C")])
+    jobs.delete_stocks_cascade(spark, source, source)
+    listed = jobs.insert_stocks(spark, source, source)
+    assert values(listed, "stock_id", "symbol") == [(1, "A"), (3, "C")]
+
+
+def test_a_feed_is_replayed_in_time_order_and_only_once(spark, source, target):
+    export(source, STOCKS, [stock(1, "A", sector="Old"), stock(2, "B", sector="Old")])
+    export(source, DAILY_PRICES, history(1, [5, 6]) + history(2, [5]) + history(9, [5]))
+    export(source, tables.TECHNICAL_INDICATORS, [])
+    export(source, tables.MARKET_OVERVIEW, [])
+    feed = [
+        change(1, "INSERT", "B", hour=3),
+        change(2, "DELETE", "B", hour=1),
+        change(3, "UPDATE", "B", hour=0, industry="Lost"),
+        change(4, "UPDATE", "B", hour=2, sector="Nobody's"),
+        change(5, "UPDATE", "B", hour=4, currency="EUR"),
+        change(6, "INSERT", "A"),
+        change(7, "delete", "A"),
+        change(8, "DELETE", None),
+        *(change(n, ("INSERT", "DELETE")[n % 2], "HOT") for n in range(10, 3010)),
+    ]
+    export(source, tables.STOCK_CHANGES, feed)
+    shown = ("stock_id", "symbol", "sector", "industry", "currency", "is_new", "price_rows")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert values(jobs.replay_stock_changes(spark, source, target), *shown) == [
+            (1, "A", "Old", None, None, False, 2),
+            (10, "B", None, None, "EUR", True, 0),
+        ]
+    assert values(read_table(spark, target, DAILY_PRICES), "stock_id") == [1, 1, 9]
+
+    more = [change(4000, "DELETE", "B", hour=5), change(4001, "INSERT", "C", hour=5)]
+    for known in (more[:1], more):
+        export(source, tables.STOCK_CHANGES, feed + known)
+        listed = jobs.replay_stock_changes(spark, source, target)
+    assert values(listed, "stock_id", "symbol") == [(1, "A"), (11, "C")]
+    assert refusals(spark, target) == [
+        (4, "UNKNOWN symbol"),
+        (6, "ALREADY_STORED symbol"),
+        (7, "UNKNOWN change_type"),
+        (8, "UNKNOWN symbol"),
+    ]
+
+
+def test_a_second_run_of_corrections_changes_nothing_and_one_rewrites_one_month(spark, source):
+    with Warehouse(spark, source).release() as release:
+        january, *others = release.replace(
+            DAILY_PRICES, frame(spark, DAILY_PRICES, history(1, [10] * 70))
+        ).entries
+    requests = [correction(1, close_price=15), correction(2, high_price=20)]
+    export(source, tables.PRICE_CORRECTIONS, requests)
+    for _ in range(2):
+        bar = jobs.apply_price_corrections(spark, source, source).where("high_price = 20")
+        assert values(bar, "price_date", "close_price") == [(day(0), 10)]
+    assert values(read_table(spark, source, tables.REFUSED_CORRECTIONS), "correction_id") == [1]
+    held = "\n".join(Warehouse(spark, source).folders("daily_prices"))
+    assert january not in held and len(others) == 2 and all(month in held for month in others)
+
+
+def test_a_return_too_wide_to_store_is_quarantined_in_full(spark, source, target):
+    export(source, DAILY_PRICES, history(1, [10, 2000, 3000]))
+    for _ in range(2):
+        refreshed = jobs.refresh_price_fields(spark, source, target)
+        assert values(
+            refreshed, "close_price", "daily_return"
+        ) == [(10, 0), (2000, None), (3000, 50)]
+        rejected = read_table(spark, target, tables.REJECTED_PRICE_FIELDS)
+        assert values(rejected, "price_date", "rejected_value", "reason") == [
+            (day(1), 19_900, "TOO_WIDE daily_return")
+        ]
+
+
 def test_partial_rows_get_defaults_but_keep_their_nulls(spark):
     partial = spark.createDataFrame([("smoke", None)], "job_name string, records_read int")
     existing = frame(spark, tables.RUN_LOG, [{"execution_id": 8}])
@@ -251,6 +328,30 @@ def test_new_days_may_be_appended_in_several_runs(spark, source, target):
     assert_same_rows(read_table(spark, target, BAR_INDICATORS), expected)
 
 
+def test_separate_deliveries_give_the_rows_of_a_single_one(spark, source, target):
+    bars = history(1, CLOSES)
+    export(source, DAILY_PRICES, bars[:40])
+    for start in (40, 50, 60):
+        export(source, tables.RAW_PRICES, as_raw(bars[start : start + 10]))
+        indicator_jobs.append_new_indicators(spark, source, target)
+    expected = full_recomputation(spark, bars).where(f"price_date >= '{day(40)}'")
+    assert_same_rows(read_table(spark, target, BAR_INDICATORS), expected)
+
+
+def test_a_day_that_is_delivered_late_waits_for_a_repair(spark, source, target):
+    bars = history(1, CLOSES)
+    export(source, DAILY_PRICES, bars[:40])
+    export(source, tables.PRICE_CORRECTIONS, [])
+    for delivery in (bars[40:45] + bars[46:60], bars[45:46], None, bars[60:]):
+        if delivery:
+            export(source, tables.RAW_PRICES, as_raw(delivery))
+            indicator_jobs.append_new_indicators(spark, source, target)
+        else:
+            assert indicator_jobs.repair_indicators(spark, source, target).count() == 15
+    expected = full_recomputation(spark, bars).where(f"price_date >= '{day(40)}'")
+    assert_same_rows(read_table(spark, target, BAR_INDICATORS), expected)
+
+
 def as_raw(bars):
     return [raw_bar(**bar | {"price_date": str(bar["price_date"])}) for bar in bars]
 
@@ -279,7 +380,10 @@ def test_a_saved_state_is_used_only_while_the_stored_history_matches_it(spark, s
     assert set(values(rows.exceptAll(expected), "stock_id")) == {1, 3}
 
 
-def test_a_repair_leaves_the_table_as_a_full_recomputation_would(spark, source, target):
+@pytest.mark.parametrize("corrected_in", [None, "source", "target"])
+def test_a_repair_leaves_the_table_as_a_full_recomputation_would(
+    spark, source, target, corrected_in
+):
     bars = history(1, CLOSES) + history(2, CLOSES)
     with Warehouse(spark, target).release() as release:
         release.replace(BAR_INDICATORS, full_recomputation(spark, bars))
@@ -290,6 +394,8 @@ def test_a_repair_leaves_the_table_as_a_full_recomputation_would(spark, source,
         correction(3, stock_id=2, **dict.fromkeys(OHLC, CLOSES[0])),
     ]
     export(source, tables.PRICE_CORRECTIONS, requests)
+    if corrected_in:
+        jobs.apply_price_corrections(spark, source, source if corrected_in == "source" else target)
 
     repaired = indicator_jobs.repair_indicators(spark, source, target)
     assert values(repaired, "stock_id", "first_changed_date") == [(1, day(60))] * 10

@@ -2,12 +2,13 @@
 
 from decimal import Decimal
 
+from candlemill.plans import stages
 from candlemill.plans.extraction import jobs
 from candlemill.sources.delimited import RAW_LAYOUT, read_delimited
 from candlemill.sources.replies import classify_replies, explode_bars
 from candlemill.sources.warehouse import Warehouse
-from candlemill.tables import API_RESPONSES, FAILED_REPLIES, RAW_PRICES
-from tests.support import FETCHED, assert_same_rows, frame, values
+from candlemill.tables import API_RESPONSES, FAILED_REPLIES, RAW_PRICES, STOCKS
+from tests.support import FETCHED, assert_same_rows, configured, frame, values
 
 GOOD = '{"Time Series (Daily)": {"2025-01-02": {"4. close": "1.5"}}}'
 
@@ -26,6 +27,9 @@ def test_each_kind_of_body_gets_its_reason(spark):
     broken = [None, "", " ", "null", "1", '"text"', f"[{GOOD}]", "<html></html>", "{'a': 1}"]
     broken += [GOOD[:-1], GOOD[:30], GOOD + "}", GOOD + " x", GOOD + GOOD, f"{GOOD},{GOOD}"]
     broken += [GOOD + "]}", '{"a": NaN}', '{"a": 1,}', series("tru")]
+    broken += [
+        GOOD + '],"x":[1', GOOD + '],"closed":true} <html>', f'{GOOD}],"values":[{{}},{GOOD}'
+    ]
     lacking = ["{}", '{"time series (daily)": {"a": {}}}', f'{{"inner": {GOOD}}}']
     lacking += [series(value) for value in ("null", "1", '""', '"{}"', "[]", '[{"a": {}}]')]
     good = [GOOD, f" \n{GOOD}\t", series('{"no day": 5}'), series('{"": null}')]
@@ -66,8 +70,10 @@ def test_members_that_are_no_fitting_number_give_null(spark):
         "42": (42, 42),
         '"100000000000"': (None, 10**11),
         f'"{2**63}"': (None, None),
+        '"15e-0001"': (Decimal("1.5"), None),
+        **dict.fromkeys(['"1e-1000"', '"-.5E-99999999"', f'"1e-{"9" * 30}"'], (0, None)),
         **dict.fromkeys(
-            ['"1e-99999999"', '"NaN"', '""', '"1,5"', "null", "true", "[1]"], (None, None)
+            ['"xe-1000"', '"NaN"', '""', '"1,5"', "null", "true", "[1]"], (None, None)
         ),
     }
     bodies = [series(f'{{"d": {{"4. close": {text}, "5. volume": {text}}}}}') for text in expected]
@@ -86,3 +92,22 @@ def test_extraction_stages_files_and_quarantines_bodies(spark, small_sample, tar
     failed = warehouse.read(FAILED_REPLIES).drop("reason")
     assert failed.count() > 0
     assert failed.exceptAll(Warehouse(spark, small_sample).read(API_RESPONSES)).isEmpty()
+
+
+def test_extracted_and_imported_bars_share_the_raw_table(spark, small_sample, target, tmp_path):
+    extracted = jobs.extract_daily_bars(spark, small_sample, target).count()
+    (tmp_path / "one.csv").write_text("1;A;1999-01-04;1;2;1;1.5;7;2025/07/01 08:00:00.000\n")
+    jobs.import_raw_price_files(spark, str(tmp_path / "one.csv"), target)
+    assert Warehouse(spark, target).read(RAW_PRICES).count() == extracted + 1
+    jobs.extract_daily_bars(spark, small_sample, target)
+    assert Warehouse(spark, target).read(RAW_PRICES).count() == extracted + 1
+
+
+def test_bodies_are_parsed_before_any_shuffle_if_nothing_can_be_broadcast(spark, small_sample):
+    origin = Warehouse(spark, small_sample)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        followed = origin.read(STOCKS).select("stock_id")
+        parsed = stages._parsed_for_active_stocks(origin.read(API_RESPONSES), followed)
+        plan = parsed._jdf.queryExecution().executedPlan().toString()
+    below_parsing = plan[plan.index("Generate") : plan.index("FileScan")]
+    assert "from_json" in below_parsing and "Exchange" not in below_parsing

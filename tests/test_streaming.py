@@ -13,7 +13,7 @@ from candlemill import tables
 from candlemill.operators.indicators import with_indicators
 from candlemill.sources.folders import Folder
 from candlemill.sources.warehouse import Warehouse, read_table
-from candlemill.streaming import feeds, jobs
+from candlemill.streaming import feeds, jobs, runner
 from candlemill.streaming.runner import read_landing
 from candlemill.tables import BAR_INDICATORS, DAILY_PRICES, TECHNICAL_INDICATORS
 from tests.support import (
@@ -171,3 +171,35 @@ def test_a_repeated_backfill_lands_nothing_twice(spark, small_sample, target):
     first = jobs.stream_reply_ingest(spark, small_sample, target, batches=2)
     assert_same_rows(jobs.stream_reply_ingest(spark, small_sample, target, batches=2), first)
     assert_same_rows(jobs.stream_reply_ingest(spark, small_sample, batches=1), first)
+
+
+def test_a_repeated_backfill_lands_what_the_source_has_gained(spark, source, target):
+    bars = history(1, range(1, 41))
+    for known in (30, 40):
+        export(source, DAILY_PRICES, bars[:known])
+        streamed = jobs.stream_indicators(spark, source, target, batches=2)
+    assert_same_rows(streamed, batch_indicators(spark, bars))
+    assert Warehouse(spark, target).unused_folders() == []
+
+
+def test_a_batch_leaves_the_snapshot_of_other_stocks_alone(spark, landing, target):
+    prices, strengths = landing(DAILY_PRICES), landing(TECHNICAL_INDICATORS)
+    stocks = frame(spark, tables.STOCKS, [stock(1, "A"), stock(5000, "B")])
+    folders = []
+    for bars in (history(1, [7]) + history(5000, [8]), history(5000, [9], start=1)):
+        prices.drop(bars)
+        query = feeds.start_latest_snapshot(prices.stream, strengths.stream, stocks, target)
+        query.awaitTermination()
+        folders.append(Warehouse(spark, target).folders("latest_snapshot"))
+    assert folders[0][0] in folders[1] and folders[0][1] not in folders[1]
+    assert values(read_table(spark, target, tables.LATEST_SNAPSHOT), "close_price") == [7, 9]
+
+
+def test_a_stream_compacts_what_its_batches_scatter(spark, landing, target, monkeypatch):
+    monkeypatch.setattr(runner, "MOST_FOLDERS", 2)
+    raw = landing(tables.RAW_PRICES)
+    for number in (1, 2, 3):
+        raw.drop([raw_bar(stock_id=number), raw_bar(volume=-number)])
+        feeds.start_clean_bars(raw.stream, target).awaitTermination()
+    assert len(Warehouse(spark, target).folders("rejected_bars")) == 1
+    assert values(read_table(spark, target, tables.REJECTED_BARS), "volume") == [-3, -2, -1]

@@ -1,4 +1,4 @@
-"""Releases: all or nothing, yearly merges, and leaving other files alone."""
+"""Releases: all or nothing, monthly merges, and leaving other files alone."""
 
 from datetime import date
 from pathlib import Path
@@ -7,10 +7,21 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from candlemill.plans.context import continue_from
+from candlemill.plans.maintenance.jobs import compact_tables
+from candlemill.plans.monitoring.jobs import latest_runs
 from candlemill.session import materialize, shared_folder
 from candlemill.sources.warehouse import ConcurrentWriteError, Warehouse, read_table
-from candlemill.tables import BAR_KEY, DAILY_PRICES, RUN_LOG, STOCKS
-from tests.support import configured, export, frame, history, stock, values
+from candlemill.tables import (
+    BAR_KEY,
+    DAILY_PRICES,
+    EXTRACTED_BARS,
+    LATE_BARS,
+    RAW_PRICES,
+    RUN_LOG,
+    STOCKS,
+)
+from tests.support import configured, export, frame, history, raw_bar, stock, values
 
 
 def bars(spark, closes_by_year):
@@ -49,7 +60,7 @@ def test_a_table_can_be_replaced_from_itself_while_others_read_it(spark, target)
     assert (values(before, "symbol"), values(warehouse.read(STOCKS), "symbol")) == (["a"], ["b"])
 
 
-def test_a_merge_rewrites_only_the_years_it_touches(spark, target):
+def test_a_merge_rewrites_only_the_folders_it_touches(spark, target):
     warehouse = Warehouse(spark, target)
     with warehouse.release() as release:
         release.replace(DAILY_PRICES, bars(spark, {2023: 1, 2024: 2}))
@@ -58,16 +69,16 @@ def test_a_merge_rewrites_only_the_years_it_touches(spark, target):
         release.merge(DAILY_PRICES, bars(spark, {2024: 20, 2025: 30}), BAR_KEY)
 
     assert values(warehouse.read(DAILY_PRICES), "close_price") == [1, 20, 30]
-    one_year = warehouse.read_years_of(DAILY_PRICES, bars(spark, {2025: 0}))
+    one_year = warehouse.read_around(DAILY_PRICES, bars(spark, {2025: 0}))
     assert values(one_year, "close_price") == [30]
-    assert values(warehouse.read(DAILY_PRICES, since=date(2024, 9, 1)), "close_price") == [20, 30]
+    assert values(warehouse.read(DAILY_PRICES, since=date(2024, 6, 9)), "close_price") == [20, 30]
     assert untouched in warehouse.folders("daily_prices")
     assert superseded in warehouse.unused_folders()
     assert not set(warehouse.unused_folders()) & set(warehouse.folders("daily_prices"))
     assert Path(superseded.removeprefix("file:")).exists()
 
 
-def test_a_large_year_that_only_gains_rows_is_not_rewritten(spark, target):
+def test_a_large_month_that_only_gains_rows_is_not_rewritten(spark, target):
     warehouse = Warehouse(spark, target)
     with warehouse.release() as release:
         release.replace(DAILY_PRICES, bars(spark, {2023: 1, 2024: 2}))
@@ -93,6 +104,48 @@ def test_compacting_gathers_appended_folders(spark, target):
     assert values(warehouse.read(DAILY_PRICES), "close_price") == [1, 2, 3]
 
 
+def test_compacting_keeps_each_route_of_the_raw_table_once(spark, target):
+    with Warehouse(spark, target).release() as release:
+        for volume in range(6):
+            table = (RAW_PRICES, EXTRACTED_BARS)[volume % 2]
+            release.append(table, frame(spark, table, [raw_bar(volume=volume)]))
+        release.include(RAW_PRICES, EXTRACTED_BARS)
+    report = compact_tables(spark, target, most_folders=2)
+    assert values(report, *report.columns) == [("extracted_bars", 3, 1), ("raw_prices", 6, 2)]
+    assert values(read_table(spark, target, RAW_PRICES), "volume") == list(range(6))
+
+
+def test_no_live_folder_lies_under_an_unused_one(spark, target):
+    warehouse = Warehouse(spark, target)
+    with warehouse.release() as release:
+        rows = bars(spark, {2022: 1, 2023: 2, 2024: 3})
+        release.split(rows, F.col("close_price") == 3, DAILY_PRICES, LATE_BARS)
+    assert warehouse.unused_folders() == []
+    superseded = warehouse.folders("daily_prices")[0]
+    with warehouse.release() as release:
+        release.merge(DAILY_PRICES, bars(spark, {2022: 10}), BAR_KEY)
+    live = warehouse.folders("daily_prices") + warehouse.folders("late_bars")
+    assert superseded in warehouse.unused_folders()
+    assert not any(path.startswith(tuple(warehouse.unused_folders())) for path in live)
+
+
+def test_a_target_needs_no_folder_that_its_source_may_retire(spark, source, target):
+    with Warehouse(spark, source).release() as release:
+        release.replace(DAILY_PRICES, bars(spark, {2024: 1}))
+    started = continue_from(spark, source, target, DAILY_PRICES).read(DAILY_PRICES)
+    assert values(started, "close_price") == [1]
+    assert all(target in name for name in started.inputFiles())
+
+
+def test_releases_go_on_from_an_unfiled_one_and_across_thousands(spark, target):
+    first = '{"number": 998, "tables": {}, "marks": {"count": 0}}'
+    Warehouse(spark, target).root.write_text("_releases/0000000998.json", first)
+    for _ in range(3):
+        with Warehouse(spark, target).release() as release:
+            release.marks["count"] = release.warehouse.mark("count") + 1
+    assert Warehouse(spark, target).mark("count") == 3
+
+
 def test_a_lost_update_is_refused_but_other_tables_may_change(spark, target):
     first, second, third = (Warehouse(spark, target) for _ in range(3))
     with first.release() as release:
@@ -112,6 +165,19 @@ def test_counters_beyond_32_bits_can_join_an_exported_log(spark, target):
     assert values(warehouse.read(RUN_LOG), "records_read") == [7, 2**40]
 
 
+def test_the_run_list_has_the_same_types_wherever_it_is_read(spark, target):
+    export(target, RUN_LOG, [{"records_updated": 7}])
+    exported, warehouse = latest_runs(spark, target), Warehouse(spark, target)
+    with warehouse.release() as release:
+        release.replace(
+            RUN_LOG, warehouse.read(RUN_LOG).withColumn("records_updated", F.lit(2**40))
+        )
+    assert latest_runs(spark, target).dtypes == exported.dtypes
+    assert values(latest_runs(spark, target, wide_counters=True), "records_updated") == [2**40]
+    with pytest.raises(Exception, match="wide_counters"):
+        latest_runs(spark, target).collect()
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
