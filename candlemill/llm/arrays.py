@@ -11,6 +11,17 @@ _MIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 _LAST_SHIFT = 31
 
 
+def keep_freed_memory() -> None:
+    """Have the allocator reuse a block's arrays for the next block instead of mapping them anew.
+
+    The GNU allocator keeps freed memory up to twice the largest piece that it has seen freed, if
+    that is under 32 MB. Huge pages do not pay for arrays that live so briefly. Without these two
+    steps, a task on a virtual machine spends as long on page faults as on its work.
+    """
+    np.empty(31 << 20, np.uint8)
+    getattr(np._core.multiarray, "_set_madvise_hugepage", bool)(False)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, so that every bit depends on all others."""
     mixed = values.astype(np.uint64)

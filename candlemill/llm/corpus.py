@@ -27,6 +27,12 @@ _SCHEMAS = {
 BLANK = r"[\x20\x09-\x0D]"
 NOT_BLANK = r"[^\x20\x09-\x0D]"
 
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work in small blocks anyway, and the JVM would grow large buffers anew in each.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 * BLOCK_BYTES),
+}
+
 # A sparse join screens rows with a bitmap of this many 64-bit words, whatever the data's size.
 _SCREEN_WORDS = 1 << 17
 
@@ -72,8 +78,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def settle(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a step's result to the shared folder, and free the shuffle files that led to it."""
-    release_shuffles = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with session_settings(frame.sparkSession, release_shuffles):
+    with session_settings(frame.sparkSession, _STEP_SETTINGS):
         return materialize(frame, purpose)
 
 

@@ -17,7 +17,7 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from candlemill.llm.arrays import runs, spread
+from candlemill.llm.arrays import keep_freed_memory, runs, spread
 
 PACKETS = "bucket long, packet binary"
 FAN_BITS = 9
@@ -27,19 +27,31 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def pack(records: np.ndarray) -> bytes:
-    """Compress records, which works best if their first field ascends."""
+    """Compress records, which works best if their first field ascends.
+
+    That field becomes its differences. Each field is then laid out byte by byte, as far as any of
+    its values reaches, which puts the bytes that seldom change side by side.
+    """
     values = np.array(records, np.int64, order="C")
-    values[0, 1:] = np.diff(values[0])
-    planes = values.view(np.uint8).reshape(*values.shape, 8).transpose(0, 2, 1)
-    return bytes([len(values)]) + zstandard.compress(planes.tobytes(), 1)
+    values[0, 1:] -= records[0, :-1]
+    largest = values.view(np.uint64).max(axis=1, initial=1).tolist()
+    widths = [(value.bit_length() + 7) // 8 for value in largest]
+    fields = values.view(np.uint8).reshape(*values.shape, 8)
+    planes = np.empty((sum(widths), values.shape[1]), np.uint8)
+    np.concatenate([field[:, :width].T for field, width in zip(fields, widths)], out=planes)
+    return bytes([len(widths), *widths]) + zstandard.compress(planes.tobytes(), 1)
 
 
 def unpack(packet: bytes) -> np.ndarray:
     """Undo ``pack``."""
-    planes = np.frombuffer(zstandard.decompress(packet[1:]), np.uint8).reshape(packet[0], 8, -1)
-    records = np.empty((packet[0], planes.shape[2]), np.int64)
-    for place in range(8):
-        records.view(np.uint8)[:, place::8] = planes[:, place]
+    widths = packet[1 : 1 + packet[0]]
+    content = zstandard.decompress(packet[1 + packet[0] :])
+    planes = np.frombuffer(content, np.uint8).reshape(sum(widths), -1)
+    fields = np.zeros((len(widths), planes.shape[1], 8), np.uint8)
+    places = ((field, place) for field, width in enumerate(widths) for place in range(width))
+    for (field, place), plane in zip(places, planes):
+        fields[field, :, place] = plane
+    records = fields.view(np.int64)[:, :, 0]
     np.cumsum(records[0], out=records[0])
     return records
 
@@ -59,6 +71,7 @@ def gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
 
 def rows_of(batches: Batches) -> Iterator[tuple]:
     """Go through the rows of a table of packets."""
+    keep_freed_memory()
     for batch in batches:
         for cells in zip(*batch.columns):
             yield tuple(cell.as_py() for cell in cells)

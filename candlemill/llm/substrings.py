@@ -62,7 +62,7 @@ def repeated_spans(
         raise ValueError("min_words must be at least 1.")
     found = _suspect_passages(texts.select("doc_id", "text"), min_words)
     found = settle(found.withColumn("digest", F.unhex(F.sha2("text", 256))), "occurrences")
-    passages = found.groupBy("digest", "text").agg(
+    passages = found.groupBy("digest", "n_words", "text").agg(
         F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
     )
     passages = settle(passages.withColumn("passage_id", F.monotonically_increasing_id()), "passages")
@@ -77,8 +77,9 @@ def repeated_spans(
         .select("digest", "offset", "n_words", "source_doc_id")
     )
     first_word = (F.col("start") + F.col("offset")).alias("first_word")
+    occurrences = found.select("digest", "doc_id", "start")
     return (
-        salted_join(found.drop("text"), settle(repeats, "repeats"), ["digest"], row_id="doc_id")
+        salted_join(occurrences, settle(repeats, "repeats"), ["digest"], row_id="doc_id")
         .where(F.col("source_doc_id") < F.col("doc_id"))
         .select("doc_id", first_word, "n_words", "source_doc_id")
     )
@@ -109,7 +110,7 @@ def remove_repeated_substrings(
 def _suspect_passages(texts: DataFrame, width: int) -> DataFrame:
     """Return the stretches in which every window has a fingerprint that another document has too.
 
-    The columns are ``doc_id``, the ``start`` in words, and ``text`` with single spaces.
+    The columns are ``doc_id``, the ``start`` in words, ``n_words`` and ``text`` with single spaces.
     """
     expected = estimated_words(texts)
     bits = fingerprint_bits(expected)
@@ -137,13 +138,13 @@ def _suspect_passages(texts: DataFrame, width: int) -> DataFrame:
             rows, starts, lengths = _spans_of(block)
             chosen = words.strings().take(ranges(words.firsts[rows] + starts, lengths))
             text = pc.binary_join(to_lists(chosen, lengths), b" ").view(pa.string())
-            columns = [block["doc_id"].take(rows), starts.copy(), text]
-            yield pa.record_batch(columns, ["doc_id", "start", "text"])
+            columns = [block["doc_id"].take(rows), starts.copy(), lengths.copy(), text]
+            yield pa.record_batch(columns, ["doc_id", "start", "n_words", "text"])
 
     counts = count_keys(texts, lambda block: windows(block)[:2], bits, expected)
     suspects = look_up(counts, texts, windows, shared, stretches, "doc_id long, spans array<long>")
     rows = sparse_join(texts, settle(suspects, "suspects"), ["doc_id"])
-    return rows.mapInArrow(spell, "doc_id long, start long, text string")
+    return rows.mapInArrow(spell, "doc_id long, start long, n_words long, text string")
 
 
 def _spans_of(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -19,12 +19,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.arrays import find, mix, owners_of, ranges, runs, spread, to_lists
+from candlemill.llm.arrays import (
+    find,
+    keep_freed_memory,
+    mix,
+    owners_of,
+    ranges,
+    runs,
+    spread,
+    to_lists,
+)
 from candlemill.llm.text import Words, blocks, extend_hashes
 
 # At most so many prefixes of one length are lengthened, which bounds what every task is sent.
 _MOST_SPLITS = 1 << 20
 _WORDS_AT_ONCE = 1 << 20
+_PREFIX_COUNTS = "length long, prefix long, suffixes long, first_doc long"
 _SUFFIXES = "group long, suffix binary, passage_id long, offset int, first_doc long, last_doc long"
 
 
@@ -32,16 +42,15 @@ def repeated_suffixes(passages: DataFrame, depth: int, group_words: int) -> Data
     """Find the suffixes that lie below a deep node together with one from an earlier document.
 
     Args:
-        passages: ``passage_id``, ``text``, and the ``first_doc`` and ``last_doc`` that hold it.
-            One leaf stands for a suffix in all those documents.
+        passages: ``passage_id``, ``text``, ``n_words``, and the ``first_doc`` and ``last_doc`` that
+            hold it. One leaf stands for a suffix in all those documents.
         group_words: About how many words, over all its suffixes, a group holds.
 
     Returns:
         ``passage_id``, the suffix's ``offset`` in words, and the earliest ``source_doc_id`` below
         its node.
     """
-    suffix_counts = F.regexp_count("text", F.lit(" ")) + 2 - depth
-    total = passages.agg(F.sum(suffix_counts)).first()[0] or 0
+    total = passages.agg(F.sum(F.col("n_words") - depth + 1)).first()[0] or 0
     group_size = max(group_words // depth, 1)
     groups = max(-(-total // group_size), passages.sparkSession.sparkContext.defaultParallelism)
     partition = choose_prefixes(passages, depth, max(group_size // 8, total // _MOST_SPLITS, 1))
@@ -51,6 +60,7 @@ def repeated_suffixes(passages: DataFrame, depth: int, group_words: int) -> Data
             yield from _dealt_suffixes(block, partition, groups)
 
     def build(group: pa.Table) -> pa.Table:
+        keep_freed_memory()
         return _deep_leaves(group, depth)
 
     suffixes = passages.mapInArrow(deal, _SUFFIXES)
@@ -72,15 +82,16 @@ class PrefixPartition:
     frequent: tuple[np.ndarray, ...] = ()
     first_docs: np.ndarray | None = None
 
-    def descend(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    def descend(self, hashes: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hash each suffix's shortest prefix that is not frequent, or else all its words.
 
-        Also returns which suffixes have a frequent prefix of every length listed so far.
+        Suffixes start at ``firsts`` among the words' ``hashes``. Also returns which of them have a
+        frequent prefix of every length listed so far.
         """
-        hashes, (firsts, _) = words.hashes(), words.windows(self.depth)
         prefixes, crowded = hashes[firsts], np.arange(len(firsts))
         for length, frequent in enumerate(self.frequent, 1):
-            crowded = crowded[find(frequent, prefixes[crowded].view(np.int64)) >= 0]
+            is_frequent = pc.is_in(prefixes[crowded].view(np.int64), pa.array(frequent))
+            crowded = crowded[np.asarray(is_frequent)]
             if length < self.depth:
                 following = hashes[firsts[crowded] + length]
                 prefixes[crowded] = extend_hashes(prefixes[crowded], following)
@@ -88,31 +99,49 @@ class PrefixPartition:
 
 
 def choose_prefixes(passages: DataFrame, depth: int, most_suffixes: int) -> PrefixPartition:
-    """Lengthen prefixes, with a counting pass per word, until none has over ``most_suffixes``."""
+    """Lengthen prefixes until none has over ``most_suffixes``.
 
-    def count(partition: PrefixPartition, batches: Iterator[pa.RecordBatch]):
+    Few suffixes are still crowded after two words, so later passes count several lengths at once.
+    """
+
+    def count(partition: PrefixPartition, lengths: range, batches: Iterator[pa.RecordBatch]):
         for block in blocks(batches):
             words = Words(block["text"])
-            prefixes, crowded = partition.descend(words)
-            first_docs = np.repeat(np.asarray(block["first_doc"]), words.windows(depth)[1])
-            table = pa.table({"prefix": prefixes[crowded], "doc": first_docs[crowded]})
-            sums = [("doc", "count"), ("doc", "min")]
-            yield from table.group_by("prefix", use_threads=False).aggregate(sums).to_batches()
+            hashes, (firsts, counts) = words.hashes(), words.windows(depth)
+            prefixes, crowded = partition.descend(hashes, firsts)
+            prefixes = prefixes[crowded].view(np.uint64)
+            first_docs = np.repeat(np.asarray(block["first_doc"]), counts)[crowded]
+            for length in lengths:
+                if length > lengths.start:
+                    prefixes = extend_hashes(prefixes, hashes[firsts[crowded] + length - 1])
+                order = np.argsort(prefixes)
+                starts, sizes = runs(prefixes[order])
+                yield pa.record_batch(
+                    {
+                        "length": np.full(len(starts), length),
+                        "prefix": prefixes[order[starts]].view(np.int64),
+                        "suffixes": sizes,
+                        "first_doc": np.minimum.reduceat(first_docs[order], starts),
+                    }
+                )
 
     partition = PrefixPartition(depth)
-    while len(partition.frequent) < depth:
-        frequent = (
-            passages.mapInArrow(partial(count, partition), "prefix long, doc_count long, doc_min long")
-            .groupBy("prefix")
-            .agg(F.sum("doc_count").alias("suffixes"), F.min("doc_min").alias("first_doc"))
+    while (known := len(partition.frequent)) < depth:
+        lengths = range(known + 1, min(known + 1 if known < 2 else 4 * known, depth) + 1)
+        found = (
+            passages.mapInArrow(partial(count, partition, lengths), _PREFIX_COUNTS)
+            .groupBy("length", "prefix")
+            .agg(F.sum("suffixes").alias("suffixes"), F.min("first_doc").alias("first_doc"))
             .where(F.col("suffixes") > most_suffixes)
             .toArrow()
             .sort_by("prefix")
         )
-        if not len(frequent):
-            break
-        levels = (*partition.frequent, np.asarray(frequent["prefix"]))
-        partition = PrefixPartition(depth, levels, np.asarray(frequent["first_doc"]))
+        for length in lengths:
+            frequent = found.filter(pc.field("length") == length)
+            if not len(frequent):
+                return partition
+            levels = (*partition.frequent, np.asarray(frequent["prefix"]))
+            partition = PrefixPartition(depth, levels, np.asarray(frequent["first_doc"]))
     return partition
 
 
@@ -127,7 +156,7 @@ def _dealt_suffixes(
         for name in ("passage_id", "first_doc", "last_doc")
     )
     offsets = ranges(0, counts)
-    prefixes, crowded = partition.descend(words)
+    prefixes, crowded = partition.descend(words.hashes(), firsts)
     if len(partition.frequent) == depth:
         # A prefix that is still frequent at full depth is a deep node by itself. Its leaves learn
         # its earliest document here, and can then be spread over all groups.

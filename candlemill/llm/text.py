@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from candlemill.llm.arrays import mix, offsets_of, portions, ranges
+from candlemill.llm.arrays import keep_freed_memory, mix, offsets_of, portions, ranges
 
 BLOCK_BYTES = 2 << 20
 BLOCK_ROWS = 2048
@@ -23,6 +23,7 @@ def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterat
 
     That keeps a task's working arrays small whatever batch size the session uses.
     """
+    keep_freed_memory()
     for batch in batches:
         lengths = np.asarray(pc.binary_length(batch["text"]).fill_null(0))
         for rows in portions(np.maximum(lengths, -(-size // BLOCK_ROWS)), size):

@@ -71,7 +71,8 @@ def test_frequent_prefixes_are_lengthened_until_their_parts_fit(spark):
     passages = spark.createDataFrame(pa.table({"text": texts, "first_doc": range(30)}))
     partition = choose_prefixes(passages, depth=6, most_suffixes=25)
     assert list(map(len, partition.frequent)) == [2, 1]
-    assert max(Counter(partition.descend(Words(pa.array(texts)))[0]).values()) <= 25
+    split = Words(pa.array(texts))
+    assert max(Counter(partition.descend(split.hashes(), split.windows(6)[0])[0]).values()) <= 25
 
 
 def test_digests_of_the_sample_corpus(spark, sample):
