@@ -1,9 +1,9 @@
 """Counting keys such as n-grams over a whole corpus, and telling each document about its own.
 
 Both steps describe a block of documents by *entries*: an integer matrix with a column per entry,
-whose rows are the key, the ``doc_id`` and whatever else the caller needs. Keys must be spread evenly
-over ``key_bits`` bits, since their leading bits choose the bucket. Buckets have a fixed size and
-grow in number with the corpus; counts are added up in each block before they are shuffled.
+whose rows are the key, the ``doc_id`` and whatever else the caller needs. Keys must be spread
+evenly over ``key_bits`` bits, since their leading bits choose the bucket. Buckets have a fixed size
+and grow in number with the corpus; counts are added up in each block before they are shuffled.
 """
 
 from __future__ import annotations
@@ -59,8 +59,9 @@ class KeyCounts:
     """The keys that more than one document uses.
 
     Attributes:
-        table: A ``packet`` per ``bucket``, with the ``load`` of all its entries. A packet's rows
-            are the ascending keys, their numbers of entries, and the further sums asked for.
+        table: A ``packet`` per ``bucket``, whose rows are the ascending keys, their numbers of
+            entries, and the further sums asked for. ``totals`` adds those up over all the bucket's
+            keys, also the ones that a single document uses.
         shift: A key's bucket is what remains of it after so many bits are shifted out.
     """
 
@@ -79,7 +80,7 @@ def count_keys(
     """Count the entries of each key, and add up their rows after the ``doc_id``.
 
     Args:
-        coarsen: Maps keys to coarser ones in the same bucket, which are then counted as well.
+        coarsen: Clears some low bits of keys; these coarser keys are then counted as well.
     """
     from_size = (expected_entries // ENTRIES_PER_BUCKET).bit_length()
     from_cores = (texts.sparkSession.sparkContext.defaultParallelism - 1).bit_length()
@@ -96,21 +97,26 @@ def count_keys(
 
     def tally_buckets(batches: Batches) -> Batches:
         for bucket, rows in groupby(rows_of(batches), itemgetter(0)):
-            parts = []
-            for part in gathered(unpack(packet) for _, packet in rows):
-                parts.append(_summed(part))
-                if sum(each.shape[1] for each in parts[1:]) > parts[0].shape[1]:
-                    parts = [_summed(np.concatenate(parts, axis=1))]
-            counts = _summed(np.concatenate(parts, axis=1)) if len(parts) > 1 else parts[0]
-            shared = counts[:-1, counts[-1] > 1]
+            parts, waiting = [], 0
+            for _, packet in rows:
+                parts.append(unpack(packet))
+                waiting += parts[-1].shape[1]
+                # A frequent key comes once from every block, so what has come is added up early.
+                if waiting > ENTRIES_PER_BUCKET:
+                    parts, waiting = [_summed(parts)], 0
+            counts = _summed(parts)
+            shared = _shared(counts)
             if coarsen:
-                coarse = _summed(np.vstack((coarsen(counts[0]), counts[1:])))
-                shared = _summed(np.concatenate((shared, coarse[:-1, coarse[-1] > 1]), axis=1))
-            row = {"bucket": [bucket], "packet": [pack(shared)], "load": [counts[1].sum()]}
+                starts, _ = runs(coarsen(counts[0]))
+                coarse = np.add.reduceat(counts, starts, axis=1)
+                coarse[0] = coarsen(counts[0, starts])
+                shared = _summed([shared, _shared(coarse)])
+            totals = counts[1:-1].sum(axis=1)
+            row = {"bucket": [bucket], "packet": [pack(shared)], "totals": [totals]}
             yield pa.record_batch(row)
 
     packets = addressed(texts, tally_blocks, lambda counts: counts[0] >> shift, 1 << bucket_bits)
-    table = by_bucket(packets).mapInArrow(tally_buckets, f"{PACKETS}, load long")
+    table = by_bucket(packets).mapInArrow(tally_buckets, f"{PACKETS}, totals array<long>")
     return KeyCounts(settle(table, "counts"), shift, 1 << bucket_bits)
 
 
@@ -132,7 +138,8 @@ def look_up(
         finish: Turns all replies of some documents, sorted by ``doc_id``, into rows of ``schema``.
     """
     table, shift, buckets = counts.table, counts.shift, counts.buckets
-    overloaded = table.where(F.col("load") > 2 * ENTRIES_PER_BUCKET).select("bucket", "load")
+    overloaded = table.select("bucket", F.col("totals")[0].alias("load"))
+    overloaded = overloaded.where(F.col("load") > 2 * ENTRIES_PER_BUCKET)
     overloaded = overloaded.orderBy(F.desc("load"), "bucket").limit(_MOST_HOT_BUCKETS)
     hot, loads = map(np.asarray, overloaded.toArrow().sort_by("bucket").columns)
     copies = loads // ENTRIES_PER_BUCKET + 1
@@ -177,8 +184,15 @@ def _sorted(records: np.ndarray) -> np.ndarray:
     return records.take(np.argsort(records[0]), axis=1)
 
 
-def _summed(counts: np.ndarray) -> np.ndarray:
-    """Add up the columns that have the same key."""
+def _shared(counts: np.ndarray) -> np.ndarray:
+    """Keep the keys of several documents, which the last row tells, and drop that row."""
+    return counts[:-1].compress(counts[-1] > 1, axis=1)
+
+
+def _summed(parts: list[np.ndarray]) -> np.ndarray:
+    """Add up the columns that have the same key. The list is emptied, to free its memory."""
+    counts = np.concatenate(parts, axis=1)
+    parts.clear()
     order = np.argsort(counts[0])
     starts, _ = runs(counts[0, order])
     summed = np.empty((len(counts), len(starts)), np.int64)

@@ -4,7 +4,7 @@ One trigram model is counted over the target documents and one over all. They ar
 share a vocabulary, an order and a smoothing, and the background's counts are scaled to the target's
 size instead of being sampled. Each order is smoothed with the one below it,
 
-    P(w | history) = (count(history, w) + prior * P(w | shorter history)) / (count(history) + prior).
+    P(w | u v) = (count(u v w) + prior * P(w | v)) / (count(u v) + prior).
 
 A document's own bigrams and trigrams are left out of both models while it is scored, so that it
 gains nothing from having been counted. Only the vocabulary is sent to every task. The n-grams stay
@@ -26,7 +26,7 @@ from candlemill.llm.arrays import find, offsets_of, owners_of, ranges, runs
 from candlemill.llm.corpus import keyed, participants
 from candlemill.llm.counting import count_keys, estimated_words, fingerprints, look_up
 from candlemill.llm.packets import rows_of, unpack
-from candlemill.llm.text import Words, blocks
+from candlemill.llm.text import Words
 
 _WORD_BITS = 17
 _WORD_MASK, _PAIR_MASK = (1 << _WORD_BITS) - 1, (1 << 2 * _WORD_BITS) - 1
@@ -82,7 +82,7 @@ def cross_entropy_difference(
 
 
 def _shared_vocabulary(texts: DataFrame, size: int, expected: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return the ascending keys of the chosen words, and each word id's target and overall count."""
+    """Return the chosen words' ascending keys, and each word id's target and overall count."""
 
     def entries_of(block: pa.RecordBatch) -> np.ndarray:
         words = Words(block["text"], fold_case=True)
@@ -100,15 +100,11 @@ def _shared_vocabulary(texts: DataFrame, size: int, expected: int) -> tuple[np.n
     too_many = np.asarray(levels["target"])[np.cumsum(np.asarray(levels["count"])) > size]
     chosen = words.where(F.col("target") > int(too_many.max(initial=0))).toArrow().sort_by("key")
 
-    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            yield pa.record_batch({"target": block["is_target"], "n": Words(block["text"]).counts})
-
     counts = np.zeros((2, _FIRST_WORD + len(chosen)), np.int64)
     counts[:, _FIRST_WORD:] = np.asarray(chosen["target"]), np.asarray(chosen["all"])
-    sizes = texts.mapInArrow(totals, "target boolean, n long")
-    for is_target, documents, tokens in sizes.groupBy("target").agg(F.count("*"), F.sum("n")).take(2):
-        counts[0 if is_target else 1 :, [_END, _UNKNOWN]] += documents, tokens
+    counts[:, _END] = texts.agg(F.count_if("is_target"), F.count("*")).first()
+    totals = table.agg(F.sum(F.col("totals")[1]), F.sum(F.col("totals")[0])).first()
+    counts[:, _UNKNOWN] = [total or 0 for total in totals]
     counts[:, _UNKNOWN] -= counts[:, _FIRST_WORD:].sum(axis=1)
     return np.asarray(chosen["key"]), counts
 
@@ -155,10 +151,11 @@ class _Models:
 
         oldest = ranges(bounds[:-1], words.counts + 1)
         pairs = (ids[oldest + 1] << _WORD_BITS | ids[oldest + 2]) * _SCRAMBLE & _PAIR_MASK
-        owned = np.sort(owners_of(words.counts + 1) << _KEY_BITS | pairs << _WORD_BITS | ids[oldest])
+        owned = owners_of(words.counts + 1) << _KEY_BITS | pairs << _WORD_BITS | ids[oldest]
+        owned.sort()
         starts, own = runs(owned)
         own_pairs = runs(owned >> _WORD_BITS)[1]
-        rows, keys = np.divmod(owned[starts], 1 << _KEY_BITS)
+        rows, keys = owned[starts] >> _KEY_BITS, owned[starts] & (1 << _KEY_BITS) - 1
         doc_ids, in_target = (np.asarray(block[name])[rows] for name in ("doc_id", "is_target"))
         return np.stack((keys, doc_ids, own, np.repeat(own_pairs, own_pairs)[starts], in_target))
 
