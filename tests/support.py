@@ -2,6 +2,7 @@
 
 import math
 import os
+import threading
 import uuid
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
@@ -61,6 +62,36 @@ def configured(spark, settings):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def losing_shuffles(spark):
+    """Make Spark forget all shuffle output once in every stage that has tasks left to start."""
+    cores, tracker = spark.sparkContext.defaultParallelism, spark.sparkContext.statusTracker()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    struck, finished = set(), threading.Event()
+
+    def strike():
+        while not finished.wait(0.01):
+            for stage in filter(None, map(tracker.getStageInfo, tracker.getActiveStageIds())):
+                is_halfway = 0 < stage.numCompletedTasks < stage.numTasks - cores
+                if is_halfway and stage.stageId not in struck:
+                    struck.add(stage.stageId)
+                    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": str(3 * cores),
+    }
+    striker = threading.Thread(target=strike)
+    striker.start()
+    try:
+        with configured(spark, settings):
+            yield struck
+    finally:
+        finished.set()
+        striker.join()
+
+
 def sample_folder(scale):
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
