@@ -128,7 +128,8 @@ class _Encoder:
         numbered = pa.concat_arrays([self._words, words.strings()]).dictionary_encode()
         new = [word.decode(errors="replace") for word in numbered.dictionary[known:].to_pylist()]
         ids = pa.concat_arrays([self._ids, self._vocabulary.encode_words(new)])
-        if known < _REMEMBERED_WORDS and numbered.dictionary.nbytes + ids.nbytes < _REMEMBERED_BYTES:
+        size = numbered.dictionary.nbytes + ids.nbytes
+        if known < _REMEMBERED_WORDS and size < _REMEMBERED_BYTES:
             self._words, self._ids = numbered.dictionary, ids
         return _regrouped(ids.take(numbered.indices[known:]), words.counts)
 
@@ -192,11 +193,12 @@ def _byte_characters() -> list[str]:
 
 def _is_supported(spec: dict) -> bool:
     model, steps = spec["model"], (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+    model_options = ("dropout", "continuing_subword_prefix", "ignore_merges")
     special_options = ("single_word", "lstrip", "rstrip", "normalized")
     return (
         model["type"] == "BPE"
         and bool(model["end_of_word_suffix"])
-        and not any(model[each] for each in ("dropout", "continuing_subword_prefix", "ignore_merges"))
+        and not any(model[each] for each in model_options)
         and (spec["normalizer"] or {}).get("normalizers") == _NORMALIZERS
         and [step["type"] for step in steps] == ["Split", "ByteLevel"]
         and (steps[0]["behavior"], steps[0]["invert"]) == ("Removed", True)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.corpus import settle
@@ -22,8 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links: Two columns of node ids, never null. Direction, repeats and loops do not matter.
     """
     node, parent = F.col("node"), F.col("parent")
-    ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent")
-    links = settle(links.select(*ends).where(node != parent).distinct(), "links")
+    links = _directed(links, *map(F.col, links.columns))
     while not _are_stars(links):
         least = links.groupBy("node").agg(F.min("parent").alias("least"))
         above = least.select(node.alias("parent"), F.col("least").alias("grandparent"))
@@ -31,17 +30,21 @@ def connected_components(links: DataFrame) -> DataFrame:
         known = salted_join(known, above, ["parent"], "left", "node")
         near = F.when(parent == F.col("least"), node).otherwise(F.col("least"))
         far = F.coalesce("grandparent", "parent")
-        moved = known.select(F.greatest(near, far).alias("node"), F.least(near, far).alias("parent"))
-        links = settle(moved.where(node != parent).distinct(), "links")
+        links = _directed(known, near, far)
     return links.select("node", parent.alias("root"))
 
 
+def _directed(rows: DataFrame, one: Column, other: Column) -> DataFrame:
+    ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
+    return settle(rows.where(one != other).select(*ends).distinct(), "links")
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Tell whether no node has two parents, or a parent and a child."""
     as_child = links.select("node", F.lit(1).alias("up"), F.lit(0).alias("down"))
     as_parent = links.select("parent", F.lit(0), F.lit(1))
-    ties = as_child.union(as_parent).groupBy("node").agg((F.sum("up") + F.max("down")).alias("ties"))
-    return ties.where(F.col("ties") > 1).count() == 0
+    ties = (F.sum("up") + F.max("down")).alias("ties")
+    return as_child.union(as_parent).groupBy("node").agg(ties).where("ties > 1").count() == 0
 
 
 def united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -83,8 +83,8 @@ class Deduplicator:
             recursiveFileLookup=True, maxFileAge="36500d", maxFilesPerTrigger=files_per_batch
         )
         # A stream reads a single file only if its path is a pattern.
-        parent, _, name = self.table.rstrip("/").rpartition("/")
-        rows = self._located(reader.parquet(f"{parent}/{{{name}}}"))
+        parent, slash, name = self.table.rstrip("/").rpartition("/")
+        rows = self._located(reader.parquet(f"{parent}{slash}{{{name}}}"))
         batch_time = F.unix_micros(F.current_timestamp()).alias("batch")
         arrivals = rows.select(
             self.digest(F.col("text")).alias("digest"),
@@ -98,7 +98,9 @@ class Deduplicator:
         # A run that ends by itself leaves no store open on the executors.
         closing = {f"{_STORE}.unloadOnCommit": str(every is None).lower()}
         with session_settings(self.spark, _STATE_SETTINGS | closing):
-            return publish_batches(updates, self.target, "exact_dedup", self._record, "update", every)
+            return publish_batches(
+                updates, self.target, "exact_dedup", self._record, "update", every
+            )
 
     def decisions(self, keep_largest_id: bool = False) -> DataFrame:
         """Tell for every row taken in so far whether it stays.
@@ -159,7 +161,8 @@ class Deduplicator:
         originals = fetched.where(F.col("holds").isNotNull()).selectExpr(
             "holds AS digest", "locator AS holder", "doc_id AS holder_id", "text AS original"
         )
-        hits = fetched.where(F.col("holds").isNull()).withColumn("digest", self.digest(F.col("text")))
+        hits = fetched.where(F.col("holds").isNull())
+        hits = hits.withColumn("digest", self.digest(F.col("text")))
         checked = salted_join(hits, originals, ["digest"], "left", "locator").withColumns(
             {
                 "holder": F.coalesce("holder", F.raise_error("A file of the table has changed.")),
@@ -170,7 +173,8 @@ class Deduplicator:
         release.append(LEDGER, checked.unionByName(firsts, allowMissingColumns=True))
 
     def _located(self, files: DataFrame) -> DataFrame:
-        return files.select("doc_id", self.normalise(or_empty("text")).alias("text"), _locator(files))
+        text = self.normalise(or_empty("text"))
+        return files.select("doc_id", text.alias("text"), _locator(files))
 
 
 def deduplicate(
@@ -184,6 +188,5 @@ def deduplicate(
 
 def _locator(files: DataFrame) -> Column:
     metadata = files.metadataColumn("_metadata")
-    return F.struct(metadata["file_path"].alias("file"), metadata["row_index"].alias("row")).alias(
-        "locator"
-    )
+    place = metadata["file_path"].alias("file"), metadata["row_index"].alias("row")
+    return F.struct(*place).alias("locator")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from candlemill.llm.arrays import (
     find,
     from_lists,
+    keep_freed_memory,
     list_sums,
     offsets_of,
     owners_of,
@@ -52,6 +53,7 @@ _SHINGLES_PER_MEMBER = 1024
 RARE_USES = 256
 _SIGNATURE_WORDS = 16
 _POSTINGS_PER_GROUP = 50_000
+_PREFIXES = "doc_id long, size long, commonness double, prefix array<long>, prefix_uses array<long>"
 
 
 def jaccard_join(
@@ -118,7 +120,9 @@ def _linked_documents(
     candidates = sparse_join(texts, prefixes.where(F.size("prefix") > 0), ["doc_id"])
     sets = settle(_with_sets(candidates, width), "sets")
 
-    equal = sets.groupBy("digest").agg(F.min("doc_id").alias("member"), F.count("*").alias("copies"))
+    equal = sets.groupBy("digest").agg(
+        F.min("doc_id").alias("member"), F.count("*").alias("copies")
+    )
     equal = settle(equal, "members")
     members = sets.withColumnRenamed("doc_id", "member").join(equal.drop("digest"), "member")
     families = _families(members, exact)
@@ -183,8 +187,7 @@ def _prefixes(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         )
 
     counts = count_keys(texts, lambda block: entries_of(block)[:2], bits, expected)
-    schema = "doc_id long, size long, commonness double, prefix array<long>, prefix_uses array<long>"
-    return look_up(counts, texts, entries_of, answer, finish, schema)
+    return look_up(counts, texts, entries_of, answer, finish, _PREFIXES)
 
 
 def _with_sets(candidates: DataFrame, width: int) -> DataFrame:
@@ -216,7 +219,7 @@ def _families(members: DataFrame, threshold: Fraction) -> DataFrame:
 
     is_rare = F.col("prefix_uses") <= RARE_USES
     rare = postings.where(is_rare).withColumn("group", F.pmod("prefix", F.lit(groups)))
-    screened = rare.drop("prefix_uses").groupBy("group").applyInArrow(screen, "member long, root long")
+    screened = rare.groupBy("group").applyInArrow(screen, "member long, root long")
     common = postings.where(~is_rare).select("prefix", "member")
     firsts = common.groupBy("prefix").agg(F.min("member").alias("root"))
     stars = salted_join(common, firsts, ["prefix"], row_id="member").select("member", "root")
@@ -316,6 +319,7 @@ def _compare_tiles(
     )
 
     def compare(tile: pa.Table) -> pa.Table:
+        keep_freed_memory()
         return _compare_tile(tile, threshold)
 
     tiles = seats.groupBy("family", "band", "low", "high")

@@ -1,7 +1,7 @@
 """Each corpus operator applied to a whole corpus folder, with its production settings.
 
-A folder holds ``documents``, ``labels`` and ``embeddings`` as ``<table>.parquet``. These jobs report
-counts and digests per document, which is what an audit compares; the operators give the texts.
+A folder holds ``documents``, ``labels`` and ``embeddings`` as ``<table>.parquet``. These jobs
+report counts and digests per document, which an audit compares; the operators give the texts.
 """
 
 from __future__ import annotations
@@ -87,7 +87,8 @@ def mix_usage(spark: SparkSession, source: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
     """Find for every hundredth embedding the others with the greatest quantised inner product."""
-    items = read(spark, source, "embeddings").select("vec_id", quantize("embedding").alias("vector"))
+    embeddings = read(spark, source, "embeddings")
+    items = embeddings.select("vec_id", quantize("embedding").alias("vector"))
     return top_inner_products(items, items.where(F.col("vec_id") % 100 == 0), k)
 
 
@@ -111,7 +112,8 @@ def training_mix(docs: DataFrame, keep: tuple[str, ...] = ()) -> Mixture:
 
 def load_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     """Read the production vocabulary from a folder, by default the one in ``TOKENIZER_DIR``."""
-    return bpe.Vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return bpe.Vocabulary(os.path.join(folder, TOKENIZER_FILE))
 
 
 def _in_fold(fold: int, of: int) -> Column:

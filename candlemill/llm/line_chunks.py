@@ -91,7 +91,7 @@ def repeated_chunks(
     return (
         salted_join(suspects, originals, ["chunk"], row_id="doc_id")
         .where(place > F.col("original"))
-        .select("doc_id", "first_line", "n_lines", F.col("original.doc_id").alias("original_doc_id"))
+        .selectExpr("doc_id", "first_line", "n_lines", "original.doc_id AS original_doc_id")
     )
 
 

@@ -165,7 +165,7 @@ def _targets(
 def _shuffled_blocks(
     sizes: DataFrame, sources: DataFrame, block_words: int, seed: int
 ) -> DataFrame:
-    """Lay each source's passes end to end up to its quota; a row per document and block it is in."""
+    """Lay each source's passes end to end up to its quota; a row per document and block."""
     epochs = _quotient(F.col("quota") + F.col("source_size") - 1, F.col("source_size"))
     stretches = F.least(F.ceil(F.col("documents") / _DOCUMENTS_PER_STRETCH), F.lit(_MOST_STRETCHES))
     plans = sources.where(F.col("quota") > 0).select(

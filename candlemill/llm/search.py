@@ -132,7 +132,7 @@ class _Scanner:
     exclude_same_id: bool
 
     def scan(self, queries: pa.Table, floors: np.ndarray, items: pa.Table) -> np.ndarray:
-        """Return query id, item id and score of the best pairs not below ``floors``; raise those."""
+        """Return both ids and the score of the best pairs not below ``floors``, and raise those."""
         items = items.sort_by([("norm", "descending")])
         query_ids, query_values, query_norms, query_bounds = self._prepared(queries)
         item_ids, item_values, item_norms, item_bounds = self._prepared(items)

@@ -28,7 +28,9 @@ def library():
 
 def plain_merge(symbols, merges):
     symbols, ranks = list(symbols), {(a, b): rank for rank, (a, b, _) in enumerate(merges)}
-    while options := [(ranks[p], i) for i, p in enumerate(itertools.pairwise(symbols)) if p in ranks]:
+    while options := [
+        (ranks[p], i) for i, p in enumerate(itertools.pairwise(symbols)) if p in ranks
+    ]:
         rank, place = min(options)
         symbols[place : place + 2] = [merges[rank][2]]
     return symbols
@@ -58,7 +60,9 @@ def test_compatibility_and_encoding_on_random_vocabularies(seed):
 def test_only_words_with_a_failing_pair_are_merged(monkeypatch):
     table, merged = MergeTable(np.array([(1, 2, 3), (0, 1, 4)]), 5), []
     merge = table.merge
-    monkeypatch.setattr(table, "merge", lambda *word: merged.append(word[0].tolist()) or merge(*word))
+    monkeypatch.setattr(
+        table, "merge", lambda *word: merged.append(word[0].tolist()) or merge(*word)
+    )
     tokens, _ = table.encode(np.array([0, 1, 0, 0, 1, 2], np.int32), np.array([3, 3]))
     assert tokens.tolist() == [4, 0, 0, 3] and merged == [[0, 1, 2]]
 
@@ -82,7 +86,9 @@ def test_any_text_encodes_as_in_the_library(vocabulary, library, text):
 
 def test_odd_rows_encode_and_decode_as_in_the_library(spark, vocabulary, library):
     one_word = "".join(random.Random(1).choices("abcdefghijklmnop", k=60_000))
-    texts = [None, "", " \n", "It's 42!", "It's 42!", "a<|endoftext|>b", one_word, "so long " * 400_000]
+    texts = [
+        None, "", " \n", "It's 42!", "It's 42!", "a<|endoftext|>b", one_word, "so long " * 400_000
+    ]
     encoded = bpe.encode(documents(spark, zip([None, *range(7)], texts)), vocabulary)
     found = by_id(bpe.decode(encoded, vocabulary, ["doc_id", "ids"]), "ids", "decoded")
     for key, text in zip([None, *range(7)], texts):
@@ -91,7 +97,9 @@ def test_odd_rows_encode_and_decode_as_in_the_library(spark, vocabulary, library
 
 
 def test_unknown_ids_and_empty_tables(spark, vocabulary, library):
-    rows = spark.createDataFrame([(1, None), (2, [320, None, -7, 99_999, 49_407])], "doc_id long, x array<int>")
+    rows = spark.createDataFrame(
+        [(1, None), (2, [320, None, -7, 99_999, 49_407])], "doc_id long, x array<int>"
+    )
     decoded = bpe.decode(with_clashes(rows).withColumn("ids", rows.x), vocabulary)
     assert by_id(decoded, "decoded") == {1: "", 2: library.decode([320, 49_407], False)}
     assert bpe.encode(documents(spark, []), vocabulary, with_decoded=True).count() == 0

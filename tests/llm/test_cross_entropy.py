@@ -34,7 +34,9 @@ def plain_losses(texts, target, size, prior):
         for u, v, w in trigrams[key]:
             p = (ones[w] * scale + 1) / (tokens + len(known) + 2)
             p = (twos[v, w] * scale + prior * p) / (followed[v] * scale + prior)
-            bits -= math.log2((threes[u, v, w] * scale + prior * p) / (contexts[u, v] * scale + prior))
+            bits -= math.log2(
+                (threes[u, v, w] * scale + prior * p) / (contexts[u, v] * scale + prior)
+            )
         return bits / len(trigrams[key])
 
     return {key: (len(trigrams[key]), loss(key, target), loss(key, texts)) for key in texts}

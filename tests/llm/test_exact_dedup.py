@@ -23,7 +23,9 @@ def plain_outcomes(rows, choose):
         groups[text or ""].append(key)
     for keys in groups.values():
         keeper = choose((key for key in keys if key is not None), default=None)
-        outcomes.update((key, keeper, len(keys), n == keys.index(keeper)) for n, key in enumerate(keys))
+        outcomes.update(
+            (key, keeper, len(keys), n == keys.index(keeper)) for n, key in enumerate(keys)
+        )
     return outcomes
 
 
@@ -53,12 +55,16 @@ def test_the_sample_corpus_with_odd_rows(spark, sample, tmp_path):
     }
 
 
-def test_state_outlives_restarts_and_a_crash_and_collisions_merge_nothing(spark, tmp_path, monkeypatch):
+def test_state_outlives_restarts_and_a_crash_and_collisions_merge_nothing(
+    spark, tmp_path, monkeypatch
+):
     first = [(5, "aa"), (6, "bb"), (7, "aa"), (8, "ccc")]
     second = [(1, "bb"), (2, "aa"), (3, "dd"), (9, "ccc"), (10, "eeee")]
     folder = tmp_path / "landing zone"
     stream = Deduplicator(
-        spark, str(folder), str(tmp_path / "state"), digest=lambda text: F.length(text).cast("string")
+        spark, str(folder), str(
+            tmp_path / "state"
+        ), digest=lambda text: F.length(text).cast("string")
     )
     land(folder / "b.parquet", first)
     stream.start().awaitTermination()

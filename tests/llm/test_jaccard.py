@@ -83,7 +83,9 @@ def test_families_larger_than_a_tile(spark, monkeypatch, count_links):
 
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(prose(1, 100))
-    rows = [(2, text, "en"), (2, text, "en"), (3, f"{text} more"), (4, None), (5, None), (None, text)]
+    rows = [
+        (2, text, "en"), (2, text, "en"), (3, f"{text} more"), (4, None), (5, None), (None, text)
+    ]
     kept = drop_near_duplicates(documents(spark, rows), keep=["lang", "component_id"])
     assert by_id(kept, "lang", "component_id") == {
         2: ("en", "clash"),

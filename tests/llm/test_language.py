@@ -20,7 +20,8 @@ def grams(text):
 
 
 def ranked(counts, size):
-    return {gram: rank for rank, gram in enumerate(sorted(counts, key=lambda g: (-counts[g], g))[:size])}
+    in_order = sorted(counts, key=lambda gram: (-counts[gram], gram))
+    return {gram: rank for rank, gram in enumerate(in_order[:size])}
 
 
 def plain_prediction(text, profiles, size, top):
@@ -39,14 +40,18 @@ def test_predictions_equal_the_plain_out_of_place_distance(spark, small_sample):
     many_letters = "".join(map(chr, range(0x4E00, 0x5E00)))
     odd = [None, "", "12 ?!", "İx 𐐀ß", many_letters, "zz " * 300_000 + "qq", "Привет, мир"]
     rows += [(100 + n, text, None) for n, text in enumerate(odd)]
-    rows += [(200, "мир привет", "ru"), (201, "мир привет", "be"), (202, None, "xx"), (None, "a", "en")]
+    rows += [
+        (200, "мир привет", "ru"), (201, "мир привет", "be"), (202, None, "xx"), (None, "a", "en")
+    ]
     counts = defaultdict(Counter)
     for _, text, name in rows:
         counts[name] += grams(text)
     expected = {name: ranked(each, 150) for name, each in counts.items() if name and each}
 
     docs = documents(spark, rows)
-    found = by_id(identify_language(docs, fit_language_profiles(docs, 150), 80), "lang_pred", "score")
+    found = by_id(
+        identify_language(docs, fit_language_profiles(docs, 150), 80), "lang_pred", "score"
+    )
     assert found == {key: plain_prediction(text, expected, 150, 80) for key, text, _ in rows}
     assert found[106][0] == "be"
 

@@ -86,7 +86,9 @@ def test_odd_rows_and_an_empty_table(spark):
 def test_the_sample_corpus_without_python(spark, sample):
     found = {}
     plans = executed_plans(
-        spark, lambda: found.update(by_id(jobs.line_removals(spark, sample), "text", "n_removed_lines"))
+        spark, lambda: found.update(
+            by_id(jobs.line_removals(spark, sample), "text", "n_removed_lines")
+        )
     )
     assert found == plain_removal({row["doc_id"]: row["text"] for row in stored_rows(sample)})
     assert "Generate" in plans and not re.search("EvalPython|InArrow|InPandas|Cartesian|RDD", plans)

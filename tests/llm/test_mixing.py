@@ -54,7 +54,9 @@ def test_usage_of_the_sample_corpus_without_python(spark, sample):
 
 def test_odd_sources_and_the_texts_of_the_mix(spark):
     rows = odd_rows()
-    mix = jobs.training_mix(documents(spark, [*rows, rows[5], (None, "no id", None, "hot")]), ("size",))
+    mix = jobs.training_mix(
+        documents(spark, [*rows, rows[5], (None, "no id", None, "hot")]), ("size",)
+    )
     assert_usage(mix.usage(), rows)
     taken, texts = Counter(), {row[0]: row[1] for row in rows}
     for row in mix.texts().collect():
@@ -69,7 +71,7 @@ def test_odd_sources_and_the_texts_of_the_mix(spark):
 def test_blocks_are_equal_and_every_prefix_is_near_the_weights(spark):
     rows = [(n, " ".join(prose(n, 1 + n % 40)), None, "abcd"[n % 4]) for n in range(2000)]
     weights = {"a": 0.6, "b": 0.3, "c": 0.1}
-    mix = mix_sources(documents(spark, rows), weights_by_name(weights), 0.4, block_words=16)
+    mix = mix_sources(documents(spark, rows), weights_by_name(weights), 0.3, block_words=16)
     filled, sources = Counter(), {}
     pieces = values(mix.schedule, "slot", "position", "source", "n_words", "doc_id")
     for slot, position, source, count, _ in pieces:

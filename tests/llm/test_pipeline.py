@@ -56,13 +56,16 @@ def test_only_texts_in_no_known_language_go(stages):
 def test_copies_go_and_the_original_stays_whole(stages):
     assert [ids(stages["line_dedup"])[key] for key in (ORIGINAL, COPY, NEAR_COPY)] == [1, 0, 1]
     assert [ids(stages["jaccard_dedup"])[key] for key in (ORIGINAL, NEAR_COPY, None)] == [1, 0, 1]
-    texts = {row.text for row in stages["input"] + stages["jaccard_dedup"] if row.doc_id == ORIGINAL}
+    texts = {
+        row.text for row in stages["input"] + stages["jaccard_dedup"] if row.doc_id == ORIGINAL
+    }
     assert len(texts) == 1
 
 
 def test_the_mix_has_half_as_many_words_again_and_all_of_it_is_encoded(stages):
     before = sum(len(words(row.text)) for row in stages["jaccard_dedup"] if row.doc_id is not None)
-    assert sum(len(words(row.text)) for row in stages["mix_sources"]) == pytest.approx(1.5 * before, abs=11)
+    after = sum(len(words(row.text)) for row in stages["mix_sources"])
+    assert after == pytest.approx(1.5 * before, abs=11)
     assert ids(stages["bpe_encode"]) == ids(stages["mix_sources"])
     assert all(row.n_tokens == len(row.ids) > 0 for row in stages["bpe_encode"])
 

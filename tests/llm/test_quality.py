@@ -81,7 +81,9 @@ def test_a_half_spoilt_text_scores_by_the_length_of_its_good_lines(spark, sample
 
 def test_odd_rows_all_get_a_score(spark, model):
     long = "A line of a very long text.\n" * 20_000
-    rows = [(1, None), (2, ""), (3, " \n\n"), (None, "Word."), (4, long), (5, "Word."), (5, "Word.")]
+    rows = [
+        (1, None), (2, ""), (3, " \n\n"), (None, "Word."), (4, long), (5, "Word."), (5, "Word.")
+    ]
     result = score_quality(documents(spark, rows), model, keep=["doc_id", "score"])
     assert result.columns == ["doc_id", "score", "line_scores"]
     found = [row.score for row in result.select("score").collect()]

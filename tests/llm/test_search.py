@@ -28,7 +28,8 @@ def vectors(spark, rows):
 
 def test_uneven_lengths_ties_and_a_hot_vector_over_many_blocks(spark):
     chance = np.random.default_rng(2)
-    matrix = chance.normal(size=(3000, 12)) * 0.7 ** np.arange(12) * chance.lognormal(3, 1, (3000, 1))
+    matrix = chance.normal(size=(3000, 12)) * 0.7 ** np.arange(12)
+    matrix *= chance.lognormal(3, 1, (3000, 1))
     matrix[::3] = matrix[0]
     items = dict(enumerate(matrix.astype(int).tolist()))
     queries = {key: items[key] for key in range(0, 3000, 20)} | {5000: [0] * 12, 5001: [1] * 20}
@@ -63,4 +64,5 @@ def test_neighbours_in_the_sample_embeddings(spark, sample):
     rows = stored_rows(sample, "embeddings")
     items = {row["vec_id"]: [math.floor(1024 * x) for x in row["embedding"]] for row in rows}
     queries = {key: each for key, each in items.items() if key % 100 == 0}
-    assert values(jobs.nearest_embeddings(spark, sample), *COLUMNS) == plain_search(items, queries, 10)
+    found = jobs.nearest_embeddings(spark, sample)
+    assert values(found, *COLUMNS) == plain_search(items, queries, 10)

@@ -27,7 +27,9 @@ def plain_removal(texts, width):
 
 
 @pytest.mark.parametrize(("group_words", "bits"), [(1_000_000, 32), (400, 8)])
-def test_removal_with_roomy_and_with_tiny_groups_and_fingerprints(spark, monkeypatch, group_words, bits):
+def test_removal_with_roomy_and_with_tiny_groups_and_fingerprints(
+    spark, monkeypatch, group_words, bits
+):
     monkeypatch.setattr(substrings, "fingerprint_bits", lambda _: bits)
     chance = random.Random(2)
     texts = {key * 10**15: " ".join(prose(key, chance.randrange(60), 7)) for key in range(-30, 30)}
@@ -35,7 +37,8 @@ def test_removal_with_roomy_and_with_tiny_groups_and_fingerprints(spark, monkeyp
     texts |= {100: None, 101: "", 102: "la " * 9, 103: "la\t" * 30_000, 104: "THE same four words"}
     result = remove_repeated_substrings(documents(spark, texts.items()), 4, group_words)
     found = by_id(result, "n_words", "n_removed", "text")
-    assert {k: (n, lost, words(text)) for k, (n, lost, text) in found.items()} == plain_removal(texts, 4)
+    kept = {key: (count, lost, words(text)) for key, (count, lost, text) in found.items()}
+    assert kept == plain_removal(texts, 4)
 
 
 def test_a_span_is_the_whole_repeat_with_its_earliest_source(spark):
@@ -48,7 +51,9 @@ def test_a_span_is_the_whole_repeat_with_its_earliest_source(spark):
 def test_layout_and_odd_rows_survive(spark):
     rows = [(1, "a b c"), (2, " x\n\na  b c\ty \n"), (2, " x\n\na  b c\ty \n"), (2, "a b c")]
     rows += [(None, "a b c"), (3, None), (4, "é a b c", "fr")]
-    result = remove_repeated_substrings(documents(spark, rows), 3, keep=["lang", "spans", "n_words"])
+    result = remove_repeated_substrings(
+        documents(spark, rows), 3, keep=["lang", "spans", "n_words"]
+    )
     assert result.columns == ["doc_id", "text", "n_words", "n_removed", "lang", "spans"]
     assert Counter(row[:5] for row in result.collect()) == Counter(
         [
