@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,12 +38,14 @@ class LanguageProfiles:
         ranks: A row per language, and a column per n-gram and for any other. Where a profile
             lacks the n-gram, the rank is -1.
         size: The length of a full profile, and so the distance charged for a missing n-gram.
+        coverage: The share of each language's n-gram uses that its profile accounts for.
     """
 
     languages: tuple[str, ...]
     grams: np.ndarray
     ranks: np.ndarray
     size: int
+    coverage: np.ndarray
 
 
 def fit_language_profiles(docs: DataFrame, size: int = 1000) -> LanguageProfiles:
@@ -59,42 +62,58 @@ def fit_language_profiles(docs: DataFrame, size: int = 1000) -> LanguageProfiles
         for block in blocks(batches, 2 * _BLOCK_BYTES):
             languages = block["lang"].dictionary_encode()
             tally = _GramCounts(block["text"], np.asarray(languages.indices))
-            columns = [languages.dictionary.take(tally.owners), tally.codes(), tally.counts]
-            yield pa.record_batch(columns, ["lang", "gram", "uses"])
+            # The code 0 is no n-gram. It counts all of them, and so leads every ranking.
+            starts, lengths = runs(tally.owners)
+            for owners, grams, uses in (
+                (tally.owners, tally.codes(), tally.counts),
+                (tally.owners[starts], 0 * starts, list_sums(tally.counts, lengths)),
+            ):
+                columns = [languages.dictionary.take(owners), grams, uses]
+                yield pa.record_batch(columns, ["lang", "gram", "uses"])
 
     labelled = docs.select("lang", "text").dropna()
     partial = labelled.mapInArrow(count, "lang string, gram long, uses long")
     totals = partial.groupBy("lang", "gram").agg(F.sum("uses").alias("uses"))
-    leading = settle(first_per_key(totals, ["lang"], [F.desc("uses"), "gram"], size), "profiles")
+    leading = first_per_key(totals, ["lang"], [F.desc("uses"), "gram"], size + 1)
+    leading = settle(leading, "profiles")
     if leading.select("lang").distinct().count() > MOST_LANGUAGES:
         raise ValueError(f"The lang column holds more than {MOST_LANGUAGES} languages.")
 
     order = [("lang", "ascending"), ("uses", "descending"), ("gram", "ascending")]
     table = leading.toArrow().sort_by(order)
+    all_uses = np.asarray(table.filter(pc.field("gram") == 0)["uses"])
+    table = table.filter(pc.field("gram") != 0)
     languages = table["lang"].combine_chunks().dictionary_encode()
     rows = np.asarray(languages.indices)
     grams, columns = np.unique(np.asarray(table["gram"]), return_inverse=True)
     ranks = np.full((len(languages.dictionary), len(grams) + 1), -1, np.min_scalar_type(-size))
     ranks[rows, columns] = ranges(0, runs(rows)[1])
-    return LanguageProfiles(tuple(languages.dictionary.to_pylist()), grams, ranks, size)
+    coverage = np.bincount(rows, table["uses"]) / all_uses
+    return LanguageProfiles(tuple(languages.dictionary.to_pylist()), grams, ranks, size, coverage)
 
 
 def identify_language(
     docs: DataFrame,
     profiles: LanguageProfiles,
     top_grams: int = 300,
+    least_fit: float = 0.65,
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Predict the language of every row's ``text``, on its own and without a shuffle.
 
     Args:
         top_grams: How many of a text's n-grams, counted over all of it, make its profile.
+        least_fit: The score that a text needs if its language's profile covers all of it. Texts in
+            a large script both hit their profile less and rank the hits less surely, so this is
+            multiplied by the square of the coverage.
 
     Returns:
         The columns in ``keep``; ``lang_pred``, the nearest language, or of equally near ones the
-        first by name; and ``score``, 1 less the distance as a share of the greatest possible. They
-        are ``und`` and 0 if the text is null or has no letter, or if there is no profile.
+        first by name; ``score``, 1 less the distance as a share of the greatest possible; and
+        whether that is ``accepted``. They are ``und``, 0 and false if the text is null or has no
+        letter, or if there is no profile.
     """
+    needed = np.append(least_fit * profiles.coverage**2, np.inf)
     names = np.array([*profiles.languages, UNDETERMINED], object)
 
     def identify(block: pa.RecordBatch) -> list:
@@ -109,9 +128,9 @@ def identify_language(
             score = 1 - distance / (np.maximum(lengths, 1) * profiles.size)
             nearer = (score > scores) & (lengths > 0)
             nearest[nearer], scores[nearer] = number, score[nearer]
-        return [names[nearest], np.maximum(scores, 0)]
+        return [names[nearest], np.maximum(scores, 0), scores >= needed[nearest]]
 
-    result = "lang_pred string, score double"
+    result = "lang_pred string, score double, accepted boolean"
     return map_texts(docs, identify, result, keep, block_bytes=_BLOCK_BYTES)
 
 

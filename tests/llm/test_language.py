@@ -1,5 +1,6 @@
 """Rank-order profiles against a plain version and against held-out languages."""
 
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -68,7 +69,18 @@ def test_without_profiles_every_row_is_undetermined(spark):
     profiles = fit_language_profiles(nothing)
     assert identify_language(nothing, profiles).count() == 0
     twice = identify_language(documents(spark, [(1, "words")] * 2), profiles)
-    assert list(map(tuple, twice.collect())) == [(1, "und", 0)] * 2
+    assert list(map(tuple, twice.collect())) == [(1, "und", 0, False)] * 2
+
+
+def test_a_large_script_is_accepted_at_a_score_that_a_small_one_is_not(spark):
+    chance, signs = random.Random(1), [chr(0x4E00 + number) for number in range(3000)]
+    often = [1 / rank for rank in range(1, 3001)]
+    rows = [(n, "".join(chance.choices(signs, often, k=300)), "zh") for n in range(200)]
+    rows += [(200, "abc cab " * 9, "en"), (201, "abc xyz", None)]
+    docs = documents(spark, rows)
+    found = by_id(identify_language(docs, fit_language_profiles(docs)), "accepted", "score")
+    assert [key for key, (accepted, _) in found.items() if not accepted] == [201]
+    assert found[0][1] < 0.65 and found[201][1] > 0.45
 
 
 def test_too_many_languages_are_refused(spark, monkeypatch):
