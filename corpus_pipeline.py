@@ -19,13 +19,10 @@ from candlemill.llm import bpe
 from candlemill.llm.corpus import DOCUMENT_COLUMNS, read, settle
 from candlemill.llm.jaccard import drop_near_duplicates
 from candlemill.llm.jobs import load_vocabulary, training_mix
-from candlemill.llm.language import UNDETERMINED, fit_language_profiles, identify_language
+from candlemill.llm.language import fit_language_profiles, identify_language
 from candlemill.llm.line_chunks import remove_repeated_chunks
 from candlemill.session import build_session
 
-# Below this score, a text's n-grams are mostly foreign even to its nearest language.
-LEAST_LANGUAGE_SCORE = 0.4
-
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter or in no known language; ``lang`` becomes the predicted one.
@@ -38,8 +35,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     if not profiles.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_language(docs, profiles, keep=DOCUMENT_COLUMNS)
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return judged.where(known).withColumn("lang", F.col("lang_pred")).select(*DOCUMENT_COLUMNS)
+    return judged.where("accepted").withColumn("lang", F.col("lang_pred")).select(*DOCUMENT_COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
