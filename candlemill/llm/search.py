@@ -20,8 +20,7 @@ from candlemill.llm.arrays import from_lists, offsets_of, ranges, runs
 from candlemill.llm.corpus import settle, sparse_join
 from candlemill.operators.skew import first_per_key
 
-# The product of two vectors below this length fits a 64-bit integer.
-LONGEST = 3.0e9
+LARGEST_SCORE = 2**63 - 1
 _LEADERS = 1024
 _BANDS_PER_DOUBLING = 4
 _HEAD_ENERGY = 0.85
@@ -32,11 +31,11 @@ _SLACK = 1e-9
 
 
 def quantize(vector: Column | str, scale: int = 1024) -> Column:
-    """Turn each component x into floor(scale * x), or into null if it is null or not finite."""
+    """Turn each component x into floor(scale * x), or into null if no 64-bit integer holds that."""
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
 
     return F.transform(vector, component)
 
@@ -51,9 +50,9 @@ def top_inner_products(
     """Find for each query the ``k`` items with the greatest inner product, or all if fewer.
 
     Both tables have ``vec_id`` and an integer ``vector``. Rows take no part if the id, the vector
-    or a component is null, or the length reaches ``LONGEST``. Of rows that share an id, the least
-    vector counts. Short and empty vectors are filled up with zeros. Blocks of queries meet blocks
-    of items in tasks, so neither table has to fit anywhere.
+    or a component is null. Of rows that share an id, the least vector counts. Short and empty
+    vectors are filled up with zeros, and scores beyond 64 bits stop at ``LARGEST_SCORE`` or its
+    negative. Blocks of queries meet blocks of items in tasks, so neither table has to fit anywhere.
 
     Args:
         exclude_same_id: Whether to hide from a query the item that has its id.
@@ -66,7 +65,7 @@ def top_inner_products(
         raise ValueError("k must be at least 1.")
     items, queries = settle(_usable(items), "items"), settle(_usable(queries), "queries")
     band = F.floor(F.log2(F.col("norm") + 1) * _BANDS_PER_DOUBLING).alias("band")
-    # There are at most 127 bands, since lengths are limited.
+    # With components of 64 bits there are fewer than 300 bands.
     bands = items.groupBy(band).agg(
         F.count("*").alias("rows"),
         F.max("norm").alias("longest"),
@@ -139,7 +138,7 @@ class _Scanner:
         best = np.zeros((3, 0), np.int64)
         for start in range(0, len(items), _STEP):
             best_case = query_norms * item_norms[start]
-            needed = floors - best_case * _SLACK
+            needed = np.where(floors > -LARGEST_SCORE, floors - best_case * _SLACK, -np.inf)
             active = np.flatnonzero(best_case >= needed)
             if not len(active):
                 break
@@ -156,6 +155,9 @@ class _Scanner:
                 part = slice(first, first + at_once)
                 pairs = query_values[query[part]], item_values[item[part]]
                 scores[part] = np.einsum("ij,ij->i", *pairs)
+            for pair in np.flatnonzero(query_norms[query] * item_norms[item] > LARGEST_SCORE / 2):
+                exact = query_values[query[pair]].astype(object) @ item_values[item[pair]]
+                scores[pair] = max(min(exact, LARGEST_SCORE), -LARGEST_SCORE)
             found = np.stack((query, item_ids[item], scores))[:, scores >= floors[query]]
             best = self._merged(best, found, floors)
         best[0] = query_ids[best[0]]
@@ -185,9 +187,7 @@ def _usable(rows: DataFrame) -> DataFrame:
     """Keep the rows that take part, and add their length. A null component makes that null."""
     rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    rows = rows.withColumn("norm", F.sqrt(squares))
-    rows = rows.where(F.col("vec_id").isNotNull() & (F.col("norm") < LONGEST))
-    return first_per_key(rows, ["vec_id"], ["vector"])
+    return first_per_key(rows.withColumn("norm", F.sqrt(squares)).dropna(), ["vec_id"], ["vector"])
 
 
 def _rotation(items: DataFrame, width: int) -> tuple[np.ndarray, int]:

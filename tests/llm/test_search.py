@@ -17,6 +17,7 @@ def plain_search(items, queries, k, exclude=True):
     found = []
     for query, own in sorted(queries.items()):
         scores = {key: sum(a * b for a, b in zip(own, each)) for key, each in items.items()}
+        scores = {key: max(min(score, 2**63 - 1), 1 - 2**63) for key, score in scores.items()}
         best = sorted((-score, key) for key, score in scores.items() if key != query or not exclude)
         found += [(query, rank, key, -score) for rank, (score, key) in enumerate(best[:k], 1)]
     return found
@@ -42,7 +43,8 @@ def test_uneven_lengths_ties_and_a_hot_vector_over_many_blocks(spark):
 @pytest.mark.parametrize("exclude", [True, False])
 def test_odd_vectors_and_scores_that_doubles_cannot_tell_apart(spark, exclude):
     usable = {1: [2**31, 1], 2: [2**31, 2], 3: [2**31, 3], 4: [], 5: [-3], 6: [0, 0, 9]}
-    unusable = [(7, None), (8, [1, None]), (None, [1, 1]), (9, [2**40]), (5, [-3]), (5, [4])]
+    usable |= {9: [2**40], 10: [-(2**50), 2**50], 11: [2**50, 2**50 + 1]}
+    unusable = [(7, None), (8, [1, None]), (None, [1, 1]), (5, [-3]), (5, [4])]
     rows = vectors(spark, [*usable.items(), *unusable])
     k = 10 if exclude else 2
     result = top_inner_products(rows, rows, k, exclude)
