@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.sources.folders import Folder
+
+_INTERMEDIATES = "candlemill.intermediates"
+
 # Results never depend on these settings; speed and resistance to skew do.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -68,11 +73,28 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     optimizer their true size.
     """
     spark = frame.sparkSession
-    location = scratch_location(spark, purpose)
+    scope = spark.sparkContext.getLocalProperty(_INTERMEDIATES)
+    location = scratch_location(spark, f"{scope}/{purpose}" if scope else purpose)
     frame.write.parquet(location)
     return spark.read.schema(frame.schema).parquet(location)
 
 
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[None]:
+    """Gather what ``materialize`` writes in a new folder, and remove that when the block ends.
+
+    Results that rest on those tables must be written or shown within the block.
+    """
+    context, name = spark.sparkContext, f"intermediates-{uuid.uuid4().hex}"
+    outer = context.getLocalProperty(_INTERMEDIATES)
+    with Folder(spark, shared_folder(spark)).temporary(name):
+        context.setLocalProperty(_INTERMEDIATES, name)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_INTERMEDIATES, outer)
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """Return the optimizer's estimate of a frame's size, which runs no job."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +40,16 @@ class Folder:
         self._system.mkdirs(self._hadoop_path(name))
         return self.path(name)
 
+    @contextmanager
+    def temporary(self, name: str) -> Iterator[str]:
+        """Make a sub-folder, which must be new, and remove it when the block ends."""
+        if self.exists(name):
+            raise FileExistsError(self.path(name))
+        try:
+            yield self.create(name)
+        finally:
+            self._system.delete(self._hadoop_path(name), True)
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is still free."""
         if self.exists(new_name):

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from candlemill.session import intermediates
 from candlemill.sources.folders import Folder
 from candlemill.sources.warehouse import Release, Warehouse
 from candlemill.tables import Table
@@ -50,7 +51,7 @@ def publish_batches(
         warehouse = Warehouse(batch.sparkSession, target)
         published = warehouse.mark(name)
         if published is None or number > published:
-            with warehouse.release() as release:
+            with warehouse.release() as release, intermediates(batch.sparkSession):
                 apply(release, batch)
                 for table in list(release.grown):
                     release.compact(table, MOST_FOLDERS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from candlemill.plans.context import continue_from
 from candlemill.plans.maintenance.jobs import compact_tables
 from candlemill.plans.monitoring.jobs import latest_runs
-from candlemill.session import materialize, shared_folder
+from candlemill.session import concurrently, intermediates, materialize, shared_folder
 from candlemill.sources.warehouse import ConcurrentWriteError, Warehouse, read_table
 from candlemill.tables import (
     BAR_KEY,
@@ -183,6 +183,15 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_a_block_removes_its_own_intermediate_results_and_no_others(spark):
+    before = materialize(spark.range(3), "numbers")
+    with intermediates(spark):
+        (inner,) = concurrently(spark, lambda: materialize(before, "numbers").inputFiles())
+    after = materialize(before, "numbers")
+    assert inner and not any(Path(name.removeprefix("file:")).exists() for name in inner)
+    assert before.count() == after.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
