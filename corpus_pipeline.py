@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.llm import bpe
-from candlemill.llm.corpus import DOCUMENT_COLUMNS, read, settle
+from candlemill.llm.corpus import DOCUMENT_COLUMNS, read
 from candlemill.llm.jaccard import drop_near_duplicates
 from candlemill.llm.jobs import load_vocabulary, training_mix
 from candlemill.llm.language import fit_language_profiles, identify_language
 from candlemill.llm.line_chunks import remove_repeated_chunks
-from candlemill.session import build_session
+from candlemill.session import build_session, intermediates, scratch_location
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -85,7 +85,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, writing each to the shared working folder."""
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name)
+        location = scratch_location(spark, name)
+        with intermediates(spark):
+            stage(spark, docs, sf_dir).write.parquet(location)
+        docs = spark.read.parquet(location)
     return docs
 
 
