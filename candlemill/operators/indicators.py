@@ -28,6 +28,8 @@ from candlemill.tables import WIDE_INDICATORS
 
 STANDARD_PERIODS = Periods(sma=(10, 20, 50, 200), ema=(12, 26), macd=(12, 26, 9), rsi=14, bands=20)
 BAND_DEVIATIONS = 2.0
+# With fewer series, an array operation per step costs more than plain numbers do.
+_FEWEST_TOGETHER = 10
 
 
 def sma(
@@ -171,19 +173,42 @@ def _run_sorted(
         keys = batch[key]
         codes = keys.dictionary_encode(null_encoding="encode").indices.to_numpy()
         closes = batch["_value"].to_numpy(zero_copy_only=False)
-        pieces, final_states = [], [None] * len(batch)
-        for start, stop in pairwise([0, *(np.flatnonzero(np.diff(codes)) + 1), len(batch)]):
+        bounds = np.concatenate([[0], np.flatnonzero(np.diff(codes)) + 1, [len(batch)]])
+        outputs = {name: np.empty(len(batch)) for name in periods.outputs}
+        final_states, alone = [None] * len(batch), list(pairwise(bounds))
+        if not resumable and len(alone) > 2:
+            # Only the first and the last series of a batch can reach into another.
+            alone = [alone[0], *_run_together(closes, bounds[1:-1], periods, outputs), alone[-1]]
+        for start, stop in alone:
             if state is None or keys[start] != open_key:
                 saved = batch["state"][start].as_py() if resumable else None
                 open_key, state = keys[start], RunningState(**json.loads(saved or "{}"))
-            pieces.append(state.advance(closes[start:stop], periods))
+            for name, values in state.advance(closes[start:stop], periods).items():
+                outputs[name][start:stop] = values
             if resumable and batch["is_last"][stop - 1].as_py():
                 final_states[stop - 1] = json.dumps(vars(state))
 
         columns = {name: batch[name] for name in batch.schema.names if name != "_value"}
         if resumable:
             columns["state"] = pa.array(final_states, batch["state"].type)
-        for name in periods.outputs:
-            values = np.concatenate([piece[name] for piece in pieces])
+        for name, values in outputs.items():
             columns[name] = pa.array(values, mask=np.isnan(values))
         yield pa.record_batch(columns)
+
+
+def _run_together(
+    closes: np.ndarray, bounds: np.ndarray, periods: Periods, outputs: dict[str, np.ndarray]
+) -> list[tuple[int, int]]:
+    """Step whole series of like length side by side; return those with too few companions."""
+    starts, lengths = bounds[:-1], np.diff(bounds)
+    classes, left_over = np.ceil(np.log2(lengths)), []
+    for length_class in np.unique(classes):
+        firsts, counts = starts[classes == length_class], lengths[classes == length_class]
+        if len(firsts) < _FEWEST_TOGETHER:
+            left_over += zip(firsts, firsts + counts)
+            continue
+        steps = np.arange(counts.max())[:, None]
+        places, is_real = firsts + np.minimum(steps, counts - 1), steps < counts
+        for name, values in RunningState().advance(closes[places], periods).items():
+            outputs[name][places[is_real]] = values[is_real]
+    return left_over

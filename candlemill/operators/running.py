@@ -68,8 +68,12 @@ class RunningState:
     levels: dict[str, float] = field(default_factory=dict)
 
     def advance(self, closes: np.ndarray, periods: Periods) -> dict[str, np.ndarray]:
-        """Take in the next closes and return one value per close and output, NaN in warm-up."""
-        known = np.concatenate([self.tail, closes])
+        """Take in the next closes and return one value per close and output, NaN in warm-up.
+
+        A new state may take many series at once, as the columns of a matrix. Each step is then one
+        array operation for all of them, and every series sees the same operations as on its own.
+        """
+        known = np.concatenate([self.tail, closes]) if len(self.tail) else closes
         values = {}
 
         for period in periods.sma:
@@ -77,7 +81,7 @@ class RunningState:
         if periods.bands:
             windows = _windows(known, periods.bands, len(closes))
             values["band_mean"] = _means(windows)
-            values["band_variance"] = _means(np.square(windows - values["band_mean"][:, None]))
+            values["band_variance"] = _means(np.square(windows - values["band_mean"][..., None]))
 
         for period in {*periods.ema, *(periods.macd or ())[:2]}:
             name = f"ema_{period}"
@@ -91,14 +95,14 @@ class RunningState:
                 "macd_signal", line, max(fast, slow) - 1, signal, _exponential(signal)
             )
         if periods.rsi:
-            moves = _last(np.diff(known), len(closes))
+            moves = _last(np.diff(known, axis=0), len(closes))
             for name, side in (("mean_gain", moves), ("mean_loss", -moves)):
                 inputs = np.maximum(side, 0.0)
                 values[name] = self._smooth(name, inputs, 1, periods.rsi, _wilder(periods.rsi))
 
         self.seen += len(closes)
         self.tail = _last(known, periods.reach).tolist()
-        return {name: _pad(values[name], len(closes)) for name in periods.outputs}
+        return {name: _pad(values[name], closes.shape) for name in periods.outputs}
 
     def _smooth(
         self,
@@ -109,14 +113,15 @@ class RunningState:
         step: Callable[[float, float], float],
     ) -> np.ndarray:
         """Carry on an average that starts as a plain mean; its inputs begin ``delay`` bars in."""
-        pending, level = inputs.tolist(), self.levels.get(name, 0.0)
+        pending = inputs.tolist() if inputs.ndim == 1 else inputs
+        level = self.levels.get(name, 0.0)
         missing = max(0, period - max(0, self.seen - delay))
         if missing:
             # The built-in ``sum`` compensates rounding errors, which would move ties.
             level = reduce(add, pending[:missing], level)
             if len(pending) < missing:
                 self.levels[name] = level
-                return np.empty(0)
+                return inputs[:0]
             level /= period
         levels = list(accumulate(pending[missing:], step, initial=level))
         self.levels[name] = levels[-1]
@@ -134,17 +139,18 @@ def _wilder(period: int) -> Callable[[float, float], float]:
 
 
 def _windows(known: np.ndarray, period: int, count: int) -> np.ndarray:
-    """View the full windows that end on one of the last ``count`` values, one per row."""
+    """View the full windows that end on one of the last ``count`` values, along a last axis."""
     if len(known) < period:
-        return np.empty((0, period))
-    return _last(sliding_window_view(known, period), count)
+        return np.empty((0, *known.shape[1:], period))
+    return _last(sliding_window_view(known, period, axis=0), count)
 
 
 def _means(windows: np.ndarray) -> np.ndarray:
-    """Average each row, adding strictly from the left, which ``np.sum`` does not do."""
-    is_tall = len(windows) > 256
-    totals = reduce(add, windows.T) if is_tall else np.cumsum(windows, axis=1)[:, -1]
-    return totals / windows.shape[1]
+    """Average each window, adding strictly from the oldest, which ``np.sum`` does not do."""
+    period = windows.shape[-1]
+    if windows.size > 256 * period:
+        return reduce(add, np.moveaxis(windows, -1, 0)) / period
+    return np.cumsum(windows, axis=-1)[..., -1] / period
 
 
 def _four_places(values: np.ndarray) -> np.ndarray:
@@ -155,5 +161,7 @@ def _last(values: np.ndarray, count: int) -> np.ndarray:
     return values[max(0, len(values) - count) :]
 
 
-def _pad(values: np.ndarray, count: int) -> np.ndarray:
-    return np.concatenate([np.full(count - len(values), np.nan), values])
+def _pad(values: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+    padded = np.full(shape, np.nan)
+    padded[len(padded) - len(values) :] = values
+    return padded
