@@ -55,7 +55,7 @@ class AuditedRun:
         self.finished = {name: Outcome(*counts) for name, counts in earlier["finished"].items()}
         self._first_id = next_id(warehouse.read_or_empty(RUN_LOG), "execution_id")
         self._began = utc_now(), time.monotonic()
-        self._written: Part | None = None
+        self._versions = Part(warehouse, RUN_LOG, [])
 
     def run(
         self,
@@ -67,7 +67,7 @@ class AuditedRun:
         rows = self._started({}, None)
         with self.warehouse.release() as release:
             rows = self._moved_on(rows, pending[0] if pending else None, self.finished)
-            self._written = self._save(release, rows, self.finished)
+            self._save(release, rows, self.finished)
 
         for name, following in pairwise([*pending, None]):
             try:
@@ -81,7 +81,7 @@ class AuditedRun:
                     else:
                         finished = {**finished, name: outcome}
                         after = self._moved_on(after, following, finished)
-                    written = self._save(release, after, finished)
+                    self._save(release, after, finished)
             except Exception as error:
                 failure = Outcome(refusal=error)
                 with self.warehouse.release() as release:
@@ -90,7 +90,7 @@ class AuditedRun:
                 raise
             if outcome.refusal:
                 raise outcome.refusal
-            rows, self.finished, self._written = after, finished, written
+            rows, self.finished = after, finished
 
     def _moved_on(self, rows: Rows, following: str | None, finished: Mapping[str, Outcome]) -> Rows:
         """Start the next stage, or end the job with what it read, loaded and set aside."""
@@ -133,7 +133,7 @@ class AuditedRun:
         }
         return {**rows, stage: rows[stage] | ending}
 
-    def _save(self, release: Release, rows: Rows, finished: Mapping[str, Outcome]) -> Part:
+    def _save(self, release: Release, rows: Rows, finished: Mapping[str, Outcome]) -> None:
         """Put this attempt's rows in the place of their last version, and note the progress."""
         release.marks[self.job_name] = {
             "run_id": self.run_id,
@@ -144,7 +144,8 @@ class AuditedRun:
         }
         columns = {name: [row.get(name) for row in rows.values()] for name in RUN_LOG.columns}
         frame = self.warehouse.spark.createDataFrame(pa.table(columns), RUN_LOG.ddl)
-        return release.append(RUN_LOG, frame.coalesce(1), instead_of=self._written)
+        written = release.append(RUN_LOG, frame.coalesce(1), instead_of=self._versions)
+        self._versions.entries.extend(written.entries)
 
     def _now(self) -> datetime:
         """Return the time by a clock that cannot go back."""

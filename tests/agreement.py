@@ -14,7 +14,6 @@ WITHOUT_STATEMENT = {
     "approx_feed_coverage",
     "approx_return_quantiles",
     "approx_run_durations",
-    "check_price_keys",
     "clipped_volatility",
     "compact_tables",
     "create_warehouse_from_database",
