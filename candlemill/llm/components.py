@@ -13,9 +13,9 @@ from candlemill.operators.skew import salted_join
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every linked ``node`` but the smallest of its component that smallest one as ``root``.
 
-    Links point to their smaller end. In each round, a node's link to its least parent jumps on to
+    Links point to their smaller end. In each pass, a node's link to its least parent jumps on to
     that one's least parent, and its other links are handed to the parents. The number of links
-    never grows, and paths halve, until only stars remain. Each round is written to the shared
+    never grows, and paths halve, until only stars remain. Each pass is written to the shared
     folder, and the centre of a large star is salted.
 
     Args:

@@ -17,7 +17,7 @@ from candlemill.llm.arrays import list_sums, offsets_of, owners_of, runs
 NEVER = np.iinfo(np.int32).max
 # Marks a position that the token starting further left covers.
 COVERED = -1
-# Merging in lockstep takes a round per merge, so longer words go through a heap instead.
+# Merging in lockstep takes a pass per merge, so longer words go through a heap instead.
 _LONG_WORD = 48
 
 
@@ -94,11 +94,11 @@ class MergeTable:
         The two tokens are taken apart, latest merge first. At each step, the parts that touch must
         not have a merge that comes before the one just undone.
         """
-        verdict = np.ones(len(left), bool)
+        holds = np.ones(len(left), bool)
         pairs, limit = np.arange(len(left)), np.full(len(left), NEVER)
         while len(pairs):
             crossed = self._rank_of_pair(left, right) < limit
-            verdict[pairs[crossed]] = False
+            holds[pairs[crossed]] = False
             left_at, right_at = self._made_at[left], self._made_at[right]
             undo_left = left_at > right_at
             # Of equal merges the leftmost goes first, so the seam wins a tie with the right side.
@@ -107,7 +107,7 @@ class MergeTable:
             right = np.where(undo_left, right, self._left[right])
             going = np.flatnonzero(~crossed & (np.maximum(left_at, right_at) >= 0))
             pairs, left, right, limit = pairs[going], left[going], right[going], limit[going]
-        return verdict
+        return holds
 
     def merge(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Merge each word by rank, leftmost first; each token is put at its first position."""
