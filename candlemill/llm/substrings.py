@@ -3,7 +3,7 @@
 Nearly all suffixes of a corpus branch off within a few words and can be below no deep node. A count
 of short fingerprints prunes those; it keeps some too many and loses none. What is left are
 passages, and equal passages enter the trees once, however many documents hold them. The trees of
-``suffix_trees`` decide what repeats, and consecutive deep leaves join up to maximal repeats.
+``suffix_trees`` then decide what repeats, and how far.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import (
@@ -35,7 +35,7 @@ from candlemill.llm.counting import (
     fingerprints,
     look_up,
 )
-from candlemill.llm.suffix_trees import repeated_suffixes
+from candlemill.llm.suffix_trees import maximal_repeats
 from candlemill.llm.text import Words, blocks, slices, window_hashes
 from candlemill.operators.skew import salted_join
 
@@ -65,17 +65,11 @@ def repeated_spans(
     passages = found.groupBy("digest", "n_words", "text").agg(
         F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
     )
-    passages = settle(passages.withColumn("passage_id", F.monotonically_increasing_id()), "passages")
-
-    place = F.row_number().over(Window.partitionBy("passage_id", "source_doc_id").orderBy("offset"))
-    repeats = (
-        repeated_suffixes(passages.drop("digest"), min_words, group_words)
-        .withColumn("chain", F.col("offset") - place)
-        .groupBy("passage_id", "source_doc_id", "chain")
-        .agg(F.min("offset").alias("offset"), (F.count("*") + min_words - 1).alias("n_words"))
-        .join(passages.select("passage_id", "digest"), "passage_id")
-        .select("digest", "offset", "n_words", "source_doc_id")
-    )
+    passages = passages.withColumn("passage_id", F.monotonically_increasing_id())
+    passages = settle(passages, "passages")
+
+    repeats = maximal_repeats(passages.drop("digest"), min_words, group_words)
+    repeats = repeats.join(passages.select("passage_id", "digest"), "passage_id")
     first_word = (F.col("start") + F.col("offset")).alias("first_word")
     occurrences = found.select("digest", "doc_id", "start")
     return (

@@ -1,10 +1,11 @@
 """A generalised suffix tree over the words of many passages, built as independent subtrees.
 
-Suffixes are split by their first word. A prefix that too many of them share is lengthened by a word,
-and so on, until every part fits in memory. Parts are packed into groups, and a task builds the
-subtrees of one group at a time. An internal node ``depth`` words down stands for a repeat of at least
-that length, and the leaves below it are the occurrences. Nothing deeper changes which leaves those
-are, so the trees stop there, and a suffix travels as its first ``depth`` words only.
+Suffixes are split by their first word. A prefix that too many of them share is lengthened by a
+word, and so on, until every part fits in memory. Parts are packed into groups, and a task builds
+the subtrees of one group at a time. An internal node ``depth`` words down stands for a repeat of at
+least that length, and the leaves below it are the occurrences. Nothing deeper changes which leaves
+those are, so the trees stop there, and a suffix travels as its first ``depth`` words only. Deep
+leaves that follow each other in a passage join up to a maximal repeat.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,25 +24,31 @@ from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import (
     find,
+    from_lists,
     keep_freed_memory,
     mix,
     owners_of,
+    portions,
     ranges,
     runs,
     spread,
     to_lists,
 )
-from candlemill.llm.text import Words, blocks, extend_hashes
+from candlemill.llm.packets import Batches, addressed, by_bucket, rows_of, unpack
+from candlemill.llm.text import Words, blocks, extend_hashes, slices
 
 # At most so many prefixes of one length are lengthened, which bounds what every task is sent.
 _MOST_SPLITS = 1 << 20
-_WORDS_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 8 << 20
+_LEAVES_PER_BUCKET = 500_000
 _PREFIX_COUNTS = "length long, prefix long, suffixes long, first_doc long"
-_SUFFIXES = "group long, suffix binary, passage_id long, offset int, first_doc long, last_doc long"
+# Some suffixes of one group: their words, and passage, offset, first and last document of each.
+_SUFFIXES = "bucket long, words binary, leaves array<long>"
+_REPEATS = "passage_id long, offset long, n_words long, source_doc_id long"
 
 
-def repeated_suffixes(passages: DataFrame, depth: int, group_words: int) -> DataFrame:
-    """Find the suffixes that lie below a deep node together with one from an earlier document.
+def maximal_repeats(passages: DataFrame, depth: int, group_words: int) -> DataFrame:
+    """Find the stretches whose suffixes share a deep node with one from an earlier document.
 
     Args:
         passages: ``passage_id``, ``text``, ``n_words``, and the ``first_doc`` and ``last_doc`` that
@@ -47,26 +56,32 @@ def repeated_suffixes(passages: DataFrame, depth: int, group_words: int) -> Data
         group_words: About how many words, over all its suffixes, a group holds.
 
     Returns:
-        ``passage_id``, the suffix's ``offset`` in words, and the earliest ``source_doc_id`` below
-        its node.
+        ``passage_id``, ``offset`` and ``n_words``, and the earliest ``source_doc_id`` below those
+        nodes, which is the same for all of them.
     """
     total = passages.agg(F.sum(F.col("n_words") - depth + 1)).first()[0] or 0
+    cores = passages.sparkSession.sparkContext.defaultParallelism
     group_size = max(group_words // depth, 1)
-    groups = max(-(-total // group_size), passages.sparkSession.sparkContext.defaultParallelism)
+    groups, buckets = max(-(-total // group_size), cores), max(total // _LEAVES_PER_BUCKET, cores)
     partition = choose_prefixes(passages, depth, max(group_size // 8, total // _MOST_SPLITS, 1))
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Batches) -> Batches:
         for block in blocks(batches):
             yield from _dealt_suffixes(block, partition, groups)
 
-    def build(group: pa.Table) -> pa.Table:
-        keep_freed_memory()
-        return _deep_leaves(group, depth)
+    def build(batches: Batches) -> Iterator[np.ndarray]:
+        for _, parts in groupby(_group_parts(batches), itemgetter(0)):
+            group = pa.concat_batches([part for _, part in parts])
+            leaves = from_lists(group["leaves"])[0].reshape(-1, 4).T
+            yield _deep_leaves(Words(group["words"]), np.ascontiguousarray(leaves), depth)
 
-    suffixes = passages.mapInArrow(deal, _SUFFIXES)
-    return suffixes.groupBy("group").applyInArrow(
-        build, "passage_id long, offset int, source_doc_id long"
-    )
+    def chain(batches: Batches) -> Batches:
+        for _, rows in groupby(rows_of(batches), itemgetter(0)):
+            yield _chained(np.concatenate([unpack(packet) for _, packet in rows], axis=1), depth)
+
+    suffixes = by_bucket(passages.mapInArrow(deal, _SUFFIXES))
+    found = addressed(suffixes, build, lambda leaves: spread(leaves[0], buckets), buckets)
+    return by_bucket(found).mapInArrow(chain, _REPEATS)
 
 
 @dataclass(frozen=True)
@@ -104,7 +119,7 @@ def choose_prefixes(passages: DataFrame, depth: int, most_suffixes: int) -> Pref
     Few suffixes are still crowded after two words, so later passes count several lengths at once.
     """
 
-    def count(partition: PrefixPartition, lengths: range, batches: Iterator[pa.RecordBatch]):
+    def count(partition: PrefixPartition, lengths: range, batches: Batches) -> Batches:
         for block in blocks(batches):
             words = Words(block["text"])
             hashes, (firsts, counts) = words.hashes(), words.windows(depth)
@@ -163,42 +178,65 @@ def _dealt_suffixes(
         first_docs[crowded] = partition.first_docs[find(partition.frequent[-1], prefixes[crowded])]
         prefixes[crowded] = mix(passage_ids[crowded]).view(np.int64) + offsets[crowded]
 
-    strings, at_once = words.strings(), max(_WORDS_AT_ONCE // depth, 1)
-    for start in range(0, len(firsts), at_once):
-        part = slice(start, start + at_once)
-        lengths = np.full(len(firsts[part]), depth)
-        spelled = to_lists(strings.take(ranges(firsts[part], lengths)), lengths)
+    group, leaves = spread(prefixes, groups), (passage_ids, offsets, first_docs, last_docs)
+    starts, ends = words.starts[firsts], words.ends[firsts + depth - 1]
+    for part in portions(ends - starts, _BYTES_AT_ONCE):
+        # Suffixes that are ``depth`` apart do not overlap, so each such set is cut out in one go.
+        phases = [np.arange(part.start + phase, part.stop, depth) for phase in range(depth)]
+        spelled = pa.concat_arrays([slices(words.data, starts[at], ends[at]) for at in phases])
+        chosen = np.concatenate(phases)
+        order = np.argsort(group[chosen])
+        chosen = chosen[order]
+        heads, sizes = runs(group[chosen])
+        described = np.column_stack([field[chosen] for field in leaves])
         yield pa.record_batch(
             {
-                "group": spread(prefixes[part], groups),
-                "suffix": pc.binary_join(spelled, b" "),
-                "passage_id": passage_ids[part],
-                "offset": offsets[part].astype(np.int32),
-                "first_doc": first_docs[part],
-                "last_doc": last_docs[part],
+                "bucket": group[chosen[heads]],
+                "words": pc.binary_join(to_lists(spelled.take(order), sizes), b" "),
+                "leaves": to_lists(described.ravel(), 4 * sizes),
             }
         )
 
 
-def _deep_leaves(group: pa.Table, depth: int) -> pa.Table:
+def _group_parts(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
+    keep_freed_memory()
+    for batch in batches:
+        groups = np.asarray(batch["bucket"])
+        for start, length in zip(*runs(groups)):
+            yield groups[start], batch.slice(start, length)
+
+
+def _deep_leaves(words: Words, leaves: np.ndarray, depth: int) -> np.ndarray:
     """Grow a group's subtrees from the root, a level at a time, and read off the deep nodes.
 
-    Edges are labelled with the words themselves, not with hashes. A suffix leaves the work as soon
-    as it is alone on its branch, or with suffixes of its own document only.
+    Edges are labelled with the words themselves, not with hashes. A leaf that is alone on its
+    branch needs no more work: its documents go on together to the full depth.
+
+    Returns:
+        Passage, offset and earliest document of each leaf whose node has one before its last.
     """
-    words = Words(group["suffix"].combine_chunks()).strings().dictionary_encode()
-    paths = np.asarray(words.indices).reshape(-1, depth)
-    first_docs, last_docs = np.asarray(group["first_doc"]), np.asarray(group["last_doc"])
-    leaves, nodes = np.arange(len(paths)), np.zeros(len(paths), np.int64)
+    _, _, first_docs, last_docs = leaves
+    sources, nodes = first_docs.copy(), np.zeros(len(first_docs), np.int64)
+    growing = np.arange(len(nodes))
     for level in range(depth):
-        edges = nodes * len(words.dictionary) + paths[leaves, level]
-        order = np.argsort(edges)
-        leaves = leaves[order]
-        starts, sizes = runs(edges[order])
-        earliest = np.minimum.reduceat(first_docs[leaves], starts)
-        internal = np.repeat(earliest < np.maximum.reduceat(last_docs[leaves], starts), sizes)
-        leaves, nodes = leaves[internal], owners_of(sizes)[internal]
-    sources = earliest[nodes]
-    later = sources < last_docs[leaves]
-    found = group.select(["passage_id", "offset"]).take(leaves[later])
-    return found.append_column("source_doc_id", pa.array(sources[later]))
+        word = growing * depth + level
+        labels = slices(words.data, words.starts[word], words.ends[word]).dictionary_encode()
+        edges = nodes * len(labels.dictionary) + np.asarray(labels.indices)
+        _, nodes, sizes = np.unique(edges, return_inverse=True, return_counts=True)
+        is_internal = sizes[nodes] > 1
+        growing, nodes = growing[is_internal], nodes[is_internal]
+    earliest = np.full(len(sizes), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, nodes, first_docs[growing])
+    sources[growing] = earliest[nodes]
+    repeated = np.flatnonzero(sources < last_docs)
+    repeated = repeated[np.argsort(leaves[0, repeated])]
+    return np.vstack((leaves[:2].take(repeated, axis=1), sources[repeated]))
+
+
+def _chained(leaves: np.ndarray, depth: int) -> pa.RecordBatch:
+    """Join the deep leaves of some passages where they are consecutive and have one source."""
+    _, passage = np.unique(leaves[0], return_inverse=True)
+    passage_ids, offsets, sources = leaves.take(np.argsort(passage << 32 | leaves[1]), axis=1)
+    starts, lengths = runs(passage_ids, sources, offsets - np.arange(len(offsets)))
+    columns = [passage_ids[starts], offsets[starts], lengths + depth - 1, sources[starts]]
+    return pa.record_batch(columns, ["passage_id", "offset", "n_words", "source_doc_id"])
