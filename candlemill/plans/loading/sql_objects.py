@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import logging
+import threading
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,12 +77,40 @@ def register_sql_objects(warehouse: Warehouse) -> None:
     """Define tables, views and functions in the session, and keep them on the newest load.
 
     They follow every release that this process publishes to the location, by a batch job or a
-    stream. A session cannot hear of loads by other processes; after those, call this again.
+    stream. For the loads of other processes, see ``watching_for_loads``.
     """
     _register(warehouse, [table.name for table in WAREHOUSE_TABLES])
     warehouse.follow(_register)
 
 
+@contextmanager
+def watching_for_loads(warehouse: Warehouse, seconds: float = 10.0) -> Iterator[None]:
+    """Define the SQL objects and, within the block, look for other processes' loads so often."""
+    stop = threading.Event()
+
+    def contents(snapshot: Warehouse) -> dict[str, list[str]]:
+        return {table.name: snapshot.folders(table.name) for table in WAREHOUSE_TABLES}
+
+    def watch(shown: dict[str, list[str]]) -> None:
+        while not stop.wait(seconds):
+            try:
+                latest = Warehouse(warehouse.spark, warehouse.root.location)
+                held = contents(latest)
+                _register(latest, [name for name in held if held[name] != shown[name]])
+                shown = held
+            except Exception:
+                logging.getLogger(__name__).exception("The views may be stale; trying again.")
+
+    watcher = threading.Thread(target=watch, args=[contents(warehouse)], daemon=True)
+    register_sql_objects(warehouse)
+    watcher.start()
+    try:
+        yield
+    finally:
+        stop.set()
+        watcher.join()
+
+
 def register_latest_price(stocks: DataFrame, prices: DataFrame) -> None:
     """Define the table function ``get_latest_price(symbol)``."""
     answers = reports.latest_price_by_symbol(stocks, prices, for_few=True)

@@ -1,6 +1,7 @@
 """The daily job, its restarts, the single loads, and the warehouse's SQL objects."""
 
 import json
+import time
 from datetime import date, timedelta
 from types import SimpleNamespace
 
@@ -12,6 +13,7 @@ from candlemill.plans import stages
 from candlemill.plans.context import DEFAULT_RUN_TIME, continue_from
 from candlemill.plans.loading import jobs
 from candlemill.plans.loading.daily import FailedRepliesError, run_market_load, stage_attempts
+from candlemill.plans.loading.sql_objects import watching_for_loads
 from candlemill.plans.maintenance.jobs import upsert_daily_prices
 from candlemill.plans.monitoring.jobs import failed_runs
 from candlemill.plans.reports import jobs as reports
@@ -214,6 +216,20 @@ def test_views_and_functions_follow_a_load(spark, source, target):
     assert tuple(spark.sql(asked).first()) == (10.5, 9)
 
 
+def test_a_watching_session_sees_the_load_of_another_process(spark, source):
+    export(source, STOCKS, [stock(1, "ABC")])
+    export(source, DAILY_PRICES, history(1, [7.5]))
+    export(source, tables.RAW_PRICES, [raw_bar()])
+    market = Warehouse(spark, source)
+    with watching_for_loads(market, seconds=0.2):
+        # Nothing tells this session of the load, as if it ran elsewhere.
+        market.follow(None)
+        upsert_daily_prices(spark, source, source)
+        deadline = time.monotonic() + 60
+        while values(spark.table("vw_latest_prices"), "close_price") != [10.5]:
+            assert time.monotonic() < deadline
+
+
 def test_sql_users_get_the_same_answers_as_the_jobs(spark, source, target):
     write_odd_tables(source)
     first = jobs.create_warehouse(spark, source, target).toArrow()
