@@ -120,19 +120,21 @@ def _linked_documents(
     candidates = sparse_join(texts, prefixes.where(F.size("prefix") > 0), ["doc_id"])
     sets = settle(_with_sets(candidates, width), "sets")
 
-    equal = sets.groupBy("digest").agg(
-        F.min("doc_id").alias("member"), F.count("*").alias("copies")
+    members = sets.groupBy("digest").agg(
+        F.min("doc_id").alias("member"),
+        F.count("*").alias("copies"),
+        *(F.max(name).alias(name) for name in ("size", "commonness")),
     )
-    equal = settle(equal, "members")
-    members = sets.withColumnRenamed("doc_id", "member").join(equal.drop("digest"), "member")
-    families = _families(members, exact)
-    anchored = _anchored(members, families.limit(0) if count_links else families, exact)
-    forests = settle(_compare_tiles(members, families, anchored, exact), "forests")
+    members, contents = settle(members, "members"), sets.withColumnRenamed("doc_id", "member")
+    shingles = contents.select("member", "shingles")
+    families = _families(members, contents, exact)
+    anchored = _anchored(members, shingles, families.limit(0) if count_links else families, exact)
+    forests = settle(_compare_tiles(members, shingles, families, anchored, exact), "forests")
 
     roots = connected_components(forests.select("member", "root").union(anchored))
     links = forests.groupBy("member").agg(F.sum("links").alias("links"))
     outcomes = (
-        equal.join(roots.toDF("member", "root"), "member", "left")
+        members.join(roots.toDF("member", "root"), "member", "left")
         .join(links, "member", "left")
         .select(
             "digest",
@@ -206,13 +208,16 @@ def _with_sets(candidates: DataFrame, width: int) -> DataFrame:
     return map_texts(candidates, describe, result, candidates.drop("text").columns)
 
 
-def _families(members: DataFrame, threshold: Fraction) -> DataFrame:
+def _families(members: DataFrame, contents: DataFrame, threshold: Fraction) -> DataFrame:
     """Return the ``family`` of every ``member`` that may be similar to another."""
-    postings = members.select(
+    signed = contents.select("member", "size", "signature", "prefix", "prefix_uses")
+    signed = settle(signed.join(members, "member", "left_semi"), "signatures")
+    postings = signed.select(
         "member", "size", "signature", F.inline(F.arrays_zip("prefix", "prefix_uses"))
     )
-    total = members.agg(F.sum(F.size("prefix"))).first()[0] or 0
-    groups = max(total // _POSTINGS_PER_GROUP, members.sparkSession.sparkContext.defaultParallelism)
+    total = signed.agg(F.sum(F.size("prefix"))).first()[0] or 0
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(total // _POSTINGS_PER_GROUP, 2 * partitions)
 
     def screen(group: pa.Table) -> pa.Table:
         return _plausible_links(group, threshold)
@@ -251,7 +256,9 @@ def _plausible_links(postings: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table({"member": ids, "root": ids[roots]}).filter(ids != ids[roots])
 
 
-def _anchored(members: DataFrame, families: DataFrame, threshold: Fraction) -> DataFrame:
+def _anchored(
+    members: DataFrame, shingles: DataFrame, families: DataFrame, threshold: Fraction
+) -> DataFrame:
     """Return each ``member`` of a family larger than a slice that is similar to its ``centre``."""
     centrality = F.struct("commonness", "copies", "member")
     large = (
@@ -261,9 +268,11 @@ def _anchored(members: DataFrame, families: DataFrame, threshold: Fraction) -> D
         .where(F.col("members") > SLICE_MEMBERS)
     )
     large = settle(large, "large-families")
-    centres = large.join(members.select("member", "shingles").toDF("centre", "theirs"), "centre")
+    if large.isEmpty():
+        return large.select(F.col("centre").alias("member"), "centre")
+    centres = settle(sparse_join(shingles.toDF("centre", "theirs"), large, ["centre"]), "centres")
     crowd = salted_join(families, large.select("family"), ["family"], row_id="member")
-    crowd = members.select("member", "shingles").join(crowd, "member")
+    crowd = sparse_join(shingles, crowd, ["member"])
 
     overlap = F.size(F.array_intersect("shingles", "theirs")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("theirs")
@@ -273,7 +282,11 @@ def _anchored(members: DataFrame, families: DataFrame, threshold: Fraction) -> D
 
 
 def _compare_tiles(
-    members: DataFrame, families: DataFrame, anchored: DataFrame, threshold: Fraction
+    members: DataFrame,
+    shingles: DataFrame,
+    families: DataFrame,
+    anchored: DataFrame,
+    threshold: Fraction,
 ) -> DataFrame:
     """Return for each tile and linked ``member`` its ``root`` there, and its ``links`` there.
 
@@ -310,9 +323,9 @@ def _compare_tiles(
     draw = F.xxhash64("member")
     own = F.when(is_anchored, loose + F.pmod(draw, "firm")).otherwise(F.pmod(draw, loose))
     partners = F.sequence(F.lit(0), F.when(is_anchored, loose).otherwise(every) - 1)
+    seated = salted_join(placed, cells, ["family", "band"], row_id="member")
     seats = (
-        salted_join(placed, cells, ["family", "band"], row_id="member")
-        .join(members.select("member", "shingles"), "member")
+        sparse_join(shingles, seated, ["member"])
         .select("*", own.alias("slice"), F.explode(partners).alias("partner"))
         .withColumns({"low": F.least("slice", "partner"), "high": F.greatest("slice", "partner")})
         .drop("size", "loose", "firm", "has_pairs", "partner")
