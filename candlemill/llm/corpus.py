@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from candlemill.llm.text import BLOCK_BYTES, blocks
 from candlemill.operators.skew import first_per_key
-from candlemill.session import materialize
+from candlemill.session import is_broadcastable, materialize
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -128,7 +128,7 @@ def sparse_join(
     """
     digest = F.xxhash64(*on)
     slot = F.pmod(F.shiftright(digest, 6), F.lit(_SCREEN_WORDS)).alias("_screen_slot")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(digest, F.lit(64)).cast("int"))
+    bit = _bit(digest)
     screen = F.broadcast(few.groupBy(slot).agg(F.bit_or(bit).alias("_screen_bits")))
     screened = rows.select("*", slot).join(screen, "_screen_slot", "left")
 
@@ -142,6 +142,23 @@ def sparse_join(
     return joined.unionByName(alone, allowMissingColumns=True)
 
 
+def with_membership(docs: DataFrame, members: DataFrame, name: str) -> DataFrame:
+    """Add a flag that tells whether ``members`` has the row's ``doc_id``.
+
+    Ids travel as bits of a mask, 64 to a row, so that a long list of them can still be broadcast
+    and no text has to move. Beyond the session's limit for that, the members' rows are shuffled.
+    """
+    stretch, bit = F.shiftright("doc_id", 6).alias("_stretch"), _bit(F.col("doc_id"))
+    masks = settle(members.groupBy(stretch).agg(F.bit_or(bit).alias("_mask")), "members")
+    if is_broadcastable(masks):
+        joined = docs.select("*", stretch).join(F.broadcast(masks), "_stretch", "left")
+    else:
+        listed = settle(members.select("doc_id", bit.alias("_mask")).distinct(), "members")
+        joined = sparse_join(docs, listed, ["doc_id"], "left")
+    is_member = F.coalesce(F.col("_mask").bitwiseAND(bit) != 0, F.lit(False))
+    return joined.select(*carried(docs.columns, [name]), is_member.alias(name))
+
+
 def map_texts(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Sequence],
@@ -169,3 +186,9 @@ def map_texts(
             yield pa.record_batch([*block.select(kept).columns, *new], names)
 
     return narrow.mapInArrow(apply, StructType([*(narrow.schema[name] for name in kept), *added]))
+
+
+def _bit(number: Column) -> Column:
+    """Return the bit of a 64-bit mask that the last six bits of ``number`` stand for."""
+    place = F.pmod(number, F.lit(64)).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)

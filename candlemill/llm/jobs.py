@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.llm import bpe
-from candlemill.llm.corpus import fold_ascii_case, or_empty, read, sparse_join, words
+from candlemill.llm.corpus import fold_ascii_case, or_empty, read, with_membership, words
 from candlemill.llm.cross_entropy import cross_entropy_difference
 from candlemill.llm.exact_dedup import deduplicate
 from candlemill.llm.jaccard import jaccard_join
@@ -50,10 +50,9 @@ def token_digests(spark: SparkSession, source: str, tokenizer_dir: str | None =
 
 def target_likeness(spark: SparkSession, source: str) -> DataFrame:
     """Score how much every document resembles those labelled good and not toxic; lower is more."""
-    labels = read(spark, source, "labels").where((F.col("quality") == 1) & (F.col("toxic") == 0))
-    target = labels.select("doc_id", F.lit(True).alias("is_target")).distinct()
+    target = read(spark, source, "labels").where((F.col("quality") == 1) & (F.col("toxic") == 0))
     docs = read(spark, source, "documents").select("doc_id", "text")
-    return cross_entropy_difference(sparse_join(docs, target, ["doc_id"], "left"))
+    return cross_entropy_difference(with_membership(docs, target, "is_target"))
 
 
 def substring_removals(spark: SparkSession, source: str, min_words: int = 13) -> DataFrame:

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from candlemill.llm import counting, packets
 from candlemill.llm.components import connected_components
-from candlemill.llm.corpus import keyed, sparse_join
+from candlemill.llm.corpus import keyed, sparse_join, with_membership
 from candlemill.llm.jaccard import _prefixes
 from candlemill.llm.text import Words, blocks
-from tests.llm.support import documents, fold, prose, words
-from tests.support import values
+from tests.llm.support import by_id, documents, fold, prose, words
+from tests.support import configured, values
 
 
 @given(st.lists(st.none() | st.text("aAZ[@é\x00\x1c\x85 \t\n\x0b\r", max_size=40), min_size=1))
@@ -70,6 +70,16 @@ def test_a_sparse_join_equals_a_plain_one(spark, how):
     )
 
 
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_membership_is_exact_with_and_without_a_broadcast(spark, limit):
+    ids = [None, -65, -64, -1, 0, 63, 64, 127, 2**62]
+    members = documents(spark, [(key,) for key in (None, -64, -1, 63, 63, 2**62, 5)])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        docs = documents(spark, zip(ids)).select("doc_id", "text")
+        flagged = by_id(with_membership(docs, members, "chosen"), "chosen")
+    assert flagged == {key: key in (-64, -1, 63, 2**62) for key in ids}
+
+
 def test_components_of_a_scrambled_path_a_star_and_a_loop(spark):
     path = np.random.default_rng(1).permutation(40).tolist()
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(100, 400)), (-5, -5), (71, 70)]
