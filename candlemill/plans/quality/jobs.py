@@ -81,9 +81,10 @@ def check_price_constraints(spark: SparkSession, source: str) -> DataFrame:
 
 def check_run_constraints(spark: SparkSession, source: str) -> DataFrame:
     """List the stored and the staged rows of the run log that report a negative duration."""
+    warehouse = Warehouse(spark, source)
     stored, staged = (
-        runs.select(F.lit(name).alias("table_name"), *_RUN_COLUMNS)
-        for name, runs in _by_name(Warehouse(spark, source), RUN_LOG, STAGED_RUNS).items()
+        read(table).select(F.lit(table.name).alias("table_name"), *_RUN_COLUMNS)
+        for table, read in ((RUN_LOG, warehouse.read), (STAGED_RUNS, warehouse.read_or_empty))
     )
     runs = stored.union(staged)
     return constraints.check_constraints(runs, constraints.run_breaches(runs))
