@@ -1,6 +1,6 @@
 """Counting keys such as n-grams over a whole corpus, and telling each document about its own.
 
-Both steps describe a block of documents by *entries*: an integer matrix with a column per entry,
+All steps describe a block of documents by *entries*: an integer matrix with a column per entry,
 whose rows are the key, the ``doc_id`` and whatever else the caller needs. Keys must be spread
 evenly over ``key_bits`` bits, since their leading bits choose the bucket. Buckets have a fixed size
 and grow in number with the corpus; counts are added up in each block before they are shuffled.
@@ -46,7 +46,7 @@ def estimated_words(texts: DataFrame) -> int:
 
 def fingerprint_bits(entries: int) -> int:
     """Return a key width at which about one entry in a thousand meets another by chance."""
-    return min(max(entries.bit_length() + 10, 32), 63)
+    return min(max(entries.bit_length() + 10, 32), 62)
 
 
 def fingerprints(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -82,18 +82,14 @@ def count_keys(
     Args:
         coarsen: Clears some low bits of keys; these coarser keys are then counted as well.
     """
-    from_size = (expected_entries // ENTRIES_PER_BUCKET).bit_length()
-    from_cores = (texts.sparkSession.sparkContext.defaultParallelism - 1).bit_length()
-    bucket_bits = min(max(from_size, from_cores), key_bits // 2)
+    bucket_bits = _bucket_bits(texts, key_bits, expected_entries)
     shift = key_bits - bucket_bits
 
     def tally_blocks(batches: Batches) -> Iterator[np.ndarray]:
         for entries in _sorted_entries(batches, entries_of):
-            keys, doc_ids = entries[:2]
-            starts, uses = runs(keys)
-            several = np.minimum.reduceat(doc_ids, starts) != np.maximum.reduceat(doc_ids, starts)
+            starts, uses, several = _key_runs(entries)
             sums = np.add.reduceat(entries[2:], starts, axis=1)
-            yield np.vstack((keys[starts], uses, sums, 1 + several))
+            yield np.vstack((entries[0, starts], uses, sums, 1 + several))
 
     def tally_buckets(batches: Batches) -> Batches:
         for bucket, rows in groupby(rows_of(batches), itemgetter(0)):
@@ -159,10 +155,6 @@ def look_up(
             for entries in gathered(packets):
                 yield _sorted(answer(entries, known))
 
-    def gather(batches: Batches) -> Batches:
-        for _, rows in groupby(rows_of(batches), itemgetter(0)):
-            yield finish(_sorted(np.concatenate([unpack(packet) for _, packet in rows], axis=1)))
-
     moves = {"bucket": np.repeat(hot, copies), "copy": np.arange(buckets, first_copies[-1])}
     moves = texts.sparkSession.createDataFrame(pa.table(moves))
     known = table.join(moves, "bucket", "left").select(
@@ -172,10 +164,84 @@ def look_up(
         texts, lambda rows: _sorted_entries(rows, entries_of), bucket_of, int(first_copies[-1])
     )
     met = by_bucket(known.union(asked.withColumn("asks", F.lit(True))), "asks")
-    replies = addressed(met, reply, lambda replies: spread(replies[0], buckets), buckets)
+    return _per_document(met, reply, buckets, finish, schema)
+
+
+def shared_entries(
+    texts: DataFrame,
+    entries_of: Entries,
+    key_bits: int,
+    expected_entries: int,
+    finish: Callable[[np.ndarray], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Tell each document which of its entries have a key that another one uses, in a single pass.
+
+    Where a block sees that by itself, just one of the key's entries goes on to its bucket, so
+    frequent keys overload none.
+
+    Args:
+        finish: As for ``look_up``. The replies are those entries without their key, some repeated.
+    """
+    bucket_bits = _bucket_bits(texts, key_bits, expected_entries)
+    buckets, settled_key = 1 << bucket_bits, 1 << key_bits
+
+    def sift(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Split sorted entries into the shared ones, and the rest with one of each shared key."""
+        starts, uses, several = _key_runs(entries)
+        is_shared = np.repeat(several, uses)
+        is_open = ~is_shared
+        is_open[starts] = True
+        return entries.compress(is_shared, axis=1), entries.compress(is_open, axis=1)
+
+    def ask(batches: Batches) -> Iterator[np.ndarray]:
+        for settled, still_open in map(sift, _sorted_entries(batches, entries_of)):
+            settled[0] = settled_key
+            yield np.concatenate((still_open, settled), axis=1)
+
+    def bucket_of(entries: np.ndarray) -> np.ndarray:
+        bucket = entries[0] >> key_bits - bucket_bits
+        settled = np.flatnonzero(bucket == buckets)
+        bucket[settled] = spread(entries[1, settled], buckets)
+        return bucket
+
+    def reply(batches: Batches) -> Iterator[np.ndarray]:
+        for _, rows in groupby(rows_of(batches), itemgetter(0)):
+            earlier = []
+            for entries in gathered((unpack(packet) for _, packet in rows), ENTRIES_PER_BUCKET):
+                entries = _sorted(np.concatenate((*earlier, entries), axis=1))
+                unsettled = np.searchsorted(entries[0], settled_key)
+                shared, *earlier = sift(entries[:, :unsettled])
+                yield _sorted(np.concatenate((shared[1:], entries[1:, unsettled:]), axis=1))
+
+    asked = by_bucket(addressed(texts, ask, bucket_of, buckets))
+    return _per_document(asked, reply, buckets, finish, schema)
+
+
+def _bucket_bits(texts: DataFrame, key_bits: int, expected_entries: int) -> int:
+    from_size = (expected_entries // ENTRIES_PER_BUCKET).bit_length()
+    from_cores = (texts.sparkSession.sparkContext.defaultParallelism - 1).bit_length()
+    return min(max(from_size, from_cores), key_bits // 2)
+
+
+def _per_document(
+    asked: DataFrame, reply: Callable, buckets: int, finish: Callable, schema: str
+) -> DataFrame:
+    def gather(batches: Batches) -> Batches:
+        for _, rows in groupby(rows_of(batches), itemgetter(0)):
+            yield finish(_sorted(np.concatenate([unpack(packet) for _, packet in rows], axis=1)))
+
+    replies = addressed(asked, reply, lambda replies: spread(replies[0], buckets), buckets)
     return by_bucket(replies).mapInArrow(gather, schema)
 
 
+def _key_runs(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return each key's first entry, its number of them, and whether several documents have it."""
+    starts, uses = runs(entries[0])
+    several = np.minimum.reduceat(entries[1], starts) != np.maximum.reduceat(entries[1], starts)
+    return starts, uses, several
+
+
 def _sorted_entries(batches: Batches, entries_of: Entries) -> Iterator[np.ndarray]:
     return (_sorted(entries_of(block)) for block in blocks(batches))
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.llm import bpe
-from candlemill.llm.corpus import fold_ascii_case, or_empty, read, with_membership, words
+from candlemill.llm.corpus import fold_ascii_case, or_empty, read, with_membership
 from candlemill.llm.cross_entropy import cross_entropy_difference
 from candlemill.llm.exact_dedup import deduplicate
 from candlemill.llm.jaccard import jaccard_join
@@ -57,9 +57,8 @@ def target_likeness(spark: SparkSession, source: str) -> DataFrame:
 
 def substring_removals(spark: SparkSession, source: str, min_words: int = 13) -> DataFrame:
     """Remove what each document repeats of earlier ones, and return counts and a digest."""
-    cut = remove_repeated_substrings(read(spark, source, "documents"), min_words)
-    digest = F.sha2(F.array_join(words("text"), " "), 256)
-    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+    cut = remove_repeated_substrings(read(spark, source, "documents"), min_words, keep_layout=False)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def near_duplicate_components(spark: SparkSession, source: str) -> DataFrame:

@@ -56,17 +56,18 @@ def unpack(packet: bytes) -> np.ndarray:
     return records
 
 
-def gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    """Join small sets of records into ones that are worth a vectorised step."""
+def gathered(parts: Iterable[np.ndarray], size: int = _GATHERED_RECORDS) -> Iterator[np.ndarray]:
+    """Join small sets of records into ones of about ``size``, which are worth a vectorised step."""
     waiting, count = [], 0
     for records in parts:
         waiting.append(records)
         count += records.shape[1]
-        if count >= _GATHERED_RECORDS:
-            yield np.concatenate(waiting, axis=1)
-            waiting, count = [], 0
+        if count >= size:
+            waiting, count = [np.concatenate(waiting, axis=1)], 0
+            yield waiting.pop()
     if count:
-        yield np.concatenate(waiting, axis=1)
+        waiting = [np.concatenate(waiting, axis=1)]
+        yield waiting.pop()
 
 
 def rows_of(batches: Batches) -> Iterator[tuple]:

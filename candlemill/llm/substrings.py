@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import (
-    find,
     from_lists,
     list_sums,
     mix,
@@ -28,13 +27,7 @@ from candlemill.llm.arrays import (
     to_lists,
 )
 from candlemill.llm.corpus import carried, keyed, map_texts, participants, settle, sparse_join
-from candlemill.llm.counting import (
-    count_keys,
-    estimated_words,
-    fingerprint_bits,
-    fingerprints,
-    look_up,
-)
+from candlemill.llm.counting import estimated_words, fingerprint_bits, fingerprints, shared_entries
 from candlemill.llm.suffix_trees import maximal_repeats
 from candlemill.llm.text import Words, blocks, slices, window_hashes
 from candlemill.operators.skew import salted_join
@@ -80,14 +73,22 @@ def repeated_spans(
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, min_words: int = 50, group_words: int = _GROUP_WORDS, keep: Sequence[str] = ()
+    docs: DataFrame,
+    min_words: int = 50,
+    group_words: int = _GROUP_WORDS,
+    keep: Sequence[str] = (),
+    keep_layout: bool = True,
 ) -> DataFrame:
     """Cut the ``repeated_spans`` out of the texts, which are all judged as they came in.
 
+    Args:
+        keep_layout: If set, a word goes with the white space after it and all else stays as it was.
+            If not, the remaining words are joined by single spaces.
+
     Returns:
         A row per document, as ``corpus.keyed`` tells them apart: ``doc_id``, the remaining
-        ``text``, ``n_words`` (before removal), ``n_removed`` and the columns in ``keep``. A word
-        goes with the white space after it; all else stays as it was, and null stays null.
+        ``text``, ``n_words`` (before removal), ``n_removed`` and the columns in ``keep``. A null
+        text stays null.
     """
     keep = carried(keep, ("doc_key", "doc_id", "text", "n_words", "n_removed"))
     documents = keyed(docs, keep)
@@ -96,7 +97,8 @@ def remove_repeated_substrings(
     removals = settle(spans.groupBy(F.col("doc_id").alias("doc_key")).agg(listed), "removals")
     rows = documents.select("doc_key", "text", F.struct("doc_id", *keep).alias("row"))
     rows = sparse_join(rows, removals, ["doc_key"], "left")
-    cut = map_texts(rows, _cut, "text string, n_words long, n_removed long", ["row"], ["spans"])
+    result = "text string, n_words long, n_removed long"
+    cut = map_texts(rows, lambda block: _cut(block, keep_layout), result, ["row"], ["spans"])
     others = (F.col("row")[name].alias(name) for name in keep)
     return cut.select("row.doc_id", "text", "n_words", "n_removed", *others)
 
@@ -115,12 +117,10 @@ def _suspect_passages(texts: DataFrame, width: int) -> DataFrame:
         keys = fingerprints(mix(window_hashes(words.hashes(), width)[firsts]), bits)
         return np.stack((keys, np.repeat(np.asarray(block["doc_id"]), counts), ranges(0, counts)))
 
-    def shared(entries: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return entries[1:, find(counts[0], entries[0]) >= 0]
-
     def stretches(replies: np.ndarray) -> pa.RecordBatch:
         firsts, sizes = runs(replies[0])
         places = np.sort(owners_of(sizes) << 32 | replies[1])
+        places = places[runs(places)[0]]
         starts, lengths = runs(places - np.arange(len(places)))
         spans = np.column_stack((places[starts] & 0xFFFFFFFF, lengths + width - 1))
         listed = to_lists(spans.ravel(), 2 * np.bincount(places[starts] >> 32))
@@ -135,8 +135,8 @@ def _suspect_passages(texts: DataFrame, width: int) -> DataFrame:
             columns = [block["doc_id"].take(rows), starts.copy(), lengths.copy(), text]
             yield pa.record_batch(columns, ["doc_id", "start", "n_words", "text"])
 
-    counts = count_keys(texts, lambda block: windows(block)[:2], bits, expected)
-    suspects = look_up(counts, texts, windows, shared, stretches, "doc_id long, spans array<long>")
+    schema = "doc_id long, spans array<long>"
+    suspects = shared_entries(texts, windows, bits, expected, stretches, schema)
     rows = sparse_join(texts, settle(suspects, "suspects"), ["doc_id"])
     return rows.mapInArrow(spell, "doc_id long, start long, n_words long, text string")
 
@@ -147,19 +147,27 @@ def _spans_of(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return owners_of(counts // 2), values[::2], values[1::2]
 
 
-def _cut(block: pa.RecordBatch) -> list:
+def _cut(block: pa.RecordBatch, keep_layout: bool) -> list:
     words = Words(block["text"])
     rows, starts, lengths = _spans_of(block)
     firsts, count = words.firsts[rows] + starts, len(words.starts) + 1
     opened = np.bincount(firsts, minlength=count) - np.bincount(firsts + lengths, minlength=count)
     removed = np.cumsum(opened)[:-1] > 0
 
-    text_ends = words.bounds[1:] - 1
+    n_removed = list_sums(removed, words.counts)
+    if keep_layout:
+        texts = _without_words(words, removed)
+    else:
+        staying = slices(words.data, words.starts[~removed], words.ends[~removed])
+        texts = pc.binary_join(to_lists(staying, words.counts - n_removed), b" ")
+    texts = pc.if_else(block["text"].is_valid(), texts.view(pa.string()), None)
+    return [texts, words.counts, n_removed]
+
+
+def _without_words(words: Words, removed: np.ndarray) -> pa.Array:
     next_starts = np.append(words.starts, len(words.data))[1:]
-    widths = np.minimum(next_starts, np.repeat(text_ends, words.counts)) - words.starts
+    widths = np.minimum(next_starts, np.repeat(words.bounds[1:] - 1, words.counts)) - words.starts
     stays = np.ones(len(words.data), bool)
     stays[ranges(words.starts[removed], widths[removed])] = False
     bounds = words.bounds - offsets_of(list_sums(widths * removed, words.counts))
-    texts = slices(words.data[stays], bounds[:-1], bounds[1:] - 1).view(pa.string())
-    texts = pc.if_else(block["text"].is_valid(), texts, None)
-    return [texts, words.counts, list_sums(removed, words.counts)]
+    return slices(words.data[stays], bounds[:-1], bounds[1:] - 1)
