@@ -58,7 +58,8 @@ def target_likeness(spark: SparkSession, source: str) -> DataFrame:
 def substring_removals(spark: SparkSession, source: str, min_words: int = 13) -> DataFrame:
     """Remove what each document repeats of earlier ones, and return counts and a digest."""
     cut = remove_repeated_substrings(read(spark, source, "documents"), min_words, keep_layout=False)
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2(or_empty("text"), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def near_duplicate_components(spark: SparkSession, source: str) -> DataFrame:
