@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -94,18 +94,28 @@ def keyed(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ``doc_key`` is the ``doc_id`` wherever that names the document beyond doubt. Rows equal in id
     and text are one document. Where different texts claim an id, the least text gets it. The
     others, like rows without an id, get a null key: nothing can refer to them, so operators pass
-    them through untouched. Texts are shuffled only if some id does repeat.
+    them through untouched. Only the texts of ids that repeat are shuffled.
     """
     others = carried(keep, ("doc_key", "doc_id", "text"))
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *others)
-    named = rows.where(F.col("doc_id").isNotNull())
-    if named.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+    repeated = rows.select("doc_id").dropna().groupBy("doc_id").count().where(F.col("count") > 1)
+    if repeated.isEmpty():
         return rows.select(F.col("doc_id").alias("doc_key"), "*")
-    once = first_per_key(named, ["doc_id", "text"], [F.to_json(F.struct("doc_id", *others))])
-    claim = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    resolved = once.select(F.when(claim == 1, F.col("doc_id")).alias("doc_key"), "*")
-    nameless = rows.where(F.col("doc_id").isNull())
-    return settle(resolved.unionByName(nameless, allowMissingColumns=True), "documents")
+
+    # Within a struct, a null text is the least one and equals another.
+    packed = rows.select(
+        "doc_id", F.struct("text").alias("claim"), F.struct("doc_id", *others).alias("rest")
+    )
+    marked = with_membership(packed, repeated, "repeats")
+    rivals = first_per_key(marked.where("repeats"), ["doc_id", "claim"], [F.to_json("rest")])
+    rivals = settle(rivals, "rivals")
+    winners = rivals.groupBy("doc_id").agg(F.min("claim").alias("claim"))
+    # Rivals meet their winner by id and text, so those of a hot id stay spread out.
+    own_key = F.col("doc_id").alias("doc_key")
+    decided = rivals.join(winners.select("*", own_key), ["doc_id", "claim"], "left")
+    resolved = marked.where(~F.col("repeats")).select("*", own_key).unionByName(decided)
+    rest = (F.col("rest")[name].alias(name) for name in others)
+    return settle(resolved.select("doc_key", "doc_id", "claim.text", *rest), "documents")
 
 
 def participants(documents: DataFrame, *columns: str) -> DataFrame:
