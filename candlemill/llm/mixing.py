@@ -55,20 +55,32 @@ class Mixture:
             .select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
         )
 
-    def texts(self) -> DataFrame:
+    def texts(self, shard_words: int = 4_000_000) -> DataFrame:
         """Return a row per use of a document, with its ``epoch`` and the ``slot`` where it starts.
 
-        The one document at which a source reaches its target is cut after the last word taken.
+        Rows come in the schedule's order, and each partition is one stretch of it. So every file
+        written from them holds the sources in proportion, and can be trained on as it is. The one
+        document at which a source reaches its target is cut after the last word taken.
+
+        Args:
+            shard_words: About how many words a partition holds at most. No document is split.
         """
+        last_slot, total = self.schedule.agg(F.max("slot"), F.sum("n_words")).fillna(0).first()
+        cores = self.schedule.sparkSession.sparkContext.defaultParallelism
+        shards = max(-(-total // shard_words), cores)
         uses = self.schedule.groupBy(F.col("doc_id").alias("doc_key"), "epoch").agg(
-            F.min("slot").alias("slot"), F.sum("n_words").alias("taken")
+            F.min("slot").alias("slot"),
+            F.min_by("position", "slot").alias("position"),
+            F.sum("n_words").alias("taken"),
         )
         uses = uses.join(self.sizes.select("doc_key", "size"), "doc_key")
         others = carried(self.documents.columns, ("doc_key", "text", "epoch", "slot"))
         rows = self.documents.select("doc_key", "text", F.struct(*others).alias("row"))
         spaced_words = F.split("text", f"(?<={NOT_BLANK})(?={BLANK})")
         cut = F.array_join(F.slice(spaced_words, 1, F.col("taken").cast("int")), "")
-        return rows.join(uses, "doc_key").select(
+        shard = _quotient(F.col("slot") * shards, last_slot + 1).cast("int")
+        sharded = rows.join(uses, "doc_key").repartitionById(shards, shard)
+        return sharded.sortWithinPartitions("slot", "position").select(
             "row.*",
             F.when(F.col("taken") < F.col("size"), cut).otherwise(F.col("text")).alias("text"),
             "epoch",

@@ -5,6 +5,7 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from candlemill.llm import jobs
 from candlemill.llm.mixing import mix_sources, weights_by_name
@@ -86,6 +87,24 @@ def test_blocks_are_equal_and_every_prefix_is_near_the_weights(spark):
     assert order != sorted(order)
 
 
+def test_texts_follow_the_schedule_and_every_shard_is_in_proportion(spark):
+    rows = [(n, " ".join(prose(n, 1 + n % 20)), None, "ab"[n // 1000]) for n in range(2000)]
+    weights = weights_by_name({"a": 3, "b": 1})
+    mix = mix_sources(documents(spark, rows), weights, most_epochs=2, block_words=16)
+    pieces = values(mix.schedule, "slot", "position", "doc_id", "epoch")
+    texts = mix.texts(shard_words=1000).withColumn("shard", F.spark_partition_id()).collect()
+    assert [(row.doc_id, row.epoch) for row in texts] == list(dict.fromkeys(p[2:] for p in pieces))
+
+    held = Counter()
+    for row in texts:
+        held[row.shard, row.source] += len(words(row.text))
+    shards = {shard for shard, _ in held}
+    assert len(shards) >= 21
+    for shard in shards:
+        total = held[shard, "a"] + held[shard, "b"]
+        assert total < 1100 and abs(held[shard, "a"] - 0.75 * total) < 4 * 16
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None), (2, "", None, "a")]])
 def test_nothing_to_mix(spark, rows):
     mix = jobs.training_mix(documents(spark, rows))
