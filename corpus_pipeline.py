@@ -59,6 +59,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document as often as the training mix uses it: not at all, once or twice.
 
+    Rows come in the order of the mix's schedule, so every file holds the sources in proportion.
     The last document taken of a source is cut at its target. A null source is one more source;
     texts without words and rows without an id are never taken.
     """
