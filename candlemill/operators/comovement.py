@@ -76,7 +76,7 @@ def correlated_peers(
     all pairs.
     """
     followed = active(stocks).where(F.col("industry").isNotNull())
-    bars = lookback_with_lead_in(CLOSES.only(prices), followed, as_of, days, 1)
+    bars = lookback_with_lead_in(CLOSES.only(prices), "price_date", as_of, days, 1)
     dated = F.struct(F.unix_date("price_date").alias("day"), "return_pct")
     series = (
         lookback(with_return(bars), "price_date", as_of, days)

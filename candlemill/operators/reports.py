@@ -166,7 +166,7 @@ def return_volatility(
     stocks: DataFrame, prices: DataFrame, as_of: date, days: int = 90
 ) -> DataFrame:
     """Measure each stock's mean, spread and extremes of daily returns, most volatile first."""
-    returns = with_daily_return(lookback_with_lead_in(prices, stocks, as_of, days, 1))
+    returns = with_daily_return(lookback_with_lead_in(prices, "price_date", as_of, days, 1))
     exact = "decimal(24,4)"
     figures = (
         lookback(returns, "price_date", as_of, days)
@@ -224,8 +224,8 @@ def moving_average_trend(
     stocks: DataFrame, prices: DataFrame, as_of: date, days: int = 30
 ) -> DataFrame:
     """Compare active stocks' exact 10 and 50-bar means, over the bars there are if fewer."""
-    followed = active(stocks)
-    bars = with_stock(lookback_with_lead_in(prices, followed, as_of, days, 49), followed, "symbol")
+    recent = lookback_with_lead_in(prices, "price_date", as_of, days, 49)
+    bars = with_stock(recent, active(stocks), "symbol")
     history = CLOSES.history(bars)
     summed = bars.withColumns(
         {

@@ -7,6 +7,7 @@ reduced to one per day before they come here.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -30,6 +31,9 @@ from candlemill.session import is_broadcastable, materialize
 
 # So many stocks at most are named in a scan's filter.
 MOST_NAMED_STOCKS = 10_000
+# The usual trading calendar. It decides how much history is read, never a result.
+_DAYS_PER_TRADING_DAY = 1.5
+_LONGEST_USUAL_BREAK = 4
 
 
 @dataclass(frozen=True)
@@ -126,11 +130,7 @@ def newest_bars(bars: DataFrame, count: int, key: Sequence[str] = ("stock_id",))
 
 
 def recent_enough(
-    rows: DataFrame,
-    stocks: DataFrame,
-    count: int,
-    dated_by: str = "price_date",
-    before: Column | None = None,
+    rows: DataFrame, stocks: DataFrame, count: int, dated_by: str = "price_date"
 ) -> DataFrame:
     """Leave old history in the scan, keeping at least the ``count`` newest rows of each stock.
 
@@ -141,11 +141,9 @@ def recent_enough(
     Args:
         stocks: The stocks that matter. Others keep just their recent rows.
         dated_by: A date or time column. Rows where it is null count as newest.
-        before: Count only the rows before this day, and keep all from it on.
     """
     moment = F.col(dated_by)
-    counted = rows if before is None else rows.where(moment < before)
-    per_day = counted.groupBy(F.unix_date(moment.cast("date")).alias("day")).count().dropna()
+    per_day = rows.groupBy(F.unix_date(moment.cast("date")).alias("day")).count().dropna()
     days = per_day.orderBy(F.desc("day")).limit(3 * count + 30).collect()
     sizes = [size for _, size in days]
     plenty = (1.2 * count + 2) * max(sizes, default=0)
@@ -156,27 +154,29 @@ def recent_enough(
     start = F.date_from_unix_date(F.lit(first)).cast(rows.schema[dated_by].dataType)
     is_recent = moment.isNull() | (moment >= start)
     wanted = stocks.select("stock_id", F.lit(0).alias("held"))
-    lacking = (
-        wanted.union(counted.where(is_recent).select("stock_id", F.lit(1)))
+    verdicts = (
+        wanted.union(rows.where(is_recent).select("stock_id", F.lit(1)))
         .groupBy("stock_id")
         .agg(((F.min("held") == 0) & (F.sum("held") < count)).alias("lacks"))
-        .where("lacks")
-        .select("stock_id")
     )
-    named = lacking.orderBy("stock_id").limit(MOST_NAMED_STOCKS + 1).collect()
-    if len(named) > MOST_NAMED_STOCKS:
-        older = of_stocks(rows.where(moment < start), materialize(lacking, "lacking-stocks"))
-        return rows.where(is_recent).unionByName(older)
-    if named:
-        is_recent |= F.expr(f"stock_id IN ({', '.join(f'{row.stock_id}L' for row in named)})")
-    return rows.where(is_recent)
+    return _recent_or_lacking(rows, is_recent, verdicts)
 
 
 def lookback_with_lead_in(
-    bars: DataFrame, stocks: DataFrame, as_of: date, days: int, lead_in: int
+    rows: DataFrame, date_column: str, as_of: date, days: int, lead_in: int
 ) -> DataFrame:
-    """Keep a look-back period and at least ``lead_in`` bars of each of ``stocks`` before it."""
-    return recent_enough(bars, stocks, lead_in, before=days_before(as_of, days))
+    """Keep a look-back period, and for each stock in it at least ``lead_in`` rows before that.
+
+    The calendar tells how far back so many trading days usually reach. One small job over just
+    those days finds the stocks with gaps, and only they keep their older rows, however old.
+    """
+    day = F.col(date_column)
+    reach = math.ceil(lead_in * _DAYS_PER_TRADING_DAY) + _LONGEST_USUAL_BREAK
+    is_recent = day.isNull() | (day >= days_before(as_of, days + reach))
+    earlier = F.count_if(day < days_before(as_of, days))
+    lacks = (earlier < lead_in) & (earlier < F.count("*"))
+    verdicts = rows.where(is_recent).groupBy("stock_id").agg(lacks.alias("lacks"))
+    return _recent_or_lacking(rows, is_recent, verdicts)
 
 
 def with_previous_close(bars: DataFrame) -> DataFrame:
@@ -243,3 +243,15 @@ def trailing_total(column: str, history: WindowSpec, bars: int) -> Column:
         return F.sum(column).over(history.rowsBetween(Window.unboundedPreceding, offset))
 
     return total_until(0) - F.coalesce(total_until(-bars), F.lit(0))
+
+
+def _recent_or_lacking(rows: DataFrame, is_recent: Column, verdicts: DataFrame) -> DataFrame:
+    """Keep the recent rows, and all rows of each stock that ``lacks`` recent ones."""
+    lacking = verdicts.where("lacks AND stock_id IS NOT NULL").select("stock_id")
+    named = lacking.orderBy("stock_id").limit(MOST_NAMED_STOCKS + 1).collect()
+    if len(named) > MOST_NAMED_STOCKS:
+        older = of_stocks(rows.where(~is_recent), materialize(lacking, "lacking-stocks"))
+        return rows.where(is_recent).unionByName(older)
+    if named:
+        is_recent |= F.expr(f"stock_id IN ({', '.join(f'{row.stock_id}L' for row in named)})")
+    return rows.where(is_recent)
