@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -14,7 +15,8 @@ from pyspark.sql.types import StructType
 
 from candlemill.llm.text import BLOCK_BYTES, blocks
 from candlemill.operators.skew import first_per_key
-from candlemill.session import is_broadcastable, materialize
+from candlemill.session import is_broadcastable, materialize, shared_folder
+from candlemill.sources.folders import Folder
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -82,6 +84,16 @@ def settle(frame: DataFrame, purpose: str) -> DataFrame:
         return materialize(frame, purpose)
 
 
+@contextmanager
+def settled_briefly(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``settle``, but in a new folder that is removed when the block ends."""
+    spark, name = frame.sparkSession, f"{purpose}-{uuid.uuid4().hex}"
+    with Folder(spark, shared_folder(spark)).temporary(name) as folder:
+        with session_settings(spark, _STEP_SETTINGS):
+            frame.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+
+
 def carried(keep: Sequence[str], taken: Sequence[str]) -> list[str]:
     """Return the names in ``keep`` that clash with none in ``taken``, each once."""
     taken = {name.lower() for name in taken}

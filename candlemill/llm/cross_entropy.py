@@ -7,14 +7,17 @@ size instead of being sampled. Each order is smoothed with the one below it,
     P(w | u v) = (count(u v w) + prior * P(w | v)) / (count(u v) + prior).
 
 A document's own bigrams and trigrams are left out of both models while it is scored, so that it
-gains nothing from having been counted. Only the vocabulary is sent to every task. The n-grams stay
-partitioned by their last two words, which puts all that a token needs in one bucket.
+gains nothing from having been counted. The n-grams stay partitioned by their last two words, and
+each bucket is joined to the counts of its own words, which puts all that a token needs in one
+bucket. Words and n-grams are told apart by 64-bit hashes; they travel as ids, which are shorter.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,40 +25,34 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.arrays import find, offsets_of, owners_of, ranges, runs
-from candlemill.llm.corpus import keyed, participants
-from candlemill.llm.counting import count_keys, estimated_words, fingerprints, look_up
-from candlemill.llm.packets import rows_of, unpack
-from candlemill.llm.text import Words
-
-_WORD_BITS = 17
-_WORD_MASK, _PAIR_MASK = (1 << _WORD_BITS) - 1, (1 << 2 * _WORD_BITS) - 1
-_KEY_BITS = 3 * _WORD_BITS
-# Reserved word ids. ANY stands for the oldest word in the key of a bigram.
-_ANY, _START, _END, _UNKNOWN, _FIRST_WORD = range(5)
-LARGEST_VOCABULARY = _WORD_MASK + 1 - _FIRST_WORD
-# Multiplying by an odd number spreads word pairs evenly, and can be undone.
-_SCRAMBLE = 0x278DDE6E5
-_UNSCRAMBLE = pow(_SCRAMBLE, -1, _PAIR_MASK + 1)
+from candlemill.llm.arrays import find, mix, offsets_of, owners_of, ranges, runs, spread, to_lists
+from candlemill.llm.corpus import keyed, participants, settle, settled_briefly
+from candlemill.llm.counting import ENTRIES_PER_BUCKET, KeyCounts, look_up
+from candlemill.llm.packets import PACKETS, Batches, addressed, by_bucket, pack, rows_of, unpack
+from candlemill.llm.text import blocks
+from candlemill.llm.vocabulary import ANY, END, FIRST_WORD, START, NumberedCorpus, number_words
+
 # Losses are summed as integers, in these parts of a bit, so that their order does not matter.
 _UNITS_PER_BIT = 1 << 24
 _LOSSES = "doc_id long, n_tokens long, target_loss double, background_loss double"
+_COUNTS = f"{PACKETS}, totals array<long>"
 
 
 def cross_entropy_difference(
-    docs: DataFrame, vocabulary_size: int = 100_000, prior: float = 500.0
+    docs: DataFrame, vocabulary_size: int | None = None, prior: float = 500.0
 ) -> DataFrame:
     """Score how much better the target model predicts each document than the background does.
 
     Tokens are the words with A to Z lower-cased, and an end mark, which is all that a null or
-    empty text has. Without target documents both models are uniform and every score is 0.
+    empty text has. The vocabulary holds every word that several documents use and that the target
+    has more than once; all others are one unknown word. Without target documents both models are
+    uniform and every score is 0.
 
     Args:
         docs: ``doc_id``, ``text`` and ``is_target``, where null is false. To aim at text from
             outside the corpus, add it as target rows with ids of its own.
-        vocabulary_size: The vocabulary holds at most so many of the words that several documents
-            use: the most frequent in the target, equally frequent ones together, and none that it
-            has only once. All others are one unknown word.
+        vocabulary_size: No limit by default. For coarser models, keep at most so many words: the
+            most frequent in the target, equally frequent ones together.
         prior: The weight of the next lower order, in tokens.
 
     Returns:
@@ -63,50 +60,90 @@ def cross_entropy_difference(
         ``target_loss`` and ``background_loss`` in bits a token, and ``score``, the first less the
         second. Lower is more like the target. A document without a key has nulls.
     """
-    if not 0 <= vocabulary_size <= LARGEST_VOCABULARY or prior <= 0:
-        raise ValueError(f"Use up to {LARGEST_VOCABULARY} words and a prior above 0.")
+    if (vocabulary_size or 0) < 0 or prior <= 0:
+        raise ValueError("Use a vocabulary size of 0 or more and a prior above 0.")
     documents = keyed(docs, ["is_target"]).fillna({"is_target": False})
-    texts = participants(documents, "is_target")
-    expected = estimated_words(texts)
-    models = _Models.of(*_shared_vocabulary(texts, vocabulary_size, expected), prior)
-
-    def counted(block: pa.RecordBatch) -> np.ndarray:
-        keys, doc_ids, own, _, in_target = models.trigrams(block)
-        return np.stack((keys, doc_ids, own * in_target, own))
-
-    counts = count_keys(texts, counted, _KEY_BITS, expected, coarsen=_bigram_keys)
-    losses = look_up(counts, texts, models.trigrams, models.losses, models.mean_losses, _LOSSES)
+    corpus = number_words(participants(documents, "is_target"), vocabulary_size)
+    models = _Models.of(corpus, prior)
+    with settled_briefly(_count_ngrams(corpus.texts, models), "ngrams") as ngrams:
+        counts = _with_unigrams(ngrams, corpus)
+    losses = look_up(
+        KeyCounts(counts, models.id_bits, models.buckets),
+        corpus.texts,
+        models.trigrams,
+        models.losses,
+        models.mean_losses,
+        _LOSSES,
+    )
     unscored = documents.where(F.col("doc_key").isNull()).select("doc_id")
     score = F.col("target_loss") - F.col("background_loss")
     return losses.unionByName(unscored, allowMissingColumns=True).withColumn("score", score)
 
 
-def _shared_vocabulary(texts: DataFrame, size: int, expected: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return the chosen words' ascending keys, and each word id's target and overall count."""
-
-    def entries_of(block: pa.RecordBatch) -> np.ndarray:
-        words = Words(block["text"], fold_case=True)
-        described = np.stack((np.asarray(block["doc_id"]), np.asarray(block["is_target"])))
-        return np.vstack((_word_keys(words), np.repeat(described, words.counts, axis=1)))
-
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (packet,) in rows_of(batches):
-            counts = unpack(packet)
-            yield pa.record_batch(list(counts[:, counts[2] > 1].copy()), ["key", "all", "target"])
+def _count_ngrams(texts: DataFrame, models: _Models) -> DataFrame:
+    """Count the bigrams and trigrams that several documents use.
 
-    table = count_keys(texts, entries_of, 63, expected).table
-    words = table.select("packet").mapInArrow(candidates, "key long, all long, target long")
-    levels = words.groupBy("target").count().orderBy(F.desc("target")).limit(size + 1).toArrow()
-    too_many = np.asarray(levels["target"])[np.cumsum(np.asarray(levels["count"])) > size]
-    chosen = words.where(F.col("target") > int(too_many.max(initial=0))).toArrow().sort_by("key")
+    Returns:
+        Per ``bucket``, a ``packet`` of their keys, target and overall counts, the number of entries
+        that will ask for them in ``totals``, and the ids of those entries' last two ``words``.
+    """
 
-    counts = np.zeros((2, _FIRST_WORD + len(chosen)), np.int64)
-    counts[:, _FIRST_WORD:] = np.asarray(chosen["target"]), np.asarray(chosen["all"])
-    counts[:, _END] = texts.agg(F.count_if("is_target"), F.count("*")).first()
-    totals = table.agg(F.sum(F.col("totals")[1]), F.sum(F.col("totals")[0])).first()
-    counts[:, _UNKNOWN] = [total or 0 for total in totals]
-    counts[:, _UNKNOWN] -= counts[:, _FIRST_WORD:].sum(axis=1)
-    return np.asarray(chosen["key"]), counts
+    def tally_blocks(batches: Batches) -> Iterator[np.ndarray]:
+        for block in blocks(batches):
+            address, _, oldest, word, own, _, in_target = models.trigrams(block)
+            words = oldest, models.last_id(address), word
+            counts = _summed([np.stack((*words, own * in_target, own, np.ones_like(own)))])
+            yield np.vstack((models.bucket_of(*counts[1:3]), counts))
+
+    def tally_buckets(batches: Batches) -> Batches:
+        for bucket, rows in groupby(rows_of(batches), itemgetter(0)):
+            parts, waiting = [], 0
+            for _, packet in rows:
+                parts.append(unpack(packet)[1:])
+                waiting += parts[-1].shape[1]
+                # A frequent trigram comes once from every block, so it is added up early.
+                if waiting > ENTRIES_PER_BUCKET:
+                    parts, waiting = [_summed(parts)], 0
+            parts = [_summed(parts)]
+            trigrams = parts[0].compress(parts[0][-1] > 1, axis=1)
+            parts[0][0] = ANY
+            bigrams = _summed(parts)
+            shared = np.hstack((trigrams, bigrams.compress(bigrams[-1] > 1, axis=1)))
+            words = np.sort(pc.unique(bigrams[1:3].ravel()))
+            row = {
+                "bucket": [bucket],
+                "packet": [_packed(np.vstack((_keys(*shared[:3]), shared[3:5])))],
+                "totals": [[bigrams[-1].sum()]],
+                "words": to_lists(words, [len(words)]),
+            }
+            yield pa.record_batch(row)
+
+    packets = addressed(texts, tally_blocks, itemgetter(0), models.buckets)
+    return by_bucket(packets).mapInArrow(tally_buckets, f"{_COUNTS}, words array<long>")
+
+
+def _with_unigrams(ngrams: DataFrame, corpus: NumberedCorpus) -> DataFrame:
+    """Add to each bucket's packet the counts of its ``words`` and of the reserved ids."""
+    reserved = np.vstack((np.arange(FIRST_WORD), corpus.reserved))
+
+    def merge(batches: Batches) -> Batches:
+        for batch in batches:
+            for bucket, packet, totals, *lists in zip(*batch.columns):
+                words = reserved
+                if lists[0].is_valid:
+                    words = np.hstack((reserved, [np.asarray(each.values) for each in lists]))
+                absent = np.full_like(words[0], ANY)
+                unigrams = np.vstack((_keys(absent, absent, words[0]), words[1:]))
+                merged = _packed(np.hstack((unpack(packet.as_py()), unigrams)))
+                row = {"bucket": [bucket.as_py()], "packet": [merged], "totals": [totals.as_py()]}
+                yield pa.record_batch(row)
+
+    # A bucket asks for a word once, so a frequent word is no hot key.
+    found = ngrams.select("bucket", F.explode("words").alias("id")).join(corpus.vocabulary, "id")
+    lists = (F.collect_list(name).alias(name) for name in ("id", "target", "all"))
+    found = found.repartition("bucket").groupBy("bucket").agg(*lists)
+    met = ngrams.drop("words").join(found.hint("merge"), "bucket", "left")
+    return settle(met.mapInArrow(merge, _COUNTS), "counts")
 
 
 @dataclass(frozen=True)
@@ -114,50 +151,65 @@ class _Models:
     """What every task knows of the two models. Arrays have a row for each: target, background.
 
     Attributes:
-        vocabulary: The ascending keys of the words.
         scale: What the counts are multiplied with.
-        unigrams: The probability of each word id.
-        followed: How often each word id is followed by a token.
+        documents: How many documents were counted.
+        unigram_total: The sum of the scaled and smoothed unigram counts, the same in both.
+        id_bits: How many bits the ids of this vocabulary need.
     """
 
-    vocabulary: np.ndarray
     scale: np.ndarray
-    unigrams: np.ndarray
-    followed: np.ndarray
+    documents: np.ndarray
+    unigram_total: int
+    id_bits: int
+    dtype: np.dtype
+    buckets: int
     prior: float
 
     @classmethod
-    def of(cls, vocabulary: np.ndarray, counts: np.ndarray, prior: float) -> _Models:
-        """Derive both models' unigram parts from their counts per word id."""
-        tokens = counts.sum(axis=1, keepdims=True)
-        scale = tokens[0] / np.maximum(tokens, 1)
-        unigrams = (counts * scale + 1) / (tokens * scale + counts.shape[1] - _END)
-        followed = counts.copy()
-        followed[:, _START] = counts[:, _END]
-        return cls(vocabulary, scale, unigrams, followed, prior)
+    def of(cls, corpus: NumberedCorpus, prior: float) -> _Models:
+        """Derive what both models share from the corpus's totals."""
+        target, overall = corpus.tokens.tolist()
+        scale = target / np.maximum(corpus.tokens[:, None], 1)
+        cores = corpus.texts.sparkSession.sparkContext.defaultParallelism
+        buckets = max(overall // ENTRIES_PER_BUCKET + 1, cores)
+        documents, total = corpus.reserved[:, [END]], target + corpus.n_ids - END
+        return cls(scale, documents, total, corpus.n_ids.bit_length(), corpus.dtype, buckets, prior)
+
+    def bucket_of(self, previous: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Return the bucket of the n-grams that end in these two words."""
+        return spread(mix(previous) + word.view(np.uint64), self.buckets)
+
+    def last_id(self, values: np.ndarray) -> np.ndarray:
+        """Return the word ids that the low bits of these values hold."""
+        return values & (1 << self.id_bits) - 1
 
     def trigrams(self, block: pa.RecordBatch) -> np.ndarray:
         """Return an entry per document and different trigram.
 
-        Its rows are the key, the ``doc_id``, the document's own count of the trigram and of its
-        last two words, and whether the document is in the target.
+        Its rows are the bucket followed by the middle word's id, the ``doc_id``, the ids of the
+        oldest and the last word, the document's own count of the trigram and of its last two words,
+        and whether the document is in the target.
         """
-        words = Words(block["text"], fold_case=True)
-        places = pc.index_in(_word_keys(words), pa.array(self.vocabulary)).fill_null(-1)
-        bounds = offsets_of(words.counts + 3)
-        ids = np.full(bounds[-1], _START)
-        ids[ranges(bounds[:-1] + 2, words.counts)] = np.asarray(places) + _FIRST_WORD
-        ids[bounds[1:] - 1] = _END
-
-        oldest = ranges(bounds[:-1], words.counts + 1)
-        pairs = (ids[oldest + 1] << _WORD_BITS | ids[oldest + 2]) * _SCRAMBLE & _PAIR_MASK
-        owned = owners_of(words.counts + 1) << _KEY_BITS | pairs << _WORD_BITS | ids[oldest]
-        owned.sort()
+        counts = np.asarray(pc.binary_length(block["text"])) // self.dtype.itemsize
+        bounds = offsets_of(counts + 3)
+        ids = np.full(bounds[-1], START)
+        words = np.frombuffer(b"".join(block["text"].to_pylist()), self.dtype)
+        ids[ranges(bounds[:-1] + 2, counts)] = words
+        ids[bounds[1:] - 1] = END
+
+        places, rows = ranges(bounds[:-1], counts + 1), owners_of(counts + 1)
+        pairs = _keys(rows, ids[places + 1], ids[places + 2])
+        order = np.argsort(pairs)
+        firsts, own_pairs = runs(pairs[order])
+        owned = np.sort(owners_of(own_pairs) << self.id_bits | ids[places[order]])
         starts, own = runs(owned)
-        own_pairs = runs(owned >> _WORD_BITS)[1]
-        rows, keys = owned[starts] >> _KEY_BITS, owned[starts] & (1 << _KEY_BITS) - 1
+        pair, oldest = owned[starts] >> self.id_bits, self.last_id(owned[starts])
+        token = order[firsts[pair]]
+        places, rows = places[token], rows[token]
+        previous, word = ids[places + 1], ids[places + 2]
         doc_ids, in_target = (np.asarray(block[name])[rows] for name in ("doc_id", "is_target"))
-        return np.stack((keys, doc_ids, own, np.repeat(own_pairs, own_pairs)[starts], in_target))
+        address = self.bucket_of(previous, word) << self.id_bits | previous
+        return np.stack((address, doc_ids, oldest, word, own, own_pairs[pair], in_target))
 
     def losses(self, entries: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Return ``doc_id``, tokens and both losses of the documents that these entries are from.
@@ -165,23 +217,30 @@ class _Models:
         A trigram's denominator counts its first two words, which lie in another bucket. So each
         token is charged the denominator of the token after it instead.
         """
-        keys, doc_ids, own, own_pairs, in_target = entries.take(np.argsort(entries[0]), axis=1)
+        keys = _keys(entries[2], self.last_id(entries[0]), entries[3])
+        order = np.argsort(keys)
+        address, doc_ids, oldest, word, own, own_pairs, in_target = entries.take(order, axis=1)
+        keys, previous = keys[order], self.last_id(address)
         counted_in = np.stack((in_target, np.ones_like(in_target)))
 
         def elsewhere(wanted: np.ndarray, own_uses: np.ndarray) -> np.ndarray:
             places = find(counts[0], wanted)
             shared = np.flatnonzero(places >= 0)
             uses = np.zeros(counted_in.shape)
-            uses[:, shared] = counts[2:, places[shared]] - (own_uses * counted_in)[:, shared]
+            uses[:, shared] = counts[1:, places[shared]] - (own_uses * counted_in)[:, shared]
             return uses * self.scale
 
-        pairs = (keys >> _WORD_BITS) * _UNSCRAMBLE & _PAIR_MASK
-        previous, word = pairs >> _WORD_BITS, pairs & _WORD_MASK
-        pair_uses = elsewhere(_bigram_keys(keys), own_pairs)
-        bigram = pair_uses + self.prior * self.unigrams.take(word, axis=1)
-        bigram /= self.followed.take(previous, axis=1) * self.scale + self.prior
+        def everywhere(ids: np.ndarray) -> np.ndarray:
+            listed = pa.array(ids).dictionary_encode()
+            absent = np.full(len(listed.dictionary), ANY)
+            places = find(counts[0], _keys(absent, absent, np.asarray(listed.dictionary)))
+            return (counts[1:, places] * self.scale).take(np.asarray(listed.indices), axis=1)
+
+        pair_uses = elsewhere(keys - oldest + ANY, own_pairs)
+        bigram = pair_uses + self.prior * ((everywhere(word) + 1) / self.unigram_total)
+        bigram /= everywhere(previous) + self.prior
         numerator = elsewhere(keys, own) + self.prior * bigram
-        next_denominator = np.where(word == _END, 1, pair_uses + self.prior)
+        next_denominator = np.where(word == END, 1, pair_uses + self.prior)
         units = np.rint(np.log2(next_denominator / numerator) * _UNITS_PER_BIT).astype(np.int64)
 
         order = np.argsort(doc_ids)
@@ -194,15 +253,30 @@ class _Models:
         starts, _ = runs(replies[0])
         doc_ids, in_target = replies[0, starts], replies[4, starts]
         tokens, *units = np.add.reduceat(replies[1:4], starts, axis=1)
-        others = self.followed[:, [_START]] - np.stack((in_target, np.ones_like(in_target)))
+        others = self.documents - np.stack((in_target, np.ones_like(in_target)))
         bits = np.array(units) / _UNITS_PER_BIT + np.log2(others * self.scale + self.prior)
         names = ["doc_id", "n_tokens", "target_loss", "background_loss"]
         return pa.record_batch([doc_ids, tokens, *(bits / tokens)], names)
 
 
-def _word_keys(words: Words) -> np.ndarray:
-    return fingerprints(words.hashes(), 63)
+def _keys(oldest: np.ndarray, previous: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hash n-grams to 64 bits. The oldest word is only added, which keeps a pair's keys close."""
+    return mix(mix(previous) + word.view(np.uint64)).view(np.int64) + oldest
+
+
+def _summed(parts: list[np.ndarray]) -> np.ndarray:
+    """Add up the columns that begin with the same three ids. The list is emptied, to free it."""
+    counts = np.concatenate(parts, axis=1)
+    parts.clear()
+    keys = _keys(*counts[:3])
+    order = np.argsort(keys)
+    starts, _ = runs(keys[order])
+    summed = np.empty((len(counts), len(starts)), np.int64)
+    summed[:3] = counts[:3].take(order[starts], axis=1)
+    for row in range(3, len(counts)):
+        np.add.reduceat(counts[row, order], starts, out=summed[row])
+    return summed
 
 
-def _bigram_keys(keys: np.ndarray) -> np.ndarray:
-    return keys & ~_WORD_MASK | _ANY
+def _packed(counts: np.ndarray) -> bytes:
+    return pack(counts.take(np.argsort(counts[0]), axis=1))

@@ -57,6 +57,16 @@ def test_losses_equal_those_of_plain_models(spark):
     }
 
 
+def test_every_word_of_a_large_vocabulary_keeps_its_counts(spark):
+    many = [f"w{number}" for number in range(140_000)]
+    texts = {1: " ".join(many), 2: " ".join(many[::-1]), 3: "w7 w8 w9", 4: "x7 x8 x9"}
+    docs = documents(spark, texts.items()).withColumn("is_target", F.col("doc_id") < 3)
+    found = by_id(cross_entropy_difference(docs), "n_tokens", "target_loss", "background_loss")
+    expected = plain_losses(texts, [1, 2], len(many), 500.0)
+    assert found == {key: pytest.approx(losses, abs=1e-6) for key, losses in expected.items()}
+    assert found[3] != found[4]
+
+
 def test_good_documents_score_lower_than_bad_ones(spark, sample):
     scores = by_id(jobs.target_likeness(spark, sample), "score")
     assert len(scores) == len(stored_rows(sample))
