@@ -2,7 +2,9 @@
 
 A rolling hash runs over the hashes of a text's lines, and a chunk ends wherever it has a local
 minimum. Boundaries thus depend on nearby lines alone: a shared passage is cut alike wherever it
-stands, apart from its edges. Chunks whose hashes meet are then compared byte for byte.
+stands, apart from its edges. Those edges, short passages and runs of one line fill no whole chunk,
+so the shortest window of lines that can be a repeat is matched too, wherever it starts. Chunks and
+windows whose hashes meet are then compared byte for byte.
 """
 
 from __future__ import annotations
@@ -51,13 +53,7 @@ def line_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
             least &= (value < F.get(rolling, line - step)) & (value <= F.get(rolling, line + step))
         return F.when(least, line + 1)
 
-    def chunk(first: Column, end: Column) -> Column:
-        text = F.array_join(F.slice(lines, first + 1, end - first), "\n")
-        return F.struct(
-            first.alias("first_line"), (end - first).alias("n_lines"), text.alias("chunk")
-        )
-
-    chunks = F.zip_with(F.array_prepend(cuts, 0), F.array_append(cuts, F.size(lines)), chunk)
+    chunks = F.zip_with(F.array_prepend(cuts, 0), F.array_append(cuts, F.size(lines)), _piece)
     return (
         docs.select("doc_id", F.split(or_empty("text"), "\n").alias("lines"))
         .withColumn("hashes", F.transform(lines, lambda line: F.xxhash64(line)))
@@ -68,31 +64,50 @@ def line_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
     )
 
 
+def line_windows(docs: DataFrame, size: int = 2) -> DataFrame:
+    """List every stretch of ``size`` lines that are not blank, with the blank lines between them.
+
+    A text's first and last window come once more with the blank lines that it begins or ends with.
+
+    Returns:
+        The same columns as ``line_chunks``.
+    """
+    if size < 1:
+        raise ValueError("size must be at least 1.")
+    lines, filled, firsts, ends = map(F.col, ("lines", "filled", "firsts", "ends"))
+    numbers = F.transform(lines, lambda line, number: F.when(line.rlike(NOT_BLANK), number))
+    count = F.greatest(F.size(filled) - size + 1, F.lit(0))
+    head = F.when(F.get(firsts, 0) > 0, _piece(F.lit(0), F.get(ends, 0)))
+    last_first, last_end = F.get(firsts, count - 1), F.get(ends, count - 1)
+    tail = F.when(last_end < F.size(lines), _piece(last_first, F.size(lines)))
+    windows = F.concat(F.zip_with(firsts, ends, _piece), F.array(head, tail))
+    return (
+        docs.select("doc_id", F.split(or_empty("text"), "\n").alias("lines"))
+        .withColumn("filled", F.array_compact(numbers))
+        .withColumn("firsts", F.slice(filled, 1, count))
+        .withColumn("ends", F.transform(F.slice(filled, size, count), lambda last: last + 1))
+        .select("doc_id", F.inline_outer(windows))
+        .where(F.col("chunk").isNotNull())
+    )
+
+
 def repeated_chunks(
     docs: DataFrame, window: int = 2, radius: int = 1, min_lines: int = 2
 ) -> DataFrame:
-    """List the chunks that equal an earlier one, by ``doc_id`` and then by line.
+    """List the chunks and windows that equal an earlier one, by ``doc_id`` and then by line.
+
+    They may overlap each other. Together they cover every passage that repeats an earlier one, from
+    its first to its last line that is not blank.
 
     Args:
         docs: ``doc_id``, unique and never null, and ``text``.
-        min_lines: A chunk with fewer lines that are not blank is never a repeat.
+        min_lines: A passage with fewer lines that are not blank is never a repeat.
 
     Returns:
-        ``doc_id``, ``first_line``, ``n_lines``, and the ``original_doc_id`` that keeps the chunk.
+        ``doc_id``, ``first_line``, ``n_lines``, and the ``original_doc_id`` that has them first.
     """
-    chunks = line_chunks(docs, window, radius).withColumn("hash", F.xxhash64("chunk"))
-    recurring = chunks.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    suspects = settle(sparse_join(chunks, settle(recurring, "chunk-hashes"), ["hash"]), "chunks")
-    suspects = suspects.where(F.regexp_count("chunk", F.lit(rf"{NOT_BLANK}[^\n]*")) >= min_lines)
-
-    # Grouping and joining on the chunk itself is the comparison of bytes.
-    place = F.struct("doc_id", "first_line")
-    originals = suspects.groupBy("chunk").agg(F.min(place).alias("original"))
-    return (
-        salted_join(suspects, originals, ["chunk"], row_id="doc_id")
-        .where(place > F.col("original"))
-        .selectExpr("doc_id", "first_line", "n_lines", "original.doc_id AS original_doc_id")
-    )
+    chunks = _repeats(line_chunks(docs, window, radius), min_lines)
+    return chunks.union(_repeats(line_windows(docs, max(min_lines, 1)), min_lines)).distinct()
 
 
 def remove_repeated_chunks(
@@ -102,21 +117,23 @@ def remove_repeated_chunks(
     min_lines: int = 2,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Remove every multi-line chunk but its first occurrence in the corpus, also within a text.
+    """Remove every multi-line passage that came before in the corpus, also within the same text.
 
     Returns:
         A row per document, as ``corpus.keyed`` tells them apart: ``doc_id``, the remaining
         ``text``, ``n_lines`` (before removal; 0 if null or empty), ``n_removed_lines``,
-        ``n_removed_chunks`` and the columns in ``keep``. A text that loses nothing is unchanged,
-        null included, and one that loses everything is empty.
+        ``n_removed_chunks`` (the unbroken stretches that those form) and the columns in ``keep``. A
+        text that loses nothing is unchanged, null included, and one that loses everything is empty.
     """
     keep = carried(keep, (*_RESULT, "doc_key"))
     documents = keyed(docs, keep)
     repeats = repeated_chunks(participants(documents), window, radius, min_lines)
     numbers = F.sequence("first_line", F.col("first_line") + F.col("n_lines") - 1)
     removals = repeats.groupBy(F.col("doc_id").alias("doc_key")).agg(
-        F.flatten(F.collect_list(numbers)).alias("removed"), F.count("*").alias("chunks")
+        F.array_distinct(F.flatten(F.collect_list(numbers))).alias("removed")
     )
+    beginnings = F.array_except("removed", F.transform("removed", lambda number: number + 1))
+    removals = removals.withColumn("chunks", F.size(beginnings).cast("long"))
     rows = documents.select("doc_key", "text", F.struct("doc_id", *keep).alias("row"))
     rows = sparse_join(rows, settle(removals, "chunk-removals"), ["doc_key"], "left")
 
@@ -133,6 +150,30 @@ def remove_repeated_chunks(
     )
 
 
+def _repeats(pieces: DataFrame, min_lines: int) -> DataFrame:
+    """Keep the chunks or windows that begin after an equal one has ended."""
+    pieces = pieces.withColumn("hash", F.xxhash64("chunk"))
+    recurring = pieces.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    suspects = settle(sparse_join(pieces, settle(recurring, "chunk-hashes"), ["hash"]), "chunks")
+    suspects = suspects.where(F.regexp_count("chunk", F.lit(rf"{NOT_BLANK}[^\n]*")) >= min_lines)
+
+    # Grouping and joining on the chunk itself is the comparison of bytes.
+    start = F.struct("doc_id", F.col("first_line").alias("line"))
+    end = F.struct("doc_id", (F.col("first_line") + F.col("n_lines")).alias("line"))
+    originals = suspects.groupBy("chunk").agg(F.min(end).alias("original"))
+    return (
+        salted_join(suspects, originals, ["chunk"], row_id="doc_id")
+        .where(start >= F.col("original"))
+        .selectExpr("doc_id", "first_line", "n_lines", "original.doc_id AS original_doc_id")
+    )
+
+
+def _piece(first: Column, end: Column) -> Column:
+    """Describe the ``lines`` from ``first`` to just before ``end``."""
+    text = F.array_join(F.slice("lines", first + 1, end - first), "\n")
+    return F.struct(first.alias("first_line"), (end - first).alias("n_lines"), text.alias("chunk"))
+
+
 def _shifted(values: Column, steps: int) -> Column:
     """Move an array's elements ``steps`` places to the right, filling up with zeros."""
     padded = F.concat(F.array_repeat(F.lit(0).cast("long"), steps), values)

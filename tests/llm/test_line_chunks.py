@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import accumulate, pairwise
 
 import pytest
 import xxhash
@@ -29,15 +30,25 @@ def plain_chunks(lines, window, radius):
     return [tuple(lines[a:b]) for a, b in zip([0, *cuts], [*cuts, len(lines)])]
 
 
+def plain_windows(lines):
+    filled = [number for number, line in enumerate(lines) if words(line)]
+    spans = [(first, last + 1) for first, last in zip(filled, filled[1:])]
+    return spans and [(0, spans[0][1]), *spans, (spans[-1][0], len(lines))]
+
+
 def plain_removal(texts, window=2, radius=1):
-    seen, result = set(), {}
+    chunk_ends, window_ends, result = {}, {}, {}
     for key in sorted(texts):
-        lines, kept = (texts[key] or "").split("\n"), []
-        for chunk in plain_chunks(lines, window, radius):
-            if chunk not in seen or sum(bool(words(line)) for line in chunk) < 2:
-                kept += chunk
-            seen.add(chunk)
-        result[key] = texts[key] and "\n".join(kept), len(lines) - len(kept)
+        lines, removed = (texts[key] or "").split("\n"), set()
+        cuts = accumulate(map(len, plain_chunks(lines, window, radius)), initial=0)
+        for ends, spans in ((chunk_ends, pairwise(cuts)), (window_ends, plain_windows(lines))):
+            for first, end in spans:
+                piece = tuple(lines[first:end])
+                came_before = ends.setdefault(piece, (key, end)) <= (key, first)
+                if came_before and sum(bool(words(line)) for line in piece) >= 2:
+                    removed.update(range(first, end))
+        kept = [line for number, line in enumerate(lines) if number not in removed]
+        result[key] = texts[key] and "\n".join(kept), len(removed)
     return result
 
 
@@ -51,6 +62,17 @@ def test_removal_equals_the_plain_walk(spark, window, radius):
     assert by_id(result, "text", "n_removed_lines") == plain_removal(texts, window, radius)
 
 
+def test_passages_and_runs_go_whole_whatever_surrounds_them(spark):
+    texts = {-3: "\n".join(["same"] * 181), -2: "\n\na\n\nb\n\nc\n\n", -1: "\n\na\n\nb\n\nc\n\n"}
+    expected = {-3: ("same\nsame", 1), -2: (texts[-2], 0), -1: ("", 1)}
+    for key in range(0, 80, 2):
+        passage = ("\n" if key % 4 else "\n\n").join(prose(key, 2 + key % 7, 10**9))
+        texts |= {each: f"top {each}\n{passage}\nend {each}" for each in (key, key + 1)}
+        expected |= {key: (texts[key], 0), key + 1: (f"top {key + 1}\nend {key + 1}", 1)}
+    result = remove_repeated_chunks(documents(spark, texts.items()))
+    assert by_id(result, "text", "n_removed_chunks") == expected
+
+
 def test_boundaries_resist_shifts(spark):
     passage = prose(2, 60, 10**9)
     rows = [(shift, "\n".join([*prose(10 + shift, shift), *passage])) for shift in range(8)]
