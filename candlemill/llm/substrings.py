@@ -1,9 +1,11 @@
 """Removing passages that an earlier document already has, with prefix-partitioned suffix trees.
 
-Nearly all suffixes of a corpus branch off within a few words and can be below no deep node. A count
-of short fingerprints prunes those; it keeps some too many and loses none. What is left are
-passages, and equal passages enter the trees once, however many documents hold them. The trees of
-``suffix_trees`` then decide what repeats, and how far.
+Nearly all suffixes of a corpus branch off within a few words and can be below no deep node. Two
+counts of short fingerprints prune those; each keeps some too many and loses none. The first goes
+over the whole corpus, with one fingerprint for several neighbouring windows. What it leaves are
+passages, and equal passages go on as one, however many documents hold them. The second finds the
+windows that just one passage has, which are lone leaves. The trees of ``suffix_trees`` then decide
+what repeats among the others, and how far.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import (
@@ -33,6 +35,12 @@ from candlemill.llm.text import Words, blocks, slices, window_hashes
 from candlemill.operators.skew import salted_join
 
 _GROUP_WORDS = 1_500_000
+# An anchor's distance from a window's first word must fit in four bits.
+_MOST_CHOICES = 16
+_PARTS = (
+    "passage_id long, first_doc long, last_doc long, "
+    "start long, n_words long, is_shared boolean, text string"
+)
 
 
 def repeated_spans(
@@ -61,15 +69,20 @@ def repeated_spans(
     passages = passages.withColumn("passage_id", F.monotonically_increasing_id())
     passages = settle(passages, "passages")
 
-    repeats = maximal_repeats(passages.drop("digest"), min_words, group_words)
+    parts = settle(_passage_parts(passages.drop("digest", "n_words"), min_words), "parts")
+    lone = parts.where(~F.col("is_shared")).selectExpr(
+        "passage_id", "start AS offset", "n_words", "first_doc AS source_doc_id"
+    )
+    repeats = maximal_repeats(parts.where("is_shared"), min_words, group_words).unionByName(lone)
     repeats = repeats.join(passages.select("passage_id", "digest"), "passage_id")
     first_word = (F.col("start") + F.col("offset")).alias("first_word")
     occurrences = found.select("digest", "doc_id", "start")
-    return (
+    pieces = (
         salted_join(occurrences, settle(repeats, "repeats"), ["digest"], row_id="doc_id")
         .where(F.col("source_doc_id") < F.col("doc_id"))
         .select("doc_id", first_word, "n_words", "source_doc_id")
     )
+    return _joined_up(pieces, min_words)
 
 
 def remove_repeated_substrings(
@@ -104,41 +117,126 @@ def remove_repeated_substrings(
 
 
 def _suspect_passages(texts: DataFrame, width: int) -> DataFrame:
-    """Return the stretches in which every window has a fingerprint that another document has too.
+    """Return stretches that hold, once each, all windows that another document has too.
 
     The columns are ``doc_id``, the ``start`` in words, ``n_words`` and ``text`` with single spaces.
     """
-    expected = estimated_words(texts)
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            rows, starts, lengths = _spans_of(block)
+            text = _spelled(Words(block["text"]), rows, starts, lengths)
+            columns = [block["doc_id"].take(rows), starts.copy(), lengths.copy(), text]
+            yield pa.record_batch(columns, ["doc_id", "start", "n_words", "text"])
+
+    suspects = _suspect_spans(texts, width, choices=min(max(width // 2, 1), _MOST_CHOICES))
+    rows = sparse_join(texts, suspects, ["doc_id"])
+    return rows.mapInArrow(spell, "doc_id long, start long, n_words long, text string")
+
+
+def _passage_parts(passages: DataFrame, width: int) -> DataFrame:
+    """Cut passages into the parts whose windows another passage may have, and those between.
+
+    The latter need no text, and are left out where a single document holds them.
+    """
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            words = Words(block["text"])
+            counts = words.counts - width + 1
+            owners, bounds = owners_of(counts), offsets_of(counts)
+            rows, starts, lengths = _spans_of(block)
+            is_shared = np.zeros(len(owners), bool)
+            is_shared[ranges(bounds[rows] + starts, lengths - width + 1)] = True
+
+            heads, sizes = runs(owners, is_shared)
+            has_copies = np.asarray(block["first_doc"]) < np.asarray(block["last_doc"])
+            wanted = is_shared[heads] | has_copies[owners[heads]]
+            heads, lengths = heads[wanted], sizes[wanted] + width - 1
+            rows, starts = owners[heads], heads - bounds[owners[heads]]
+            text = _spelled(words, rows, starts, lengths * is_shared[heads])
+            own = {name: block[name].take(rows) for name in ("passage_id", "first_doc", "last_doc")}
+            part = {"start": starts, "n_words": lengths, "is_shared": is_shared[heads]}
+            yield pa.record_batch({**own, **part, "text": text})
+
+    texts = passages.select(F.col("passage_id").alias("doc_id"), "text")
+    suspects = _suspect_spans(texts, width, choices=1).withColumnRenamed("doc_id", "passage_id")
+    return passages.join(suspects, "passage_id", "left").mapInArrow(split, _PARTS)
+
+
+def _suspect_spans(texts: DataFrame, width: int, choices: int) -> DataFrame:
+    """Return per ``doc_id`` the ``spans`` of the windows whose anchor another text may have."""
+    expected = 2 * estimated_words(texts) // (choices + 1)
     bits = fingerprint_bits(expected)
 
-    def windows(block: pa.RecordBatch) -> np.ndarray:
-        words = Words(block["text"])
-        firsts, counts = words.windows(width)
-        keys = fingerprints(mix(window_hashes(words.hashes(), width)[firsts]), bits)
-        return np.stack((keys, np.repeat(np.asarray(block["doc_id"]), counts), ranges(0, counts)))
+    def entries(block: pa.RecordBatch) -> np.ndarray:
+        hashes, rows, places = _anchors(Words(block["text"]), width, choices)
+        return np.stack((fingerprints(hashes, bits), np.asarray(block["doc_id"])[rows], places))
 
     def stretches(replies: np.ndarray) -> pa.RecordBatch:
         firsts, sizes = runs(replies[0])
-        places = np.sort(owners_of(sizes) << 32 | replies[1])
+        places = np.sort(owners_of(sizes) << 39 | replies[1])
         places = places[runs(places)[0]]
-        starts, lengths = runs(places - np.arange(len(places)))
-        spans = np.column_stack((places[starts] & 0xFFFFFFFF, lengths + width - 1))
-        listed = to_lists(spans.ravel(), 2 * np.bincount(places[starts] >> 32))
+        anchors = places >> 8
+        begins, ends = anchors - (places >> 4 & 15), anchors - (places & 15) + 1
+        heads = np.flatnonzero(np.append(True, begins[1:] != ends[:-1]))
+        tails = np.append(heads[1:], len(places)) - 1
+        # The outermost windows reach into the document's own words. They are cut off a long
+        # stretch, so that its middle is the same text wherever it occurs.
+        cuts = np.column_stack(
+            (begins[heads], anchors[heads], anchors[tails] - choices + 2, ends[tails])
+        )
+        is_short = cuts[:, 2] - cuts[:, 1] < width
+        cuts[is_short, 1:3] = cuts[is_short, :1]
+        counts = np.diff(cuts)
+        starts, counts = cuts[:, :3][counts > 0], counts[counts > 0]
+        spans = np.column_stack((starts & 0x7FFFFFFF, counts + width - 1))
+        listed = to_lists(spans.ravel(), 2 * np.bincount(starts >> 31))
         return pa.record_batch({"doc_id": replies[0, firsts], "spans": listed})
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            words = Words(block["text"])
-            rows, starts, lengths = _spans_of(block)
-            chosen = words.strings().take(ranges(words.firsts[rows] + starts, lengths))
-            text = pc.binary_join(to_lists(chosen, lengths), b" ").view(pa.string())
-            columns = [block["doc_id"].take(rows), starts.copy(), lengths.copy(), text]
-            yield pa.record_batch(columns, ["doc_id", "start", "n_words", "text"])
-
     schema = "doc_id long, spans array<long>"
-    suspects = shared_entries(texts, windows, bits, expected, stretches, schema)
-    rows = sparse_join(texts, settle(suspects, "suspects"), ["doc_id"])
-    return rows.mapInArrow(spell, "doc_id long, start long, n_words long, text string")
+    return settle(shared_entries(texts, entries, bits, expected, stretches, schema), "suspects")
+
+
+def _anchors(words: Words, width: int, choices: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor each window at the one of its ``choices`` shorter windows that has the least hash.
+
+    Equal windows have equal anchors, and about ``(choices + 1) / 2`` neighbours share one.
+
+    Returns:
+        Each anchor's hash, row and place. A place is the anchor's first word, followed by its
+        distances from the first and from the last window that chose it, in four bits each.
+    """
+    firsts, counts = words.windows(width)
+    hashes = window_hashes(words.hashes(), width - choices + 1)
+    least = hashes.view(np.int64) >> 32 << 32 | np.arange(len(hashes))
+    for _ in range(choices - 1):
+        least = np.minimum(least[:-1], least[1:])
+    chosen = least[firsts] & 0xFFFFFFFF
+    heads, sizes = runs(chosen)
+    anchors, rows = chosen[heads], owners_of(counts)[heads]
+    lead = anchors - firsts[heads]
+    places = (anchors - words.firsts[rows]) << 8 | lead << 4 | (lead - sizes + 1)
+    return mix(hashes[anchors]), rows, places
+
+
+def _spelled(words: Words, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    chosen = words.strings().take(ranges(words.firsts[rows] + starts, lengths))
+    return pc.binary_join(to_lists(chosen, lengths), b" ").view(pa.string())
+
+
+def _joined_up(pieces: DataFrame, width: int) -> DataFrame:
+    """Make one span of a document's pieces that follow each other and have the same source."""
+    windows = F.col("n_words") - width + 1
+    so_far = Window.partitionBy("doc_id", "source_doc_id").orderBy("first_word")
+    skipped = F.col("first_word") + windows - F.sum(windows).over(so_far)
+    return (
+        pieces.repartition("doc_id")
+        .withColumn("skipped", skipped)
+        .groupBy("doc_id", "source_doc_id", "skipped")
+        .agg(F.min("first_word").alias("first_word"), (F.sum(windows) + width - 1).alias("n_words"))
+        .select(*pieces.columns)
+    )
 
 
 def _spans_of(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -51,8 +51,9 @@ def maximal_repeats(passages: DataFrame, depth: int, group_words: int) -> DataFr
     """Find the stretches whose suffixes share a deep node with one from an earlier document.
 
     Args:
-        passages: ``passage_id``, ``text``, ``n_words``, and the ``first_doc`` and ``last_doc`` that
-            hold it. One leaf stands for a suffix in all those documents.
+        passages: Parts of passages: ``passage_id``, the ``start`` in it, ``text``, ``n_words``, and
+            the ``first_doc`` and ``last_doc`` that hold it. One leaf stands for a suffix in all
+            those documents.
         group_words: About how many words, over all its suffixes, a group holds.
 
     Returns:
@@ -170,7 +171,7 @@ def _dealt_suffixes(
         np.asarray(block[name])[owners_of(counts)]
         for name in ("passage_id", "first_doc", "last_doc")
     )
-    offsets = ranges(0, counts)
+    offsets = ranges(np.asarray(block["start"]), counts)
     prefixes, crowded = partition.descend(words.hashes(), firsts)
     if len(partition.frequent) == depth:
         # A prefix that is still frequent at full depth is a deep node by itself. Its leaves learn

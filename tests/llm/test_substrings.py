@@ -3,6 +3,7 @@
 import hashlib
 import random
 from collections import Counter
+from itertools import groupby
 
 import pyarrow as pa
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from candlemill.llm import jobs, substrings
 from candlemill.llm.substrings import remove_repeated_substrings, repeated_spans
 from candlemill.llm.suffix_trees import choose_prefixes
-from candlemill.llm.text import Words
+from candlemill.llm.text import Words, blocks
 from tests.llm.support import by_id, documents, prose, stored_rows, words
 from tests.support import values
 
@@ -48,6 +49,49 @@ def test_a_span_is_the_whole_repeat_with_its_earliest_source(spark):
     assert values(spans, *spans.columns) == [(5, 2, 70, 3), (9, 0, 71, 3)]
 
 
+def test_spans_of_edited_excerpts_are_whole_and_name_their_earliest_source(spark):
+    chance, original, texts = random.Random(5), prose(1, 400), {}
+    for key in range(60):
+        start = chance.randrange(350)
+        texts[key] = original[start : start + chance.randrange(5, 200)]
+        for _ in range(chance.randrange(4)):
+            texts[key][chance.randrange(len(texts[key]))] = f"edit{chance.randrange(3)}"
+    earliest, expected = {}, []
+    for key, own in texts.items():
+        windows = (tuple(own[at : at + 13]) for at in range(len(own) - 12))
+        sources = [earliest.setdefault(window, key) for window in windows]
+        for source, run in groupby(range(len(sources)), sources.__getitem__):
+            starts = list(run)
+            if source < key:
+                expected.append((key, starts[0], len(starts) + 12, source))
+    rows = [(key, " ".join(own)) for key, own in texts.items()]
+    spans = repeated_spans(documents(spark, rows), 13)
+    assert values(spans, *spans.columns) == expected
+
+
+def test_few_windows_of_the_corpus_and_few_suffixes_of_a_plain_copy_travel(spark, monkeypatch):
+    copied = " ".join(prose(0, 2000))
+    rows = [(key, " ".join(prose(key, 2000))) for key in range(1, 21)]
+    rows += [(21, f"a b c {copied} d e f"), (22, f"u v w {copied} x y z")]
+    sieve, trees, sent = substrings.shared_entries, substrings.maximal_repeats, Counter()
+
+    def counted_sieve(texts, entries_of, *rest):
+        for block in blocks(texts.toArrow().to_batches()):
+            sent["fingerprints"] += entries_of(block).shape[1]
+        return sieve(texts, entries_of, *rest)
+
+    def counted_trees(passages, *rest):
+        sent["suffixes"] += sum(count - 12 for count in values(passages, "n_words"))
+        return trees(passages, *rest)
+
+    monkeypatch.setattr(substrings, "shared_entries", counted_sieve)
+    monkeypatch.setattr(substrings, "maximal_repeats", counted_trees)
+    spans = repeated_spans(documents(spark, rows), 13)
+    assert values(spans, *spans.columns) == [(22, 3, 2000, 21)]
+    assert sent["fingerprints"] < 44_000 * 0.4
+    assert sent["suffixes"] < 100
+
+
 def test_layout_and_odd_rows_survive(spark):
     rows = [(1, "a b c"), (2, " x\n\na  b c\ty \n"), (2, " x\n\na  b c\ty \n"), (2, "a b c")]
     rows += [(None, "a b c"), (3, None), (4, "é a b c", "fr")]
