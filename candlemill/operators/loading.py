@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.dates import time_literal
 from candlemill.functions.rounding import to_decimal
 from candlemill.operators.series import flag_known
+from candlemill.session import tasks_for
 from candlemill.sources.warehouse import by_folder
 from candlemill.tables import (
     DAILY_PRICES,
@@ -71,6 +72,9 @@ LEGACY_LABELS = (
     Label("bb_lower", "bb", None),
 )
 
+# Their values, about 1.4 million, are what one task sorts into its monthly folders.
+BARS_PER_TASK = 100_000
+
 _NARROWED = (*OHLC, *DERIVED_PRICE_FIELDS)
 
 
@@ -113,11 +117,19 @@ def unpivot_indicators(wide: DataFrame, labels: Sequence[Label] = LABELS) -> Dat
 
 
 def indicator_rows(
-    wide: DataFrame, stocks: DataFrame, labels: Sequence[Label] = LABELS, first_id: int = 1
+    wide: DataFrame,
+    stocks: DataFrame,
+    labels: Sequence[Label] = LABELS,
+    first_id: int = 1,
+    by_month: bool = True,
 ) -> DataFrame:
     """Shape values for the indicator table. Those that cannot be stored have a ``reason``.
 
     Most of the latter are the nulls of each indicator's warm-up.
+
+    Args:
+        by_month: Gather the rows by month, in partitions of bounded size. That reads ``wide``
+            several times, so it should be staged.
     """
     value = F.col("indicator_value")
     reason = (
@@ -126,8 +138,11 @@ def indicator_rows(
         .when(_too_wide("indicator_value", PRICE), "TOO_WIDE")
     )
     # Rows meet the master list, and are gathered by month, before they multiply.
-    gathered = by_folder(flag_known(wide, stocks), month_of("price_date"))
-    checked = unpivot_indicators(gathered, labels).withColumn("reason", reason)
+    bars = flag_known(wide, stocks)
+    if by_month:
+        month = F.trunc("price_date", "month")
+        bars = bars.repartitionByRange(tasks_for(wide, BARS_PER_TASK), month, "stock_id")
+    checked = unpivot_indicators(bars, labels).withColumn("reason", reason)
     return checked.withColumns(
         {
             "indicator_id": _new_id(first_id),

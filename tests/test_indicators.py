@@ -195,3 +195,14 @@ def test_row_counts_of_eleven_stocks_with_a_hundred_bars(spark, labels, loaded,
     shaped = loading.indicator_rows(wide, stocks, labels)
     rows, rejects = shaped.where("reason IS NULL"), shaped.where("reason IS NOT NULL")
     assert (len(set(values(rows, "indicator_id"))), rejects.count()) == (loaded, rejected)
+
+
+def test_a_month_of_many_stocks_is_cut_into_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(loading, "BARS_PER_TASK", 500, raising=False)
+    bars = [bar for stock_id in range(200) for bar in history(stock_id, range(1, 21))]
+    wide = indicators.indicator_table(frame(spark, CLEAN_BARS, bars))
+    shaped = loading.indicator_rows(wide, frame(spark, STOCKS, [stock(1, "A")]))
+    tasks = shaped.selectExpr("spark_partition_id() AS task")
+    sizes = values(tasks.groupBy("task").count(), "count")
+    assert sum(sizes) == 13 * len(bars)
+    assert max(sizes) < 13 * 1000
