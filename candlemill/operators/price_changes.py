@@ -5,7 +5,7 @@ Both return only the changed rows, so that only the months they fall in need rew
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,12 +16,15 @@ from candlemill.functions.rounding import to_decimal
 from candlemill.operators.cleaning import dedupe_bars
 from candlemill.operators.constraints import any_breach, price_breaches
 from candlemill.operators.series import derive_price_fields, with_stock
-from candlemill.session import materialize
+from candlemill.operators.skew import first_per_key
+from candlemill.session import materialize, tasks_for
 from candlemill.sources.warehouse import by_folder
 from candlemill.tables import BAR_KEY, DAILY_PRICES, DERIVED_PRICE_FIELDS, OHLCV, PRICE_CORRECTIONS
 
 # The most corrections that are ever gathered in one row.
 CHUNK_SIZE = 2000
+# The most bars whose returns and changes one task derives.
+BARS_PER_TASK = 500_000
 
 _REQUEST_ORDER = ("corrected_at", "correction_id")
 
@@ -96,12 +99,30 @@ def corrected_bars(
     return changed, refused.select(*PRICE_CORRECTIONS.columns, "reason")
 
 
-def with_stored_price_fields(prices: DataFrame) -> DataFrame:
-    """Recompute returns and changes in their stored types, and say where that ``is_different``.
+def current_versions(versions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Of stored and upserted bars, which have an ``outcome``, drop those that an upsert replaces.
+
+    Unlike a join by id, this needs no shuffle of rows that are gathered by ``within`` and stock.
+    """
+    same_bar = Window.partitionBy(*within, *BAR_KEY, "price_id").orderBy(F.desc("outcome"))
+    return versions.withColumn("_age", F.rank().over(same_bar)).where("_age = 1").drop("_age")
+
+
+def with_stored_price_fields(prices: DataFrame, upserted: DataFrame | None = None) -> DataFrame:
+    """Recompute returns and changes in their stored types, and say where a bar ``is_different``.
 
     A value too wide for its type cannot be stored. The bar stays, and ``too_wide`` lists each such
-    value in full, with the reason, for a quarantine.
+    value in full, with the reason, for a quarantine. The result is gathered by month.
+
+    Args:
+        upserted: Staged rows of ``upserted_bars``, which join or replace those of ``prices``.
     """
+    versions = prices.withColumn("outcome", F.lit(None).cast("string"))
+    if upserted is None:
+        bars = _by_month_with_lead_in(versions)
+    else:
+        bars = current_versions(_by_month_with_lead_in(versions.unionByName(upserted)), ["_month"])
+    is_stale = F.col("stored") != F.struct(*DERIVED_PRICE_FIELDS)
     narrowed = {n: to_decimal(F.col(n), DAILY_PRICES.columns[n]) for n in DERIVED_PRICE_FIELDS}
     losses = [
         F.when(
@@ -111,13 +132,28 @@ def with_stored_price_fields(prices: DataFrame) -> DataFrame:
         for name, value in narrowed.items()
     ]
     return (
-        derive_price_fields(prices.withColumn("stored", F.struct(*DERIVED_PRICE_FIELDS)))
+        derive_price_fields(bars.withColumn("stored", F.struct(*DERIVED_PRICE_FIELDS)), ["_month"])
+        .where(F.trunc("price_date", "month").eqNullSafe(F.col("_month")))
         .withColumns({**narrowed, "too_wide": F.array_compact(F.array(*losses))})
-        .withColumn("is_different", F.col("stored") != F.struct(*DERIVED_PRICE_FIELDS))
+        .withColumn("is_different", is_stale | F.col("outcome").isNotNull())
         .select(*prices.columns, "too_wide", "is_different")
     )
 
 
+def _by_month_with_lead_in(versions: DataFrame) -> DataFrame:
+    """Gather bars by ``_month`` and stock, and add to each such run the close that precedes it.
+
+    One shuffle then serves both the returns and the table's monthly folders.
+    """
+    run, order = ["_month", "stock_id"], ["price_date", "price_id", "outcome"]
+    bars = versions.withColumn("_month", F.trunc("price_date", "month"))
+    last = first_per_key(bars.select(*run, *order, "close_price"), run, list(map(F.desc, order)))
+    following = F.lead("_month").over(Window.partitionBy("stock_id").orderBy("_month"))
+    lead_ins = last.withColumn("_month", following).where(F.col("_month").isNotNull())
+    tasks = tasks_for(versions, BARS_PER_TASK)
+    return bars.unionByName(lead_ins, allowMissingColumns=True).repartitionByRange(tasks, *run)
+
+
 def _replayed_chunks(prices: DataFrame, requests: DataFrame, chunk_size: int) -> DataFrame:
     """Return each bar's corrections in bounded chunks, with what each chunk sets and refuses.
 

@@ -26,6 +26,7 @@ from candlemill.tables import (
     DAILY_PRICES,
     EXTRACTED_BARS,
     IMPORTED_BARS,
+    INDICATOR_VALUES,
     RAW_PRICES,
     RECOMPUTED_INDICATORS,
     REJECTED_BARS,
@@ -95,16 +96,18 @@ def run_incremental_load(
         return Outcome(run.finished["extract"].inserted, *count(*written))
 
     def merged_prices() -> DataFrame:
-        changed = warehouse.read(CHANGED_BARS)
-        others = warehouse.read_or_empty(DAILY_PRICES).join(changed, "price_id", "left_anti")
-        return others.unionByName(changed, allowMissingColumns=True)
+        stored, changed = warehouse.read_or_empty(DAILY_PRICES), warehouse.read(CHANGED_BARS)
+        versions = stored.unionByName(changed, allowMissingColumns=True)
+        return price_changes.current_versions(versions.repartition("stock_id"))
 
     def affected_stocks() -> DataFrame:
         return materialize(warehouse.read(CHANGED_BARS).select("stock_id").distinct(), "affected")
 
     def add_indicators(release: Release) -> Outcome:
         closes = with_stock(CLOSES.only(merged_prices()), affected_stocks())
-        (bars,) = count(release.replace(RECOMPUTED_INDICATORS, with_indicators(closes)))
+        units = {name: F.rint(F.col(name) * 10_000) for name in INDICATOR_VALUES}
+        wide = with_indicators(closes).withColumns(units)
+        (bars,) = count(release.replace(RECOMPUTED_INDICATORS, wide))
         return Outcome(bars, bars)
 
     def replace_indicators(release: Release) -> list[int]:
@@ -112,6 +115,7 @@ def run_incremental_load(
             return [0, 0]
         stored = warehouse.read_or_empty(TECHNICAL_INDICATORS)
         wide = warehouse.read(RECOMPUTED_INDICATORS)
+        wide = wide.withColumns({name: F.col(name) / 10_000 for name in INDICATOR_VALUES})
         wide = wide.withColumn("created_at", time_literal(run_time))
         rows = loading.indicator_rows(wide, stocks, first_id=next_id(stored, "indicator_id"))
         is_rejected = F.col("reason").isNotNull()
@@ -121,11 +125,11 @@ def run_incremental_load(
         return count(*written)
 
     def load(release: Release) -> Outcome:
-        is_changed = F.col("outcome").isNotNull()
+        stored, changed = warehouse.read_or_empty(DAILY_PRICES), warehouse.read(CHANGED_BARS)
         (values, rejected), _ = concurrently(
             spark,
             lambda: replace_indicators(release),
-            lambda: stages.refresh_price_fields(release, merged_prices(), also=is_changed),
+            lambda: stages.refresh_price_fields(release, stored, changed),
         )
         bars = run.finished["merge"].inserted
         return Outcome(bars, bars + values, rejected + release.read(REJECTED_PRICE_FIELDS).count())

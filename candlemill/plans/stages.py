@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.operators import cleaning, loading, price_changes
@@ -101,15 +101,22 @@ def load_indicators(
     return Output(*release.split(rows, is_rejected, TECHNICAL_INDICATORS, REJECTED_INDICATORS))
 
 
-def refresh_price_fields(release: Release, prices: DataFrame, also: Column | None = None) -> None:
+def refresh_price_fields(
+    release: Release, prices: DataFrame, upserted: DataFrame | None = None
+) -> None:
     """Merge in the bars whose returns and changes are stale, and replace their quarantine.
 
     Args:
-        prices: All bars, as the table is to hold them.
-        also: Marks the bars that are to be merged in any case.
+        prices: All stored bars.
+        upserted: New and restated bars, which are merged in any case.
     """
-    wanted = F.col("is_different") if also is None else F.col("is_different") | also
-    refreshed = price_changes.with_stored_price_fields(prices)
+    refreshed = price_changes.with_stored_price_fields(prices, upserted)
+    if not release.is_filed(DAILY_PRICES):
+        # No month can be spared, so one pass writes each bar and, after it, its too-wide values.
+        rows = refreshed.select("*", F.inline(F.array_prepend("too_wide", F.lit(None))))
+        release.split(rows, F.col("reason").isNotNull(), DAILY_PRICES, REJECTED_PRICE_FIELDS)
+        return
+    wanted = F.col("is_different")
     found = materialize(refreshed.where(wanted | (F.size("too_wide") > 0)), "price-fields")
     stale = found.where(wanted).select(*DAILY_PRICES.columns)
     concurrently(
