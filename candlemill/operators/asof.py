@@ -17,10 +17,13 @@ from candlemill.functions.returns import as_double
 from candlemill.functions.rounding import rounded_ratio
 from candlemill.operators.series import CLOSES
 from candlemill.operators.skew import first_per_key, salt_hot_keys, salted_join
+from candlemill.session import tasks_for
 from candlemill.tables import PRICE
 
 # A stock that is asked for more often has its history copied to several tasks.
 LOOKUPS_PER_COPY = 5000
+# A task of the overview holds its bars and snapshots in four orders at once.
+OVERVIEW_ROWS_PER_TASK = 250_000
 
 DAYS_IN_52_WEEKS = 364
 OVERVIEW_FIGURES = ("week_52_high", "week_52_low", "moving_avg_50", "moving_avg_200")
@@ -100,7 +103,9 @@ def refresh_overview(overview: DataFrame, prices: DataFrame, run_time: datetime)
     bars = prices.select(
         "stock_id", *CLOSES.order(prices), "high_price", "low_price", "close_price"
     )
-    timeline = _with_running_totals(_timeline(bars, markers)).withColumn(
+    tasks = tasks_for(prices.select().union(overview.select()), OVERVIEW_ROWS_PER_TASK)
+    timeline = _timeline(bars, markers).repartition(tasks, "stock_id")
+    timeline = _with_running_totals(timeline).withColumn(
         "block", F.floor(F.unix_date("price_date") / DAYS_IN_52_WEEKS)
     )
 
