@@ -126,24 +126,18 @@ def _with_unigrams(ngrams: DataFrame, corpus: NumberedCorpus) -> DataFrame:
     """Add to each bucket's packet the counts of its ``words`` and of the reserved ids."""
     reserved = np.vstack((np.arange(FIRST_WORD), corpus.reserved))
 
-    def merge(batches: Batches) -> Batches:
-        for batch in batches:
-            for bucket, packet, totals, *lists in zip(*batch.columns):
-                words = reserved
-                if lists[0].is_valid:
-                    words = np.hstack((reserved, [np.asarray(each.values) for each in lists]))
-                absent = np.full_like(words[0], ANY)
-                unigrams = np.vstack((_keys(absent, absent, words[0]), words[1:]))
-                merged = _packed(np.hstack((unpack(packet.as_py()), unigrams)))
-                row = {"bucket": [bucket.as_py()], "packet": [merged], "totals": [totals.as_py()]}
-                yield pa.record_batch(row)
+    def merge(counted: pa.Table, found: pa.Table) -> pa.Table:
+        words = np.hstack((reserved, [np.asarray(found[name]) for name in ("id", "target", "all")]))
+        absent = np.full_like(words[0], ANY)
+        unigrams = np.vstack((_keys(absent, absent, words[0]), words[1:]))
+        both = _packed(np.hstack((unpack(counted["packet"][0].as_py()), unigrams)))
+        return pa.table([counted["bucket"], [both], counted["totals"]], counted.column_names)
 
     # A bucket asks for a word once, so a frequent word is no hot key.
-    found = ngrams.select("bucket", F.explode("words").alias("id")).join(corpus.vocabulary, "id")
-    lists = (F.collect_list(name).alias(name) for name in ("id", "target", "all"))
-    found = found.repartition("bucket").groupBy("bucket").agg(*lists)
-    met = ngrams.drop("words").join(found.hint("merge"), "bucket", "left")
-    return settle(met.mapInArrow(merge, _COUNTS), "counts")
+    asked = ngrams.select(F.col("bucket").alias("asker"), F.explode("words").alias("id"))
+    found = asked.join(corpus.vocabulary.select("id", "target", "all"), "id")
+    met = ngrams.drop("words").groupBy("bucket").cogroup(found.groupBy("asker"))
+    return settle(met.applyInArrow(merge, _COUNTS), "counts")
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.llm import jobs
+from candlemill.llm import jobs, vocabulary
 from candlemill.llm.cross_entropy import cross_entropy_difference
 from tests.llm.support import by_id, documents, fold, prose, stored_rows, words
 
@@ -81,3 +81,19 @@ def test_no_target_and_no_documents(spark):
     docs = documents(spark, [(1, "a b a"), (2, "a b")]).withColumn("is_target", F.lit(False))
     assert by_id(cross_entropy_difference(docs), "score") == {1: 0, 2: 0}
     assert cross_entropy_difference(docs.limit(0)).count() == 0
+
+
+def test_word_look_ups_are_over_before_the_texts_are_shuffled(spark, monkeypatch):
+    settle, plans = vocabulary.settle, {}
+
+    def watched(frame, purpose):
+        plans[purpose] = frame._jdf.queryExecution().executedPlan().toString()
+        return settle(frame, purpose)
+
+    monkeypatch.setattr(vocabulary, "settle", watched)
+    docs = documents(spark, [(1, "a b a"), (2, "a b")]).withColumn("is_target", F.lit(True))
+    corpus = vocabulary.number_words(docs.select("doc_id", "text", "is_target"))
+    texts = by_id(corpus.texts, "text")
+    ids = {key: np.frombuffer(text, corpus.dtype).tolist() for key, text in texts.items()}
+    assert ids == {1: [4, 5, 4], 2: [4, 5]}
+    assert plans["word-ids"].count("Join") == 1
