@@ -43,6 +43,8 @@ def start_session(folder):
             "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
         ),
         "spark.ui.showConsoleProgress": "false",
+        # ``shuffled_rows`` reads every stage of its jobs, so Spark must not forget any.
+        "spark.ui.retainedStages": "100000",
     }
     session = build_session("candlemill-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
