@@ -12,10 +12,13 @@ from candlemill.functions.dates import ISO_DATE_PATTERN, strict_date
 from candlemill.functions.text import matches
 from candlemill.operators.series import derive_price_fields, flag_known
 from candlemill.operators.skew import first_per_key
+from candlemill.session import is_broadcastable, materialize
 from candlemill.tables import BAR_KEY, CLEAN_BARS, OHLC, RAW_PRICES
 
 SYMBOL_PATTERN = "[A-Z]{1,5}"
 USUAL_YEARS = (2020, 2026)
+# About forty years of trading days. A stock with more bars has mostly been fetched over and over.
+BUSY_STOCK_BARS = 10_000
 
 # What the reject log says for each rule, in the order it says it.
 REJECTION_TEXTS = {
@@ -110,11 +113,32 @@ def improvements(valid: DataFrame, held: DataFrame) -> DataFrame:
 
 
 def clean_bars(valid: DataFrame) -> DataFrame:
-    """Turn valid bars into the twelve-column clean layout, with price changes and daily returns."""
-    bars = dedupe_bars(valid).withColumns({name: F.col(name).cast("double") for name in OHLC})
+    """Turn valid bars into the twelve-column clean layout, with price changes and daily returns.
+
+    On a large input a job runs first, which counts each stock's bars.
+    """
+    bars = _dedupe_by_stock(valid).withColumns({name: F.col(name).cast("double") for name in OHLC})
     return derive_price_fields(bars).select(*CLEAN_BARS.columns)
 
 
+def _dedupe_by_stock(valid: DataFrame) -> DataFrame:
+    """Give the rows of ``dedupe_bars`` within the shuffle by stock that a history needs anyway.
+
+    Only busy stocks are first thinned day by day, so that none of them fills a task. A small
+    input, or one with too many busy stocks to broadcast, goes day by day as a whole.
+    """
+    if is_broadcastable(valid):
+        return dedupe_bars(valid)
+    counts = valid.groupBy(F.col("stock_id").alias("busy_id")).count()
+    busy = materialize(counts.where(F.col("count") > BUSY_STOCK_BARS).drop("count"), "busy-stocks")
+    if not is_broadcastable(busy):
+        return dedupe_bars(valid)
+    is_busy = F.col("stock_id").eqNullSafe(F.col("busy_id"))
+    thinned = dedupe_bars(valid.join(F.broadcast(busy), is_busy, "left_semi"))
+    others = valid.join(F.broadcast(busy), is_busy, "left_anti")
+    return dedupe_bars(others.union(thinned).repartition("stock_id"))
+
+
 def _in_range(day: Column, first_year: int, last_year: int) -> Column:
     def part(start: int, length: int) -> Column:
         return F.substring(day, start, length).try_cast("int")
